@@ -20,6 +20,7 @@ from tierlake.session import shuffle_partitions
 BROADCAST_LIMIT = "spark.tierlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_HASH_JOIN_FACTOR = 4
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 _SAMPLE_FRACTION = 0.01
@@ -143,8 +144,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows would be returned twice by a {how} join")
-    measured = lookup_bytes is not None
-    if measured and lookup_bytes <= broadcast_limit(facts.sparkSession):
+    measured, limit = lookup_bytes is not None, broadcast_limit(facts.sparkSession)
+    if measured and lookup_bytes <= limit:
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
 
     skewed = keys[0]
@@ -154,6 +155,8 @@ def lookup_join(
         facts, lookup = _scatter(facts, key_hash, salts), _replicate(lookup, key_hash, salts)
         keys = [*keys, "_salt"]
     if measured:
-        # Spark estimates from compressed file sizes and might still choose a broadcast.
-        lookup = lookup.hint("merge")
+        # Without a hint Spark would go by compressed file sizes and might broadcast after all.
+        # Hashing saves sorting the facts, and is safe while one task could hold the whole lookup.
+        fits_a_task = lookup_bytes <= _HASH_JOIN_FACTOR * limit
+        lookup = lookup.hint("shuffle_hash" if fits_a_task else "merge")
     return null_safe_join(facts, lookup, keys, how).drop("_salt")

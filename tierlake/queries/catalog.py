@@ -137,8 +137,8 @@ REVENUE_BALANCE_SQL = f"""
     SELECT ingest_date, {sql.REVENUE} AS silver_revenue,
            (SELECT {sql.REVENUE} FROM gold_sales g WHERE g.ingest_date = s.ingest_date)
                AS gold_revenue,
-           coalesce(sum(cents) FILTER (state IS NULL), 0)::DOUBLE / 100 AS no_state_revenue,
-           coalesce(sum(cents) FILTER (state IS NOT NULL AND category IS NULL), 0)::DOUBLE / 100
+           coalesce({sql.amount("sum(cents) FILTER (state IS NULL)")}, 0) AS no_state_revenue,
+           coalesce({sql.amount("sum(cents) FILTER (state IS NOT NULL AND category IS NULL)")}, 0)
                AS no_category_revenue,
            count(*) - count(cents) AS unpriced_rows
     FROM sales s GROUP BY ingest_date"""

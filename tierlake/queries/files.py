@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.audits.objects import backlog, latest_folders, storage_report
-from tierlake.audits.rejects import quality_by
+from tierlake.audits.rejects import quality_by, reason_counts
 from tierlake.operators.quality import ORDER_RULES, Validation, joined_reasons
+from tierlake.plans.deliveries import import_archive, ingest_deliveries
+from tierlake.plans.ingest import raw_inventory
 from tierlake.queries import shared_sql as sql
-from tierlake.queries.inputs import landed_lake
+from tierlake.queries.inputs import landed_lake, new_lake
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, REASONS
 from tierlake.session import scratch_folder
 from tierlake.sources.csv_files import (
@@ -196,6 +198,13 @@ def rejects_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the well-formed records of all delivered files, and count what Raw then holds."""
+    lake = new_lake(spark)
+    ingest_deliveries(lake, Extract(spark, data_dir).table("landing_files"))
+    return raw_inventory(lake)
+
+
 ARCHIVED_REJECTS_SQL = f"WITH {_ARCHIVE_SQL} SELECT * FROM archived"
 
 
@@ -205,6 +214,19 @@ def json_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumn(REASONS, joined_reasons())
 
 
+ARCHIVED_REASONS_SQL = f"""
+    WITH {_ARCHIVE_SQL}
+    SELECT ingest_date, rejection_reasons, count(*) AS order_rows FROM archived
+    WHERE {sql.real_date("ingest_date")} IS NOT NULL GROUP BY ALL"""
+
+
+def job_import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the archive into a lake's quarantine, and count it there per date and reasons."""
+    lake = new_lake(spark)
+    import_archive(lake, Extract(spark, data_dir).table("quarantine_files"))
+    return reason_counts(lake.read(QUARANTINE))
+
+
 RECOVERABLE_ARCHIVE_SQL = f"""
     WITH {_ARCHIVE_SQL}, {sql.layers("archived", newest_snapshots=True)}
     SELECT ingest_date, count(*) AS records, {sql.FAILURE_COUNTS},

@@ -58,8 +58,8 @@ RESTATED_REVENUE_SQL = f"""
         SELECT *, quantity::HUGEINT * round(coalesce(newest_price, price) * 100)::HUGEINT AS anew
         FROM repriced)
     SELECT ingest_date, category, {sql.REVENUE} AS booked_revenue,
-           coalesce(sum(anew), 0)::DOUBLE / 100 AS restated_revenue,
-           (coalesce(sum(anew), 0) - {sql.CENTS})::DOUBLE / 100 AS difference,
+           {sql.amount("coalesce(sum(anew), 0)")} AS restated_revenue,
+           {sql.amount(f"coalesce(sum(anew), 0) - {sql.CENTS}")} AS difference,
            count(newest_price) FILTER (newest_price IS DISTINCT FROM price) AS repriced_rows
     FROM restated GROUP BY ALL"""
 
@@ -125,8 +125,8 @@ CHANGE_BETWEEN_LOADS_SQL = f"""
                coalesce(sum(cents) FILTER (g.ingest_date = previous_date), 0) AS earlier
         FROM loads l JOIN gold_sales g ON g.ingest_date BETWEEN previous_date AND l.ingest_date
         GROUP BY ALL)
-    SELECT * EXCLUDE (later, earlier), later::DOUBLE / 100 AS revenue,
-           earlier::DOUBLE / 100 AS previous_revenue, (later - earlier)::DOUBLE / 100 AS change,
+    SELECT * EXCLUDE (later, earlier), {sql.amount("later")} AS revenue,
+           {sql.amount("earlier")} AS previous_revenue, {sql.amount("later - earlier")} AS change,
            (later - earlier)::DOUBLE / nullif(earlier, 0) AS change_ratio
     FROM compared"""
 
@@ -155,9 +155,9 @@ ROLLING_REVENUE_SQL = f"""
         SELECT state_code, category, {sql.real_date("order_date")} AS order_day,
                {sql.CENTS} AS cents
         FROM gold_sales GROUP BY ALL)
-    SELECT state_code, category, order_day, cents::DOUBLE / 100 AS revenue,
-           (sum(cents) OVER (days RANGE INTERVAL 6 DAYS PRECEDING))::DOUBLE / 100 AS revenue_7d,
-           (sum(cents) OVER days)::DOUBLE / 100 AS revenue_to_date
+    SELECT state_code, category, order_day, {sql.amount("cents")} AS revenue,
+           {sql.amount("sum(cents) OVER (days RANGE INTERVAL 6 DAYS PRECEDING)")} AS revenue_7d,
+           {sql.amount("sum(cents) OVER days")} AS revenue_to_date
     FROM daily WHERE order_day IS NOT NULL
     WINDOW days AS (PARTITION BY state_code, category ORDER BY order_day)"""
 
@@ -207,7 +207,7 @@ REVENUE_CLASSES_SQL = f"""
                sum(sum(cents)) OVER best AS running, sum(sum(cents)) OVER () AS overall
         FROM sales WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(cents) > 0
         WINDOW best AS (ORDER BY sum(cents) DESC, product_id))
-    SELECT product_id, earned::DOUBLE / 100 AS revenue, rank,
+    SELECT product_id, {sql.amount("earned")} AS revenue, rank,
            running::DOUBLE / overall AS cumulative_share,
            CASE WHEN (running - earned) * 100 < overall * 80 THEN 'A'
                 WHEN (running - earned) * 100 < overall * 95 THEN 'B' ELSE 'C' END AS revenue_class

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+
+def amount(cents: str) -> str:
+    """Cents as the nearest double. Dividing would round twice once they pass 53 bits."""
+    return f"(({cents}) || 'e-2')::DOUBLE"
+
+
 ORDER_COLUMNS = "order_id, customer_id, product_id, quantity, order_date"
 
 SILVER_COLUMNS = """
@@ -11,14 +17,14 @@ SILVER_COLUMNS = """
 
 CENTS = "coalesce(sum(cents), 0)"
 
-REVENUE = f"{CENTS}::DOUBLE / 100"
+REVENUE = amount(CENTS)
 
 # Adding the quotient's parity to twice the remainder sends exact halves to the even side.
-AVG_TICKET = f"""
-    CASE WHEN count(order_id) > 0 THEN (sign({CENTS}) * (
+AVG_TICKET = amount(f"""
+    CASE WHEN count(order_id) > 0 THEN sign({CENTS}) * (
         abs({CENTS}) // count(order_id)
         + (2 * (abs({CENTS}) % count(order_id)) + abs({CENTS}) // count(order_id) % 2
-           > count(order_id))::INT))::DOUBLE / 100 END"""
+           > count(order_id))::INT) END""")
 
 MEASURES = f"""
     {REVENUE} AS revenue, count(order_id) AS order_count,

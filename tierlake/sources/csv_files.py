@@ -9,7 +9,7 @@ that reads them, so nothing is shuffled but counts.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,8 @@ from tierlake.schemas import INGEST_DATE, Table
 
 MAX_COLUMNS = 20480
 
+_BOM = "\N{BYTE ORDER MARK}"
+
 # The kinds of value, narrowest first, and the type that a column of each kind gets.
 _KINDS = {"empty": LongType(), "bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
@@ -48,7 +50,8 @@ class Dialect:
 
 
 def _plain_fields(record: Column) -> Column:
-    return F.split(F.regexp_replace(record, r'(?<![^,])"([^,]*)"(?![^,])', "$1"), ",")
+    unquoted = F.regexp_replace(record, r'(?<![^,])"([^,]*)"(?![^,])', "$1")
+    return F.split(F.when(record.contains('"'), unquoted).otherwise(record), ",")
 
 
 def _quoted_records(content: Column) -> Column:
@@ -61,7 +64,9 @@ def _quoted_fields(record: Column) -> Column:
         return F.when(field.like('"%"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED_FIELD})"))
-    return F.transform(fields, unquoted)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(
+        F.split(record, ",")
+    )
 
 
 # One record per line, split at every comma. A stray quote can spoil only its own line.
@@ -91,40 +96,52 @@ def feed_files(files: DataFrame, table: Table) -> DataFrame:
 
 def _split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per file, with its non-empty `records` and the fields of the first as `header`."""
-    text = F.regexp_replace("content", "^\N{BYTE ORDER MARK}", "")
-    split = files.select(
-        "file_path",
-        INGEST_DATE,
-        F.octet_length("content").cast("bigint").alias("file_size_bytes"),
-        F.array_remove(dialect.records(text), "").alias("records"),
+    content = F.col("content")
+    text = F.when(content.startswith(_BOM), F.substr(content, F.lit(2))).otherwise(content)
+    return (
+        files.withColumn("file_size_bytes", F.octet_length(content).cast("bigint"))
+        .withColumn("records", _once(F.array_remove(dialect.records(text), "")))
+        .withColumn("header", _once(dialect.fields(F.get("records", 0))))
+        .withColumn("width", F.size("header"))
     )
-    return split.withColumn("header", dialect.fields(F.get("records", 0)))
-
-
-def _data_records(split: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per `record` after the header. A file without any keeps one row, with nulls."""
-    records = F.transform(
-        F.slice("records", 2, F.size("records")),
-        lambda record, index: F.struct(
-            (index + 1).alias("record_no"),
-            record.alias("record"),
-            dialect.fields(record).alias("fields"),
-        ),
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, so that no later filter gets its own copy of the work."""
+    return F.explode(F.array(value))
+
+
+def _data_records(split: DataFrame, dialect: Dialect, names: Sequence[str] = ()) -> DataFrame:
+    """One row per `record` after the header. A file without any keeps one row, with nulls.
+
+    Each of `names` is looked up in the header once per file, for `_field` to use.
+    """
+    places = {
+        f"_place_{number}": (F.array_position("header", name) - 1).cast("int")
+        for number, name in enumerate(names)
+    }
+    body = F.slice("records", 2, F.size("records"))
+    return (
+        split.withColumns(places)
+        .select("*", F.posexplode_outer(body).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no") + 1)
+        .withColumn("fields", _once(dialect.fields(F.col("record"))))
     )
-    return split.select("*", F.inline_outer(records)).drop("records")
 
 
-def _field(name: str) -> Column:
-    position = F.array_position("header", name).cast("int")
-    return empty_as_null(F.get("fields", position - 1))
+def _field(number: int) -> Column:
+    return empty_as_null(F.get("fields", F.col(f"_place_{number}")))
 
 
 def _fits_header() -> Column:
-    return F.size("fields") == F.size("header")
+    return F.size("fields") == F.col("width")
 
 
 def _typed_fields(schema: StructType) -> list[Column]:
-    return [_field(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    return [
+        _field(number).try_cast(field.dataType).alias(field.name)
+        for number, field in enumerate(schema)
+    ]
 
 
 class Delivery:
@@ -133,7 +150,7 @@ class Delivery:
     def __init__(self, files: DataFrame, table: Table, dialect: Dialect):
         self._schema = table.schema
         named_once = (
-            F.size("header") - F.size(F.array_remove("header", name)) == 1 for name in table.columns
+            F.col("width") - F.size(F.array_remove("header", name)) == 1 for name in table.columns
         )
         file_fault = F.when(F.isnull("header"), "empty").when(
             ~reduce(operator.and_, named_once), "bad_header"
@@ -142,12 +159,12 @@ class Delivery:
 
         fault = F.when(F.isnull("record"), None).when(~_fits_header(), "wrong_field_count")
         checks = {LongType(): dialect.is_whole, DoubleType(): dialect.is_decimal}
-        for field in table.schema:
+        for number, field in enumerate(table.schema):
             if field.dataType in checks:
-                value = _field(field.name)
+                value = _field(number)
                 malformed = value.isNotNull() & ~checks[field.dataType](value)
                 fault = fault.when(malformed, f"bad_{field.name}")
-        self._records = _data_records(split, dialect).withColumn(
+        self._records = _data_records(split, dialect, table.columns).withColumn(
             "fault", F.coalesce("file_fault", fault)
         )
 
@@ -217,11 +234,12 @@ def infer_schema(files: DataFrame, dialect: Dialect) -> StructType:
 
 def read_inferred(files: DataFrame, dialect: Dialect) -> DataFrame:
     """The records of dated files under their inferred schema. A wrong field count is an error."""
-    records = _data_records(_split_files(files, dialect), dialect).where(F.isnotnull("record"))
+    schema = infer_schema(files, dialect)
+    records = _data_records(_split_files(files, dialect), dialect, schema.fieldNames())
     complaint = F.format_string("Wrong field count in %s, record %d", "file_path", "record_no")
     fields = F.when(_fits_header(), F.col("fields")).otherwise(F.raise_error(complaint))
-    checked = records.withColumn("fields", fields)
-    return checked.select(*_typed_fields(infer_schema(files, dialect)), INGEST_DATE)
+    checked = records.where(F.isnotnull("record")).withColumn("fields", fields)
+    return checked.select(*_typed_fields(schema), INGEST_DATE)
 
 
 def schema_drift(files: DataFrame, table: Table, dialect: Dialect) -> DataFrame:
