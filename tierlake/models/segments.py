@@ -63,10 +63,11 @@ def customer_segments(activity: DataFrame, segments: int = 5, seed: int = 0) ->
     cells = points.count()
     if cells <= 1:
         return activity.withColumn("segment", F.lit(0))
+    tolerance = _CELL_WIDTH / 10
     if cells < segments * _MIN_CELLS_PER_SEGMENT:
-        points = _weighted_points(activity, features, features)
-    model = KMeans(
-        k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.002
-    ).fit(points)
+        # Too few cells to tell segments apart: use the exact values.
+        points, tolerance = _weighted_points(activity, features, features), 0.0
+    learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=tolerance)
+    model = learner.setPredictionCol("segment").fit(points)
     placed = activity.withColumn("features", array_to_vector(F.array(*features)))
     return model.transform(placed).drop("features")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.joins import HotKeys, lookup_join, measure_bytes
-from tierlake.session import checkpoint
+from tierlake.session import checkpoint, written
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def _merge_neighbours(links: DataFrame, number: int) -> _Merges:
 
 def _distinct_links(pairs: DataFrame, left: str, right: str) -> DataFrame:
     links = pairs.select(F.least(left, right).alias("low"), F.greatest(left, right).alias("high"))
-    return checkpoint(links.where(F.col("low") != F.col("high")).distinct())
+    return written(links.where(F.col("low") != F.col("high")).distinct(), "links")
 
 
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -79,6 +79,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     # Chaining the passes from the last, smallest one means that all nodes are joined only once.
     final = passes.pop()
     for earlier in reversed(passes):
-        chained = final.applied_to(earlier.rows, "target").unionByName(final.rows)
-        final = _Merges(checkpoint(chained), earlier.size + final.size)
+        stayed = final.rows.join(earlier.rows, "node", "left_anti")
+        chained = final.applied_to(earlier.rows, "target").unionByName(stayed)
+        final = _Merges(written(chained, "merges"), earlier.size + final.size)
     return final.applied_to(labelled, "component")

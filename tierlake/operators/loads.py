@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierlake.functions.dates import checked_date, today
-from tierlake.schemas import INGEST_DATE
+from tierlake.functions.text import empty_as_null
+from tierlake.schemas import INGEST_DATE, Table
 
 
 def load_dates(rows: DataFrame) -> list[str]:
@@ -14,6 +16,12 @@ def load_dates(rows: DataFrame) -> list[str]:
     return sorted(checked_date(row[0]) for row in rows.select(INGEST_DATE).distinct().collect())
 
 
+def as_landed(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows as Raw would return them once landed: CSV cannot tell empty text from null."""
+    texts = [field.name for field in table.schema if field.dataType == StringType()]
+    return rows.withColumns({name: empty_as_null(F.col(name)) for name in texts})
+
+
 def stamped(rows: DataFrame, date: str | None = None) -> DataFrame:
     """The rows as the load of `date`, by default of today."""
     return rows.withColumn(INGEST_DATE, F.lit(checked_date(date or today())))

@@ -83,6 +83,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose size Spark estimates afresh.
+
+    A checkpoint inherits its plan's estimate, and joins multiply estimates. In a loop that joins
+    a table with its own offspring, that number soon has so many digits that planning never ends.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block. Lost parts are simply computed again."""

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tierlake.functions.text import empty_as_null
-from tierlake.operators.loads import load_dates
+from tierlake.operators.loads import as_landed, load_dates
 from tierlake.schemas import INGEST_DATE, ORDERS, RAW_TABLES, Table, struct_of
 
 _WHOLE_FILES = struct_of(file_path=StringType(), content=StringType())
@@ -45,9 +44,7 @@ class Extract:
         return self._dates[table.name]
 
     def read(self, table: Table, dates: Iterable[str] | None = None) -> DataFrame:
-        """The rows as Raw would return them once landed: CSV cannot tell empty text from null."""
         rows = self.table(table.name)
         if dates is not None:
             rows = rows.where(F.col(INGEST_DATE).isin(list(dates)))
-        texts = [field.name for field in table.schema if field.dataType == StringType()]
-        return rows.withColumns({name: empty_as_null(F.col(name)) for name in texts})
+        return as_landed(rows, table)

@@ -30,20 +30,31 @@ _STRICT = {
 }
 
 
+def _in_envelope(text: Column) -> Column:
+    """Spark's parsers stop after the first value. `whole` is reached only if nothing follows it."""
+    return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+
+
 def _parsed(text: Column, kind: DataType) -> Column:
-    """An array holding the value of `text`, or an empty one if `text` is not such a value.
+    """An array holding the value of `text`, or an empty one if `text` is not such a value."""
+    schema = struct_of(value=kind, whole=BooleanType(), corrupt=StringType())
+    attempt = F.array(F.from_json(_in_envelope(text), schema, _STRICT))
+    return F.filter(attempt, lambda read: read["whole"] & read["corrupt"].isNull())["value"]
+
+
+def _elements(array: Column) -> Column:
+    """The JSON texts of an array's elements. A broken array stays in one unreadable piece.
 
-    `from_json` stops after the first value and keeps what it read before an error. The text is
-    therefore put in an envelope whose last field is reached only if the text is whole.
+    Variants keep every digit of a number but have a size limit; `from_json` takes the rest.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')),
-        struct_of(value=kind, whole=BooleanType(), corrupt=StringType()),
-        _STRICT,
+    envelope = F.try_parse_json(_in_envelope(array))
+    attempt = F.array(envelope.try_cast("struct<value: array<variant>, whole: boolean>"))
+    variants = F.get(F.filter(attempt, lambda read: read["whole"])["value"], 0)
+    return F.coalesce(
+        F.transform(variants, lambda element: F.to_json(element)),
+        F.get(_parsed(array, ArrayType(StringType())), 0),
+        F.array(array),
     )
-    return F.filter(F.array(envelope), lambda read: read["whole"] & read["corrupt"].isNull())[
-        "value"
-    ]
 
 
 def _tolerant(schema: StructType) -> StructType:
@@ -62,9 +73,8 @@ class Archive:
     def __init__(self, files: DataFrame, table: Table):
         self._schema = table.schema
         content = F.col("content")
-        # An array that does not parse stays in one piece and is reported like a broken line.
-        elements = F.coalesce(F.get(_parsed(content, ArrayType(StringType())), 0), F.array(content))
-        pieces = F.when(content.rlike(r"^\s*\["), elements).otherwise(F.split(content, "\n"))
+        is_array = content.rlike(r"^\s*\[")
+        pieces = F.when(is_array, _elements(content)).otherwise(F.split(content, "\n"))
         self._pieces = files.select(
             "file_path",
             folder_value(F.col("file_path"), table.folder_key).alias(INGEST_DATE),

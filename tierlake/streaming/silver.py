@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.loads import load_dates
+from tierlake.operators.loads import as_landed, load_dates
 from tierlake.operators.quality import Validation
-from tierlake.schemas import QUARANTINE, SILVER, Table
+from tierlake.schemas import ORDERS, QUARANTINE, SILVER, Table
 from tierlake.session import cached
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, dimensions_in_force
@@ -27,6 +27,9 @@ class SilverStream(StreamJob):
         super().__init__(lake, orders)
         self._snapshots = snapshots or lake
 
+    def rows(self) -> DataFrame:
+        return as_landed(self.orders, ORDERS)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         def outputs() -> dict[Table, DataFrame]:
             validation = Validation(batch, dimensions_in_force(self._snapshots, load_dates(batch)))
