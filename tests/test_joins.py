@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +59,7 @@ def test_even_keys_are_not_salted(spark):
         ({}, "BroadcastHashJoin"),
         ({BROADCAST_LIMIT: "600000"}, "ShuffledHashJoin"),
         ({BROADCAST_LIMIT: "100000"}, "SortMergeJoin"),
-        ({"spark.sql.autoBroadcastJoinThreshold": "-1"}, "SortMergeJoin"),
+        ({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}, "SortMergeJoin"),
     ],
 )
 def test_the_measured_size_decides_and_not_the_file_size(spark, tmp_path, session, strategy):
@@ -89,3 +92,18 @@ def test_facts_meet_the_snapshot_in_force_or_the_newest(spark, session):
     with settings(spark, session):
         assert bag(dimension.attach(facts, "left")) == bag(expected)
         assert bag(dimension.newest().attach(facts).select("id", "value")) == {(1, "new"): 3}
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_marking_against_more_snapshots_than_fit_in_one_word(spark, session):
+    days = [str(datetime.date(2025, 1, 1) + datetime.timedelta(n)) for n in range(131)]
+    rng = random.Random(2)
+    facts = [(key, day) for key in (None, "a", "b", "always") for day in days]
+    listed = [
+        (key, day) for key, day in facts if day > days[0] and (key == "always" or rng.random() < 0.5)
+    ]
+    schema = "id string, ingest_date string"
+    with settings(spark, session):
+        dimension = Dimension.measure("thing", "id", frame(spark, schema, listed * 2))
+        marked = dimension.mark(frame(spark, schema, facts), "listed")
+        assert bag(marked) == bag((*fact, fact in listed) for fact in facts)

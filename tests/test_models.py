@@ -11,7 +11,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, bag, duck, frame, settings
 from tierlake.models import categories, duplicates, forecast, prices, repairs, segments
@@ -204,11 +203,12 @@ def test_the_forecast_follows_trend_and_rhythm_and_ignores_strays_and_later_sale
 
 
 def test_typo_variants_are_the_numbers_one_slip_away(spark):
-    variants = set(spark.range(1).select(repairs.typo_variants(F.lit(123))).first()[0])
+    ids = frame(spark, "id long", [(123,), (2**63 - 1,), (None,)])
+    found = repairs.typo_variants(ids, "id").collect()
+    variants = {row.variant for row in found if row.id == 123}
     assert {123, 12, 23, 213, 132, 193, 1234, 9123} <= variants
     assert not {321, 1, 199, 12345} & variants
-    largest = spark.range(1).select(repairs.typo_variants(F.lit(2**63 - 1))).first()[0]
-    assert 2**63 - 2 in largest
+    assert (2**63 - 1, 2**63 - 2) in found
 
 
 def test_mistyped_product_ids_are_recovered_from_the_buyers_history(spark):

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import empty_as_null, is_filled
-from tierlake.operators.joins import HotKeys, lookup_join, measure_bytes
-from tierlake.session import checkpoint
+from tierlake.operators.joins import HotKeys, lookup_join
+from tierlake.session import checkpoint, shuffle_partitions
 
 # A feature counts as if it had also been seen this often with the overall mix of categories.
 SMOOTHING = 8.0
@@ -61,12 +61,14 @@ def fill_categories(products: DataFrame) -> DataFrame:
         .count()
     )
     labelled = featured.where(is_filled(F.col("label")))
-    model = checkpoint(labelled.groupBy("feature", "label").agg(F.sum("count").alias("by_all")))
+    model = labelled.groupBy("feature", "label").agg(F.sum("count").alias("by_all"))
     own = labelled.groupBy("product_id", "feature", "label").agg(F.sum("count").alias("by_self"))
 
     hot_keys = HotKeys(featured, ["feature", "product_id"])
-    asked = featured.select(*_ITEM, "feature").distinct()
-    counts = lookup_join(asked, model, ["feature"], "inner", measure_bytes(model), hot_keys)
+    # Grouping the items now spares the windows a shuffle of one row per feature and label.
+    asked = featured.repartition(shuffle_partitions(products.sparkSession), *_ITEM)
+    asked = asked.select(*_ITEM, "feature").distinct()
+    counts = lookup_join(asked, model, ["feature"], hot_keys=hot_keys)
     evidence = (
         lookup_join(counts, own, ["product_id", "feature", "label"], "left", hot_keys=hot_keys)
         .withColumn("seen", F.col("by_all") - F.coalesce("by_self", F.lit(0)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import comparable_text
 from tierlake.operators.components import connected_components
-from tierlake.operators.joins import lookup_join, measure_bytes
+from tierlake.operators.joins import lookup_join
 from tierlake.session import checkpoint
 
 
@@ -34,7 +34,7 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
     clusters = linked.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    members = lookup_join(linked, clusters, ["component"], lookup_bytes=measure_bytes(clusters))
+    members = lookup_join(linked, clusters, ["component"])
     everyone = identities.select("node").distinct()
     return everyone.join(members, "node", "left").select(
         F.col("node").alias("customer_id"),

@@ -12,62 +12,66 @@ They are leads for a person to check, so each comes with its evidence, strongest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.dimensions import Dimension
-from tierlake.operators.joins import HotKeys, lookup_join
+from tierlake.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join
 from tierlake.operators.quality import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 from tierlake.operators.stacking import stacked
 from tierlake.operators.versions import greatest_rows
 from tierlake.schemas import REASONS
-from tierlake.session import checkpoint
+from tierlake.session import checkpoint, shuffle_partitions
 
 _KEYS = ("customer_id", "product_id")
 _EVIDENCE = ["none", "history", "similar_id", "similar_id_and_history", "listed_now"]
 
 
-def typo_variants(number: Column) -> Column:
-    """The number itself and all that one wrong, missing, extra or swapped digit leads to.
+def typo_variants(ids: DataFrame, key: str) -> DataFrame:
+    """Each id with a `variant` for itself and for any one wrong, missing, extra or swapped digit.
 
     There are about twenty per digit, so candidates are found by an equi-join instead of by
-    comparing every unknown id with every listed one.
+    comparing every unknown id with every listed one. A variant may come more than once.
     """
-    text, digits = number.cast("string"), F.lit(list("0123456789"))
-
-    def edits_at(index: Column) -> Column:
-        def rest(skipped: int) -> Column:
-            return F.substr(text, index + 1 + skipped)
-
-        head = F.left(text, index)
-        swapped = F.concat(head, F.reverse(F.left(rest(0), F.lit(2))), rest(2))
-        return F.concat(
-            F.array(F.concat(head, rest(1)), swapped),
-            F.transform(digits, lambda digit: F.concat(head, digit, rest(0))),
-            F.transform(digits, lambda digit: F.concat(head, digit, rest(1))),
-        )
+    text, place = F.col(key).cast("string"), F.col("_place")
+    first, second, rest = F.col("_first"), F.col("_second"), F.col("_rest")
+    cut = ids.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        key,
+        F.left(text, place).alias("_head"),
+        F.substr(text, place + 1, F.lit(1)).alias("_first"),
+        F.substr(text, place + 2, F.lit(1)).alias("_second"),
+        F.substr(text, place + 3).alias("_rest"),
+    )
+    wrong = [F.concat(F.lit(digit), second) for digit in string.digits]
+    extra = [F.concat(F.lit(digit), first, second) for digit in string.digits]
+    edited = cut.withColumn(
+        "_edit", F.explode(F.array(second, F.concat(second, first), *wrong, *extra))
+    )
+    variant = F.concat("_head", "_edit", rest).try_cast("bigint")
+    return edited.select(key, variant.alias("variant")).dropna()
+
 
-    variants = F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), edits_at))
-    return F.array_distinct(F.array_compact(variants.try_cast("array<bigint>")))
+def _listed_variants(orphans: DataFrame, newest: Dimension) -> DataFrame:
+    key = newest.key
+    # A fixed task count, as the few ids would otherwise be merged into one task and multiply there.
+    ids = orphans.select(key).distinct().repartition(shuffle_partitions(orphans.sparkSession))
+    variants = typo_variants(ids, key).toDF("typed", key)
+    listed = newest.mark(variants, "listed", NO_HOT_KEYS).where("listed")
+    return listed.select("typed", key).distinct().toDF(key, "suggested_id")
 
 
 def _suggest(
-    orphans: DataFrame, history: DataFrame, dimension: Dimension, hot_keys: HotKeys
+    orphans: DataFrame, history: DataFrame, newest: Dimension, hot_keys: HotKeys
 ) -> DataFrame:
-    key = dimension.key
+    key = newest.key
     (other,) = (name for name in _KEYS if name != key)
-    listed = dimension.newest().rows.select(F.col(key).alias("suggested_id")).distinct()
     pairs = history.withColumnRenamed(key, "suggested_id")
     popularity = pairs.groupBy("suggested_id").agg(F.sum("shared_orders").alias("popularity"))
     cases = orphans.select(key, other).distinct()
 
-    near = (
-        orphans.select(key)
-        .distinct()
-        .withColumn("suggested_id", F.explode(typo_variants(F.col(key))))
-        .join(listed, "suggested_id")
-        .join(popularity, "suggested_id", "left")
-    )
+    near = _listed_variants(orphans, newest).join(popularity, "suggested_id", "left")
     strength = (
         F.when(F.col("suggested_id") == F.col(key), _EVIDENCE.index("listed_now"))
         .when(F.isnotnull("shared_orders"), _EVIDENCE.index("similar_id_and_history"))
@@ -79,7 +83,7 @@ def _suggest(
         .withColumn("strength", strength)
     )
 
-    still_listed = dimension.newest().mark(history, "listed").where("listed")
+    still_listed = newest.mark(history, "listed").where("listed")
     usual = greatest_rows(still_listed, [other], ["shared_orders", key])
     by_habit = lookup_join(
         cases, usual.withColumnRenamed(key, "suggested_id"), [other], hot_keys=hot_keys
@@ -117,5 +121,5 @@ def suggest_repairs(
     suggestions = {}
     for dimension, rule in ((customers, UNKNOWN_CUSTOMER), (products, UNKNOWN_PRODUCT)):
         orphans = rejected.where(F.array_contains(REASONS, rule.label)).drop(REASONS)
-        suggestions[dimension.name] = _suggest(orphans, history, dimension, hot_keys)
+        suggestions[dimension.name] = _suggest(orphans, history, dimension.newest(), hot_keys)
     return stacked("dimension", suggestions)

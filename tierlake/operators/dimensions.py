@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import calendar_position
-from tierlake.operators.joins import HotKeys, lookup_join, row_bytes
+from tierlake.operators.joins import (
+    HotKeys,
+    broadcast_limit,
+    lookup_join,
+    measure_bytes,
+    row_bytes,
+)
 from tierlake.schemas import INGEST_DATE
+from tierlake.session import checkpoint
 
 SNAPSHOT = "_snapshot"
 
+_WORD_BITS = 64
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -22,6 +32,7 @@ class Snapshot:
     date: str
     row_bytes: int
     key_bytes: int
+    lists_null: bool
 
 
 @dataclass(frozen=True)
@@ -43,7 +54,9 @@ class Dimension:
     def measure(cls, name: str, key: str, rows: DataFrame) -> Dimension:
         """Find the snapshots' dates and sizes in one pass that returns a row per date."""
         sizes = rows.groupBy(INGEST_DATE).agg(
-            F.sum(row_bytes(rows)), F.sum(row_bytes(rows, [key, INGEST_DATE]))
+            F.sum(row_bytes(rows)),
+            F.sum(row_bytes(rows, [key, INGEST_DATE])),
+            F.bool_or(F.isnull(key)),
         )
         return cls(name, key, rows, [Snapshot(*size) for size in sorted(sizes.collect())])
 
@@ -64,28 +77,59 @@ class Dimension:
         return replace(self, rows=rows)
 
     def snapshot_in_force(self) -> Column:
-        """The position in `dates`, from 1, of the snapshot that a row's `ingest_date` meets."""
+        """The position in `dates`, from 1, of the snapshot that a row meets; 0 without one."""
+        if self.pinned:
+            return F.lit(len(self.snapshots))
         return calendar_position(F.col(INGEST_DATE), self.dates)
 
+    @cached_property
+    def _listings(self) -> tuple[DataFrame, int]:
+        """One row per key with a bit for each snapshot that lists it, and a bound on their size.
+
+        Most keys recur in every snapshot, so a long history folds to the size of one snapshot.
+        """
+        word, bit = _word_and_bit(self.snapshot_in_force())
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        words = [
+            F.bit_or(F.when(word == index, mask)).alias(f"_listed_in_{index}")
+            for index in range(len(self.snapshots) // _WORD_BITS + 1)
+        ]
+        listings = self.rows.where(F.isnotnull(self.key)).groupBy(self.key).agg(*words)
+        unfolded = sum(snapshot.key_bytes for snapshot in self.snapshots) * len(words)
+        if unfolded <= broadcast_limit(listings.sparkSession):
+            return listings, unfolded
+        listings = checkpoint(listings)
+        return listings, measure_bytes(listings)
+
     def mark(self, facts: DataFrame, flag: str, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add a boolean `flag`: is the fact's key listed? Repeated keys never multiply facts."""
-        listed = self.rows.select(self.key, INGEST_DATE).distinct().withColumn(flag, F.lit(True))
-        size = sum(snapshot.key_bytes for snapshot in self.snapshots)
-        return self._join(facts, listed, "left", size, hot_keys).fillna({flag: False})
+        listings, size = self._listings
+        words = listings.columns[1:]
+        word, bit = _word_and_bit(F.col(SNAPSHOT))
+        with_null = [place for place, each in enumerate(self.snapshots, 1) if each.lists_null]
+        listed = F.when(F.isnull(self.key), F.col(SNAPSHOT).isin(with_null)).otherwise(
+            F.bit_get(F.get(F.array(*words), word), bit).eqNullSafe(1)
+        )
+        return (
+            lookup_join(facts, listings, [self.key], "left", size, hot_keys, null_safe=False)
+            .withColumn(SNAPSHOT, self.snapshot_in_force())
+            .withColumn(flag, listed)
+            .drop(SNAPSHOT, *words)
+        )
 
     def attach(
         self, facts: DataFrame, how: str = "inner", hot_keys: HotKeys | None = None
     ) -> DataFrame:
         """Add the dimension's attributes, giving one row per fact and matching dimension row."""
         size = sum(snapshot.row_bytes for snapshot in self.snapshots)
-        return self._join(facts, self.rows, how, size, hot_keys)
+        keys, lookup = [self.key], self.rows
+        if not self.pinned:
+            keys.append(SNAPSHOT)
+            snapshot = self.snapshot_in_force()
+            facts, lookup = (rows.withColumn(SNAPSHOT, snapshot) for rows in (facts, lookup))
+        joined = lookup_join(facts, lookup.drop(INGEST_DATE), keys, how, size, hot_keys)
+        return joined.drop(SNAPSHOT)
 
-    def _join(
-        self, facts: DataFrame, lookup: DataFrame, how: str, size: int, hot_keys: HotKeys | None
-    ) -> DataFrame:
-        if self.pinned:
-            return lookup_join(facts, lookup.drop(INGEST_DATE), [self.key], how, size, hot_keys)
-        snapshot = self.snapshot_in_force()
-        facts = facts.withColumn(SNAPSHOT, snapshot)
-        lookup = lookup.withColumn(SNAPSHOT, snapshot).drop(INGEST_DATE)
-        return lookup_join(facts, lookup, [self.key, SNAPSHOT], how, size, hot_keys).drop(SNAPSHOT)
+
+def _word_and_bit(position: Column) -> tuple[Column, Column]:
+    return (position / _WORD_BITS).cast("int"), position % _WORD_BITS

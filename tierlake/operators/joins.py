@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
-from tierlake.session import shuffle_partitions
+from tierlake.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT = "spark.tierlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-_HASH_JOIN_FACTOR = 4
+_HASH_JOIN_FACTOR = 2
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 _SAMPLE_FRACTION = 0.01
@@ -30,7 +30,9 @@ _SLICES_PER_TASK = 8
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size to broadcast; -1 where the session has turned broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    by_estimate = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    by_measurement = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", by_estimate)
+    if by_measurement.startswith("-"):
         return -1
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
@@ -119,13 +121,24 @@ def _replicate(lookup: DataFrame, key_hash: Column, salts: DataFrame) -> DataFra
     return _with_slices(lookup, key_hash, salts).withColumn("_salt", salt).drop("_slices")
 
 
+def _join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    def equal(key: str) -> Column:
+        # Plain equality makes a shorter join key, and is the same where one side has no nulls.
+        mine, theirs = F.col(key), F.col(renamed[key])
+        return mine.eqNullSafe(theirs) if null_safe and right.schema[key].nullable else mine == theirs
+
+    renamed = {key: f"_right_{key}" for key in keys}
+    joined = left.join(right.withColumnsRenamed(renamed), [equal(key) for key in keys], how)
+    return joined.drop(*renamed.values())
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on same-named `keys` with null matching null, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return _join_on(left, right, keys, how, null_safe=True)
 
 
 def lookup_join(
@@ -135,18 +148,23 @@ def lookup_join(
     how: str = "inner",
     lookup_bytes: int | None = None,
     hot_keys: HotKeys | None = None,
+    null_safe: bool = True,
 ) -> DataFrame:
-    """A null-safe inner, left, semi or anti join that no frequent fact key can stall.
+    """An inner, left, semi or anti join that no frequent fact key can stall.
 
     The first of `keys` is the one that may be skewed. `lookup_bytes` is the lookup's measured
-    size, if it is known. `hot_keys` may come from any table with the facts' key distribution,
-    which saves computing expensive facts twice; by default the facts themselves are sampled.
+    size; without it, the lookup is checkpointed and measured here. `hot_keys` may come from any
+    table with the facts' key distribution, which saves computing expensive facts twice; by
+    default the facts themselves are sampled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows would be returned twice by a {how} join")
-    measured, limit = lookup_bytes is not None, broadcast_limit(facts.sparkSession)
-    if measured and lookup_bytes <= limit:
-        return null_safe_join(facts, F.broadcast(lookup), keys, how)
+    if lookup_bytes is None:
+        lookup = checkpoint(lookup)
+        lookup_bytes = measure_bytes(lookup)
+    limit = broadcast_limit(facts.sparkSession)
+    if lookup_bytes <= limit:
+        return _join_on(facts, F.broadcast(lookup), keys, how, null_safe)
 
     skewed = keys[0]
     salts = (hot_keys or HotKeys(facts, [skewed])).salts
@@ -154,9 +172,7 @@ def lookup_join(
         key_hash = _key_hash(skewed, F.col(skewed).try_cast(facts.schema[skewed].dataType))
         facts, lookup = _scatter(facts, key_hash, salts), _replicate(lookup, key_hash, salts)
         keys = [*keys, "_salt"]
-    if measured:
-        # Without a hint Spark would go by compressed file sizes and might broadcast after all.
-        # Hashing saves sorting the facts, and is safe while one task could hold the whole lookup.
-        fits_a_task = lookup_bytes <= _HASH_JOIN_FACTOR * limit
-        lookup = lookup.hint("shuffle_hash" if fits_a_task else "merge")
-    return null_safe_join(facts, lookup, keys, how).drop("_salt")
+    # Without a hint Spark would go by compressed file sizes and might broadcast after all.
+    # Hashing saves sorting the facts, and is safe while one task could hold the whole lookup.
+    strategy = "shuffle_hash" if lookup_bytes <= _HASH_JOIN_FACTOR * limit else "merge"
+    return _join_on(facts, lookup.hint(strategy), keys, how, null_safe).drop("_salt")

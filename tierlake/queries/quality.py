@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tierlake.queries import shared_sql as sql
 from tierlake.queries.inputs import all_loads
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, RAW_TABLES, REASONS
 from tierlake.sources.extract import Extract
+from tierlake.sources.raw import dimensions_in_force
 
 _LISTED_IDS_SQL = """
     listed AS (
@@ -26,14 +27,12 @@ _LISTED_IDS_SQL = """
 
 
 def _per_dimension(
-    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Dimension], DataFrame]
+    extract: Extract,
+    audit: Callable[[DataFrame, Dimension], DataFrame],
+    dimensions: Sequence[Dimension] | None = None,
 ) -> DataFrame:
-    extract = Extract(spark, data_dir)
     orders = extract.table(ORDERS.name)
-    dimensions = (
-        Dimension.measure("customer", "customer_id", extract.table(CUSTOMERS.name)),
-        Dimension.measure("product", "product_id", extract.table(PRODUCTS.name)),
-    )
+    dimensions = dimensions or dimensions_in_force(extract, attributes=())
     return stacked("dimension", {each.name: audit(orders, each) for each in dimensions})
 
 
@@ -84,7 +83,7 @@ MISSING_IDS_SQL = f"""
 
 def orphan_key_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For customers and products, the hundred unlisted ids that cost the most orders."""
-    return _per_dimension(spark, data_dir, keys.missing_ids)
+    return _per_dimension(Extract(spark, data_dir), keys.missing_ids)
 
 
 REPEATED_IDS_SQL = f"""
@@ -104,7 +103,12 @@ REPEATED_IDS_SQL = f"""
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids listed twice within a snapshot, which is what makes Silver outgrow Raw."""
-    return _per_dimension(spark, data_dir, keys.repeated_ids)
+    extract = Extract(spark, data_dir)
+    as_exported = (
+        Dimension.measure("customer", "customer_id", extract.table(CUSTOMERS.name)),
+        Dimension.measure("product", "product_id", extract.table(PRODUCTS.name)),
+    )
+    return _per_dimension(extract, keys.repeated_ids, as_exported)
 
 
 UNUSED_IDS_SQL = f"""
@@ -119,7 +123,7 @@ UNUSED_IDS_SQL = f"""
 
 def unreferenced_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers who never ordered, and current products that were never ordered."""
-    return _per_dimension(spark, data_dir, keys.unused_ids)
+    return _per_dimension(Extract(spark, data_dir), keys.unused_ids)
 
 
 REPEATED_ORDERS_SQL = """

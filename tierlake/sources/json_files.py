@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 from tierlake.functions.paths import folder_value
@@ -35,25 +36,42 @@ def _in_envelope(text: Column) -> Column:
     return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
 
 
+def _unwrapped(envelope: Column) -> Column:
+    def is_sound(read: Column) -> Column:
+        return read["whole"] & read["corrupt"].isNull()
+
+    # Going through an array parses the text once, however many of the fields are looked at.
+    return F.get(F.filter(F.array(envelope), is_sound), 0)["value"]
+
+
+def _envelope_of(kind: DataType) -> StructType:
+    return struct_of(value=kind, whole=BooleanType(), corrupt=StringType())
+
+
 def _parsed(text: Column, kind: DataType) -> Column:
-    """An array holding the value of `text`, or an empty one if `text` is not such a value."""
-    schema = struct_of(value=kind, whole=BooleanType(), corrupt=StringType())
-    attempt = F.array(F.from_json(_in_envelope(text), schema, _STRICT))
-    return F.filter(attempt, lambda read: read["whole"] & read["corrupt"].isNull())["value"]
+    """The value of `text`, or null unless all of it is one JSON value of this type."""
+    return _unwrapped(F.from_json(_in_envelope(text), _envelope_of(kind), _STRICT))
 
 
 def _elements(array: Column) -> Column:
-    """The JSON texts of an array's elements. A broken array stays in one unreadable piece.
-
-    Variants keep every digit of a number but have a size limit; `from_json` takes the rest.
-    """
+    """The JSON texts of an array's elements. A broken array stays in one unreadable piece."""
     envelope = F.try_parse_json(_in_envelope(array))
-    attempt = F.array(envelope.try_cast("struct<value: array<variant>, whole: boolean>"))
-    variants = F.get(F.filter(attempt, lambda read: read["whole"])["value"], 0)
+    elements = _unwrapped(envelope.try_cast(_envelope_of(ArrayType(VariantType()))))
+    return F.coalesce(F.transform(elements, lambda element: F.to_json(element)), F.array(array))
+
+
+def _pieces(content: Column, kind: StructType) -> Column:
+    """A file's lines or array elements, each with its `record` or, failing that, its `text`."""
+
+    def piece(text: Column, record: Column) -> Column:
+        return F.struct(text.alias("text"), record.alias("record"))
+
+    is_array = content.rlike(r"^\s*\[")
+    sound_array = F.when(is_array, _parsed(content, ArrayType(kind)))
+    texts = F.when(is_array, _elements(content)).otherwise(F.split(content, "\n"))
     return F.coalesce(
-        F.transform(variants, lambda element: F.to_json(element)),
-        F.get(_parsed(array, ArrayType(StringType())), 0),
-        F.array(array),
+        F.transform(sound_array, lambda record: piece(F.lit("null"), record)),
+        F.transform(texts, lambda text: piece(text, _parsed(text, kind))),
     )
 
 
@@ -72,16 +90,11 @@ class Archive:
 
     def __init__(self, files: DataFrame, table: Table):
         self._schema = table.schema
-        content = F.col("content")
-        is_array = content.rlike(r"^\s*\[")
-        pieces = F.when(is_array, _elements(content)).otherwise(F.split(content, "\n"))
         self._pieces = files.select(
             "file_path",
             folder_value(F.col("file_path"), table.folder_key).alias(INGEST_DATE),
-            F.posexplode(pieces).alias("index", "text"),
-        ).select(
-            "*", F.explode_outer(_parsed(F.col("text"), _tolerant(table.schema))).alias("record")
-        )
+            F.posexplode(_pieces(F.col("content"), _tolerant(table.schema))).alias("index", "piece"),
+        ).select("*", "piece.*")
 
     def rows(self) -> DataFrame:
         """One typed row per record. Missing fields are null and unknown ones are ignored."""
