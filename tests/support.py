@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.operators.joins import BROADCAST_LIMIT
 from tierlake.schemas import Table
-from tierlake.session import build_session
+from tierlake.session import build_session, temporary_settings
 from tierlake.sources.extract import SCHEMAS
 from tierlake.sources.lake import Lake
 
@@ -84,23 +84,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert bag(result) == bag(expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 

@@ -27,7 +27,7 @@ def test_the_stages_run_one_by_one_and_the_audit_sets_the_exit_code(lake, databa
 def test_files_on_disk_are_taken_into_the_lake(lake, tmp_path):
     contents = {
         "drop/raw/customers/ingest_date=2026-01-01/c.csv": 'state,city,name,customer_id\nSP,,"é",1',
-        "drop/raw/products/ingest_date=2026-01-01/p.csv": "product_id,name,category,price\n2,,T,1.5",
+        "drop/raw/products/ingest_date=2026-01-01/p.csv": "product_id,name,category,price\n2,,,1.5",
         "drop/raw/orders/ingest_date=2026-01-02/o.csv": (
             "order_id,customer_id,product_id,quantity,order_date\r\n7,1,2,4,\r\n8,1,2,two,\r\n"
         ),

@@ -80,7 +80,8 @@ def test_types_are_inferred_over_all_files_and_columns_bound_by_name(spark):
     rows = read_inferred(feed_files(files, PRODUCTS), QUOTED).drop("ingest_date")
     types = {"a": "bigint", "b": "double", "c": "string", "d": "bigint", "e.f": "bigint"}
     assert dict(rows.dtypes) == types
-    assert bag(rows.select("a", "b", "c", "`e.f`")) == bag([(1, 2.0, "3", None), (None, 25.0, "x", 7)])
+    expected = [(1, 2.0, "3", None), (None, 25.0, "x", 7)]
+    assert bag(rows.select("a", "b", "c", "`e.f`")) == bag(expected)
 
 
 def test_inference_does_not_hide_a_wrong_field_count(spark):

@@ -30,7 +30,8 @@ def test_buyers_are_within_five_percent(spark, data_dir):
         """SELECT state_code, category, count(*), count(DISTINCT customer_id) FROM gold_sales
            WHERE customer_id IS NOT NULL GROUP BY state_code, ROLLUP (category)""",
     )
-    found = {row[:3]: row.buyers for row in reports.approx_distinct_buyers(spark, data_dir).collect()}
+    rows = reports.approx_distinct_buyers(spark, data_dir).collect()
+    found = {row[:3]: row.buyers for row in rows}
     assert set(found) == {row[:3] for row in expected}
     for *group, buyers in expected:
         assert found[tuple(group)] == pytest.approx(buyers, rel=0.05, abs=2)

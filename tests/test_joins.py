@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, bag, frame, plan_of, settings
+from tests.support import NO_BROADCASTS, bag, frame, plan_of
 from tierlake.operators.dimensions import Dimension
 from tierlake.operators.joins import BROADCAST_LIMIT, HotKeys, lookup_join, measure_bytes
+from tierlake.session import temporary_settings
 
 ROWS = 60_000
 LOOKUP = [(None, "no key"), (1, "hot"), (1, "hot again"), (5, "cold"), (-1, "unused")]
@@ -42,8 +43,9 @@ def test_salted_and_broadcast_joins_give_the_brute_force_result(spark, how, hot)
 
 @pytest.mark.parametrize("hot", [1, None])
 def test_a_third_of_the_rows_on_one_key_does_not_land_in_one_task(spark, hot):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(skewed(spark, hot), spark.range(ROWS).toDF("key"), ["key"], "left", 2**40)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lookup = spark.range(ROWS).toDF("key")
+        joined = lookup_join(skewed(spark, hot), lookup, ["key"], "left", 2**40)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8
     assert max(sizes) < ROWS / 4
@@ -66,7 +68,7 @@ def test_the_measured_size_decides_and_not_the_file_size(spark, tmp_path, sessio
     path = str(tmp_path / "compressible")
     spark.range(100).withColumn("text", F.repeat(F.lit("x"), 10_000)).write.parquet(path)
     lookup = spark.read.parquet(path)
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         joined = lookup_join(spark.range(1000), lookup, ["id"], "left", measure_bytes(lookup))
         assert strategy in plan_of(joined)
 
@@ -89,7 +91,7 @@ def test_facts_meet_the_snapshot_in_force_or_the_newest(spark, session):
         (2, "2025-02-01", None),
     ]
     facts = frame(spark, "id long, ingest_date string", [row[:2] for row in expected])
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         assert bag(dimension.attach(facts, "left")) == bag(expected)
         assert bag(dimension.newest().attach(facts).select("id", "value")) == {(1, "new"): 3}
 
@@ -99,11 +101,10 @@ def test_marking_against_more_snapshots_than_fit_in_one_word(spark, session):
     days = [str(datetime.date(2025, 1, 1) + datetime.timedelta(n)) for n in range(131)]
     rng = random.Random(2)
     facts = [(key, day) for key in (None, "a", "b", "always") for day in days]
-    listed = [
-        (key, day) for key, day in facts if day > days[0] and (key == "always" or rng.random() < 0.5)
-    ]
+    chosen = [(key, day) for key, day in facts if key == "always" or rng.random() < 0.5]
+    listed = [(key, day) for key, day in chosen if day > days[0]]
     schema = "id string, ingest_date string"
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         dimension = Dimension.measure("thing", "id", frame(spark, schema, listed * 2))
         marked = dimension.mark(frame(spark, schema, facts), "listed")
         assert bag(marked) == bag((*fact, fact in listed) for fact in facts)

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.shop import DAY_1, DAY_2, DAY_3
-from tests.support import Stop, assert_matches_sql, bag, data_files, frame, local, stopping
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    bag,
+    data_files,
+    frame,
+    local,
+    plan_of,
+    stopping,
+)
 from tierlake.plans import current, pipeline
 from tierlake.plans.compaction import compact_silver
 from tierlake.plans.gold import merge_cumulative_gold
@@ -17,10 +26,12 @@ from tierlake.plans.ingest import ingest_generated, land
 from tierlake.plans.replay import replay_quarantine
 from tierlake.queries.history import CURRENT_CUSTOMERS_SQL, CURRENT_ORDERS_SQL
 from tierlake.schemas import CUSTOMERS, GOLD, INGEST_DATE, ORDERS, QUARANTINE, SILVER
+from tierlake.session import temporary_settings
 from tierlake.sources.extract import Extract
 from tierlake.sources.filesystem import FileSystem
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import StagedChange
+from tierlake.sources.versioned import BucketedTable
 
 
 @pytest.fixture
@@ -125,10 +136,30 @@ def test_merges_do_not_depend_on_order_or_repetition(lake, awkward_dir, table, m
         assert bag(lake.read(current.ORDERS_WITHOUT_ID)) == bag(rows.where("order_id IS NULL"))
 
 
+@pytest.mark.parametrize("partitions", ["3", "8", "20"])
+def test_a_merge_shuffles_only_the_arriving_rows(lake, awkward_dir, partitions):
+    orders = Extract(lake.spark, awkward_dir).table(ORDERS.name)
+    expected = bag(current.merge_orders(lake, orders))
+    plans, write = [], BucketedTable.write
+
+    def noting_the_plan(table, rows):
+        plans.append(plan_of(rows))
+        write(table, rows)
+
+    with temporary_settings(lake.spark, {"spark.sql.shuffle.partitions": partitions}):
+        with patch.object(BucketedTable, "write", noting_the_plan):
+            assert bag(current.merge_orders(lake, orders)) == expected
+    above_stored_scan, found, _ = plans[0].partition("Bucketed: true")
+    assert found and "Exchange" not in above_stored_scan
+    assert len(list(local(lake.root).glob("processed/current_orders/*/*.parquet"))) == 2 * 8
+    assert not lake.spark.catalog.listTables()
+
+
 def test_cumulative_gold_takes_out_a_replaced_load_and_its_groups(lake):
     sales = shop.validation(lake.spark).sales()
     for _ in range(2):
         assert bag(merge_cumulative_gold(lake, sales, [DAY_1])) == bag(shop.GOLD_ROWS)
     second = sales.where("state = 'PE'").withColumn(INGEST_DATE, F.lit(DAY_2))
-    assert ("PE", "Home", 80.0, 6, 8, 13.33) in merge_cumulative_gold(lake, second, [DAY_2]).collect()
+    doubled = ("PE", "Home", 80.0, 6, 8, 13.33)
+    assert doubled in merge_cumulative_gold(lake, second, [DAY_2]).collect()
     assert merge_cumulative_gold(lake, sales.limit(0), [DAY_1]).collect() == shop.GOLD_ROWS[:1]

@@ -12,13 +12,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import NO_BROADCASTS, bag, duck, frame, settings
+from tests.support import NO_BROADCASTS, bag, duck, frame
 from tierlake.models import categories, duplicates, forecast, prices, repairs, segments
 from tierlake.operators.dimensions import Dimension
 from tierlake.operators.quality import Validation
 from tierlake.queries import models as queries
 from tierlake.queries import shared_sql as sql
 from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from tierlake.session import temporary_settings
 from tierlake.sources.extract import Extract
 
 DATE = "2025-01-01"
@@ -27,7 +28,7 @@ DATE = "2025-01-01"
 @pytest.fixture(params=[("medium_dir", {}), ("awkward_dir", NO_BROADCASTS)], ids=lambda p: p[0])
 def data_dir(request, spark):
     name, session = request.param
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         yield request.getfixturevalue(name)
 
 
@@ -100,7 +101,7 @@ def test_outliers_that_hide_each_other_and_prices_exactly_on_the_limit(spark, se
         "constant": [0.1] * 7,
     }
     rows = [(None, None, name, price, DATE) for name, each in groups.items() for price in each]
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         assert_outliers(prices.price_outliers(frame(spark, PRODUCTS, rows)), rows)
 
 
@@ -129,8 +130,8 @@ def test_segments_are_tight_and_their_features_exact(spark, medium_dir):
 
 def test_segments_with_constant_features_and_customers_crowded_into_one_cell(spark):
     rows = [(n, 1, 1e6 + n, 0) for n in range(200)] + [(200, 1, -5.0, 0)]
-    activity = frame(spark, "customer_id long, sales_rows long, revenue double, idle_days int", rows)
-    assert_good_segments(segments.customer_segments(activity).collect())
+    schema = "customer_id long, sales_rows long, revenue double, idle_days int"
+    assert_good_segments(segments.customer_segments(frame(spark, schema, rows)).collect())
 
 
 def test_categories_are_predicted_well_for_products_the_model_has_not_seen(spark, medium_dir):
@@ -149,7 +150,7 @@ def test_a_product_never_learns_from_its_own_rows(spark, own_id):
     schema = "product_id long, name string, price double, category string"
     own = [(own_id, "Odd Kite", 5.0, "Secret")] * 50
     others = [(1, "Red Kite", 5.0, "Toys"), (2, "Saw", 900.0, "Tools"), (3, None, None, "")]
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         found = categories.fill_categories(frame(spark, schema, own + others)).collect()
     assert [row.predicted_category for row in found if row.product_id == own_id] == ["Toys"] * 50
     assert [row.filled_category for row in found if row.product_id == 3] == ["Secret"]
@@ -189,7 +190,7 @@ def test_the_forecast_follows_trend_and_rhythm_and_ignores_strays_and_later_sale
         return round((120 + day) * (2 if day % 7 == 3 else 1))
 
     def sales(days):
-        dates = [str(cutoff + datetime.timedelta(day)) for day in days for _ in range(expected(day))]
+        dates = [str(cutoff + datetime.timedelta(n)) for n in days for _ in range(expected(n))]
         rows = [("SP", date) for date in [*dates, "1970-01-01", "2025-01-15"]]
         return frame(spark, "state string, order_date string", rows)
 
@@ -229,8 +230,8 @@ def test_mistyped_product_ids_are_recovered_from_the_buyers_history(spark):
         return Dimension.measure(name, f"{name}_id", rows)
 
     dimensions = [dimension("customer", habits), dimension("product", listed)]
-    validation = Validation(frame(spark, ORDERS, orders), dimensions)
-    found = repairs.suggest_repairs(validation.rejected(), validation.valid(), *dimensions).collect()
+    checked = Validation(frame(spark, ORDERS, orders), dimensions)
+    found = repairs.suggest_repairs(checked.rejected(), checked.valid(), *dimensions).collect()
     assert {row.evidence for row in found} == {"similar_id_and_history"}
     assert len(found) == len(meant) > 100
     assert statistics.mean(row.suggested_id == meant[row.order_id] for row in found) >= 0.95

@@ -7,10 +7,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, bag, frame, plan_of, settings
+from tests.support import NO_BROADCASTS, bag, frame, plan_of
 from tierlake.operators import components
 from tierlake.operators.ranking import running_totals, top_per_group
 from tierlake.operators.sampling import stratified_sample
+from tierlake.session import temporary_settings
 
 
 def test_running_totals_cross_task_borders_even_within_a_tie(spark):
@@ -63,7 +64,7 @@ def test_components_of_long_chains_and_stars_take_few_passes(spark, monkeypatch,
         components, "_merge_neighbours", lambda *args: passes.append(1) or merge(*args)
     )
     nodes = frame(spark, "node long", [(node,) for group in groups for node in group])
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         labelled = components.connected_components(nodes, frame(spark, "a long, b long", pairs))
         found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in found) == [sorted(group) for group in groups]

@@ -52,7 +52,8 @@ def test_gold_is_one_sorted_file(lake):
     raw_to_silver(lake)
     silver_to_gold(lake)
     (file,) = data_files(lake, GOLD, DAY_1)
-    assert [tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] == shop.GOLD_ROWS
+    stored = pq.ParquetFile(file).read().to_pylist()
+    assert [tuple(row.values()) for row in stored] == shop.GOLD_ROWS
 
 
 def test_an_empty_newest_silver_gives_an_empty_gold(lake):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of
 from tierlake.queries import catalog, files, history, pipeline, quality, reports, steps, streams
+from tierlake.session import temporary_settings
 
 STATEMENTS = {
     pipeline.job_ingest_raw: pipeline.RAW_INVENTORY_SQL,
@@ -99,5 +100,6 @@ def test_typical_data(spark, small_dir, query):
 
 @each_query
 def test_awkward_data_with_shuffled_joins_in_another_time_zone(spark, awkward_dir, query):
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}):
+    session = {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}
+    with temporary_settings(spark, session):
         assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

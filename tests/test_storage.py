@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.shop import DAY_1, DAY_2, DAY_3
-from tests.support import bag, data_files, frame, local, settings
+from tests.support import bag, data_files, frame, local
 from tierlake.audits.reconciliation import file_lineage
 from tierlake.plans.ingest import land
 from tierlake.schemas import CUSTOMERS, GOLD, LAKE_TABLES, ORDERS, QUARANTINE, SILVER
-from tierlake.session import scratch_folder
+from tierlake.session import scratch_folder, temporary_settings
 from tierlake.sources import catalog
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import latest_date
@@ -102,9 +102,7 @@ def test_quarantine_records_keep_nulls_and_silver_is_snappy(lake):
     validation = shop.validation(lake.spark)
     lake.replace(QUARANTINE, validation.rejected(), [DAY_1])
     lake.replace(SILVER, validation.sales(), [DAY_1])
-    lines = [
-        line for path in data_files(lake, QUARANTINE, DAY_1) for line in path.read_text().splitlines()
-    ]
+    lines = "".join(path.read_text() for path in data_files(lake, QUARANTINE, DAY_1)).splitlines()
     record = dict(zip(QUARANTINE.columns, (7, None, 10, 1, DAY_1, [shop.CUSTOMER])))
     assert record in map(json.loads, lines)
     for path in data_files(lake, SILVER, DAY_1):
@@ -124,8 +122,8 @@ def test_a_versioned_table_survives_a_failed_write_and_ignores_a_repeat(spark, t
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": "hdfs://cluster/shared/"}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {"spark.checkpoint.dir": "hdfs://cluster/shared/"}):
             assert scratch_folder(spark, "lake").startswith("hdfs://cluster/shared/lake_")
 
 

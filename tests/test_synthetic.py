@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import NO_BROADCASTS, bag, duck, settings
+from tests.support import NO_BROADCASTS, bag, duck
 from tierlake.operators import synthetic
 from tierlake.plans.ingest import ingest_generated
 from tierlake.plans.silver import raw_to_silver
 from tierlake.queries import shared_sql
 from tierlake.queries import synthetic as queries
+from tierlake.session import temporary_settings
 from tierlake.sources.extract import Extract
 
 
@@ -49,7 +50,8 @@ def test_products_draw_the_category_first(spark, medium_dir):
 
 def test_orders_have_independent_faults_at_the_stated_rates(spark, medium_dir):
     extract = Extract(spark, medium_dir)
-    customers, products = (extract.table(name).count() for name in ("raw_customers", "raw_products"))
+    customers = extract.table("raw_customers").count()
+    products = extract.table("raw_products").count()
     rows = queries.generate_orders(spark, medium_dir).collect()
     assert_numbered([row.order_id for row in rows], spark, medium_dir, "raw_orders")
     faults = Counter(
@@ -107,7 +109,7 @@ def test_the_pipeline_finds_exactly_the_generated_faults(lake):
 def test_the_drill_gives_identical_orders_faults_of_their_own(spark, awkward_dir, session):
     layers = shared_sql.layers(newest_snapshots=True)
     statement = f"WITH {layers} SELECT count(*) FROM checked WHERE NOT rejected"
-    with settings(spark, session):
+    with temporary_settings(spark, session):
         drill = queries.injected_anomaly_counts(spark, awkward_dir).first()
     assert [(drill.orders,)] == duck(awkward_dir).sql(statement).fetchall()
     assert_plausible(drill.injected_quantity, drill.orders, 0.05)

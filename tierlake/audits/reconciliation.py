@@ -17,9 +17,9 @@ from tierlake.functions.text import is_filled
 from tierlake.operators.measures import labelled_sales, sales_totals
 from tierlake.operators.quality import failure_counts
 from tierlake.operators.stacking import stacked
-from tierlake.schemas import INGEST_DATE, ORDERS, QUARANTINE, SILVER, Table
+from tierlake.schemas import INGEST_DATE, LAKE_TABLES, ORDERS, QUARANTINE, SILVER, Table
 from tierlake.session import checkpoint
-from tierlake.sources.catalog import identifier, run_statement
+from tierlake.sources.catalog import identifier, registered, run_statement
 
 PREVIEW_ROWS = 20
 
@@ -142,6 +142,22 @@ def reconcile_tables(
     return spark.read.parquet(run_statement(spark, statement, results, database).result_path)
 
 
+def registered_rows(
+    spark: SparkSession, database: str, tables: Sequence[Table] = LAKE_TABLES
+) -> DataFrame:
+    """How many rows the catalog shows for each table and date."""
+    dates = {table.name: registered(spark, database, table).select(INGEST_DATE) for table in tables}
+    rows = stacked("table_name", dates)
+    return rows.groupBy("table_name", INGEST_DATE).agg(F.count("*").alias("row_count"))
+
+
+def row_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of `registered_rows` side by side, with 0 where one lacks the date."""
+    earlier = before.withColumnRenamed("row_count", "rows_before")
+    later = after.withColumnRenamed("row_count", "rows_after")
+    return earlier.join(later, ["table_name", INGEST_DATE], "full").fillna(0)
+
+
 def file_lineage(spark: SparkSession, database: str, preview: bool = False) -> DataFrame:
     """Each registered Raw order with the file that holds it; with `preview`, any twenty."""
     lineage = spark.table(identifier(database, ORDERS.name)).select(

@@ -32,7 +32,7 @@ def _recent_days(history: DataFrame) -> DataFrame:
     spans = recent.groupBy("state_code").agg(
         (F.greatest(F.round(age / _WEEK), F.lit(1)).cast("int") * _WEEK).alias("span")
     )
-    days = spans.select("state_code", F.explode(F.sequence(1 - F.col("span"), F.lit(0))).alias("day"))
+    days = spans.withColumn("day", F.explode(F.sequence(1 - F.col("span"), F.lit(0))))
     usual = F.median(sales).over(Window.partitionBy("state_code", "weekday"))
     return (
         days.join(recent, ["state_code", "day"], "left")

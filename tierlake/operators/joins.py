@@ -127,7 +127,8 @@ def _join_on(
     def equal(key: str) -> Column:
         # Plain equality makes a shorter join key, and is the same where one side has no nulls.
         mine, theirs = F.col(key), F.col(renamed[key])
-        return mine.eqNullSafe(theirs) if null_safe and right.schema[key].nullable else mine == theirs
+        nulls_match = null_safe and right.schema[key].nullable
+        return mine.eqNullSafe(theirs) if nulls_match else mine == theirs
 
     renamed = {key: f"_right_{key}" for key in keys}
     joined = left.join(right.withColumnsRenamed(renamed), [equal(key) for key in keys], how)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,12 +12,24 @@ from tierlake.functions.dates import checked_date, today
 from tierlake.functions.text import empty_as_null
 from tierlake.schemas import INGEST_DATE, Table
 
+_MAX_FILES_PER_TASK = 32
+
 
 def load_dates(rows: DataFrame) -> list[str]:
     """The table's ingest dates, oldest first. The calendar bounds the list, not the row count."""
     return sorted(checked_date(row[0]) for row in rows.select(INGEST_DATE).distinct().collect())
 
 
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """Regroup rows into well-sized files per date. Adaptive execution splits a large date."""
+    return rows.hint("rebalance", INGEST_DATE)
+
+
+def fit_for_folders(rows: DataFrame, dates: Collection[str]) -> DataFrame:
+    """A task writes a file for every date it meets. With many dates, a shuffle costs less."""
+    return gathered_by_date(rows) if len(dates) > _MAX_FILES_PER_TASK else rows
+
+
 def as_landed(rows: DataFrame, table: Table) -> DataFrame:
     """The rows as Raw would return them once landed: CSV cannot tell empty text from null."""
     texts = [field.name for field in table.schema if field.dataType == StringType()]

@@ -28,6 +28,15 @@ def greatest_rows(
     return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
+def newest_rows(
+    rows: DataFrame, key: str, precedence: Sequence[str], first_seen: str, last_seen: str
+) -> DataFrame:
+    """Each key's row from its newest date, with the first and the last date that had the key."""
+    earliest = F.min(INGEST_DATE).alias(first_seen)
+    newest = greatest_rows(rows, [key], [INGEST_DATE, *precedence], earliest)
+    return newest.withColumnRenamed(INGEST_DATE, last_seen)
+
+
 def merge_newest(
     stored: DataFrame,
     arriving: DataFrame,
@@ -36,12 +45,16 @@ def merge_newest(
     first_seen: str,
     last_seen: str,
 ) -> DataFrame:
-    """Fold dated rows into a table of each key's newest row and its first and last date."""
-    dated = arriving.withColumns({name: F.col(INGEST_DATE) for name in (first_seen, last_seen)})
-    columns = [key, *precedence, first_seen, last_seen]
-    both = stored.select(columns).unionByName(dated.select(columns))
-    earliest = F.min(first_seen).alias(first_seen)
-    return greatest_rows(both, [key], [last_seen, *precedence], earliest).select(columns)
+    """Combine two results of `newest_rows` into what it would give for both inputs together."""
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        row = F.struct(last_seen, *precedence).alias(side)
+        return rows.select(key, row, F.col(first_seen).alias(f"{side}_since"))
+
+    both = packed(stored, "old").join(packed(arriving, "new"), key, "full")
+    return both.withColumn("winner", F.greatest("old", "new")).select(
+        key, "winner.*", F.least("old_since", "new_since").alias(first_seen)
+    )
 
 
 def pair_with_previous(

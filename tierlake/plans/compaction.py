@@ -77,7 +77,8 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
         .groupBy(INGEST_DATE)
         .agg(F.count("*").alias("row_count"), from_cents(total(line_cents())).alias("total_sales"))
     )
-    listings = {"files_before": lake.spark.createDataFrame(before), "files_after": _file_sizes(lake)}
-    for name, listing in listings.items():
-        contents = contents.join(listing.select(INGEST_DATE, F.col("files").alias(name)), INGEST_DATE)
+    listings = {"before": lake.spark.createDataFrame(before), "after": _file_sizes(lake)}
+    for moment, listing in listings.items():
+        files = listing.select(INGEST_DATE, F.col("files").alias(f"files_{moment}"))
+        contents = contents.join(files, INGEST_DATE)
     return contents

@@ -6,23 +6,24 @@ are batched, so loads may be merged in any order and more than once.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from tierlake.operators.loads import load_dates
+from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.operators.versions import (
     CUSTOMER_PRECEDENCE,
     ORDER_PRECEDENCE,
     merge_newest,
+    newest_rows,
     snapshot_history,
 )
 from tierlake.schemas import CUSTOMERS, ORDERS, Table, struct_of
 from tierlake.session import run_together
 from tierlake.sources.lake import Lake
-from tierlake.sources.versioned import VersionedTable
+from tierlake.sources.versioned import NO_VERSION, BucketedTable, VersionedTable
 
 ORDERS_WITHOUT_ID = Table(
     name="orders_without_id",
@@ -32,16 +33,28 @@ ORDERS_WITHOUT_ID = Table(
 )
 
 
-def current_orders(lake: Lake) -> VersionedTable:
+def current_orders(lake: Lake) -> BucketedTable:
     schema = struct_of(*ORDERS.schema, first_load=StringType(), last_load=StringType())
-    return VersionedTable(lake.spark, f"{lake.root}/processed/current_orders", schema)
+    return BucketedTable(lake.spark, f"{lake.root}/processed/current_orders", schema, "order_id")
 
 
-def current_customers(lake: Lake) -> VersionedTable:
+def current_customers(lake: Lake) -> BucketedTable:
     schema = struct_of(
         *CUSTOMERS.schema, first_listed=StringType(), last_listed=StringType(), active=BooleanType()
     )
-    return VersionedTable(lake.spark, f"{lake.root}/processed/current_customers", schema)
+    path = f"{lake.root}/processed/current_customers"
+    return BucketedTable(lake.spark, path, schema, "customer_id")
+
+
+def _merged(
+    table: BucketedTable, rows: DataFrame, precedence: Sequence[str], *date_columns: str
+) -> DataFrame:
+    """The table with `rows` merged in. Only `rows` are shuffled; the table is read in place."""
+    identified = rows.where(F.isnotnull(table.key))
+    arriving = table.aligned(newest_rows(identified, table.key, precedence, *date_columns))
+    if table.version == NO_VERSION:
+        return arriving
+    return merge_newest(table.read(), arriving, table.key, precedence, *date_columns)
 
 
 def merge_orders(lake: Lake, loads: DataFrame) -> DataFrame:
@@ -49,14 +62,11 @@ def merge_orders(lake: Lake, loads: DataFrame) -> DataFrame:
 
     Rows without an id cannot be matched; they are kept under their date in `ORDERS_WITHOUT_ID`.
     """
-    table, has_id = current_orders(lake), F.isnotnull("order_id")
-    merged = merge_newest(
-        table.read(), loads.where(has_id), "order_id", ORDER_PRECEDENCE, "first_load", "last_load"
-    )
+    table, without_id = current_orders(lake), loads.where(F.isnull("order_id"))
     run_together(
         lake.spark,
-        partial(table.write, merged),
-        lambda: lake.replace(ORDERS_WITHOUT_ID, loads.where(~has_id), load_dates(loads)),
+        lambda: table.write(_merged(table, loads, ORDER_PRECEDENCE, "first_load", "last_load")),
+        lambda: lake.replace(ORDERS_WITHOUT_ID, gathered_by_date(without_id), load_dates(loads)),
     )
     return table.read()
 
@@ -64,12 +74,9 @@ def merge_orders(lake: Lake, loads: DataFrame) -> DataFrame:
 def merge_customers(lake: Lake, snapshots: DataFrame) -> DataFrame:
     """Merge full snapshots. Customers missing from the newest stay, inactive. Returns the table."""
     table = current_customers(lake)
-    stored = table.read()
-    newest = max([stored.agg(F.max("last_listed")).first()[0] or "", *load_dates(snapshots)])
-    listed = snapshots.where(F.isnotnull("customer_id"))
-    merged = merge_newest(
-        stored, listed, "customer_id", CUSTOMER_PRECEDENCE, "first_listed", "last_listed"
-    )
+    stored_until = table.read().agg(F.max("last_listed")).first()[0]
+    newest = max([stored_until or "", *load_dates(snapshots)])
+    merged = _merged(table, snapshots, CUSTOMER_PRECEDENCE, "first_listed", "last_listed")
     table.write(merged.withColumn("active", F.col("last_listed") == newest))
     return table.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import today
 from tierlake.operators import synthetic
-from tierlake.operators.loads import load_dates, stamped
+from tierlake.operators.loads import fit_for_folders, load_dates, stamped
 from tierlake.operators.stacking import stacked
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, RAW_TABLES, Table
 from tierlake.session import run_together
@@ -20,7 +20,7 @@ from tierlake.sources.lake import Lake
 def land(lake: Lake, table: Table, rows: DataFrame) -> list[str]:
     """Store the rows under their `ingest_date`, replacing those dates. Returns the dates."""
     dates = load_dates(rows)
-    lake.replace(table, rows, dates)
+    lake.replace(table, fit_for_folders(rows, dates), dates)
     return dates
 
 

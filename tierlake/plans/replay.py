@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.loads import load_dates
+from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.operators.quality import Validation
 from tierlake.plans.gold import write_gold
 from tierlake.plans.silver import is_held
@@ -41,8 +41,8 @@ def replay_quarantine(lake: Lake, source: RawSource | None = None) -> DataFrame:
     with staged_change(lake, "replay") as change:
         run_together(
             lake.spark,
-            partial(change.add, SILVER, released),
-            partial(change.replace, QUARANTINE, remaining, dates),
+            partial(change.add, SILVER, gathered_by_date(released)),
+            partial(change.replace, QUARANTINE, gathered_by_date(remaining), dates),
         )
     write_gold(lake, sorted(set(dates).intersection(lake.dates(GOLD))))
     return released

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
+from tierlake.operators.loads import fit_for_folders, gathered_by_date
 from tierlake.operators.quality import Validation
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
 from tierlake.session import run_together
@@ -33,15 +34,15 @@ def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
     return Validation(source.read(ORDERS, [date]), newest_dimensions(source)), date
 
 
-def _in_few_files(rejected: DataFrame) -> DataFrame:
+def _quarantine_rows(validation: Validation) -> DataFrame:
     # Rejects are a thin slice of every task; regrouping them is cheap and avoids tiny files.
-    return rejected.hint("rebalance", INGEST_DATE)
+    return gathered_by_date(validation.rejected())
 
 
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
     finish_staged_changes(lake)
-    lake.replace(QUARANTINE, _in_few_files(validation.rejected()), dates)
+    lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
 
 
 def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
@@ -52,8 +53,8 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     finish_staged_changes(lake)
     run_together(
         lake.spark,
-        partial(lake.replace, QUARANTINE, _in_few_files(validation.rejected()), dates),
-        partial(lake.replace, SILVER, validation.sales(), dates),
+        partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
+        partial(lake.replace, SILVER, fit_for_folders(validation.sales(), dates), dates),
     )
 
 
@@ -92,8 +93,8 @@ def write_gated(
     in_held_load = F.col(INGEST_DATE).isin(held)
     # A load that an earlier run published and this one holds is withdrawn: its date is emptied.
     never_published = set(held).difference(lake.dates(SILVER))
-    passing = validation.of(validation.rows.where(~in_held_load))
-    lake.replace(SILVER, passing.sales(), sorted(set(dates) - never_published))
+    sales = validation.of(validation.rows.where(~in_held_load)).sales()
+    lake.replace(SILVER, fit_for_folders(sales, dates), sorted(set(dates) - never_published))
     for date in held:
         lake.files.touch(f"{lake.folder(QUARANTINE, date)}/{_HELD_MARKER}")
 

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import (
     file_lineage,
     reconcile_orders,
     reconcile_revenue,
     reconcile_tables,
+    registered_rows,
 )
 from tierlake.operators.quality import Validation
-from tierlake.operators.stacking import stacked
 from tierlake.plans.gold import silver_to_gold
 from tierlake.plans.silver import raw_to_silver, validate_loads, write_validated
 from tierlake.queries import shared_sql as sql
 from tierlake.queries.inputs import all_sales, landed_lake, new_lake
-from tierlake.schemas import INGEST_DATE, LAKE_TABLES, ORDERS, QUARANTINE, SILVER
+from tierlake.schemas import ORDERS, QUARANTINE, SILVER
 from tierlake.session import unique_name
 from tierlake.sources.catalog import (
     create_database,
     identifier,
     publish,
-    registered,
     results_folder,
     run_statement,
 )
@@ -50,11 +48,7 @@ def job_publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_to_silver(lake)
     silver_to_gold(lake)
     publish(lake, database)
-    tables = {
-        table.name: registered(spark, database, table).select(INGEST_DATE) for table in LAKE_TABLES
-    }
-    rows = stacked("table_name", tables)
-    return rows.groupBy("table_name", INGEST_DATE).agg(F.count("*").alias("row_count"))
+    return registered_rows(spark, database)
 
 
 LAYER_BALANCE_SQL = f"""

@@ -23,7 +23,8 @@ _LISTED_IDS_SQL = """
         UNION ALL
         SELECT 'product', ingest_date, product_id, name, NULL, category, price FROM raw_products),
     newest AS (
-        SELECT * FROM listed QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY dimension))"""
+        SELECT * FROM listed
+        QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY dimension))"""
 
 
 def _per_dimension(

@@ -154,7 +154,8 @@ SORTED_GOLD_SQL = f"""
 
 def sort_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of every load's Gold, in the order in which its file would hold the rows."""
-    return gold_measures(all_sales(spark, data_dir), INGEST_DATE).orderBy(INGEST_DATE, *gold_order())
+    gold = gold_measures(all_sales(spark, data_dir), INGEST_DATE)
+    return gold.orderBy(INGEST_DATE, *gold_order())
 
 
 NEWEST_INPUTS_SQL = """

@@ -26,13 +26,13 @@ def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
+def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(lake: Lake, database: str) -> None:
     """Create the database unless it exists. Tables made in it later live beside the layers."""
-    location = _literal(f"{lake.root}/databases/{database}")
+    location = string_literal(f"{lake.root}/databases/{database}")
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
 
 
@@ -43,12 +43,12 @@ def register_table(lake: Lake, database: str, table: Table) -> None:
         _check_location(lake, name, table)
         return
     options = {**WRITE_OPTIONS[table.format], **READ_OPTIONS[table.format]}
-    settings = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+    settings = ", ".join(f"{key} {string_literal(value)}" for key, value in options.items())
     lake.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.folder_schema.toDDL()}) "
         f"USING {table.format} OPTIONS ({settings}) "
         f"PARTITIONED BY ({identifier(table.folder_key)}) "
-        f"LOCATION {_literal(lake.location(table))}"
+        f"LOCATION {string_literal(lake.location(table))}"
     )
 
 

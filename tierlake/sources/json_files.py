@@ -90,10 +90,11 @@ class Archive:
 
     def __init__(self, files: DataFrame, table: Table):
         self._schema = table.schema
+        pieces = _pieces(F.col("content"), _tolerant(table.schema))
         self._pieces = files.select(
             "file_path",
             folder_value(F.col("file_path"), table.folder_key).alias(INGEST_DATE),
-            F.posexplode(_pieces(F.col("content"), _tolerant(table.schema))).alias("index", "piece"),
+            F.posexplode(pieces).alias("index", "piece"),
         ).select("*", "piece.*")
 
     def rows(self) -> DataFrame:

@@ -96,13 +96,15 @@ class Lake:
         All dates are written by one job. A date without rows gets an empty folder, which a
         dynamic overwrite alone would leave with its old rows.
         """
-        before = {date: self._first_file(table, date) for date in dates}
+        before = {date: self._any_file(table, date) for date in dates}
         if not before:
             return
         writer = self.dated_writer(table, rows.where(F.col(INGEST_DATE).isin(*before)))
         writer.option("partitionOverwriteMode", "dynamic").save(self.location(table))
-        for date, first_file in before.items():
-            if self._first_file(table, date) == first_file:
+        for date, old_file in before.items():
+            # Spark names files after their job, so an old name shows that nothing replaced it.
+            missed = self.files.exists(old_file) if old_file else not self._any_file(table, date)
+            if missed:
                 _writer(table, no_rows(self.spark, table.schema)).save(self.folder(table, date))
             self.mark_complete(table, date)
 
@@ -112,9 +114,9 @@ class Lake:
         dated = rows.withColumnRenamed(INGEST_DATE, table.folder_key).to(table.folder_schema)
         return _writer(table, dated).partitionBy(table.folder_key)
 
-    def _first_file(self, table: Table, date: str) -> str | None:
-        # Spark names files after the job that wrote them, so any one of them identifies a write.
-        return min(self.files.data_files(self.folder(table, date)), default=None)
+    def _any_file(self, table: Table, date: str) -> str | None:
+        folder = self.folder(table, date)
+        return next((f"{folder}/{name}" for name in self.files.data_files(folder)), None)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:

@@ -1,16 +1,22 @@
-"""An undated Parquet table that is rewritten from its own rows."""
+"""Undated Parquet tables that are rewritten from their own rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierlake.session import no_rows
+from tierlake.session import no_rows, shuffle_partitions, unique_name
+from tierlake.sources.catalog import identifier, string_literal
 from tierlake.sources.filesystem import FileSystem
 
-_MARKER = "_VERSION_"
 NO_VERSION = -1
 
+_VERSION_MARKER = "_VERSION_"
+_BUCKETS_MARKER = "_BUCKETS_"
+
 
 class VersionedTable:
     """Writes alternate between two folders, and a marker written last names each one's version.
@@ -23,7 +29,7 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._files = FileSystem(spark, path)
-        self._folders = [f"{path}/a", f"{path}/b"]
+        self._folders = [self._files.qualified(f"{path}/{name}") for name in ("a", "b")]
 
     @property
     def version(self) -> int:
@@ -32,8 +38,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         if self.version == NO_VERSION:
             return no_rows(self._spark, self._schema)
-        current = max(self._folders, key=self._version_in)
-        return self._spark.read.schema(self._schema).parquet(current)
+        return self._load(self._current_folder())
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store `rows` as the next version, or as `version` unless the table has reached it.
@@ -44,9 +49,68 @@ class VersionedTable:
         version = current + 1 if version is None else version
         if version > current:
             spare = min(self._folders, key=self._version_in)
-            rows.to(self._schema).write.mode("overwrite").parquet(spare)
-            self._files.touch(f"{spare}/{_MARKER}{version}")
+            self._save(rows.to(self._schema), spare)
+            self._files.touch(f"{spare}/{_VERSION_MARKER}{version}")
+
+    def _load(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+
+    def _current_folder(self) -> str:
+        return max(self._folders, key=self._version_in)
 
     def _version_in(self, folder: str) -> int:
-        markers = [name for name in self._files.names(folder) if name.startswith(_MARKER)]
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=NO_VERSION)
+        return self._marked_number(folder, _VERSION_MARKER, NO_VERSION)
+
+    def _marked_number(self, folder: str, marker: str, default: int) -> int:
+        names = (name for name in self._files.names(folder) if name.startswith(marker))
+        return next((int(name.removeprefix(marker)) for name in names), default)
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table with one row per `key`, which a join on that key does not shuffle.
+
+    The number of buckets is the session's number of shuffle partitions at the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    @property
+    def buckets(self) -> int:
+        for_new_table = shuffle_partitions(self._spark)
+        return self._marked_number(self._current_folder(), _BUCKETS_MARKER, for_new_table)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The result of an aggregate by `key`, partitioned as the table is."""
+        if self.buckets == shuffle_partitions(self._spark):
+            return rows
+        return rows.repartition(self.buckets, self.key)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        # Spark knows buckets only through the catalog. The entry is external and owns no files.
+        name = unique_name("bucketed")
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _load(self, folder: str) -> DataFrame:
+        with self._catalog_name() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({self._schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({identifier(self.key)}) INTO {self.buckets} BUCKETS "
+                f"LOCATION {string_literal(folder)}"
+            )
+            return self._spark.table(name)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        buckets = self.buckets
+        with self._catalog_name() as name:
+            writer = rows.write.bucketBy(buckets, self.key).sortBy(self.key)
+            writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+        self._files.touch(f"{folder}/{_BUCKETS_MARKER}{buckets}")

@@ -9,7 +9,7 @@ _PATH_PARTS = len(("layer", "table", "date", "name"))
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each non-empty `LAYER/TABLE/key=DATE/NAME` file below `root`, as `file_path` and `content`."""
+    """Each non-empty `LAYER/TABLE/key=DATE/NAME` file in `root`, as `file_path` and `content`."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
         F.substring_index("path", "/", -_PATH_PARTS).alias("file_path"),

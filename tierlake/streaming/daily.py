@@ -35,8 +35,12 @@ class DailyOrdersStream(StreamJob):
 
     name = "daily_orders"
     output_mode = "update"
-    # Updates are written as rows arrive; a batch that only moves the watermark writes nothing.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {
+        # Each task sends one row per day, so the state needs few partitions at any volume.
+        "spark.sql.shuffle.partitions": "4",
+        # A batch that only moved the watermark would have no updates to write.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def __init__(
         self,

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tierlake.operators.loads import load_dates
 from tierlake.schemas import Table, struct_of
-from tierlake.session import default_settings, no_rows, run_together
+from tierlake.session import no_rows, run_together, temporary_settings
 from tierlake.sources.lake import COMPLETE_MARKER, Lake
 from tierlake.sources.staging import StagedChange
 
@@ -54,7 +54,8 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every `interval`, such as "1 minute"; without one, only until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.orders.sparkSession, self.settings):
+        # A stream copies the session as it starts, so the settings stay with the stream alone.
+        with temporary_settings(self.orders.sparkSession, self.settings):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.loads import as_landed, load_dates
+from tierlake.operators.loads import as_landed, gathered_by_date, load_dates
 from tierlake.operators.quality import Validation
 from tierlake.schemas import ORDERS, QUARANTINE, SILVER, Table
 from tierlake.session import cached
@@ -33,7 +33,7 @@ class SilverStream(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         def outputs() -> dict[Table, DataFrame]:
             validation = Validation(batch, dimensions_in_force(self._snapshots, load_dates(batch)))
-            return {QUARANTINE: validation.rejected(), SILVER: validation.sales()}
+            return {QUARANTINE: gathered_by_date(validation.rejected()), SILVER: validation.sales()}
 
         with cached(batch):
             append_once(self.lake, f"{self.folder}/appends/{number}", outputs)

@@ -15,11 +15,12 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tierlake.audits.rejects import reason_counts
 from tierlake.operators.dimensions import Dimension
+from tierlake.operators.joins import NO_HOT_KEYS, lookup_join, measure_bytes
 from tierlake.operators.measures import GOLD_KEYS, TOTALS, gold_totals, measures
 from tierlake.operators.quality import Validation
 from tierlake.operators.versions import ORDER_PRECEDENCE, greatest_rows
 from tierlake.schemas import INGEST_DATE, ORDERS, struct_of
-from tierlake.session import cached
+from tierlake.session import checkpoint
 from tierlake.sources.lake import Lake
 from tierlake.sources.versioned import VersionedTable
 from tierlake.streaming.job import BatchLog, StreamJob
@@ -102,10 +103,11 @@ class CurrentOrdersStream(TotalsStream):
     def _log_new_versions(self, batch: DataFrame, number: int) -> None:
         precedence = [INGEST_DATE, *ORDER_PRECEDENCE]
         version, old = F.struct(*precedence), F.col("old")
-        arrived = greatest_rows(batch.where(F.isnotnull("order_id")), ["order_id"], precedence)
+        identified = batch.where(F.isnotnull("order_id"))
+        arrived = checkpoint(greatest_rows(identified, ["order_id"], precedence))
+        ids, earlier = arrived.select("order_id"), self._log.read(last=number - 1)
         known = (
-            self._log.read(last=number - 1)
-            .join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            lookup_join(earlier, ids, ["order_id"], "left_semi", measure_bytes(ids), NO_HOT_KEYS)
             .groupBy("order_id")
             .agg(F.max(version).alias("old"))
         )
@@ -114,8 +116,7 @@ class CurrentOrdersStream(TotalsStream):
         self._log.write(newer.withColumns(replaced), number)
 
     def changes(self, batch: DataFrame, number: int) -> DataFrame:
-        with cached(batch):
-            self._log_new_versions(batch, number)
+        self._log_new_versions(batch, number)
         entries = self._log.read(number, number)
 
         def counted(product: str, quantity: str, sign: int) -> DataFrame:
