@@ -203,6 +203,15 @@ def test_the_forecast_follows_trend_and_rhythm_and_ignores_strays_and_later_sale
     )
 
 
+def test_the_forecast_follows_a_buyer_who_has_just_moved_away(spark):
+    cutoff = datetime.date(2025, 6, 30)
+    per_day = {day: 90 if -70 < day <= -7 else 40 for day in range(-181, 1)}
+    dates = [str(cutoff + datetime.timedelta(day)) for day, n in per_day.items() for _ in range(n)]
+    sales = frame(spark, "state string, order_date string", [("SP", date) for date in dates])
+    ahead = forecast.forecast_sales(sales, str(cutoff)).collect()
+    assert all(40 <= row.forecast < 55 for row in ahead)
+
+
 def test_typo_variants_are_the_numbers_one_slip_away(spark):
     ids = frame(spark, "id long", [(123,), (2**63 - 1,), (None,)])
     found = repairs.typo_variants(ids, "id").collect()

@@ -43,16 +43,29 @@ def _recent_days(history: DataFrame) -> DataFrame:
 
 
 def _trends(days: DataFrame) -> DataFrame:
-    """Per state, a line through its weekly totals. A slope lost in the noise shrinks to 0."""
-    sales, week = F.col("sales"), F.col("week")
+    """Per state, a line through its weekly totals: its `slope`, and its `level` in the last week.
+
+    A slope lost in the noise shrinks towards 0. A large buyer who moves shifts a state for good,
+    so the level keeps as much of the last week's deviation as deviations used to last.
+    """
+    sales, week, deviation = F.col("sales"), F.col("week"), F.col("deviation")
     weekly = days.groupBy("state_code", F.ceil(F.col("day") / _WEEK).alias("week")).agg(
         F.sum(sales).alias("sales")
     )
-    fit, freedom = F.regr_r2(sales, week), F.count("*") - 2
-    trust = F.try_divide(fit * freedom, fit * freedom + 1 - fit)
-    slope = F.coalesce(F.when(freedom > 0, F.regr_slope(sales, week) * trust), F.lit(0.0))
-    return weekly.groupBy("state_code").agg(
-        slope.alias("slope"), (F.avg(sales) - slope * F.avg(week)).alias("level")
+    state = Window.partitionBy("state_code")
+    fit, freedom = F.regr_r2(sales, week).over(state), F.count("*").over(state) - 2
+    trust = F.when(freedom > 0, F.try_divide(fit * freedom, fit * freedom + 1 - fit))
+    slope, level = F.col("slope"), F.col("level")
+    around_line = (
+        weekly.withColumn("slope", F.zeroifnull(F.regr_slope(sales, week).over(state) * trust))
+        .withColumn("level", F.avg(sales - slope * week).over(state))
+        .withColumn("deviation", sales - level - slope * week)
+        .withColumn("before", F.lag(deviation).over(state.orderBy(week)))
+    )
+    lasting = F.try_divide(F.sum(deviation * F.col("before")), F.sum(F.pow("before", 2)))
+    shift = F.least(F.greatest(lasting, F.lit(0)), F.lit(1)) * F.max_by(deviation, week)
+    return around_line.groupBy("state_code").agg(
+        F.first(slope).alias("slope"), (F.first(level) + shift).alias("level")
     )
 
 
@@ -67,7 +80,7 @@ def _weekday_shares(days: DataFrame) -> DataFrame:
     return own.select("state_code", "weekday", share.alias("share"))
 
 
-def forecast_sales(sales: DataFrame, cutoff: str | None, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_sales(sales: DataFrame, cutoff: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each state's number of sales on the `horizon` days after `cutoff`.
 
     Only orders placed up to `cutoff` are learned from. Later ones are shown as `actual_sales`, so

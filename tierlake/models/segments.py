@@ -19,7 +19,7 @@ _CELL_WIDTH = 0.02
 _MIN_CELLS_PER_SEGMENT = 20
 
 
-def customer_activity(sales: DataFrame, as_of: str | None) -> DataFrame:
+def customer_activity(sales: DataFrame, as_of: str) -> DataFrame:
     """Per customer: the number and value of sales, and the days from the last one to `as_of`."""
     last_load = F.max(F.col(INGEST_DATE).cast("date"))
     return (
