@@ -46,7 +46,7 @@ def _trends(days: DataFrame) -> DataFrame:
     """Per state, a line through its weekly totals: its `slope`, and its `level` in the last week.
 
     A slope lost in the noise shrinks towards 0. A large buyer who moves shifts a state for good,
-    so the level keeps as much of the last week's deviation as deviations used to last.
+    so the line is blended with the last week itself, as far as deviations from it used to last.
     """
     sales, week, deviation = F.col("sales"), F.col("week"), F.col("deviation")
     weekly = days.groupBy("state_code", F.ceil(F.col("day") / _WEEK).alias("week")).agg(
@@ -63,9 +63,10 @@ def _trends(days: DataFrame) -> DataFrame:
         .withColumn("before", F.lag(deviation).over(state.orderBy(week)))
     )
     lasting = F.try_divide(F.sum(deviation * F.col("before")), F.sum(F.pow("before", 2)))
-    shift = F.least(F.greatest(lasting, F.lit(0)), F.lit(1)) * F.max_by(deviation, week)
+    weight = F.least(F.greatest(lasting, F.lit(0)), F.lit(1))
     return around_line.groupBy("state_code").agg(
-        F.first(slope).alias("slope"), (F.first(level) + shift).alias("level")
+        ((1 - weight) * F.first(slope)).alias("slope"),
+        ((1 - weight) * F.first(level) + weight * F.max_by(sales, week)).alias("level"),
     )
 
 
