@@ -32,6 +32,7 @@ def local_session(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",

@@ -135,6 +135,24 @@ def test_resuming_notices_a_redelivery_that_was_only_landed(lake):
     assert lake.read(QUARANTINE, [DAY_1]).count() == 0
 
 
+def test_resuming_notices_a_rerun_that_replaced_only_the_quarantine(lake):
+    shop.stock(lake, DAY_1)
+    pipeline.backfill(lake)
+    land(lake, PRODUCTS, frame(lake.spark, PRODUCTS, shop.on(shop.PRODUCT_ROWS[:1], DAY_1)))
+    with stopping(Lake, "replace", when=lambda _, table, *rest: table is SILVER):
+        pipeline.backfill(lake)
+    assert pipeline.resume(lake) == [DAY_1]
+    assert (lake.read(QUARANTINE).count(), lake.read(SILVER).count()) == (9, 5)
+
+
+def test_a_backfill_of_many_dates_writes_one_file_for_each(lake):
+    dates = [f"2026-{month}-{day}" for month in (10, 11) for day in range(10, 30)]
+    shop.stock(lake, *dates)
+    pipeline.backfill(lake)
+    assert {len(files) for date in dates for files in files_of(lake, date)} == {1}
+    assert bag(lake.read(GOLD)) == bag(shop.on(shop.GOLD_ROWS, *dates))
+
+
 def test_the_gate_holds_loads_strictly_above_the_limit_and_withdraws_published_ones(lake):
     good, bad = shop.VALID_ORDERS[:1], list(shop.REJECTS)[:1]
     shop.stock(lake, DAY_1, DAY_2)

@@ -173,6 +173,9 @@ def test_each_statement_keeps_its_own_result_and_reports_its_status(lake, databa
     assert spark.read.parquet(first.result_path).collect() == [(14,)]
     assert spark.read.csv(second.result_path).collect() == [("orders",), ("14",)]
 
+    twice = catalog.run_statement(spark, "SELECT 1 AS id, 2 AS ID", results)
+    assert spark.read.parquet(twice.result_path).first().asDict() == {"id_1": 1, "ID_2": 2}
+
     view = catalog.run_statement(spark, f"CREATE VIEW n AS {count}", results, database)
     assert view == catalog.Execution(catalog.SUCCEEDED)
     assert catalog.run_statement(spark, count, results, warn_only=True).status == catalog.FAILED

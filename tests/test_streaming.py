@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.awkward import LOADS
 from tests.support import assert_matches_sql, bag, frame, stopping
+from tierlake.plans.compaction import compact_silver
 from tierlake.plans.ingest import land
 from tierlake.queries import streams
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, QUARANTINE, SILVER
 from tierlake.sources.extract import Extract
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.lake import Lake
 from tierlake.sources.raw import newest_dimensions
 from tierlake.sources.versioned import VersionedTable
 from tierlake.streaming.daily import DailyOrdersStream
@@ -90,6 +92,19 @@ def test_a_stop_in_the_middle_of_an_append(lake):
     assert bag(lake.read(SILVER).select(ORDERS.columns)) == bag(shop.VALID_ORDERS * 2)
 
 
+def test_appends_are_not_lost_to_a_compaction_that_stopped_before_them(lake):
+    shop.stock(lake, shop.DAY_1)
+    job = SilverStream(lake, lake.stream(ORDERS))
+    job.catch_up()
+    lake.replace(SILVER, lake.read(SILVER).repartition(3), [shop.DAY_1])
+    with stopping(Lake, "replace", when=lambda target, *rest: target is lake):
+        compact_silver(lake)
+    more = frame(lake.spark, ORDERS, shop.on(shop.VALID_ORDERS, shop.DAY_1))
+    Lake.dated_writer(ORDERS, more).mode("append").save(lake.location(ORDERS))
+    job.catch_up()
+    assert compact_silver(lake).first().row_count == 16
+
+
 def test_the_watermark_never_drops_an_accepted_row(lake):
     job = DailyOrdersStream(lake, lake.stream(ORDER_INBOX))
     loads = {

@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
-from tierlake.session import checkpoint, shuffle_partitions
+from tierlake.session import cached, checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT = "spark.tierlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -73,30 +72,22 @@ class HotKeys:
     def salts(self) -> DataFrame | None:
         """Each hot key's hash and the number of slices it needs, or None if no key is hot.
 
-        A hot key fills more than one of a column's `slices` equal shares. The size of this table
-        and the number of copied lookup keys thus follow the task count, not the data.
+        A slice is a fixed part of one task's fair share, and a hot key fills more than one. The
+        size of this table and the number of copied keys thus follow the task count, not the data.
         """
         if self._facts is None:
             return None
         spark = self._facts.sparkSession
-        slices = shuffle_partitions(spark) * _SLICES_PER_TASK
         hashes = F.array(*(_key_hash(name, F.col(name)) for name in self._columns))
-        heaviest = (
-            self._facts.select(self._columns)
-            .sample(_SAMPLE_FRACTION, seed=0)
-            .select(F.explode(hashes).alias("key_hash"))
-            .rollup("key_hash")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(slices * len(self._columns) + 1)
-        )
-        counts = dict(heaviest)
-        sampled = counts.pop(None, 0) // len(self._columns)
-        share = max(sampled // slices, _MIN_SAMPLED_ROWS)
-        hot = {key: -(-count // share) for key, count in counts.items() if count > share}
-        if not hot:
-            return None
-        return spark.createDataFrame(pa.table({"_hot": list(hot), "_slices": list(hot.values())}))
+        sample = self._facts.select(self._columns).sample(_SAMPLE_FRACTION, seed=0)
+        count = F.col("count")
+        counts = sample.select(F.explode(hashes).alias("_hot")).groupBy("_hot").count()
+        with cached(counts):
+            sampled = (counts.agg(F.sum(count)).first()[0] or 0) / len(self._columns)
+            share = max(sampled / (shuffle_partitions(spark) * _SLICES_PER_TASK), _MIN_SAMPLED_ROWS)
+            hot = counts.where(count > share).select("_hot", F.ceil(count / share).alias("_slices"))
+            salts = hot.toArrow()
+        return spark.createDataFrame(salts) if salts.num_rows else None
 
 
 # For facts that have already been aggregated by their key.

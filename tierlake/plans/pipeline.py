@@ -19,6 +19,7 @@ from tierlake.plans.ingest import ingest, land
 from tierlake.plans.silver import (
     is_held,
     raw_to_silver,
+    started_at,
     validate_loads,
     write_gated,
     write_validated,
@@ -115,29 +116,35 @@ def rerun_redelivered(
     return dates
 
 
-def _is_current(lake: Lake, table: Table, made_from: Table, date: str) -> bool:
+def _written_since(lake: Lake, table: Table, date: str, *moments: int | None) -> bool:
     written = lake.completed_at(table, date)
-    return written is not None and written >= (lake.completed_at(made_from, date) or 0)
+    return written is not None and all(written >= (moment or 0) for moment in moments)
 
 
 def _is_validated(lake: Lake, date: str) -> bool:
-    return _is_current(lake, QUARANTINE, ORDERS, date) and (
-        _is_current(lake, SILVER, ORDERS, date) or is_held(lake, date)
+    inputs = (lake.completed_at(ORDERS, date), started_at(lake, date))
+    return _written_since(lake, QUARANTINE, date, *inputs) and (
+        _written_since(lake, SILVER, date, *inputs) or is_held(lake, date)
     )
 
 
+def _is_aggregated(lake: Lake, date: str) -> bool:
+    return _written_since(lake, GOLD, date, lake.completed_at(SILVER, date))
+
+
 def resume(
     lake: Lake, source: RawSource | None = None, max_reject_rate: float | None = None
 ) -> list[str]:
     """Complete what a stopped run left undone, and return the dates that needed it.
 
-    No run log is kept. A layer's date is done if its folder is marked complete no earlier than the
-    folder it is made from, which also catches a redelivery that was landed but not processed.
+    A layer's date is done if its folder was completed after the folder it is made from, and after
+    the load was last taken up. That also catches a redelivery that was landed but not processed,
+    and a rerun that replaced only one of a load's outputs.
     """
     finish_staged_changes(lake)
     unfinished = [date for date in (source or lake).dates(ORDERS) if not _is_validated(lake, date)]
     process_loads(lake, unfinished, source, max_reject_rate)
-    stale = [date for date in lake.dates(SILVER) if not _is_current(lake, GOLD, SILVER, date)]
+    stale = [date for date in lake.dates(SILVER) if not _is_aggregated(lake, date)]
     if stale:
         write_gold(lake, stale)
     return sorted({*unfinished, *stale})

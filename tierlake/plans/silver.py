@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
+from tierlake.functions.dates import checked_date
 from tierlake.operators.loads import fit_for_folders, gathered_by_date
 from tierlake.operators.quality import Validation
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
@@ -34,6 +35,21 @@ def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
     return Validation(source.read(ORDERS, [date]), newest_dimensions(source)), date
 
 
+def _start_marker(lake: Lake, date: str) -> str:
+    return f"{lake.root}/_started/{date}"
+
+
+def started_at(lake: Lake, date: str) -> int | None:
+    """When the load was last taken up. Outputs older than that belong to an earlier run."""
+    return lake.files.modified_at(_start_marker(lake, date))
+
+
+def _start(lake: Lake, dates: Sequence[str]) -> None:
+    finish_staged_changes(lake)
+    for date in dates:
+        lake.files.touch(_start_marker(lake, checked_date(date)))
+
+
 def _quarantine_rows(validation: Validation) -> DataFrame:
     # Rejects are a thin slice of every task; regrouping them is cheap and avoids tiny files.
     return gathered_by_date(validation.rejected())
@@ -41,7 +57,7 @@ def _quarantine_rows(validation: Validation) -> DataFrame:
 
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
-    finish_staged_changes(lake)
+    _start(lake, dates)
     lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
 
 
@@ -50,7 +66,7 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
 
     Each write reads the orders itself. At scale a cache would spill and cost more than the scan.
     """
-    finish_staged_changes(lake)
+    _start(lake, dates)
     run_together(
         lake.spark,
         partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -114,6 +115,13 @@ def _current_database(spark: SparkSession, database: str | None) -> Iterator[Non
             spark.catalog.setCurrentDatabase(previous)
 
 
+def _with_distinct_names(rows: DataFrame) -> DataFrame:
+    """Files cannot hold two columns of one name, as `SELECT *` over a join gives. Number them."""
+    uses = Counter(name.lower() for name in rows.columns)
+    numbered = enumerate(rows.columns, 1)
+    return rows.toDF(*(name if uses[name.lower()] == 1 else f"{name}_{n}" for n, name in numbered))
+
+
 def run_statement(
     spark: SparkSession,
     statement: str,
@@ -132,7 +140,8 @@ def run_statement(
             rows = spark.sql(statement)
             if not rows.columns:
                 return Execution(SUCCEEDED)
-            rows.write.format(result_format).options(**WRITE_OPTIONS[result_format]).save(path)
+            writer = _with_distinct_names(rows).write.format(result_format)
+            writer.options(**WRITE_OPTIONS[result_format]).save(path)
     except (PySparkException, Py4JJavaError) as error:
         if not warn_only:
             raise

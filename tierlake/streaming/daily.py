@@ -98,4 +98,4 @@ class DailyOrdersStream(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The rows that no window counts, each with its `reason`."""
-        return self._set_aside.read().drop("batch")
+        return self._set_aside.read()

@@ -40,4 +40,4 @@ class DistinctOrdersStream(StreamJob):
         self._output.write(batch.where("new"), number)
 
     def result(self) -> DataFrame:
-        return self._output.read().select(ORDERS.columns)
+        return self._output.read()

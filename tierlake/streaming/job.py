@@ -7,15 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tierlake.operators.loads import load_dates
-from tierlake.schemas import Table, struct_of
+from tierlake.schemas import Table
 from tierlake.session import no_rows, run_together, temporary_settings
 from tierlake.sources.lake import COMPLETE_MARKER, Lake
-from tierlake.sources.staging import StagedChange
+from tierlake.sources.staging import StagedChange, finish_staged_changes
 
 
 class StreamJob(ABC):
@@ -83,34 +82,38 @@ class BatchLog:
         self._schema = schema
         self._folders = folders
 
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/batch={number}"
+
+    def _numbers(self) -> list[int]:
+        names = self._lake.files.data_files(self._path)
+        return sorted(int(name.removeprefix("batch=")) for name in names)
+
     def write(self, rows: DataFrame, number: int) -> None:
         writer = rows.to(self._schema).write.partitionBy(*self._folders).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self._path}/batch={number}")
-        self._lake.files.touch(f"{self._path}/batch={number}/{COMPLETE_MARKER}")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
+        self._lake.files.touch(f"{self._folder(number)}/{COMPLETE_MARKER}")
 
     def latest(self) -> int:
         """The number of the last batch that was written in full, or -1."""
-        files = self._lake.files
-        numbers = [int(name.partition("=")[2]) for name in files.data_files(self._path)]
-        complete = (
-            number
-            for number in sorted(numbers, reverse=True)
-            if files.exists(f"{self._path}/batch={number}/{COMPLETE_MARKER}")
-        )
-        return next(complete, -1)
+        for number in reversed(self._numbers()):
+            if self._lake.files.exists(f"{self._folder(number)}/{COMPLETE_MARKER}"):
+                return number
+        return -1
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of batches `first` to `last`, with their `batch` number."""
-        schema = struct_of(*self._schema, batch=LongType())
-        if not self._lake.files.exists(self._path):
-            return no_rows(self._lake.spark, schema)
-        rows = self._lake.spark.read.schema(schema).parquet(self._path)
-        batch = F.col("batch")
-        return rows.where(batch >= first if last is None else batch.between(first, last))
+        """The rows of batches `first` to `last`, by default of all that are complete."""
+        last = self.latest() if last is None else last
+        folders = [self._folder(number) for number in self._numbers() if first <= number <= last]
+        if not folders:
+            return no_rows(self._lake.spark, self._schema)
+        reader = self._lake.spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(self._schema.fieldNames())
 
 
 def append_once(lake: Lake, folder: str, rows: Callable[[], Mapping[Table, DataFrame]]) -> None:
     """Append rows to lake tables, once for each `folder`, however often this is called."""
+    finish_staged_changes(lake)
     change = StagedChange(lake, folder)
     if not change.is_ready:
         run_together(lake.spark, *(partial(change.add, *entry) for entry in rows().items()))

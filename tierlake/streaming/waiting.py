@@ -71,7 +71,7 @@ class AwaitCustomerStream(StreamJob):
         clock = F.lit(batch.agg(F.max(INGEST_DATE)).first()[0])
         arrived = batch.where(F.col("feed") == "orders").select(_ORDER_COLUMNS)
         undecided = arrived.unionByName(self._waiting(number - 1).select(_ORDER_COLUMNS))
-        known = self._known.read(last=number).drop("batch")
+        known = self._known.read(last=number)
         wait = days_between(F.col(INGEST_DATE), F.col("listed_on"))
         status = (
             F.when(F.isnull("customer_id") | (wait <= 0), "ready")
@@ -100,4 +100,4 @@ class AwaitCustomerStream(StreamJob):
         decided = self._outcomes.read(last=latest).where(
             F.col("status").isin("released", "expired")
         )
-        return decided.unionByName(self._waiting(latest)).select(_OUTCOME.fieldNames())
+        return decided.unionByName(self._waiting(latest))
