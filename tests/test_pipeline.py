@@ -6,7 +6,12 @@ import pytest
 from tests import shop
 from tests.shop import DAY_1, DAY_2, DAY_3, DAYS
 from tests.support import bag, data_files, frame, stopping
-from tierlake.audits.reconciliation import reconcile_loads, reconcile_orders, reconcile_tables
+from tierlake.audits.reconciliation import (
+    reconcile_loads,
+    reconcile_orders,
+    reconcile_revenue,
+    reconcile_tables,
+)
 from tierlake.plans import pipeline
 from tierlake.plans.gold import silver_to_gold
 from tierlake.plans.ingest import land
@@ -99,6 +104,17 @@ def test_row_reconciliation_finds_a_swap_that_the_counts_miss(lake):
     assert bag(reconcile_orders(*layers).select("order_id", "surplus")) == bag([(7, 1), (70, -1)])
 
 
+def test_revenue_reconciliation_exposes_a_stale_gold(lake):
+    shop.stock(lake, DAY_1)
+    pipeline.backfill(lake)
+    audit = reconcile_revenue(lake.read(SILVER), lake.read(GOLD))
+    assert audit.collect() == [(DAY_1, 60.25, 50.25, 10.0, 0.0, 2)]
+    land_orders(lake, shop.VALID_ORDERS[:1], DAY_1)
+    raw_to_silver(lake)
+    audit = reconcile_revenue(lake.read(SILVER), lake.read(GOLD))
+    assert audit.collect() == [(DAY_1, 20.0, 50.25, 0.0, 0.0, 0)]
+
+
 def test_redelivery_replaces_and_adds_dates_in_every_registered_layer(lake, database):
     shop.stock(lake, DAY_2, DAY_3)
     pipeline.backfill(lake)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import checked_date
-from tierlake.functions.money import from_cents, line_cents, total
+from tierlake.functions.money import CENTS, from_cents, line_cents, total
 from tierlake.functions.text import is_filled
-from tierlake.operators.measures import labelled_sales, sales_totals
+from tierlake.operators.measures import label_totals, labelled_sales
 from tierlake.operators.quality import failure_counts
 from tierlake.operators.stacking import stacked
 from tierlake.schemas import INGEST_DATE, LAKE_TABLES, ORDERS, QUARANTINE, SILVER, Table
@@ -93,11 +93,21 @@ def load_report(
     )
 
 
-def reconcile_revenue(sales: DataFrame) -> DataFrame:
-    """Per load, Silver's revenue, Gold's, and the two kinds of sales that Gold leaves out."""
-    unpriced = F.count_if(F.isnull("quantity") | F.isnull("price")).alias("unpriced_rows")
-    groups = sales.groupBy(INGEST_DATE, "state", "category").agg(*sales_totals(), unpriced)
-    in_silver = F.col("layer") == "silver"
+def reconcile_revenue(sales: DataFrame, gold: DataFrame | None = None) -> DataFrame:
+    """Per load, Silver's revenue, Gold's, and the two kinds of sales that Gold leaves out.
+
+    `gold` is the stored Gold table to audit. Without it, the Gold aggregate is computed here, in
+    the same pass over the sales as the other amounts.
+    """
+    flagged = sales.withColumn("unpriced", F.isnull("quantity") | F.isnull("price"))
+    groups = label_totals(flagged, INGEST_DATE, "unpriced")
+    if gold is None:
+        groups = checkpoint(groups)
+        gold = labelled_sales(groups)
+    else:
+        gold = gold.withColumn("cents", F.rint(F.col("revenue") * 100).cast(CENTS))
+
+    in_silver, cents = F.col("layer") == "silver", F.col("cents")
     has_state, has_category = is_filled(F.col("state")), is_filled(F.col("category"))
     parts = {
         "silver_revenue": in_silver,
@@ -105,17 +115,12 @@ def reconcile_revenue(sales: DataFrame) -> DataFrame:
         "no_state_revenue": in_silver & ~has_state,
         "no_category_revenue": in_silver & has_state & ~has_category,
     }
-    # Both sides start from the stored group totals, so the sales are computed once.
-    groups = checkpoint(groups)
     return (
-        stacked("layer", {"silver": groups, "gold": labelled_sales(groups).drop("unpriced_rows")})
+        stacked("layer", {"silver": groups, "gold": gold.select(INGEST_DATE, cents)})
         .groupBy(INGEST_DATE)
         .agg(
-            *(
-                from_cents(total(F.when(part, F.col("cents")))).alias(name)
-                for name, part in parts.items()
-            ),
-            total("unpriced_rows").alias("unpriced_rows"),
+            *(from_cents(total(F.when(part, cents))).alias(name) for name, part in parts.items()),
+            total(F.when(F.col("unpriced"), F.col("sales_rows"))).alias("unpriced_rows"),
         )
     )
 

@@ -54,8 +54,14 @@ def measures() -> list[Column]:
     ]
 
 
+def label_totals(sales: DataFrame, *extra_keys: str) -> DataFrame:
+    """The totals of all sales per state and category, missing ones included."""
+    return sales.groupBy(*extra_keys, "state", "category").agg(*sales_totals())
+
+
 def gold_totals(sales: DataFrame, *extra_keys: str) -> DataFrame:
-    return labelled_sales(sales).groupBy(*extra_keys, *GOLD_KEYS).agg(*sales_totals())
+    """The Gold aggregate, still in exact cents. Spark moves the filter ahead of the joins."""
+    return labelled_sales(label_totals(sales, *extra_keys))
 
 
 def gold_measures(sales: DataFrame, *extra_keys: str) -> DataFrame:

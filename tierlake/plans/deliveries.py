@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import strict_date
 from tierlake.functions.paths import folder_value
-from tierlake.operators.loads import load_dates
+from tierlake.plans.ingest import land
 from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS, QUARANTINE, Table
 from tierlake.session import run_together, unique_name
-from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, feed_files
+from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery
 from tierlake.sources.json_files import Archive
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import finish_staged_changes
@@ -35,15 +35,15 @@ def _in_dated_folders(files: DataFrame, key: str, faults: str) -> DataFrame:
 def ingest_deliveries(lake: Lake, files: DataFrame) -> str:
     """Land the well-formed records of delivered CSV files in Raw, replacing their dates.
 
-    Raw is read strictly, so this is where malformed input is kept out. Returns the folder that
-    holds, per table, the lines and files that were refused.
+    Raw is read strictly, so this is where malformed input is kept out. A date without a single
+    good record is left as it was. Returns the folder that holds, per table, what was refused.
     """
     faults = _faults_folder(lake, "delivery")
     files = _in_dated_folders(files, ORDERS.folder_key, faults)
 
     def take_in(table: Table) -> None:
         rows = Delivery(files, table, DIALECTS[table]).load(f"{faults}/{table.name}")
-        lake.replace(table, rows, load_dates(feed_files(files, table)))
+        land(lake, table, rows)
 
     run_together(lake.spark, *(partial(take_in, table) for table in DIALECTS))
     return faults
@@ -59,5 +59,5 @@ def import_archive(lake: Lake, files: DataFrame) -> str:
     faults = _faults_folder(lake, "archive")
     files = _in_dated_folders(files, QUARANTINE.folder_key, faults)
     records = Archive(files, QUARANTINE).load(f"{faults}/{QUARANTINE.name}")
-    lake.replace(QUARANTINE, records, load_dates(records))
+    land(lake, QUARANTINE, records)
     return faults
