@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import NO_BROADCASTS, plan_of
 from tierlake.plans.silver import validate_loads
-from tierlake.queries import history, quality, reports
+from tierlake.queries import history, quality, reports, steps
 from tierlake.schemas import ORDERS
 from tierlake.session import temporary_settings
 from tierlake.sources.extract import Extract
@@ -33,6 +33,11 @@ def test_one_load_reads_only_its_own_date_and_snapshots(spark, small_dir):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_value_rule_reaches_the_scan(spark, small_dir):
+    plan = plan_of(steps.rule_non_positive_quantity(spark, small_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(quantity,0\)", plan)
+
+
 def test_large_dimensions_are_salted_and_only_the_hot_keys_are_broadcast(spark, awkward_dir):
     with temporary_settings(spark, NO_BROADCASTS):
         plan = plan_of(reports.gold_rollup(spark, awkward_dir))

@@ -105,6 +105,19 @@ def test_appends_are_not_lost_to_a_compaction_that_stopped_before_them(lake):
     assert compact_silver(lake).first().row_count == 16
 
 
+def test_a_running_stream_picks_up_loads_as_they_land(lake):
+    shop.stock(lake)
+    job = GoldStream(lake, lake.stream(ORDERS), newest_dimensions(lake))
+    (query,) = job.start("100 milliseconds")
+    try:
+        for loads, date in enumerate(shop.DAYS[:2], 1):
+            land(lake, ORDERS, frame(lake.spark, ORDERS, shop.on(shop.ORDER_ROWS, date)))
+            query.processAllAvailable()
+            assert job.result().agg(F.sum("revenue")).first()[0] == 50.25 * loads
+    finally:
+        query.stop()
+
+
 def test_the_watermark_never_drops_an_accepted_row(lake):
     job = DailyOrdersStream(lake, lake.stream(ORDER_INBOX))
     loads = {

@@ -13,17 +13,18 @@ They are leads for a person to check, so each comes with its evidence, strongest
 from __future__ import annotations
 
 import string
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.dimensions import Dimension
 from tierlake.operators.joins import NO_HOT_KEYS, HotKeys, lookup_join
-from tierlake.operators.quality import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
+from tierlake.operators.quality import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT, Rule
 from tierlake.operators.stacking import stacked
 from tierlake.operators.versions import greatest_rows
 from tierlake.schemas import REASONS
-from tierlake.session import checkpoint, shuffle_partitions
+from tierlake.session import checkpoint, run_together, shuffle_partitions
 
 _KEYS = ("customer_id", "product_id")
 _EVIDENCE = ["none", "history", "similar_id", "similar_id_and_history", "listed_now"]
@@ -65,6 +66,7 @@ def _listed_variants(orphans: DataFrame, newest: Dimension) -> DataFrame:
 def _suggest(
     orphans: DataFrame, history: DataFrame, newest: Dimension, hot_keys: HotKeys
 ) -> DataFrame:
+    """Gather each case's candidates by spelling and by habit, and keep the strongest."""
     key = newest.key
     (other,) = (name for name in _KEYS if name != key)
     pairs = history.withColumnRenamed(key, "suggested_id")
@@ -113,13 +115,18 @@ def suggest_repairs(
 
     `shared_orders` counts the `valid` orders that name the suggestion and the order's other id.
     """
-    rejected = checkpoint(rejected)
-    history = checkpoint(
-        valid.dropna(subset=_KEYS).groupBy(*_KEYS).agg(F.count("*").alias("shared_orders"))
-    )
+    spark = rejected.sparkSession
+    pairs = valid.dropna(subset=_KEYS).groupBy(*_KEYS).agg(F.count("*").alias("shared_orders"))
+    rejected, history = checkpoint(rejected), checkpoint(pairs)
     hot_keys = HotKeys(rejected, _KEYS)
-    suggestions = {}
-    for dimension, rule in ((customers, UNKNOWN_CUSTOMER), (products, UNKNOWN_PRODUCT)):
+
+    def suggestions(dimension: Dimension, rule: Rule) -> tuple[str, DataFrame]:
         orphans = rejected.where(F.array_contains(REASONS, rule.label)).drop(REASONS)
-        suggestions[dimension.name] = _suggest(orphans, history, dimension.newest(), hot_keys)
-    return stacked("dimension", suggestions)
+        return dimension.name, _suggest(orphans, history, dimension.newest(), hot_keys)
+
+    found = run_together(
+        spark,
+        partial(suggestions, customers, UNKNOWN_CUSTOMER),
+        partial(suggestions, products, UNKNOWN_PRODUCT),
+    )
+    return stacked("dimension", dict(found))

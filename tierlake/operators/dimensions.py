@@ -125,9 +125,10 @@ class Dimension:
         keys, lookup = [self.key], self.rows
         if not self.pinned:
             keys.append(SNAPSHOT)
-            snapshot = self.snapshot_in_force()
-            facts, lookup = (rows.withColumn(SNAPSHOT, snapshot) for rows in (facts, lookup))
-        joined = lookup_join(facts, lookup.drop(INGEST_DATE), keys, how, size, hot_keys)
+            position = self.snapshot_in_force()
+            facts, lookup = (rows.withColumn(SNAPSHOT, position) for rows in (facts, lookup))
+        null_safe = any(snapshot.lists_null for snapshot in self.snapshots)
+        joined = lookup_join(facts, lookup.drop(INGEST_DATE), keys, how, size, hot_keys, null_safe)
         return joined.drop(SNAPSHOT)
 
 

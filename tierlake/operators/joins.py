@@ -3,6 +3,8 @@
 Lookup tables such as the customer list grow with the data, so they are broadcast only after their
 size has been measured. Larger ones are shuffled. Keys that would overload one task are then
 salted: their facts are spread over several tasks and their lookup rows are copied to each.
+A key that the lookup itself repeats very often is left to adaptive execution, which splits either
+side of an inner join.
 """
 
 from __future__ import annotations
@@ -19,9 +21,14 @@ from tierlake.session import cached, checkpoint, shuffle_partitions
 BROADCAST_LIMIT = "spark.tierlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# A shuffled lookup is hashed rather than sorted up to this multiple of the broadcast limit.
 _HASH_JOIN_FACTOR = 2
+
+# What a row takes in memory, apart from the bytes of its texts.
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+
+# How hot keys are found, and how finely they are cut.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SLICES_PER_TASK = 8
@@ -147,7 +154,7 @@ def lookup_join(
     The first of `keys` is the one that may be skewed. `lookup_bytes` is the lookup's measured
     size; without it, the lookup is checkpointed and measured here. `hot_keys` may come from any
     table with the facts' key distribution, which saves computing expensive facts twice; by
-    default the facts themselves are sampled.
+    default the facts themselves are sampled. With `null_safe`, a null key matches a null key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows would be returned twice by a {how} join")

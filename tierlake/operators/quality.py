@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import copy
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ class ValueRule:
     condition: str
 
     def fails(self) -> Column:
-        return F.coalesce(F.expr(self.condition), F.lit(False))
+        condition = F.expr(self.condition)
+        return condition.isNotNull() & condition
 
 
 @dataclass(frozen=True)
@@ -93,11 +96,16 @@ class Validation:
         derived.rows = rows
         return derived
 
-    def tagged(self) -> DataFrame:
-        """Every row exactly once, with the label of each failed rule in `rejection_reasons`."""
+    def _marked(self) -> DataFrame:
         marked = self.rows
         for rule in self._key_rules:
             marked = self.dimensions[rule.dimension].mark(marked, rule.flag, self.hot_keys)
+        return marked
+
+    def _fails_any(self) -> Column:
+        return reduce(operator.or_, (rule.fails() for rule in self._rules), F.lit(False))
+
+    def _with_reasons(self, marked: DataFrame) -> DataFrame:
         # Concatenation stays in generated code, which compacting an array of nulls does not.
         passed = F.array().cast("array<string>")
         labels = [
@@ -107,11 +115,15 @@ class Validation:
         flags = [rule.flag for rule in self._key_rules]
         return marked.withColumn(REASONS, F.concat(passed, *labels)).drop(*flags)
 
+    def tagged(self) -> DataFrame:
+        """Every row exactly once, with the label of each failed rule in `rejection_reasons`."""
+        return self._with_reasons(self._marked())
+
     def rejected(self) -> DataFrame:
-        return self.tagged().where(is_rejected())
+        return self._with_reasons(self._marked().where(self._fails_any()))
 
     def valid(self) -> DataFrame:
-        return self.tagged().where(~is_rejected()).drop(REASONS)
+        return self._marked().where(~self._fails_any()).select(self.rows.columns)
 
     def enriched(self) -> DataFrame:
         """The valid rows with the attributes of the dimensions that the rules name.
