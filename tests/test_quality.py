@@ -35,6 +35,13 @@ def test_a_repeated_customer_multiplies_sales_but_not_rejects(spark):
     assert (validation.rejected().count(), validation.sales().count()) == (6, 11)
 
 
+def test_weighted_sales_give_the_same_gold_without_a_row_per_pair(spark):
+    validation = shop.validation(spark, shop.CUSTOMER_ROWS + shop.CUSTOMER_ROWS[:1] * 999)
+    sales, weighted = validation.sales(), validation.weighted_sales()
+    assert (sales.count(), weighted.count()) == (3005, 8)
+    assert bag(gold_measures(weighted)) == bag(gold_measures(sales))
+
+
 def test_a_null_id_matches_a_listed_null_id(spark):
     validation = shop.validation(spark, [*shop.CUSTOMER_ROWS, (None, "Walk-in", None, "RJ")])
     assert (validation.rejected().count(), validation.sales().count()) == (5, 9)

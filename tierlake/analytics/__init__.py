@@ -1 +1 @@
-"""Business reports. They take *sales*: Silver's rows, stored or straight from a validation."""
+"""Business reports. They take *sales*: the stored Silver, or the sales of a `Validation`."""

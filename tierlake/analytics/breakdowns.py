@@ -14,9 +14,11 @@ from tierlake.operators.measures import (
     GOLD_KEYS,
     gold_measures,
     gold_totals,
+    label_totals,
     measures,
     merged_totals,
     sales_totals,
+    weight_of,
 )
 from tierlake.operators.quality import Validation
 from tierlake.operators.versions import ORDER_PRECEDENCE, greatest_rows
@@ -48,8 +50,7 @@ def with_clean_labels(sales: DataFrame) -> DataFrame:
 
     Labels are cleaned once per group, after a first aggregate, instead of once per sale.
     """
-    as_spelled = sales.groupBy("state", "category").agg(*sales_totals())
-    cleaned = as_spelled.groupBy(
+    cleaned = label_totals(sales).groupBy(
         clean_label(F.col("state")).alias("state_code"),
         clean_label(F.col("category")).alias("category"),
     )
@@ -76,7 +77,7 @@ def per_customer(sales: DataFrame) -> DataFrame:
         sales.where(F.isnotnull("customer_id"))
         .withColumn("day", strict_date(F.col("order_date")))
         .groupBy("customer_id", category)
-        .agg(*sales_totals(), F.min(day).alias("first_order"), F.max(day).alias("last_order"))
+        .agg(*sales_totals(sales), F.min(day).alias("first_order"), F.max(day).alias("last_order"))
     )
     earnings = F.when(is_filled(category), F.struct(-F.col("cents"), category))
     return (
@@ -99,9 +100,10 @@ def price_restatement(sales: DataFrame, products: Dimension) -> DataFrame:
     """
     newest = products.newest()
     prices = newest.rows.groupBy(newest.key, INGEST_DATE).agg(F.min("price").alias("newest_price"))
+    weight = weight_of(sales)
     sold = sales.groupBy(
         INGEST_DATE, empty_as_null(F.col("category")).alias("category"), newest.key, "price"
-    ).agg(F.sum("quantity").alias("quantity"), F.count("*").alias("sales_rows"))
+    ).agg(F.sum(F.col("quantity") * weight).alias("quantity"), F.sum(weight).alias("sales_rows"))
     booked, restated = total(line_cents()), total(line_cents(price="restated_price"))
     repriced = ~F.col("restated_price").eqNullSafe(F.col("price"))
     return (

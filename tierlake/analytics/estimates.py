@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.measures import GOLD_KEYS, labelled_sales
+from tierlake.operators.measures import GOLD_KEYS, labelled_sales, weight_of
 from tierlake.schemas import INGEST_DATE
 
 # 2^15 HyperLogLog registers: at most 32 KiB per sketch, and a standard error of 0.6%.
@@ -21,7 +21,7 @@ def buyer_sketches(sales: DataFrame) -> DataFrame:
     """Per load, state and category: the number of sales and a mergeable sketch of their buyers."""
     known = labelled_sales(sales).where(F.isnotnull("customer_id"))
     return known.groupBy(INGEST_DATE, *GOLD_KEYS).agg(
-        F.count("*").alias("sales_rows"),
+        F.sum(weight_of(sales)).alias("sales_rows"),
         F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyer_sketch"),
     )
 
@@ -35,7 +35,10 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(sales: DataFrame) -> DataFrame:
-    """The median and upper quantiles of the line totals per state and category."""
+    """The median and upper quantiles of the line totals per state and category.
+
+    The sketch takes no weights, so this needs one row for every sale.
+    """
     estimates = F.percentile_approx("line_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
     priced = labelled_sales(sales).where(F.isnotnull("line_total"))
     return priced.groupBy(*GOLD_KEYS).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.money import from_cents, line_cents, ratio, total
+from tierlake.functions.money import from_cents, ratio
 from tierlake.operators.measures import GOLD_KEYS, labelled_sales, sales_totals
 from tierlake.operators.ranking import running_totals, top_per_group
 
@@ -24,7 +24,7 @@ def top_products(sales: DataFrame, count: int = 5) -> DataFrame:
         labelled_sales(sales)
         .where(F.isnotnull("product_id"))
         .groupingSets([product, GOLD_KEYS], *product)
-        .agg(*sales_totals())
+        .agg(*sales_totals(sales))
     )
     order = [F.isnotnull("product_id"), F.desc("cents"), "product_id"]
     cents, rank = F.col("cents"), F.col("rank")
@@ -49,7 +49,8 @@ def revenue_classes(sales: DataFrame) -> DataFrame:
     earning = (
         sales.where(F.isnotnull("product_id"))
         .groupBy("product_id")
-        .agg(total(line_cents()).alias("cents"))
+        .agg(*sales_totals(sales))
+        .select("product_id", cents)
         .where(cents > 0)
     )
     classes = [

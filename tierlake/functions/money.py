@@ -19,10 +19,11 @@ def round_money(amount: Column) -> Column:
     return F.rint(amount * 100) / 100
 
 
-def line_cents(quantity: str = "quantity", price: str = "price") -> Column:
+def line_cents(quantity: Column | str = "quantity", price: str = "price") -> Column:
     """Quantity times a price of at most two decimals, in cents. Null if either is null."""
     price_cents = F.rint(F.col(price) * 100).cast("bigint")
-    return F.col(quantity).cast(DecimalType(19, 0)) * price_cents.cast(DecimalType(18, 0))
+    units = F.col(quantity) if isinstance(quantity, str) else quantity
+    return units.cast(DecimalType(19, 0)) * price_cents.cast(DecimalType(18, 0))
 
 
 def total(amount: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import strict_date
 from tierlake.functions.money import total
 from tierlake.functions.text import is_filled
+from tierlake.operators.measures import weight_of
 from tierlake.session import checkpoint
 
 HORIZON_DAYS = 28
@@ -95,7 +96,7 @@ def forecast_sales(sales: DataFrame, cutoff: str, horizon: int = HORIZON_DAYS) -
             F.col("state").alias("state_code"),
             F.datediff(strict_date(F.col("order_date")), last_day).alias("day"),
         )
-        .agg(F.count("*").alias("sales"))
+        .agg(F.sum(weight_of(sales)).alias("sales"))
     )
     history = daily.where(day <= 0)
     recent = checkpoint(_recent_days(history))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import days_between
-from tierlake.functions.money import from_cents, line_cents, total
+from tierlake.functions.money import from_cents
+from tierlake.operators.measures import sales_totals
 from tierlake.schemas import INGEST_DATE
 from tierlake.session import checkpoint
 
@@ -25,11 +26,9 @@ def customer_activity(sales: DataFrame, as_of: str) -> DataFrame:
     return (
         sales.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("sales_rows"),
-            from_cents(total(line_cents())).alias("revenue"),
-            days_between(last_load, F.lit(as_of)).alias("idle_days"),
-        )
+        .agg(*sales_totals(sales), days_between(last_load, F.lit(as_of)).alias("idle_days"))
+        .withColumn("revenue", from_cents(F.col("cents")))
+        .select("customer_id", *FEATURES)
     )
 
 

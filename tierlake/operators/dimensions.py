@@ -23,16 +23,22 @@ from tierlake.session import checkpoint
 SNAPSHOT = "_snapshot"
 
 _WORD_BITS = 64
+_SKETCH_SIZE = 1000
+_FEW_COPIES = 8
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One snapshot's date and measured sizes: of its whole rows, and of its keys alone."""
+    """What is known of one snapshot: the size of its rows and of its keys alone, and its oddities.
+
+    `most_copies` estimates the rows of its most repeated key, and is 0 if none stands out.
+    """
 
     date: str
     row_bytes: int
     key_bytes: int
     lists_null: bool
+    most_copies: int
 
 
 @dataclass(frozen=True)
@@ -53,10 +59,12 @@ class Dimension:
     @classmethod
     def measure(cls, name: str, key: str, rows: DataFrame) -> Dimension:
         """Find the snapshots' dates and sizes in one pass that returns a row per date."""
+        commonest = F.call_function("approx_top_k", F.xxhash64(key), F.lit(1), F.lit(_SKETCH_SIZE))
         sizes = rows.groupBy(INGEST_DATE).agg(
             F.sum(row_bytes(rows)),
             F.sum(row_bytes(rows, [key, INGEST_DATE])),
             F.bool_or(F.isnull(key)),
+            F.zeroifnull(F.get(commonest, 0)["count"]),
         )
         return cls(name, key, rows, [Snapshot(*size) for size in sorted(sizes.collect())])
 
@@ -68,6 +76,10 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in self.rows.columns if name not in (self.key, INGEST_DATE)]
 
+    @property
+    def size(self) -> int:
+        return sum(snapshot.row_bytes for snapshot in self.snapshots)
+
     def newest(self) -> Dimension:
         rows = self.rows.where(F.col(INGEST_DATE).isin(self.dates[-1:]))
         return replace(self, rows=rows, snapshots=self.snapshots[-1:], pinned=True)
@@ -76,6 +88,16 @@ class Dimension:
         """The same snapshots with rows that are no larger, so the measured sizes still hold."""
         return replace(self, rows=rows)
 
+    def counted(self, column: str) -> Dimension:
+        """The same snapshots with a `column` that says how many identical rows each stands for.
+
+        Merging them takes a shuffle, which a small dimension without a much repeated key is spared.
+        """
+        is_small = self.size <= broadcast_limit(self.rows.sparkSession)
+        if is_small and all(snapshot.most_copies <= _FEW_COPIES for snapshot in self.snapshots):
+            return self.reduced_to(self.rows.withColumn(column, F.lit(1)))
+        return self.reduced_to(self.rows.groupBy(self.rows.columns).agg(F.count("*").alias(column)))
+
     def snapshot_in_force(self) -> Column:
         """The position in `dates`, from 1, of the snapshot that a row meets; 0 without one."""
         if self.pinned:
@@ -121,15 +143,14 @@ class Dimension:
         self, facts: DataFrame, how: str = "inner", hot_keys: HotKeys | None = None
     ) -> DataFrame:
         """Add the dimension's attributes, giving one row per fact and matching dimension row."""
-        size = sum(snapshot.row_bytes for snapshot in self.snapshots)
         keys, lookup = [self.key], self.rows
         if not self.pinned:
             keys.append(SNAPSHOT)
             position = self.snapshot_in_force()
             facts, lookup = (rows.withColumn(SNAPSHOT, position) for rows in (facts, lookup))
         null_safe = any(snapshot.lists_null for snapshot in self.snapshots)
-        joined = lookup_join(facts, lookup.drop(INGEST_DATE), keys, how, size, hot_keys, null_safe)
-        return joined.drop(SNAPSHOT)
+        lookup = lookup.drop(INGEST_DATE)
+        return lookup_join(facts, lookup, keys, how, self.size, hot_keys, null_safe).drop(SNAPSHOT)
 
 
 def _word_and_bit(position: Column) -> tuple[Column, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 
 from tierlake.functions.money import CENTS, divide_cents, from_cents, line_cents, total
 from tierlake.functions.text import is_filled
-from tierlake.schemas import struct_of
+from tierlake.schemas import WEIGHT, struct_of
 
 GOLD_KEYS = ("state_code", "category")
 
@@ -28,13 +28,20 @@ def labelled_sales(sales: DataFrame) -> DataFrame:
     return sales.where(covered).withColumnRenamed("state", "state_code")
 
 
-def sales_totals() -> list[Column]:
-    """Aggregates that turn sales into totals. Sales without an id are not counted as orders."""
+def weight_of(sales: DataFrame) -> Column:
+    """How many sales each row stands for: one, unless they are `Validation.weighted_sales`."""
+    return F.col(WEIGHT) if WEIGHT in sales.columns else F.lit(1)
+
+
+def sales_totals(sales: DataFrame) -> list[Column]:
+    """Aggregates that turn `sales` into totals. Sales without an id are not counted as orders."""
+    weight = weight_of(sales)
+    units = F.col("quantity") * weight
     return [
-        total(line_cents()).alias("cents"),
-        F.count("order_id").alias("order_count"),
-        total("quantity").alias("items_sold"),
-        F.count("*").alias("sales_rows"),
+        total(line_cents(units)).alias("cents"),
+        total(F.when(F.isnotnull("order_id"), weight)).alias("order_count"),
+        total(units).alias("items_sold"),
+        total(weight).alias("sales_rows"),
     ]
 
 
@@ -56,7 +63,7 @@ def measures() -> list[Column]:
 
 def label_totals(sales: DataFrame, *extra_keys: str) -> DataFrame:
     """The totals of all sales per state and category, missing ones included."""
-    return sales.groupBy(*extra_keys, "state", "category").agg(*sales_totals())
+    return sales.groupBy(*extra_keys, "state", "category").agg(*sales_totals(sales))
 
 
 def gold_totals(sales: DataFrame, *extra_keys: str) -> DataFrame:

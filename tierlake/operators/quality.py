@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tierlake.operators.dimensions import Dimension
 from tierlake.operators.enrich import enrich, with_line_total
 from tierlake.operators.joins import HotKeys
-from tierlake.schemas import REASONS
+from tierlake.schemas import REASONS, WEIGHT
 
 
 @dataclass(frozen=True)
@@ -125,19 +126,28 @@ class Validation:
     def valid(self) -> DataFrame:
         return self._marked().where(~self._fails_any()).select(self.rows.columns)
 
-    def enriched(self) -> DataFrame:
-        """The valid rows with the attributes of the dimensions that the rules name.
-
-        Inner joins enforce the foreign keys themselves, so the rows need no tagging first. A key
-        that a snapshot lists twice gives two rows.
-        """
+    def _enriched(self, dimensions: Sequence[Dimension]) -> DataFrame:
+        # Inner joins enforce the foreign keys themselves, so the rows need no marking first.
         rows = self.rows
         for rule in self._rules:
             if isinstance(rule, ValueRule):
                 rows = rows.where(~rule.fails())
-        dimensions = [self.dimensions[rule.dimension] for rule in self._key_rules]
         return enrich(rows, dimensions, "inner", self.hot_keys)
 
     def sales(self) -> DataFrame:
-        """Silver's rows: the enriched orders with their line totals."""
-        return with_line_total(self.enriched())
+        """Silver's rows: the valid orders with their dimensions' attributes and line totals.
+
+        A key that a snapshot lists twice gives two rows.
+        """
+        dimensions = [self.dimensions[rule.dimension] for rule in self._key_rules]
+        return with_line_total(self._enriched(dimensions))
+
+    def weighted_sales(self) -> DataFrame:
+        """The sales for aggregates, without line totals and with a `weight` instead of repeats.
+
+        A key that is frequent among the orders and repeated in a snapshot would otherwise give a
+        row for every pair of them, only for the aggregate to merge them again.
+        """
+        counts = {f"_n_{rule.name}": self.dimensions[rule.dimension] for rule in self._key_rules}
+        sales = self._enriched([dimension.counted(name) for name, dimension in counts.items()])
+        return sales.withColumn(WEIGHT, math.prod(map(F.col, counts), start=F.lit(1))).drop(*counts)

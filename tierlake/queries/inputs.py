@@ -39,5 +39,5 @@ def all_loads(spark: SparkSession, data_dir: str, *attributes: str) -> Validatio
 
 
 def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's rows of all loads, without the names and cities that no report uses."""
-    return all_loads(spark, data_dir, *GOLD_ATTRIBUTES).sales()
+    """The weighted sales of all loads, without the names and cities that no report uses."""
+    return all_loads(spark, data_dir, *GOLD_ATTRIBUTES).weighted_sales()

@@ -33,7 +33,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all buyers into five segments by how often, how much and how recently they bought."""
-    sales = all_loads(spark, data_dir, "price").sales()
+    sales = all_loads(spark, data_dir, "price").weighted_sales()
     activity = segments.customer_activity(sales, _last_load(spark, data_dir))
     return segments.customer_segments(activity)
 
@@ -50,7 +50,7 @@ def forecast_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each state's sales for the last four weeks from the time before, and compare."""
     last_load = datetime.date.fromisoformat(_last_load(spark, data_dir))
     cutoff = last_load - datetime.timedelta(days=forecast.HORIZON_DAYS)
-    sales = all_loads(spark, data_dir, "state").enriched()
+    sales = all_loads(spark, data_dir, "state").weighted_sales()
     return forecast.forecast_sales(sales, cutoff.isoformat())
 
 

@@ -40,7 +40,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = dimensions_in_force(extract, attributes=GOLD_ATTRIBUTES)
 
     def merge(orders: DataFrame) -> DataFrame:
-        sales = Validation(orders, dimensions).sales()
+        sales = Validation(orders, dimensions).weighted_sales()
         return merge_cumulative_gold(lake, sales, load_dates(orders))
 
     merge(extract.table(ORDERS.name))
@@ -67,7 +67,7 @@ RESTATED_REVENUE_SQL = f"""
 def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rerunning each load with the newest prices would do to its revenue."""
     loads = all_loads(spark, data_dir, "category", "price")
-    return breakdowns.price_restatement(loads.sales(), loads.dimensions["product"])
+    return breakdowns.price_restatement(loads.weighted_sales(), loads.dimensions["product"])
 
 
 ROLLUP_SQL = f"""
@@ -228,4 +228,4 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the line totals per state and category."""
-    return estimates.ticket_quantiles(all_sales(spark, data_dir))
+    return estimates.ticket_quantiles(all_loads(spark, data_dir, *GOLD_ATTRIBUTES).sales())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts
-from tierlake.functions.money import from_cents, line_cents, total
+from tierlake.functions.money import from_cents
 from tierlake.functions.paths import dated_folder
 from tierlake.functions.text import json_record
 from tierlake.operators.enrich import enrich
@@ -132,8 +132,8 @@ TOTAL_SALES_SQL = f"WITH {sql.ALL_LOADS} SELECT {sql.REVENUE} AS total_sales FRO
 
 def total_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of all sales, including those that Gold leaves out for want of a label."""
-    sales = all_loads(spark, data_dir, "price").sales()
-    return sales.agg(from_cents(total(line_cents())).alias("total_sales"))
+    sales = all_loads(spark, data_dir, "price").weighted_sales()
+    return sales.agg(*sales_totals(sales)).select(from_cents(F.col("cents")).alias("total_sales"))
 
 
 MEASURES_PER_LOAD_SQL = f"""
@@ -142,8 +142,8 @@ MEASURES_PER_LOAD_SQL = f"""
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's average ticket, with the revenue and order count that it comes from."""
-    totals = all_loads(spark, data_dir, "price").sales().groupBy(INGEST_DATE).agg(*sales_totals())
-    return totals.select(INGEST_DATE, *measures())
+    sales = all_loads(spark, data_dir, "price").weighted_sales()
+    return sales.groupBy(INGEST_DATE).agg(*sales_totals(sales)).select(INGEST_DATE, *measures())
 
 
 SORTED_GOLD_SQL = f"""

@@ -17,6 +17,9 @@ from pyspark.sql.types import (
 INGEST_DATE = "ingest_date"
 REASONS = "rejection_reasons"
 
+# An optional column of sales, never stored: the number of identical sales that a row stands for.
+WEIGHT = "weight"
+
 
 @dataclass(frozen=True)
 class Table:

@@ -78,7 +78,7 @@ class GoldStream(TotalsStream):
     amounts = TOTALS
 
     def changes(self, batch: DataFrame, number: int) -> DataFrame:
-        return gold_totals(Validation(batch, self.dimensions).sales())
+        return gold_totals(Validation(batch, self.dimensions).weighted_sales())
 
     def result(self) -> DataFrame:
         return self.totals.read().select(*GOLD_KEYS, *measures())
