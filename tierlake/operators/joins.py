@@ -14,7 +14,15 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 from tierlake.session import cached, checkpoint, shuffle_partitions
 
@@ -43,16 +51,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    overhead = F.lit(_ROW_OVERHEAD_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
+        return _FIELD_BYTES
+    elif isinstance(kind, StructType):
+        content = overhead + sum(_value_bytes(value[part.name], part.dataType) for part in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, overhead, lambda n, x: n + _value_bytes(x, kind.elementType))
+    else:
+        raise TypeError(f"Cannot measure a column of type {kind.simpleString()}")
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
 def row_bytes(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """The uncompressed size of each row, or of its `columns`."""
     fields = [rows.schema[name] for name in columns or rows.columns]
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(fields)).cast("bigint")
-    for field in fields:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in fields)
+    return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -93,8 +111,8 @@ class HotKeys:
             sampled = (counts.agg(F.sum(count)).first()[0] or 0) / len(self._columns)
             share = max(sampled / (shuffle_partitions(spark) * _SLICES_PER_TASK), _MIN_SAMPLED_ROWS)
             hot = counts.where(count > share).select("_hot", F.ceil(count / share).alias("_slices"))
-            salts = hot.toArrow()
-        return spark.createDataFrame(salts) if salts.num_rows else None
+            salts = checkpoint(hot.repartition(1))
+        return None if salts.isEmpty() else salts
 
 
 # For facts that have already been aggregated by their key.

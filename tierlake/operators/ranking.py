@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +38,11 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amount: str)
         )
     )
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), total(amount).alias("amount"))
-    offsets = spark.createDataFrame(_offsets(sizes.toArrow().sort_by("_range")))
-
     ordered = Window.partitionBy("_range").orderBy(*order)
     so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         ranges.repartitionById(shuffle_partitions(spark), "_range")
-        .join(F.broadcast(offsets), "_range")
+        .join(F.broadcast(_offsets(sizes)), "_range")
         .select(
             *rows.columns,
             (F.col("_rows_before") + F.row_number().over(ordered)).alias("rank"),
@@ -56,14 +52,13 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amount: str)
     )
 
 
-def _offsets(sizes: pa.Table) -> pa.Table:
-    *rows_before, _ = accumulate(sizes["rows"].to_pylist(), initial=0)
-    *amounts_before, grand_total = accumulate(sizes["amount"].to_pylist(), initial=0)
-    return pa.table(
-        {
-            "_range": sizes["_range"],
-            "_rows_before": pa.array(rows_before, pa.int64()),
-            "_amount_before": pa.array(amounts_before, sizes["amount"].type),
-            "grand_total": pa.array([grand_total] * len(sizes), sizes["amount"].type),
-        }
+def _offsets(sizes: DataFrame) -> DataFrame:
+    in_order = Window.orderBy("_range")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sizes.select(
+        "_range",
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("amount").over(before), F.lit(0)).alias("_amount_before"),
+        F.sum("amount").over(overall).alias("grand_total"),
     )

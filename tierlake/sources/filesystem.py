@@ -1,12 +1,12 @@
 """Folder listings and marker files on any file system that Spark can read.
 
-Only names and times pass through here. The data itself is read and written by Spark's tasks.
+Only names, times and small files pass through here. Tables are read and written by Spark's tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,7 +46,17 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
 
     def touch(self, path: str) -> None:
-        self._fs.create(self._path(path), True).close()
+        self.write(path, b"")
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(content)
+
+    def read(self, path: str) -> bytes:
+        """The whole of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
 
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)
