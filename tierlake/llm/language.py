@@ -131,14 +131,17 @@ def phrase_counts(texts: list[bytes], references: list[bytes]) -> np.ndarray:
 
 def _verdicts(texts: pa.Array, references: Mapping[str, bytes]) -> pa.StructArray:
     plain = normalised(texts)
+    sizes = np.array([len(text) for text in plain])
     phrase_bits = np.log2([len(reference) for reference in references.values()]) + _BYTE_BITS
     bits = phrase_counts(plain, list(references.values())) * phrase_bits[:, None]
+    # Spelling a text out is always possible, so references that do not help at all tie.
+    bits = np.minimum(bits, sizes * _BYTE_BITS)
     fewest = bits.min(axis=0)
     return pa.StructArray.from_arrays(
         [
             pa.array(list(references)).take(bits.argmin(axis=0)),
             1 / np.exp2((fewest - bits) / _BYTE_BITS).sum(axis=0),
-            fewest / np.maximum([len(text) for text in plain], 1),
+            fewest / np.maximum(sizes, 1),
         ],
         ["lang_pred", "score", "bits_per_byte"],
     )
