@@ -43,8 +43,8 @@ class Bags:
         self._hashes[~is_short[self.owners]] = words.shingles(shingle_words)[1]
         for offset in range(shingle_words - 1):
             short = np.flatnonzero(is_short & (words.counts > offset))
-            at = self.bounds[short]
-            self._hashes[at] = self._hashes[at] * GOLDEN + words.hashes[words.firsts[short] + offset]
+            at, word = self.bounds[short], words.firsts[short] + offset
+            self._hashes[at] = self._hashes[at] * GOLDEN + words.hashes[word]
         for start, end in pairwise(self.bounds.tolist()):
             self._hashes[start:end].sort()
 
@@ -99,7 +99,8 @@ class Bags:
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact similarity of the given pairs of texts, none of which may be without words."""
         units = np.split(self.units(), self.bounds[1:-1])
-        shared = np.array([len(np.intersect1d(units[a], units[b], True)) for a, b in zip(left, right)])
+        overlaps = (np.intersect1d(units[a], units[b], True) for a, b in zip(left, right))
+        shared = np.array([len(overlap) for overlap in overlaps])
         return shared / (self.sizes[left] + self.sizes[right] - shared)
 
     def similarity_matrix(self) -> np.ndarray:

@@ -126,7 +126,8 @@ BENCHMARK_OVERLAP_SQL = r"""
         UNION ALL SELECT NULL, item_id, false, text FROM benchmark),
     split AS (
         SELECT * EXCLUDE (text), regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM texts),
     windows AS (
@@ -140,7 +141,8 @@ BENCHMARK_OVERLAP_SQL = r"""
         ) AS phrase
         FROM split JOIN (SELECT DISTINCT width FROM windows) ON len(words) >= width WHERE is_doc),
     hits AS (
-        SELECT doc_id, item_id::varchar AS item, unnest(range(first_word, first_word + width)) AS word
+        SELECT doc_id, item_id::varchar AS item,
+            unnest(range(first_word, first_word + width)) AS word
         FROM stretches JOIN windows USING (phrase, width)),
     totals AS (
         SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
@@ -174,7 +176,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_DUPLICATES_SQL = """
     WITH digests AS (
         SELECT doc_id, sha256(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         ) AS text_sha256
         FROM documents)
     SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

@@ -68,7 +68,7 @@ def _tied_ranks(rows: DataFrame, keys: Sequence[str], work: Workspace) -> DataFr
     ranks_by_key = defaultdict(set)
     for rank, *key in ranked.where(F.col(keys[0]).isNotNull()).select("rank", *keys).collect():
         ranks_by_key[tuple(key)].add(rank)
-    cut = [(rank, min(ranks)) for ranks in ranks_by_key.values() if len(ranks) > 1 for rank in ranks]
+    cut = [(rank, min(tie)) for tie in ranks_by_key.values() if len(tie) > 1 for rank in tie]
     mended = pa.table(list(np.array(cut, np.int64).reshape(-1, 2).T), ["rank", "mended"])
     return (
         ranked.join(F.broadcast(rows.sparkSession.createDataFrame(mended)), "rank", "left")
