@@ -1,8 +1,8 @@
 """Exact money arithmetic.
 
 Sums of doubles depend on the order in which tasks finish, and a 64-bit count of cents overflows
-within reach of a large lake. Amounts are therefore carried as whole cents in a 38-digit decimal
-and become doubles only in the final result.
+within reach of a large lake. Amounts are therefore carried as cents in a 38-digit decimal, with
+room for prices of up to eight decimals. Only final results are rounded and become doubles.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-CENTS = DecimalType(38, 0)
+CENTS = DecimalType(38, 6)
 
 
 def round_money(amount: Column) -> Column:
@@ -20,10 +20,14 @@ def round_money(amount: Column) -> Column:
 
 
 def line_cents(quantity: Column | str = "quantity", price: str = "price") -> Column:
-    """Quantity times a price of at most two decimals, in cents. Null if either is null."""
-    price_cents = F.rint(F.col(price) * 100).cast("bigint")
+    """Quantity times a price of at most eight decimals, in cents. Null if either is null."""
+    value = F.col(price)
+    # Casting a double to a decimal goes through text, which whole cents can be spared.
+    whole = F.rint(value * 100).cast("bigint").cast(DecimalType(18, 0))
+    finer = (value.cast(DecimalType(24, 8)) * 100).cast(DecimalType(24, 6))
+    price_cents = F.when(value != round_money(value), finer).otherwise(whole)
     units = F.col(quantity) if isinstance(quantity, str) else quantity
-    return units.cast(DecimalType(19, 0)) * price_cents.cast(DecimalType(18, 0))
+    return units.cast(DecimalType(19, 0)) * price_cents
 
 
 def total(amount: Column | str) -> Column:
@@ -32,7 +36,8 @@ def total(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents / 100).cast("double")
+    """The amount to the nearest cent, ties to even."""
+    return (F.bround(cents) / 100).cast("double")
 
 
 def divide_cents(cents: Column, count: Column) -> Column:
