@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DecimalType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -23,6 +23,10 @@ from pyspark.sql.types import (
 
 from tierlake.functions.paths import folder_value
 from tierlake.schemas import INGEST_DATE, Table, struct_of
+from tierlake.session import unique_name
+
+# A key that no file can contain.
+_END = unique_name("end")
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -32,20 +36,21 @@ _STRICT = {
 
 
 def _in_envelope(text: Column) -> Column:
-    """Spark's parsers stop after the first value. `whole` is reached only if nothing follows it."""
-    return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+    """Spark's parsers stop after the first value. `_END` comes next only if nothing follows it."""
+    return F.concat(F.lit('{"parts":{"value":'), text, F.lit(f',"{_END}":null}}}}'))
 
 
 def _unwrapped(envelope: Column) -> Column:
     def is_sound(read: Column) -> Column:
-        return read["whole"] & read["corrupt"].isNull()
+        parts = read["parts"]
+        return (F.size(parts) == 2) & F.map_contains_key(parts, _END) & read["corrupt"].isNull()
 
     # Going through an array parses the text once, however many of the fields are looked at.
-    return F.get(F.filter(F.array(envelope), is_sound), 0)["value"]
+    return F.get(F.filter(F.array(envelope), is_sound), 0)["parts"]["value"]
 
 
 def _envelope_of(kind: DataType) -> StructType:
-    return struct_of(value=kind, whole=BooleanType(), corrupt=StringType())
+    return struct_of(parts=MapType(StringType(), kind), corrupt=StringType())
 
 
 def _parsed(text: Column, kind: DataType) -> Column:
@@ -85,17 +90,31 @@ def _tolerant(schema: StructType) -> StructType:
     )
 
 
+def _overflows(record: Column, schema: StructType) -> Column:
+    """Does a whole number that `_tolerant` let through lie beyond 64 bits?"""
+    numbers = [record[field.name] for field in schema if field.dataType == LongType()]
+    return F.array_contains(F.array(*(~n.between(-(2**63), 2**63 - 1) for n in numbers)), True)
+
+
 class Archive:
     """The records of a table's JSON files, in either layout, under its declared schema."""
 
     def __init__(self, files: DataFrame, table: Table):
         self._schema = table.schema
         pieces = _pieces(F.col("content"), _tolerant(table.schema))
-        self._pieces = files.select(
+        numbered = files.select(
             "file_path",
             folder_value(F.col("file_path"), table.folder_key).alias(INGEST_DATE),
             F.posexplode(pieces).alias("index", "piece"),
-        ).select("*", "piece.*")
+        )
+        record = F.col("piece.record")
+        overflows = _overflows(record, table.schema)
+        self._pieces = numbered.withColumns(
+            {
+                "text": F.when(overflows, F.to_json(record)).otherwise(F.col("piece.text")),
+                "record": F.when(overflows, None).otherwise(record),
+            }
+        )
 
     def rows(self) -> DataFrame:
         """One typed row per record. Missing fields are null and unknown ones are ignored."""
