@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import calendar_position
 from tierlake.operators.joins import (
+    NO_HOT_KEYS,
     HotKeys,
     broadcast_limit,
     lookup_join,
@@ -41,6 +42,19 @@ class Snapshot:
     most_copies: int
 
 
+@dataclass(frozen=True)
+class MissingKeys:
+    """The keys of some facts that a dimension lacks. They mark those facts in its stead."""
+
+    key: str
+    rows: DataFrame
+    size: int
+
+    def mark(self, facts: DataFrame, flag: str, hot_keys: HotKeys | None = None) -> DataFrame:
+        joined = lookup_join(facts, self.rows, [self.key, INGEST_DATE], "left", self.size, hot_keys)
+        return joined.withColumn(flag, F.isnull("_listed")).drop("_listed")
+
+
 @dataclass(frozen=True)
 class Dimension:
     """The snapshots of one dimension.
@@ -123,6 +137,17 @@ class Dimension:
         listings = checkpoint(listings)
         return listings, measure_bytes(listings)
 
+    @property
+    def has_many_keys(self) -> bool:
+        """Are even the keys alone too large to broadcast?"""
+        return self._listings[1] > broadcast_limit(self.rows.sparkSession)
+
+    def missing(self, uses: DataFrame) -> MissingKeys:
+        """Those of the distinct pairs of key and `ingest_date` in `uses` that are not listed."""
+        marked = self.mark(uses.select(self.key, INGEST_DATE), "_listed", NO_HOT_KEYS)
+        unlisted = checkpoint(marked.where(~F.col("_listed")))
+        return MissingKeys(self.key, unlisted, measure_bytes(unlisted))
+
     def mark(self, facts: DataFrame, flag: str, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add a boolean `flag`: is the fact's key listed? Repeated keys never multiply facts."""
         listings, size = self._listings

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ def enrich(
     dimensions: Sequence[Dimension],
     how: str = "inner",
     hot_keys: HotKeys | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Join each dimension in turn.
+    """Join each dimension in turn; those named as `optional` always by a left join.
 
     An attribute whose name is used twice gets its dimension's name as a suffix, so the customer's
     and the product's `name` become `name_customer` and `name_product`.
@@ -30,7 +31,7 @@ def enrich(
             name: f"{name}_{dimension.name}" for name in dimension.attributes if uses[name] > 1
         }
         renamed = dimension.reduced_to(dimension.rows.withColumnsRenamed(suffixed))
-        facts = renamed.attach(facts, how, hot_keys)
+        facts = renamed.attach(facts, "left" if dimension.name in optional else how, hot_keys)
     return facts
 
 

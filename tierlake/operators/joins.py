@@ -9,8 +9,8 @@ side of an inner join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ from tierlake.session import cached, checkpoint, shuffle_partitions
 BROADCAST_LIMIT = "spark.tierlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# The size to state for a lookup that grows like the facts, and is not worth measuring.
+UNBOUNDED = 2**63
+
 # A shuffled lookup is hashed rather than sorted up to this multiple of the broadcast limit.
 _HASH_JOIN_FACTOR = 2
 
@@ -86,12 +89,28 @@ class HotKeys:
     """The values of some fact columns that are too frequent to be joined in one task.
 
     They are found in one sampled pass, made when a join first needs them and shared by all later
-    joins. A missed or a mistaken key costs time only; it never changes a result.
+    joins. `counted` spares that pass, by giving for each column its values with their `count`.
+    A missed or a mistaken key costs time only; it never changes a result.
     """
 
-    def __init__(self, facts: DataFrame | None, columns: Sequence[str]):
+    def __init__(
+        self,
+        facts: DataFrame | None,
+        columns: Sequence[str],
+        counted: Mapping[str, DataFrame] | None = None,
+    ):
         self._facts = facts
         self._columns = list(columns)
+        self._counted = counted
+
+    def _hash_counts(self) -> DataFrame:
+        hashes = {name: _key_hash(name, F.col(name)).alias("_hot") for name in self._columns}
+        if self._counted:
+            parts = (self._counted[name].select(hashes[name], "count") for name in hashes)
+            return reduce(DataFrame.union, parts).groupBy("_hot").agg(F.sum("count").alias("count"))
+        sample = self._facts.select(self._columns).sample(_SAMPLE_FRACTION, seed=0)
+        every_hash = F.explode(F.array(*hashes.values())).alias("_hot")
+        return sample.select(every_hash).groupBy("_hot").count()
 
     @cached_property
     def salts(self) -> DataFrame | None:
@@ -103,11 +122,8 @@ class HotKeys:
         if self._facts is None:
             return None
         spark = self._facts.sparkSession
-        hashes = F.array(*(_key_hash(name, F.col(name)) for name in self._columns))
-        sample = self._facts.select(self._columns).sample(_SAMPLE_FRACTION, seed=0)
         count = F.col("count")
-        counts = sample.select(F.explode(hashes).alias("_hot")).groupBy("_hot").count()
-        with cached(counts):
+        with cached(self._hash_counts()) as counts:
             sampled = (counts.agg(F.sum(count)).first()[0] or 0) / len(self._columns)
             share = max(sampled / (shuffle_partitions(spark) * _SLICES_PER_TASK), _MIN_SAMPLED_ROWS)
             hot = counts.where(count > share).select("_hot", F.ceil(count / share).alias("_slices"))

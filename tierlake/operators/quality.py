@@ -5,17 +5,18 @@ from __future__ import annotations
 import copy
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.dimensions import Dimension
+from tierlake.operators.dimensions import Dimension, MissingKeys
 from tierlake.operators.enrich import enrich, with_line_total
 from tierlake.operators.joins import HotKeys
-from tierlake.schemas import REASONS, WEIGHT
+from tierlake.schemas import INGEST_DATE, REASONS, WEIGHT
+from tierlake.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,11 @@ UNKNOWN_PRODUCT = ForeignKeyRule("unknown_product", "produto_id inexistente", "p
 ORDER_RULES = (BAD_QUANTITY, UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)
 
 
+def rules_from(entries: Iterable[Mapping[str, str]]) -> tuple[Rule, ...]:
+    """Rules from their fields: `name`, `label`, and either `condition` or `dimension`."""
+    return tuple((ValueRule if "condition" in each else ForeignKeyRule)(**each) for each in entries)
+
+
 def is_rejected() -> Column:
     return F.size(REASONS) > 0
 
@@ -83,35 +89,56 @@ class Validation:
         rules: Sequence[Rule] = ORDER_RULES,
     ):
         self.rows = rows
-        self._rules = rules
+        self.rules = rules
         self.dimensions = {dimension.name: dimension for dimension in dimensions}
         self._key_rules = [rule for rule in rules if isinstance(rule, ForeignKeyRule)]
         for rule in self._key_rules:
             if rule.dimension not in self.dimensions:
                 raise ValueError(f"Rule {rule.name} needs the dimension {rule.dimension}")
         self.hot_keys = HotKeys(rows, [dimension.key for dimension in dimensions])
+        self._missing: dict[str, MissingKeys] = {}
 
     def of(self, rows: DataFrame) -> Validation:
         """The same checks on rows derived from these, which have much the same hot keys."""
         derived = copy.copy(self)
-        derived.rows = rows
+        derived.rows, derived._missing = rows, {}
         return derived
 
+    def surveyed(self) -> Validation:
+        """The same checks, prepared so that finding the rejects need not shuffle the rows.
+
+        Where a dimension is too large to broadcast, one pass counts the rows per key and date.
+        That yields the hot keys and the missing keys, which are usually few.
+        """
+        checked = (self.dimensions[rule.dimension] for rule in self._key_rules)
+        large = [dimension for dimension in checked if dimension.has_many_keys]
+        if not large:
+            return self
+        keys = [dimension.key for dimension in self.dimensions.values()]
+        sets = self.rows.groupingSets([[key, INGEST_DATE] for key in keys], *keys, INGEST_DATE)
+        counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+        uses = checkpoint(sets.agg(F.count("*").alias("count"), counted_by.alias("counted_by")))
+        counted = {key: uses.where(F.col("counted_by") == key) for key in keys}
+        surveyed = copy.copy(self)
+        surveyed.hot_keys = HotKeys(self.rows, keys, counted)
+        surveyed._missing = {each.name: each.missing(counted[each.key]) for each in large}
+        return surveyed
+
     def _marked(self) -> DataFrame:
-        marked = self.rows
+        marked, markers = self.rows, self.dimensions | self._missing
         for rule in self._key_rules:
-            marked = self.dimensions[rule.dimension].mark(marked, rule.flag, self.hot_keys)
+            marked = markers[rule.dimension].mark(marked, rule.flag, self.hot_keys)
         return marked
 
     def _fails_any(self) -> Column:
-        return reduce(operator.or_, (rule.fails() for rule in self._rules), F.lit(False))
+        return reduce(operator.or_, (rule.fails() for rule in self.rules), F.lit(False))
 
     def _with_reasons(self, marked: DataFrame) -> DataFrame:
         # Concatenation stays in generated code, which compacting an array of nulls does not.
         passed = F.array().cast("array<string>")
         labels = [
             F.when(rule.fails(), F.array(F.lit(rule.label))).otherwise(passed)
-            for rule in self._rules
+            for rule in self.rules
         ]
         flags = [rule.flag for rule in self._key_rules]
         return marked.withColumn(REASONS, F.concat(passed, *labels)).drop(*flags)
@@ -129,18 +156,19 @@ class Validation:
     def _enriched(self, dimensions: Sequence[Dimension]) -> DataFrame:
         # Inner joins enforce the foreign keys themselves, so the rows need no marking first.
         rows = self.rows
-        for rule in self._rules:
+        for rule in self.rules:
             if isinstance(rule, ValueRule):
                 rows = rows.where(~rule.fails())
-        return enrich(rows, dimensions, "inner", self.hot_keys)
+        unchecked = self.dimensions.keys() - {rule.dimension for rule in self._key_rules}
+        return enrich(rows, dimensions, "inner", self.hot_keys, optional=unchecked)
 
     def sales(self) -> DataFrame:
         """Silver's rows: the valid orders with their dimensions' attributes and line totals.
 
-        A key that a snapshot lists twice gives two rows.
+        A key that a snapshot lists twice gives two rows. An unlisted key that no rule checks gives
+        one row without attributes.
         """
-        dimensions = [self.dimensions[rule.dimension] for rule in self._key_rules]
-        return with_line_total(self._enriched(dimensions))
+        return with_line_total(self._enriched(list(self.dimensions.values())))
 
     def weighted_sales(self) -> DataFrame:
         """The sales for aggregates, without line totals and with a `weight` instead of repeats.
@@ -148,6 +176,7 @@ class Validation:
         A key that is frequent among the orders and repeated in a snapshot would otherwise give a
         row for every pair of them, only for the aggregate to merge them again.
         """
-        counts = {f"_n_{rule.name}": self.dimensions[rule.dimension] for rule in self._key_rules}
+        counts = {f"_n_{name}": dimension for name, dimension in self.dimensions.items()}
         sales = self._enriched([dimension.counted(name) for name, dimension in counts.items()])
-        return sales.withColumn(WEIGHT, math.prod(map(F.col, counts), start=F.lit(1))).drop(*counts)
+        weight = math.prod((F.coalesce(name, F.lit(1)) for name in counts), start=F.lit(1))
+        return sales.withColumn(WEIGHT, weight).drop(*counts)

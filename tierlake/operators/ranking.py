@@ -38,11 +38,13 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amount: str)
         )
     )
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), total(amount).alias("amount"))
+    offsets = checkpoint(_offsets(sizes))
+
     ordered = Window.partitionBy("_range").orderBy(*order)
     so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         ranges.repartitionById(shuffle_partitions(spark), "_range")
-        .join(F.broadcast(_offsets(sizes)), "_range")
+        .join(F.broadcast(offsets), "_range")
         .select(
             *rows.columns,
             (F.col("_rows_before") + F.row_number().over(ordered)).alias("rank"),
