@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -119,3 +119,15 @@ GOLD = Table(
 
 RAW_TABLES = (CUSTOMERS, PRODUCTS, ORDERS)
 LAKE_TABLES = (*RAW_TABLES, QUARANTINE, SILVER, GOLD)
+
+# For each Raw table, which delivered file brought which record, so that one file can be resent.
+RECEIPTS = {
+    table: replace(
+        table,
+        name=f"{table.name}_receipts",
+        path=table.path.replace("raw/", "receipts/"),
+        format="parquet",
+        schema=struct_of(*table.schema, file_path=StringType()),
+    )
+    for table in RAW_TABLES
+}

@@ -7,15 +7,17 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, NullType, StructField, StructType, VariantType
 
 from tierlake.schemas import INGEST_DATE, LAKE_TABLES, Table
 from tierlake.session import unique_name
 from tierlake.sources.lake import READ_OPTIONS, WRITE_OPTIONS, Lake
+from tierlake.sources.registration import add_folders, describes, identifier, string_literal
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +25,6 @@ SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 
 
-def identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_database(lake: Lake, database: str) -> None:
     """Create the database unless it exists. Tables made in it later live beside the layers."""
     location = string_literal(f"{lake.root}/databases/{database}")
@@ -41,7 +35,8 @@ def register_table(lake: Lake, database: str, table: Table) -> None:
     """Declare an external table over the table's folders. No file is moved or changed."""
     name = identifier(database, table.name)
     if lake.spark.catalog.tableExists(name):
-        _check_location(lake, name, table)
+        if not describes(lake.spark, name, lake.location(table)):
+            raise ValueError(f"{name} already describes other files; publish to another database")
         return
     options = {**WRITE_OPTIONS[table.format], **READ_OPTIONS[table.format]}
     settings = ", ".join(f"{key} {string_literal(value)}" for key, value in options.items())
@@ -53,35 +48,23 @@ def register_table(lake: Lake, database: str, table: Table) -> None:
     )
 
 
-def _check_location(lake: Lake, name: str, table: Table) -> None:
-    details = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    location = next((row.data_type for row in details if row.col_name == "Location"), "")
-    if lake.location(table) not in (location, unquote(location)):
-        raise ValueError(f"{name} already describes {location}; publish to another database")
-
-
 def register_folders(lake: Lake, database: str, table: Table) -> None:
-    """Make new and replaced dated folders visible in the registered table.
-
-    The folders are named one by one, because a general repair would also register strays such as
-    `ingest_date=latest`. A layer that has not been written yet only gives a warning.
-    """
+    """Make all dated folders visible, whoever wrote them. A missing layer only gives a warning."""
     name = identifier(database, table.name)
     dates = lake.dates(table)
-    if not dates:
+    if dates:
+        add_folders(lake.spark, name, table.folder_key, dates)
+    else:
         log.warning("%s has no dated folders below %s", name, lake.location(table))
-        return
-    folders = " ".join(f"PARTITION ({identifier(table.folder_key)} = '{date}')" for date in dates)
-    lake.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {folders}")
-    lake.spark.catalog.refreshTable(name)
 
 
 def publish(lake: Lake, database: str, tables: Sequence[Table] = LAKE_TABLES) -> None:
-    """Make the layers queryable by name. Run it again whenever folders have changed."""
+    """Make the layers queryable by name. From then on, the lake's jobs keep the tables current."""
     create_database(lake, database)
     for table in tables:
         register_table(lake, database, table)
         register_folders(lake, database, table)
+    lake.note_publication(database)
 
 
 def registered(spark: SparkSession, database: str, table: Table) -> DataFrame:
@@ -122,6 +105,16 @@ def _with_distinct_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if uses[name.lower()] == 1 else f"{name}_{n}" for n, name in numbered))
 
 
+def _as_csv_field(field: StructField) -> Column:
+    """Lists, maps and structs become JSON text."""
+    value = F.col(identifier(field.name))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
+        value = F.to_json(value, WRITE_OPTIONS["json"])
+    elif isinstance(field.dataType, NullType):
+        value = value.cast("string")
+    return value.alias(field.name)
+
+
 def run_statement(
     spark: SparkSession,
     statement: str,
@@ -132,6 +125,7 @@ def run_statement(
 ) -> Execution:
     """Run SQL in `database` and store its rows in a new folder below `results`.
 
+    In CSV, a list or other nested value is one field of JSON text, and null is an empty field.
     A failing statement raises its error; with `warn_only` it is logged and reported instead.
     """
     path = f"{results}/{unique_name('execution')}"
@@ -140,8 +134,10 @@ def run_statement(
             rows = spark.sql(statement)
             if not rows.columns:
                 return Execution(SUCCEEDED)
-            writer = _with_distinct_names(rows).write.format(result_format)
-            writer.options(**WRITE_OPTIONS[result_format]).save(path)
+            rows = _with_distinct_names(rows)
+            if result_format == "csv":
+                rows = rows.select(*map(_as_csv_field, rows.schema))
+            rows.write.format(result_format).options(**WRITE_OPTIONS[result_format]).save(path)
     except (PySparkException, Py4JJavaError) as error:
         if not warn_only:
             raise

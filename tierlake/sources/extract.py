@@ -16,7 +16,9 @@ _WHOLE_FILES = struct_of(file_path=StringType(), content=StringType())
 SCHEMAS = {
     **{table.name: table.folder_schema for table in RAW_TABLES},
     "redelivered_orders": ORDERS.folder_schema,
+    "phone_orders": ORDERS.folder_schema,
     "landing_files": _WHOLE_FILES,
+    "followup_files": _WHOLE_FILES,
     "quarantine_files": _WHOLE_FILES,
     "lake_objects": struct_of(
         object_key=StringType(), size_bytes=LongType(), modified_at=TimestampNTZType()

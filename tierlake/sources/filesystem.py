@@ -42,6 +42,10 @@ class FileSystem:
             return None
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -53,10 +57,10 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(content)
 
-    def read(self, path: str) -> bytes:
-        """The whole of a small file."""
+    def read(self, path: str, limit: int | None = None) -> bytes:
+        """The whole of a small file, or the first `limit` bytes of any."""
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)

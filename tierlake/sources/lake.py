@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import checked_date, is_iso_date
+from tierlake.functions.dates import checked_date, is_iso_date, strict_date
 from tierlake.schemas import INGEST_DATE, Table
 from tierlake.session import no_rows
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.registration import add_folders, describes, identifier
 
 COMPLETE_MARKER = "_SUCCESS"
+BATCH_BYTES = 16 * 1024**3
+
+_PUBLICATIONS = "_published"
+
+# Spark would ignore files a week older than the newest, and moved files keep their old time.
+_ANY_FILE_AGE = "100000d"
 
 # RFC 4180 quoting: a quote is doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -64,8 +71,19 @@ class Lake:
         """When the date's folder was last written in full, or None if it never was."""
         return self.files.modified_at(f"{self.folder(table, date)}/{COMPLETE_MARKER}")
 
-    def mark_complete(self, table: Table, date: str) -> None:
-        self.files.touch(f"{self.folder(table, date)}/{COMPLETE_MARKER}")
+    def note_publication(self, database: str) -> None:
+        self.files.touch(f"{self.root}/{_PUBLICATIONS}/{database}")
+
+    def mark_complete(self, table: Table, dates: Collection[str]) -> None:
+        """Record that the dates are written in full, and show them in the published tables."""
+        if not dates:
+            return
+        for database in self.files.names(f"{self.root}/{_PUBLICATIONS}"):
+            name = identifier(database, table.name)
+            if describes(self.spark, name, self.location(table)):
+                add_folders(self.spark, name, table.folder_key, dates)
+        for date in dates:
+            self.files.touch(f"{self.folder(table, date)}/{COMPLETE_MARKER}")
 
     def read(self, table: Table, dates: Iterable[str] | None = None) -> DataFrame:
         """The rows of `dates`, by default of all. Other dates' files are not even listed."""
@@ -80,14 +98,14 @@ class Lake:
             rows = no_rows(self.spark, table.folder_schema)
         return rows.withColumnRenamed(table.folder_key, INGEST_DATE)
 
-    def stream(self, table: Table, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream. Each file is read once, in the order of its arrival."""
+    def stream(self, table: Table, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+        """The table's files as a stream. Each is read once, however old. Strays are ignored."""
         self.files.make_folder(self.location(table))
         reader = self.spark.readStream.format(table.format).schema(table.folder_schema)
         reader = reader.options(basePath=self.location(table), **READ_OPTIONS[table.format])
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
         rows = reader.load(f"{self.location(table)}/{table.folder_key}=????-??-??")
+        rows = rows.where(strict_date(F.col(table.folder_key)).isNotNull())
         return rows.withColumnRenamed(table.folder_key, INGEST_DATE)
 
     def replace(self, table: Table, rows: DataFrame, dates: Iterable[str]) -> None:
@@ -106,7 +124,7 @@ class Lake:
             missed = self.files.exists(old_file) if old_file else not self._any_file(table, date)
             if missed:
                 _writer(table, no_rows(self.spark, table.schema)).save(self.folder(table, date))
-            self.mark_complete(table, date)
+        self.mark_complete(table, before)
 
     @staticmethod
     def dated_writer(table: Table, rows: DataFrame) -> DataFrameWriter:

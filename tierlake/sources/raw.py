@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -61,6 +61,12 @@ def newest_dimensions(source: RawSource, attributes: Collection[str] | None = No
     return Dimensions(*(dimension.newest() for dimension in dimensions))
 
 
+def pinned_dimensions(source: RawSource, snapshots: Mapping[str, str | None]) -> Dimensions:
+    """For orders of any date, the snapshot that is named for each key column; None for no rows."""
+    dimensions = _measure(source, lambda t: list(filter(None, [snapshots[t.columns[0]]])), None)
+    return Dimensions(*(dimension.newest() for dimension in dimensions))
+
+
 def _measure(
     source: RawSource,
     dates: Callable[[Table], list[str] | None],

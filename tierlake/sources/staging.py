@@ -8,17 +8,21 @@ writes everything aside, marks that copy ready, and only then applies it. Applyi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tierlake.schemas import LAKE_TABLES, Table
+from tierlake.schemas import LAKE_TABLES, RECEIPTS, Table
 from tierlake.sources.lake import Lake
 
 Layout = Callable[[DataFrame], DataFrame]
 
 _STAGING = "_staging"
 
+# On an object store a move is a copy, which takes long enough to be worth overlapping.
+_PARALLEL_MOVES = 32
+
 
 class StagedChange:
     """Rows to add and dates to replace, kept in `folder` until they are applied to `lake`."""
@@ -47,7 +51,7 @@ class StagedChange:
         if files.exists(self._applied):
             return
         files.touch(self._ready)
-        for table in LAKE_TABLES:
+        for table in (*LAKE_TABLES, *RECEIPTS.values()):
             self._move_additions(table)
             dates = self._replacements.dates(table)
             if dates:
@@ -57,11 +61,20 @@ class StagedChange:
 
     def _move_additions(self, table: Table) -> None:
         # A file lies either here or in the lake, so moving what is left never adds one twice.
-        for date in self._additions.dates(table):
-            source, target = self._additions.folder(table, date), self._lake.folder(table, date)
-            for name in self._lake.files.data_files(source):
-                self._lake.files.move(f"{source}/{name}", f"{target}/{name}")
-            self._lake.mark_complete(table, date)
+        files, dates = self._lake.files, self._additions.dates(table)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [
+                pool.submit(
+                    files.move,
+                    f"{self._additions.folder(table, date)}/{name}",
+                    f"{self._lake.folder(table, date)}/{name}",
+                )
+                for date in dates
+                for name in files.data_files(self._additions.folder(table, date))
+            ]
+        for move in moves:
+            move.result()
+        self._lake.mark_complete(table, dates)
 
 
 @contextmanager

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierlake.session import no_rows, shuffle_partitions, unique_name
-from tierlake.sources.catalog import identifier, string_literal
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.registration import identifier, string_literal
 
 NO_VERSION = -1
+BUCKET_BYTES = 256 * 1024 * 1024
 
 _VERSION_MARKER = "_VERSION_"
 _BUCKETS_MARKER = "_BUCKETS_"
@@ -72,12 +73,21 @@ class VersionedTable:
 class BucketedTable(VersionedTable):
     """A versioned table with one row per `key`, which a join on that key does not shuffle.
 
-    The number of buckets is the session's number of shuffle partitions at the first write.
+    It starts with as many buckets as the session has shuffle partitions. Once they have outgrown
+    `bucket_bytes`, the next write shuffles the table into more.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
         super().__init__(spark, path, schema)
         self.key = key
+        self._bucket_bytes = bucket_bytes
 
     @property
     def buckets(self) -> int:
@@ -110,6 +120,10 @@ class BucketedTable(VersionedTable):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         buckets = self.buckets
+        stored = 0 if self.version == NO_VERSION else self._files.size(self._current_folder())
+        if stored > buckets * self._bucket_bytes:
+            buckets = 2 * stored // self._bucket_bytes
+            rows = rows.repartition(buckets, self.key)
         with self._catalog_name() as name:
             writer = rows.write.bucketBy(buckets, self.key).sortBy(self.key)
             writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
