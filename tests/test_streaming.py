@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.awkward import LOADS
-from tests.support import assert_matches_sql, bag, frame, stopping
+from tests.support import assert_matches_sql, bag, data_files, frame, local, stopping
 from tierlake.plans.compaction import compact_silver
 from tierlake.plans.ingest import land
 from tierlake.queries import streams
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, QUARANTINE, SILVER
 from tierlake.sources.extract import Extract
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import newest_dimensions
 from tierlake.sources.versioned import VersionedTable
@@ -52,7 +54,7 @@ def arrive(lake, extract, table, dates):
         ),
         (DistinctOrdersStream, lambda extract: {}, streams.DISTINCT_ORDERS_SQL),
         (CurrentOrdersStream, lambda extract: {}, streams.CURRENT_PRODUCT_TOTALS_SQL),
-        (DailyOrdersStream, lambda extract: {"loads_in_order": False}, streams.DAILY_ORDERS_SQL),
+        (DailyOrdersStream, lambda extract: {}, streams.DAILY_ORDERS_SQL),
     ],
     ids=["silver", "quality", "gold", "distinct", "current", "daily"],
 )
@@ -77,6 +79,8 @@ def test_a_stop_between_the_version_log_and_the_totals(lake, extract, awkward_di
         arrive(lake, extract, ORDER_INBOX, dates)
         with stopping(VersionedTable, "write"):
             job.catch_up()
+        with stopping(KeyedTable, "add", after=True):
+            job.catch_up()
         job.catch_up()
     assert_matches_sql(job.result(), streams.CURRENT_PRODUCT_TOTALS_SQL, awkward_dir)
 
@@ -118,18 +122,20 @@ def test_a_running_stream_picks_up_loads_as_they_land(lake):
         query.stop()
 
 
-def test_the_watermark_never_drops_an_accepted_row(lake):
+def test_every_row_is_counted_or_set_aside_even_if_its_load_is_late(lake):
     job = DailyOrdersStream(lake, lake.stream(ORDER_INBOX))
     loads = {
         "2025-06-28": ["2025-06-28", "2025-01-01", "2099-01-01", None],
         "2025-06-29": ["2025-06-29"],
         "2025-06-30": ["2025-01-01", "2024-12-31"],
+        "2024-03-02": ["2024-03-01"],
     }
     for load, days in loads.items():
         land(lake, ORDER_INBOX, frame(lake.spark, ORDERS, [(1, 1, 1, 2, d, load) for d in days]))
         job.catch_up()
     assert bag((str(day), *rest) for day, *rest in job.result().collect()) == bag(
         [
+            ("2024-03-01", 1, 2, 0, "2024-03-02"),
             ("2025-01-01", 2, 4, 0, "2025-06-30"),
             ("2025-06-28", 1, 2, 0, "2025-06-28"),
             ("2025-06-29", 1, 2, 0, "2025-06-29"),
@@ -160,3 +166,39 @@ def test_waiting_orders_with_a_date_split_across_batches(lake, extract, awkward_
     assert quarantined == bag(result.where("status = 'expired'").select(columns))
     waiting = bag(result.where("status = 'waiting'").select(columns))
     assert bag(job.admitted()) + quarantined + waiting == bag(extract.table(ORDERS.name))
+
+
+def test_old_files_are_read_and_impossible_dates_are_ignored(lake):
+    shop.stock(lake, shop.DAY_2)
+    job = SilverStream(lake, lake.stream(ORDERS))
+    job.catch_up()
+    land(lake, ORDERS, frame(lake.spark, ORDERS, shop.on(shop.ORDER_ROWS, shop.DAY_1)))
+    for path in data_files(lake, ORDERS, shop.DAY_1):
+        os.utime(path, (1, 1))
+    stray = local(lake.location(ORDERS)) / "ingest_date=2027-02-30"
+    stray.mkdir()
+    (stray / "junk.csv").write_text("made up,junk\n1,2\n")
+    job.catch_up()
+    assert (lake.read(SILVER).count(), lake.read(QUARANTINE).count()) == (16, 12)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 10**9])
+def test_an_order_feed_that_is_read_ahead_expires_nothing_early(lake, batch_bytes):
+    landings = [
+        (CUSTOMER_INBOX, (1, None, None, None, "2025-01-01")),
+        (ORDER_INBOX, (1, 2, 1, 1, None, "2025-01-02")),
+        (ORDER_INBOX, (2, 3, 1, 1, None, "2025-01-03")),
+        (CUSTOMER_INBOX, (1, None, None, None, "2025-01-04")),
+        (CUSTOMER_INBOX, (1, None, None, None, "2025-01-05")),
+        (CUSTOMER_INBOX, (2, None, None, None, "2025-01-10")),
+        (ORDER_INBOX, (3, 4, 1, 1, None, "2025-04-01")),
+    ]
+    for table, row in landings:
+        land(lake, table, frame(lake.spark, table, [row]))
+    feeds = (lake.stream(table, batch_bytes) for table in (ORDER_INBOX, CUSTOMER_INBOX))
+    job = AwaitCustomerStream(lake, *feeds)
+    for _ in range(2):
+        job.catch_up()
+    outcomes = job.result().select("order_id", "status")
+    assert bag(outcomes) == bag([(1, "released"), (2, "expired"), (3, "waiting")])
+    assert lake.read(QUARANTINE).select("order_id").collect() == [(2,)]

@@ -6,22 +6,22 @@ are batched, so loads may be merged in any order and more than once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.operators.versions import (
     CUSTOMER_PRECEDENCE,
     ORDER_PRECEDENCE,
+    greatest_rows,
     merge_newest,
     newest_rows,
     snapshot_history,
 )
 from tierlake.schemas import CUSTOMERS, ORDERS, Table, struct_of
 from tierlake.session import run_together
+from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.sources.versioned import NO_VERSION, BucketedTable, VersionedTable
 
@@ -33,9 +33,16 @@ ORDERS_WITHOUT_ID = Table(
 )
 
 
-def current_orders(lake: Lake) -> BucketedTable:
+def _latest_orders(versions: DataFrame) -> DataFrame:
+    earliest = F.min("first_load").alias("first_load")
+    best = greatest_rows(versions, ["order_id"], ["last_load", *ORDER_PRECEDENCE], earliest)
+    return best.select(versions.columns)
+
+
+def current_orders(lake: Lake) -> KeyedTable:
     schema = struct_of(*ORDERS.schema, first_load=StringType(), last_load=StringType())
-    return BucketedTable(lake.spark, f"{lake.root}/processed/current_orders", schema, "order_id")
+    path = f"{lake.root}/processed/current_orders"
+    return KeyedTable(lake.spark, path, schema, "order_id", _latest_orders)
 
 
 def current_customers(lake: Lake) -> BucketedTable:
@@ -46,44 +53,48 @@ def current_customers(lake: Lake) -> BucketedTable:
     return BucketedTable(lake.spark, path, schema, "customer_id")
 
 
-def _merged(
-    table: BucketedTable, rows: DataFrame, precedence: Sequence[str], *date_columns: str
-) -> DataFrame:
-    """The table with `rows` merged in. Only `rows` are shuffled; the table is read in place."""
-    identified = rows.where(F.isnotnull(table.key))
-    arriving = table.aligned(newest_rows(identified, table.key, precedence, *date_columns))
-    if table.version == NO_VERSION:
-        return arriving
-    return merge_newest(table.read(), arriving, table.key, precedence, *date_columns)
+def customer_history(lake: Lake) -> VersionedTable:
+    key, *attributes = CUSTOMERS.schema
+    numbered = struct_of(key, version=IntegerType())
+    schema = struct_of(*numbered, *attributes, valid_from=StringType(), valid_to=StringType())
+    return VersionedTable(lake.spark, f"{lake.root}/processed/customer_history", schema)
 
 
 def merge_orders(lake: Lake, loads: DataFrame) -> DataFrame:
     """Insert new orders and let resent ones replace their earlier version. Returns the table.
 
-    Rows without an id cannot be matched; they are kept under their date in `ORDERS_WITHOUT_ID`.
+    The work follows the size of the loads, not of the history. Rows without an id cannot be
+    matched; they are kept under their date in `ORDERS_WITHOUT_ID`.
     """
-    table, without_id = current_orders(lake), loads.where(F.isnull("order_id"))
+    table, has_id = current_orders(lake), F.isnotnull("order_id")
+    identified, without_id = loads.where(has_id), loads.where(~has_id)
+    arriving = newest_rows(identified, "order_id", ORDER_PRECEDENCE, "first_load", "last_load")
     run_together(
         lake.spark,
-        lambda: table.write(_merged(table, loads, ORDER_PRECEDENCE, "first_load", "last_load")),
+        lambda: table.add(arriving),
         lambda: lake.replace(ORDERS_WITHOUT_ID, gathered_by_date(without_id), load_dates(loads)),
     )
     return table.read()
 
 
 def merge_customers(lake: Lake, snapshots: DataFrame) -> DataFrame:
-    """Merge full snapshots. Customers missing from the newest stay, inactive. Returns the table."""
+    """Merge full snapshots. Customers missing from the newest stay, inactive. Returns the table.
+
+    A full snapshot touches every row, so the table is rewritten, but only `snapshots` are shuffled.
+    """
     table = current_customers(lake)
     stored_until = table.read().agg(F.max("last_listed")).first()[0]
     newest = max([stored_until or "", *load_dates(snapshots)])
-    merged = _merged(table, snapshots, CUSTOMER_PRECEDENCE, "first_listed", "last_listed")
+    columns = (table.key, CUSTOMER_PRECEDENCE, "first_listed", "last_listed")
+    merged = table.aligned(newest_rows(snapshots.where(F.isnotnull(table.key)), *columns))
+    if table.version != NO_VERSION:
+        merged = merge_newest(table.read(), merged, *columns)
     table.write(merged.withColumn("active", F.col("last_listed") == newest))
     return table.read()
 
 
 def write_customer_history(lake: Lake, snapshots: DataFrame) -> DataFrame:
     """Rebuild the table of customer versions and their validity periods, and return it."""
-    history = snapshot_history(snapshots, "customer_id", CUSTOMER_PRECEDENCE, load_dates(snapshots))
-    table = VersionedTable(lake.spark, f"{lake.root}/processed/customer_history", history.schema)
-    table.write(history)
+    table, dates = customer_history(lake), load_dates(snapshots)
+    table.write(snapshot_history(snapshots, "customer_id", CUSTOMER_PRECEDENCE, dates))
     return table.read()

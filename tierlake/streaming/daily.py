@@ -18,7 +18,6 @@ from tierlake.streaming.job import BatchLog, StreamJob
 
 MAX_LAG_DAYS = 180
 
-_SECONDS_PER_DAY = 86400
 _FIGURES = struct_of(
     order_rows=LongType(), items=LongType(), bad_quantity=LongType(), last_load=StringType()
 )
@@ -28,30 +27,18 @@ class DailyOrdersStream(StreamJob):
     """Updates a day's stored totals for as long as late orders for it are accepted.
 
     A row is accepted if its order date lies at most `max_lag_days` before its load's date. The
-    others are set aside before the watermark sees them, so a date in the future closes no window.
-    The watermark frees old windows only, provided that loads arrive oldest first. Where they may
-    not, `loads_in_order=False` keeps all windows open, at one row of state per day.
+    others are set aside. Windows never close, which costs one row of state per day: a watermark
+    would silently drop the accepted rows of an old load that arrives late.
     """
 
     name = "daily_orders"
     output_mode = "update"
-    settings = {
-        # Each task sends one row per day, so the state needs few partitions at any volume.
-        "spark.sql.shuffle.partitions": "4",
-        # A batch that only moved the watermark would have no updates to write.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-    def __init__(
-        self,
-        lake: Lake,
-        orders: DataFrame,
-        max_lag_days: int = MAX_LAG_DAYS,
-        loads_in_order: bool = True,
-    ):
+    # Each task sends one row per day, so the state needs few partitions at any volume.
+    settings = {"spark.sql.shuffle.partitions": "4"}
+
+    def __init__(self, lake: Lake, orders: DataFrame, max_lag_days: int = MAX_LAG_DAYS):
         super().__init__(lake, orders)
         self._max_lag_days = max_lag_days
-        self._loads_in_order = loads_in_order
         days = struct_of(*struct_of(order_day=DateType()), *_FIGURES)
         self._days = VersionedTable(lake.spark, f"{self.folder}/days", days)
         refused = struct_of(*ORDERS.folder_schema, reason=StringType())
@@ -68,13 +55,9 @@ class DailyOrdersStream(StreamJob):
         return dated.withColumn("reason", reason)
 
     def rows(self) -> DataFrame:
-        # Midnight UTC, so that the windows do not depend on the session's time zone.
-        start = F.timestamp_seconds(F.unix_date("order_day").cast("bigint") * _SECONDS_PER_DAY)
-        accepted = self._judged().where(F.isnull("reason")).withColumn("window_start", start)
-        if self._loads_in_order:
-            accepted = accepted.withWatermark("window_start", f"{self._max_lag_days + 1} days")
+        accepted = self._judged().where(F.isnull("reason"))
         quantity = F.col("quantity")
-        return accepted.groupBy("window_start", "order_day").agg(
+        return accepted.groupBy("order_day").agg(
             F.count("*").alias("order_rows"),
             total(F.when(quantity > 0, quantity)).alias("items"),
             F.count_if(BAD_QUANTITY.fails()).alias("bad_quantity"),
@@ -83,7 +66,7 @@ class DailyOrdersStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # A day's row count only grows, so the greater of its two rows is the newer one.
-        both = self._days.read().unionByName(batch.drop("window_start"))
+        both = self._days.read().unionByName(batch)
         self._days.write(greatest_rows(both, ["order_day"], _FIGURES.fieldNames()))
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -94,17 +94,17 @@ class BatchLog:
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
         self._lake.files.touch(f"{self._folder(number)}/{COMPLETE_MARKER}")
 
+    def _is_complete(self, number: int) -> bool:
+        return self._lake.files.exists(f"{self._folder(number)}/{COMPLETE_MARKER}")
+
     def latest(self) -> int:
         """The number of the last batch that was written in full, or -1."""
-        for number in reversed(self._numbers()):
-            if self._lake.files.exists(f"{self._folder(number)}/{COMPLETE_MARKER}"):
-                return number
-        return -1
-
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of batches `first` to `last`, by default of all that are complete."""
-        last = self.latest() if last is None else last
-        folders = [self._folder(number) for number in self._numbers() if first <= number <= last]
+        return next(filter(self._is_complete, reversed(self._numbers())), -1)
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of one batch, by default of all, as far as they were written in full."""
+        numbers = self._numbers() if number is None else [number]
+        folders = [self._folder(each) for each in numbers if self._is_complete(each)]
         if not folders:
             return no_rows(self._lake.spark, self._schema)
         reader = self._lake.spark.read.schema(self._schema).option("basePath", self._path)

@@ -32,8 +32,10 @@ class SilverStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         def outputs() -> dict[Table, DataFrame]:
-            validation = Validation(batch, dimensions_in_force(self._snapshots, load_dates(batch)))
-            return {QUARANTINE: gathered_by_date(validation.rejected()), SILVER: validation.sales()}
+            dimensions = dimensions_in_force(self._snapshots, load_dates(batch))
+            validation = Validation(batch, dimensions).surveyed()
+            layers = {QUARANTINE: validation.rejected(), SILVER: validation.sales()}
+            return {table: gathered_by_date(rows) for table, rows in layers.items()}
 
         with cached(batch):
             append_once(self.lake, f"{self.folder}/appends/{number}", outputs)

@@ -21,9 +21,12 @@ from tierlake.operators.quality import Validation
 from tierlake.operators.versions import ORDER_PRECEDENCE, greatest_rows
 from tierlake.schemas import INGEST_DATE, ORDERS, struct_of
 from tierlake.session import checkpoint
+from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.sources.versioned import VersionedTable
-from tierlake.streaming.job import BatchLog, StreamJob
+from tierlake.streaming.job import StreamJob
+
+_VERSION = (INGEST_DATE, *ORDER_PRECEDENCE)
 
 
 class TotalsStream(StreamJob):
@@ -84,11 +87,16 @@ class GoldStream(TotalsStream):
         return self.totals.read().select(*GOLD_KEYS, *measures())
 
 
+def _current_versions(orders: DataFrame) -> DataFrame:
+    return greatest_rows(orders, ["order_id"], _VERSION)
+
+
 class CurrentOrdersStream(TotalsStream):
     """Totals per product in which a resent order withdraws its earlier version.
 
-    A log holds every version that became current, with the product and quantity that it replaced.
-    A batch writes only the orders it changes, and an order has at most one entry per batch.
+    A keyed table holds each order's current version. A batch reads only the id ranges that it
+    names, and adds only the orders that it changes. Those are stored first, with the product and
+    quantity they replace, so that a repeated batch makes the same corrections.
     """
 
     name = "current_orders"
@@ -97,27 +105,32 @@ class CurrentOrdersStream(TotalsStream):
 
     def __init__(self, lake: Lake, orders: DataFrame):
         super().__init__(lake, orders)
-        entry = struct_of(*ORDERS.folder_schema, old_product_id=LongType(), old_quantity=LongType())
-        self._log = BatchLog(lake, f"{self.folder}/versions", entry)
-
-    def _log_new_versions(self, batch: DataFrame, number: int) -> None:
-        precedence = [INGEST_DATE, *ORDER_PRECEDENCE]
-        version, old = F.struct(*precedence), F.col("old")
-        identified = batch.where(F.isnotnull("order_id"))
-        arrived = checkpoint(greatest_rows(identified, ["order_id"], precedence))
-        ids, earlier = arrived.select("order_id"), self._log.read(last=number - 1)
+        spark, order = lake.spark, ORDERS.folder_schema
+        entry = struct_of(*order, old_product_id=LongType(), old_quantity=LongType())
+        self._corrections = VersionedTable(spark, f"{self.folder}/corrections", entry)
+        self._current = KeyedTable(
+            spark, f"{self.folder}/current", order, "order_id", _current_versions
+        )
+
+    def _newer_versions(self, batch: DataFrame) -> DataFrame:
+        version, old = F.struct(*_VERSION), F.col("old")
+        arrived = checkpoint(_current_versions(batch.where(F.isnotnull("order_id"))))
+        ids = arrived.select("order_id")
+        nearby = self._current.entries_near(ids)
         known = (
-            lookup_join(earlier, ids, ["order_id"], "left_semi", measure_bytes(ids), NO_HOT_KEYS)
+            lookup_join(nearby, ids, ["order_id"], "left_semi", measure_bytes(ids), NO_HOT_KEYS)
             .groupBy("order_id")
             .agg(F.max(version).alias("old"))
         )
         newer = arrived.join(known, "order_id", "left").where(old.isNull() | (version > old))
         replaced = {"old_product_id": old["product_id"], "old_quantity": old["quantity"]}
-        self._log.write(newer.withColumns(replaced), number)
+        return newer.withColumns(replaced)
 
     def changes(self, batch: DataFrame, number: int) -> DataFrame:
-        self._log_new_versions(batch, number)
-        entries = self._log.read(number, number)
+        if number > self._corrections.version:
+            self._corrections.write(self._newer_versions(batch), number)
+        entries = self._corrections.read()
+        self._current.add(entries, number)
 
         def counted(product: str, quantity: str, sign: int) -> DataFrame:
             return entries.where(F.col(quantity) > 0).select(

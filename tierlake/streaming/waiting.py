@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tierlake.functions.dates import days_between
-from tierlake.operators.joins import lookup_join, measure_bytes
+from tierlake.operators.joins import lookup_join
 from tierlake.operators.quality import UNKNOWN_CUSTOMER
 from tierlake.operators.stacking import stacked
-from tierlake.schemas import INGEST_DATE, ORDERS, QUARANTINE, REASONS, struct_of
-from tierlake.session import cached
+from tierlake.schemas import INGEST_DATE, ORDERS, QUARANTINE, REASONS, Table, struct_of
+from tierlake.session import cached, no_rows
+from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.streaming.job import BatchLog, StreamJob, append_once
 
@@ -20,14 +23,25 @@ PATIENCE_DAYS = 60
 _ORDER_COLUMNS = ORDERS.folder_schema.fieldNames()
 _OUTCOME = struct_of(*ORDERS.folder_schema, released_on=StringType(), status=StringType())
 
+# A customer id and a date in memory.
+_LISTING_BYTES = 48
+
+
+def _first_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("customer_id").agg(F.min("listed_on").alias("listed_on"))
+
 
 class AwaitCustomerStream(StreamJob):
     """Lets orders through once their customer is listed, and quarantines those that wait too long.
 
-    Both streams must advance together, oldest date first; the newest date seen is the clock. Each
-    order is `ready` at once, `released` later, `expired`, or still `waiting`. A stream-to-stream
-    join would keep every order in state, a large buyer's all in one task. Here only the waiting
-    orders are carried from batch to batch, beside one row per customer.
+    Each order is `ready` at once, `released` later, `expired`, or still `waiting`. Files must land
+    oldest date first, but one feed may be read far ahead of the other. Orders therefore expire only
+    by the date that the customer feed has reached. When `catch_up` has drained both feeds, no older
+    customer can follow, and the newest date of either counts.
+
+    A stream-to-stream join would keep every order in state, a large buyer's all in one task. Here
+    only the waiting orders are carried from step to step, beside one row per customer. Batch n is
+    step 2n, and catching up after it is step 2n + 1.
     """
 
     name = "await_customer"
@@ -43,7 +57,9 @@ class AwaitCustomerStream(StreamJob):
         self._customers = customers
         self._patience_days = patience_days
         listing = struct_of(customer_id=LongType(), listed_on=StringType())
-        self._known = BatchLog(lake, f"{self.folder}/customers", listing)
+        self._known = KeyedTable(
+            lake.spark, f"{self.folder}/customers", listing, "customer_id", _first_listings
+        )
         self._outcomes = BatchLog(lake, f"{self.folder}/outcomes", _OUTCOME, folders=["status"])
 
     def rows(self) -> DataFrame:
@@ -52,26 +68,54 @@ class AwaitCustomerStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            self._log_new_customers(batch, number)
-            self._log_outcomes(batch, number)
-        expired = self._outcomes.read(number, number).where(F.col("status") == "expired")
-        rejects = {QUARANTINE: expired.withColumn(REASONS, F.lit([UNKNOWN_CUSTOMER.label]))}
-        append_once(self.lake, f"{self.folder}/appends/{number}", lambda: rejects)
-
-    def _log_new_customers(self, batch: DataFrame, number: int) -> None:
-        listed = (
-            batch.where((F.col("feed") == "customers") & F.isnotnull("customer_id"))
-            .groupBy("customer_id")
-            .agg(F.min(INGEST_DATE).alias("listed_on"))
-        )
-        earlier = self._known.read(last=number - 1)
-        self._known.write(listed.join(earlier, "customer_id", "left_anti"), number)
-
-    def _log_outcomes(self, batch: DataFrame, number: int) -> None:
-        clock = F.lit(batch.agg(F.max(INGEST_DATE)).first()[0])
-        arrived = batch.where(F.col("feed") == "orders").select(_ORDER_COLUMNS)
-        undecided = arrived.unionByName(self._waiting(number - 1).select(_ORDER_COLUMNS))
-        known = self._known.read(last=number)
+            newest = dict(batch.groupBy("feed").agg(F.max(INGEST_DATE)).collect())
+            if "customers" in newest:
+                self._add_new_customers(batch, number)
+            reached = self._progress(number - 1)
+            reached |= {feed: max(date, reached.get(feed, date)) for feed, date in newest.items()}
+            self.lake.files.write(self._progress_file(number), json.dumps(reached).encode())
+            arrived = batch.where(F.col("feed") == "orders")
+            self._step(2 * number, arrived, reached.get("customers"))
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        number = self._outcomes.latest() // 2
+        if reached := self._progress(number):
+            nothing = no_rows(self.lake.spark, ORDERS.folder_schema)
+            self._step(2 * number + 1, nothing, max(reached.values()))
+
+    def _progress_file(self, number: int) -> str:
+        return f"{self.folder}/progress/{number}"
+
+    def _progress(self, number: int) -> dict[str, str]:
+        """The newest date of each feed up to and including a batch."""
+        return json.loads(self.lake.files.read(self._progress_file(number))) if number >= 0 else {}
+
+    def _add_new_customers(self, batch: DataFrame, number: int) -> None:
+        listed = batch.where((F.col("feed") == "customers") & F.isnotnull("customer_id"))
+        first = _first_listings(listed.withColumnRenamed(INGEST_DATE, "listed_on"))
+        self._known.add(first.join(self._known.entries(), "customer_id", "left_anti"), number)
+
+    def _step(self, step: int, arrived: DataFrame, clock: str | None) -> None:
+        """Decide on the arrived and the waiting orders, unless an earlier attempt already has."""
+        previous = self._outcomes.latest()
+        if previous >= 0:
+            self._quarantine_expired(previous)
+        if previous < step:
+            waiting = self._with_status(previous, "waiting").select(_ORDER_COLUMNS)
+            undecided = arrived.select(_ORDER_COLUMNS).union(waiting)
+            self._outcomes.write(self._decided(undecided, F.lit(clock)), step)
+            self._quarantine_expired(step)
+
+    def _quarantine_expired(self, step: int) -> None:
+        def rejects() -> dict[Table, DataFrame]:
+            expired = self._with_status(step, "expired")
+            return {QUARANTINE: expired.withColumn(REASONS, F.lit([UNKNOWN_CUSTOMER.label]))}
+
+        append_once(self.lake, f"{self.folder}/appends/{step}", rejects)
+
+    def _decided(self, orders: DataFrame, clock: Column) -> DataFrame:
+        known, size = self._known.entries(), self._known.stored_rows * _LISTING_BYTES
         wait = days_between(F.col(INGEST_DATE), F.col("listed_on"))
         status = (
             F.when(F.isnull("customer_id") | (wait <= 0), "ready")
@@ -79,25 +123,20 @@ class AwaitCustomerStream(StreamJob):
             .when(days_between(F.col(INGEST_DATE), clock) > self._patience_days, "expired")
             .otherwise("waiting")
         )
-        outcomes = (
-            lookup_join(undecided, known, ["customer_id"], "left", measure_bytes(known))
+        return (
+            lookup_join(orders, known, ["customer_id"], "left", size)
             .withColumn("status", status)
             .withColumn("released_on", F.when(F.col("status") == "released", F.col("listed_on")))
         )
-        self._outcomes.write(outcomes, number)
 
-    def _waiting(self, number: int) -> DataFrame:
-        return self._outcomes.read(number, number).where(F.col("status") == "waiting")
+    def _with_status(self, step: int | None, *statuses: str) -> DataFrame:
+        return self._outcomes.read(step).where(F.col("status").isin(*statuses))
 
     def admitted(self) -> DataFrame:
         """The orders let through so far, at once or after a wait."""
-        admitted = self._outcomes.read().where(F.col("status").isin("ready", "released"))
-        return admitted.select(_ORDER_COLUMNS)
+        return self._with_status(None, "ready", "released").select(_ORDER_COLUMNS)
 
     def result(self) -> DataFrame:
         """Every order that has had to wait, with its present status."""
-        latest = self._outcomes.latest()
-        decided = self._outcomes.read(last=latest).where(
-            F.col("status").isin("released", "expired")
-        )
-        return decided.unionByName(self._waiting(latest))
+        waiting = self._with_status(self._outcomes.latest(), "waiting")
+        return self._with_status(None, "released", "expired").unionByName(waiting)
