@@ -8,14 +8,26 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tierlake.plans.deliveries import ingest_deliveries
+from tierlake.plans.deliveries import DIALECTS, ingest_deliveries
+from tierlake.plans.ingest import land
 from tierlake.queries import files as queries
 from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS, QUARANTINE
+from tierlake.session import temporary_settings
 from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, feed_files, read_inferred
+from tierlake.sources.external import ExternalRaw
 from tierlake.sources.extract import Extract
 from tierlake.sources.json_files import Archive
+from tierlake.sources.whole_files import read_delivered_files
+
+HEADER = ",".join(ORDERS.columns)
+
+
+def put(root, path, content):
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    (root / path).write_bytes(content.encode())
 
 
 def delivered(spark, table, *contents):
@@ -114,3 +126,60 @@ def test_ingested_deliveries_are_in_raw_unchanged(lake, awkward_dir):
     assert spark.read.parquet(f"{faults}/undated_files").collect() == [("raw/orders/readme.txt",)]
     inventory = queries.job_ingest_deliveries(spark, awkward_dir).collect()
     assert sum(row.row_count for row in inventory) == sum(lake.read(t).count() for t in scans)
+
+
+def test_a_line_with_a_tail_and_an_id_beyond_64_bits_are_faults(spark):
+    tail, huge = '{"order_id":1},"quantity":2', f'{{"order_id":{2**63}}}'
+    contents = [f'{tail}\n{huge}\n{{"order_id":3}}', f'[{huge}, {{"order_id":4}}]']
+    archive = Archive(delivered(spark, QUARANTINE, *contents), QUARANTINE)
+    assert bag(archive.rows().select("order_id")) == bag([(3,), (4,)])
+    faults = archive.faults().select("position", "text")
+    assert bag(faults) == bag([(1, tail), (2, huge), (1, huge)])
+
+
+def test_resent_files_replace_only_themselves_and_every_stray_is_listed(lake, small_dir):
+    spark, extract = lake.spark, Extract(lake.spark, small_dir)
+    first, second = extract.table("landing_files"), extract.table("followup_files")
+    ingest_deliveries(lake, first)
+    faults = ingest_deliveries(lake, second)
+
+    strays = spark.read.parquet(f"{faults}/undated_files", f"{faults}/unclaimed_files")
+    claimed, accounted = second.join(strays, "file_path", "left_anti"), bag(strays)
+    assert any(path.endswith(".CSV") for (path,) in accounted)
+    for table, dialect in DIALECTS.items():
+        verdicts = Delivery(claimed, table, dialect).verdicts().collect()
+        accounted += bag((file.file_path,) for file in verdicts)
+        usable = [f.file_path for f in verdicts if f.verdict not in ("empty", "bad_header")]
+        is_resent = F.col("file_path").isin(usable)
+        latest = Delivery(first.where(~is_resent).union(second.where(is_resent)), table, dialect)
+        assert bag(lake.read(table)) == bag(latest.rows().select(table.folder_schema.fieldNames()))
+    assert accounted == bag(second.select("file_path"))
+
+
+def test_replacing_a_whole_date_is_a_choice(lake):
+    land(lake, ORDERS, frame(lake.spark, ORDERS, [(1, 1, 1, 1, None, "2025-01-01")]))
+    for order, replace_dates, stored in [(2, False, [1, 2]), (3, False, [1, 3]), (4, True, [4])]:
+        files = delivered(lake.spark, ORDERS, f"{HEADER}\n{order},1,1,1,")
+        ingest_deliveries(lake, files, replace_dates)
+        assert sorted(row.order_id for row in lake.read(ORDERS).collect()) == stored
+
+
+def test_one_large_order_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f"x,,2,3,4,{n}" for n in range(3000)]
+    header = "\N{BYTE ORDER MARK}note," + ",".join(reversed(ORDERS.columns))
+    put(tmp_path, "raw/orders/ingest_date=2025-01-01/orders.csv", "\r\n".join([header, *lines]))
+    expected = bag((n, 4, 3, 2, None, "2025-01-01") for n in range(3000))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        files = read_delivered_files(spark, str(tmp_path), split_bytes=1000)
+        checked = Delivery(files, ORDERS, PLAIN).rows().drop("file_path", "file_size_bytes")
+        for rows in (checked, ExternalRaw(spark, str(tmp_path)).read(ORDERS)):
+            assert bag(rows) == expected and len(bag(rows.select(F.spark_partition_id()))) > 3
+
+
+def test_external_raw_keeps_quoted_line_breaks_and_refuses_a_wrong_header(spark, tmp_path):
+    put(tmp_path, "raw/orders/ingest_date=2025-01-01/orders.csv", f'{HEADER}\n1,2,3,4,"a\n""b"\n')
+    put(tmp_path, "raw/orders/ingest_date=2025-01-02/orders.csv", f"{HEADER},quantity\n")
+    raw = ExternalRaw(spark, str(tmp_path))
+    assert raw.read(ORDERS, ["2025-01-01"]).collect() == [(1, 2, 3, 4, 'a\n"b', "2025-01-01")]
+    with pytest.raises(ValueError, match="once each"):
+        raw.read(ORDERS)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import strict_date
 from tierlake.functions.paths import folder_value
+from tierlake.operators.joins import lookup_join, measure_bytes
+from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.plans.ingest import land
-from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS, QUARANTINE, Table
-from tierlake.session import run_together, unique_name
-from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery
+from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, RECEIPTS, Table
+from tierlake.session import checkpoint, run_together, unique_name, written
+from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, in_feed
 from tierlake.sources.json_files import Archive
 from tierlake.sources.lake import Lake
-from tierlake.sources.staging import finish_staged_changes
+from tierlake.sources.staging import StagedChange, finish_staged_changes, staged_change
 
 # How each feed's sender writes CSV.
 DIALECTS = {CUSTOMERS: QUOTED, PRODUCTS: QUOTED, ORDERS: PLAIN}
@@ -25,27 +29,72 @@ def _faults_folder(lake: Lake, purpose: str) -> str:
     return f"{lake.root}/quarantine/unreadable/{unique_name(purpose)}"
 
 
+def _sort_out(files: DataFrame, wanted: Column, listing: str) -> DataFrame:
+    """The `wanted` files. The paths of the others are stored at `listing`."""
+    files.where(~wanted).select("file_path").write.parquet(listing)
+    return files.where(wanted)
+
+
 def _in_dated_folders(files: DataFrame, key: str, faults: str) -> DataFrame:
-    """The files whose folder names a real date. The others are listed below `faults`."""
     dated = strict_date(folder_value(F.col("file_path"), key)).isNotNull()
-    files.where(~dated).select("file_path").write.parquet(f"{faults}/undated_files")
-    return files.where(dated)
+    return _sort_out(files, dated, f"{faults}/undated_files")
+
+
+def _replace(
+    change: StagedChange, table: Table, raw: DataFrame, receipts: DataFrame, dates: Sequence[str]
+) -> None:
+    change.replace(table, gathered_by_date(raw), dates)
+    change.replace(RECEIPTS[table], gathered_by_date(receipts), dates)
+
+
+def _merge_by_file(
+    lake: Lake, change: StagedChange, table: Table, rows: DataFrame, paths: DataFrame
+) -> None:
+    """Stage `rows` in place of what their files brought before. New files are only appended."""
+    size, columns = measure_bytes(paths), table.folder_schema.fieldNames()
 
+    def receipts(dates: Sequence[str], how: str) -> DataFrame:
+        stored = lake.read(RECEIPTS[table], dates)
+        return lookup_join(stored, paths, ["file_path", INGEST_DATE], how, size)
 
-def ingest_deliveries(lake: Lake, files: DataFrame) -> str:
-    """Land the well-formed records of delivered CSV files in Raw, replacing their dates.
+    resent = load_dates(receipts(load_dates(paths), "left_semi"))
+    if resent:
+        others = lake.read(table, resent).exceptAll(receipts(resent, "left_semi").select(columns))
+        raw = others.union(rows.select(columns))
+        _replace(change, table, raw, receipts(resent, "left_anti").unionByName(rows), resent)
+    for target in (table, RECEIPTS[table]):
+        change.add(target, gathered_by_date(rows.where(~F.col(INGEST_DATE).isin(resent))))
 
-    Raw is read strictly, so this is where malformed input is kept out. A date without a single
-    good record is left as it was. Returns the folder that holds, per table, what was refused.
+
+def ingest_deliveries(lake: Lake, files: DataFrame, replace_dates: bool = False) -> str:
+    """Land the well-formed records of delivered CSV files in Raw.
+
+    A new file adds to its date. A file that is sent again under the same path takes the place of
+    its earlier records, unless it is empty or its header is wrong; the date's other rows stay. With
+    `replace_dates`, the delivery instead becomes the whole of each date it has a good record for.
+
+    Raw is read strictly, so this is where malformed input is kept out. Returns the folder that
+    lists what was refused: per table, as `undated_files`, and as `unclaimed_files` of no feed.
     """
+    finish_staged_changes(lake)
     faults = _faults_folder(lake, "delivery")
     files = _in_dated_folders(files, ORDERS.folder_key, faults)
-
-    def take_in(table: Table) -> None:
-        rows = Delivery(files, table, DIALECTS[table]).load(f"{faults}/{table.name}")
-        land(lake, table, rows)
-
-    run_together(lake.spark, *(partial(take_in, table) for table in DIALECTS))
+    is_claimed = reduce(operator.or_, map(in_feed, DIALECTS))
+    files = _sort_out(files, is_claimed, f"{faults}/unclaimed_files")
+
+    def take_in(change: StagedChange, table: Table) -> None:
+        outcomes = written(Delivery(files, table, DIALECTS[table]).outcomes(), "delivery")
+        refused = outcomes.where(F.isnotnull("fault")).drop("usable_file", "row")
+        refused.write.parquet(f"{faults}/{table.name}")
+        rows = outcomes.where(F.isnotnull("row")).select("row.*", "file_path", INGEST_DATE)
+        if replace_dates:
+            _replace(change, table, rows, rows, load_dates(rows))
+        else:
+            paths = outcomes.where("usable_file").select("file_path", INGEST_DATE).distinct()
+            _merge_by_file(lake, change, table, rows, checkpoint(paths))
+
+    with staged_change(lake, "delivery") as change:
+        run_together(lake.spark, *(partial(take_in, change, table) for table in DIALECTS))
     return faults
 
 

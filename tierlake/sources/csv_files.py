@@ -22,8 +22,7 @@ from tierlake.functions.text import empty_as_null
 from tierlake.schemas import INGEST_DATE, Table
 
 MAX_COLUMNS = 20480
-
-_BOM = "\N{BYTE ORDER MARK}"
+BOM = "\N{BYTE ORDER MARK}"
 
 # The kinds of value, narrowest first, and the type that a column of each kind gets.
 _KINDS = {"empty": LongType(), "bigint": LongType(), "double": DoubleType(), "string": StringType()}
@@ -86,18 +85,23 @@ QUOTED = Dialect(
 )
 
 
-def feed_files(files: DataFrame, table: Table) -> DataFrame:
-    """The CSV files that lie in one of the table's dated folders, with that `ingest_date`."""
+def in_feed(table: Table) -> Column:
+    """Does `file_path` name a CSV file directly in one of the table's dated folders?"""
     path = F.col("file_path")
     prefix = f"{table.path}/{table.folder_key}="
-    in_feed = path.startswith(prefix) & path.rlike(rf"^{prefix}[^/]+/[^/]*\.csv\z")
-    return files.where(in_feed).withColumn(INGEST_DATE, folder_value(path, table.folder_key))
+    return path.startswith(prefix) & path.rlike(rf"^{prefix}[^/]+/[^/]*\.csv\z")
+
+
+def feed_files(files: DataFrame, table: Table) -> DataFrame:
+    """The files of the table's feed, with their folder's `ingest_date`."""
+    date = folder_value(F.col("file_path"), table.folder_key)
+    return files.where(in_feed(table)).withColumn(INGEST_DATE, date)
 
 
 def _split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per file, with its non-empty `records` and the fields of the first as `header`."""
     content = F.col("content")
-    text = F.when(content.startswith(_BOM), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.when(content.startswith(BOM), F.substr(content, F.lit(2))).otherwise(content)
     return (
         files.withColumn("file_size_bytes", F.octet_length(content).cast("bigint"))
         .withColumn("records", _once(F.array_remove(dialect.records(text), "")))
@@ -175,6 +179,19 @@ class Delivery:
             *_typed_fields(self._schema), INGEST_DATE, "file_path", "file_size_bytes"
         )
 
+    def outcomes(self) -> DataFrame:
+        """`rows` and `faults` in one table, for a single pass. Every file has at least one row."""
+        is_good = F.isnotnull("record") & F.isnull("fault")
+        return self._records.select(
+            "file_path",
+            INGEST_DATE,
+            F.isnull("file_fault").alias("usable_file"),
+            F.when(is_good, F.struct(*_typed_fields(self._schema))).alias("row"),
+            "record_no",
+            F.when(~is_good, F.col("record")).alias("record"),
+            "fault",
+        )
+
     def faults(self) -> DataFrame:
         """All that `rows` leaves out: each bad record, and each refused file even without any."""
         return self._records.where(F.isnotnull("fault")).select(

@@ -2,16 +2,60 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PATH_PARTS = len(("layer", "table", "date", "name"))
+from tierlake.schemas import ORDERS
+from tierlake.sources.csv_files import BOM, in_feed
+from tierlake.sources.filesystem import FileSystem
 
+SPLIT_BYTES = 128 * 1024 * 1024
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each non-empty `LAYER/TABLE/key=DATE/NAME` file in `root`, as `file_path` and `content`."""
+_MAX_HEADER_BYTES = 64 * 1024
+
+
+def header_line(files: FileSystem, path: str) -> str:
+    """A file's first line that is not empty, without a byte-order mark."""
+    lines = files.read(path, _MAX_HEADER_BYTES).removeprefix(BOM.encode()).splitlines()
+    return next(filter(None, lines), b"").decode(errors="replace")
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    prefix = FileSystem(spark, root).qualified(root).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
-        F.substring_index("path", "/", -_PATH_PARTS).alias("file_path"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("content").cast("string").alias("content"),
+        "length",
     )
+
+
+def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each non-empty file below `root`, as its relative `file_path` and its `content`."""
+    return _listing(spark, root).drop("length")
+
+
+def read_delivered_files(
+    spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Like `read_whole_files`, but order files above `split_bytes` are read by many tasks.
+
+    Such a file may be of any size. It becomes one row per line, which holds the header and that
+    line. Its refused lines are therefore all numbered 1, and repeats of its header are skipped.
+    """
+    listing, files = _listing(spark, root), FileSystem(spark, root)
+    # Only a filter on the length alone keeps Spark from opening a file.
+    parts = [listing.where(F.col("length") <= split_bytes).drop("length")]
+    large = listing.where(F.col("length") > split_bytes).select("file_path", in_feed(ORDERS))
+    for name, has_orders in large.collect():
+        path = f"{root}/{name}"
+        if has_orders:
+            header, line = header_line(files, path), F.col("value")
+            record = F.when(~line.isin(header, BOM + header), line)
+            rows = spark.read.text(path).select(F.concat_ws("\n", F.lit(header), record))
+        else:
+            rows = spark.read.text(path, wholetext=True)
+        parts.append(rows.select(F.lit(name), "*"))
+    return reduce(DataFrame.union, parts)
