@@ -21,6 +21,8 @@ from tierlake.queries import shared_sql as sql
 from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tierlake.session import temporary_settings
 from tierlake.sources.extract import Extract
+from tierlake.sources.raw import dimensions_in_force
+from tierlake.sources.extract import Extract
 
 DATE = "2025-01-01"
 
@@ -134,6 +136,13 @@ def test_segments_with_constant_features_and_customers_crowded_into_one_cell(spa
     assert_good_segments(segments.customer_segments(frame(spark, schema, rows)).collect())
 
 
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_fewer_customers_than_segments(spark, count):
+    schema = "customer_id long, sales_rows long, revenue double, idle_days int"
+    activity = frame(spark, schema, [(n, n + 1, 1.0, 0) for n in range(count)])
+    assert len({row.segment for row in segments.customer_segments(activity).collect()}) == count
+
+
 def test_categories_are_predicted_well_for_products_the_model_has_not_seen(spark, medium_dir):
     rows = queries.fill_missing_category(spark, medium_dir).collect()
     statement = """SELECT product_id, name, price, category FROM raw_products
@@ -212,6 +221,19 @@ def test_the_forecast_follows_a_buyer_who_has_just_moved_away(spark):
     assert all(40 <= row.forecast < 55 for row in ahead)
 
 
+def test_sales_of_any_age_inform_the_forecast(spark):
+    cutoff = datetime.date(2025, 6, 30)
+
+    def forecast_after(long_ago):
+        counts = {day: 50 if day > -280 else long_ago for day in range(-363, 1)}
+        rows = [("SP", str(cutoff + datetime.timedelta(day)), n) for day, n in counts.items()]
+        sales = frame(spark, "state string, order_date string, weight long", rows)
+        return sum(row.forecast for row in forecast.forecast_sales(sales, str(cutoff)).collect())
+
+    assert forecast_after(50) == pytest.approx(28 * 50)
+    assert forecast_after(20) > 28 * 50 + 1
+
+
 def test_typo_variants_are_the_numbers_one_slip_away(spark):
     ids = frame(spark, "id long", [(123,), (2**63 - 1,), (None,)])
     found = repairs.typo_variants(ids, "id").collect()
@@ -241,7 +263,8 @@ def test_mistyped_product_ids_are_recovered_from_the_buyers_history(spark):
     dimensions = [dimension("customer", habits), dimension("product", listed)]
     checked = Validation(frame(spark, ORDERS, orders), dimensions)
     found = repairs.suggest_repairs(checked.rejected(), checked.valid(), *dimensions).collect()
-    assert {row.evidence for row in found} == {"similar_id_and_history"}
+    for row in found:
+        assert row.evidence == ("none" if row.rivals else "similar_id_and_history")
     assert len(found) == len(meant) > 100
     assert statistics.mean(row.suggested_id == meant[row.order_id] for row in found) >= 0.95
 
@@ -258,3 +281,20 @@ def test_every_unknown_id_gets_one_row_and_only_listed_ids_are_suggested(spark,
         for row in found:
             assert (row.suggested_id in listed) == (row.evidence != "none")
             assert (row[f"{name}_id"] in listed) == (row.evidence == "listed_now")
+
+
+def test_suggestions_for_typed_orders_agree_with_their_corrections_or_abstain(spark, medium_dir):
+    extract = Extract(spark, medium_dir)
+    loads = Validation(extract.table(ORDERS.name), dimensions_in_force(extract, attributes=()))
+    typed = loads.of(extract.table("phone_orders"))
+    found = repairs.suggest_repairs(typed.rejected(), loads.valid(), *loads.dimensions.values())
+    corrected = {row.order_id: row for row in typed.valid().dropna(subset="order_id").collect()}
+    rows = [row for row in found.collect() if row.order_id in corrected]
+    hits = [
+        row.suggested_id == corrected[row.order_id][f"{row.dimension}_id"]
+        for row in rows
+        if row.evidence not in ("none", "listed_now")
+    ]
+    assert len(hits) > 100 and statistics.mean(hits) >= 0.8
+    assert any(row.evidence == "none" and row.rivals > 0 for row in rows)
+    assert all(row.rivals == 0 for row in rows if row.evidence == "similar_id")

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierlake.functions.search import position_among
+
 # The calendar has no year 0.
 _ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -52,16 +54,7 @@ def calendar_position(date: Column, calendar: Sequence[str]) -> Column:
     none. It turns an as-of join into an equi-join. The expression is a binary search, so years
     of daily snapshots cost a dozen comparisons per row.
     """
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(date >= calendar[middle], search(middle + 1, high)).otherwise(
-            search(low, middle)
-        )
-
-    return search(0, len(calendar))
+    return position_among(date, calendar)
 
 
 def calendar_date(position: Column, calendar: Sequence[str]) -> Column:

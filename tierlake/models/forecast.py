@@ -1,11 +1,12 @@
 """Daily sales per state, forecast as a weekly trend times each weekday's share of the week.
 
-Everything after the first aggregate works on one row per state and day.
+All past days are learned from, weighted by their age and by how typical they are. Everything after
+the first aggregate works on one row per state and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import strict_date
@@ -16,70 +17,110 @@ from tierlake.session import checkpoint
 
 HORIZON_DAYS = 28
 BASELINE_DAYS = 28
-TREND_WEEKS = 26
+
+# A week counts half as much as one that is this many weeks newer.
+HALF_LIFE_WEEKS = 13
 
 # A state's own weekly rhythm outweighs that of all states once it has this many sales.
 _RHYTHM_PRIOR_SALES = 1000
 
+# Weeks gain their full weight once a state has made about this share of its sales. Stray early
+# dates thus do not pass for weeks in which a young state sold next to nothing.
+_OPENING_SHARE = 0.005
+
+_NEARBY_WEEKS = 4
 _WEEK = 7
 
 
-def _recent_days(history: DataFrame) -> DataFrame:
-    """Each state's last whole weeks, with days without sales as 0 and one-off peaks flattened."""
-    day, sales = F.col("day"), F.col("sales")
-    recent = history.where(day > -TREND_WEEKS * _WEEK)
-    # A few stray early dates must not stretch a young state's history with empty weeks.
-    age = 1 - F.percentile(day, 0.002, sales)
-    spans = recent.groupBy("state_code").agg(
-        (F.greatest(F.round(age / _WEEK), F.lit(1)).cast("int") * _WEEK).alias("span")
+def _weighted_days(history: DataFrame) -> DataFrame:
+    """Each state's days, from its first sale on, with a `recency` and a `typicality` weight.
+
+    Days without sales count as 0, in the last week and in all in which anything was sold. A day is
+    the less typical the further it towers over the same weekday in the weeks around it.
+    """
+    day, week, sales = F.col("day"), F.col("week"), F.col("sales")
+    history = history.withColumn("week", F.ceil(day / _WEEK))
+    weeks = {0, *(row.week for row in history.select("week").distinct().collect())}
+    states = history.groupBy("state_code").agg(
+        F.min(week).alias("first_week"), F.sum(sales).alias("all_sales")
     )
-    days = spans.withColumn("day", F.explode(F.sequence(1 - F.col("span"), F.lit(0))))
-    usual = F.median(sales).over(Window.partitionBy("state_code", "weekday"))
-    return (
-        days.join(recent, ["state_code", "day"], "left")
+    days = (
+        states.withColumn("week", F.explode(F.expr(f"array({', '.join(map(str, weeks))})")))
+        .where(week >= F.col("first_week"))
+        .withColumn("day", F.explode(F.sequence(week * _WEEK - _WEEK + 1, week * _WEEK)))
+        .join(history.drop("week"), ["state_code", "day"], "left")
         .fillna({"sales": 0})
         .withColumn("weekday", F.pmod(day, _WEEK))
-        .withColumn("sales", F.least(sales, 1.5 * usual + 3 * F.sqrt(usual + 1)))
     )
+    so_far = F.sum(sales).over(Window.partitionBy("state_code").orderBy(week))
+    opened = 1 / (1 + F.pow(_OPENING_SHARE * F.col("all_sales") / so_far, 4))
+    nearby = Window.partitionBy("state_code", "weekday").orderBy(week)
+    around = F.collect_list(sales).over(nearby.rangeBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS))
+    usual = F.get(F.sort_array("around"), (F.size("around") / 2).cast("int"))
+    limit = 1.5 * usual + 3 * F.sqrt(usual + 1)
+    return days.withColumn("around", around).withColumns(
+        {
+            "recency": opened * F.pow(0.5, -week / HALF_LIFE_WEEKS),
+            "typicality": F.pow(limit / F.greatest(sales, limit), 2),
+        }
+    )
+
+
+def _weekday_shares(days: DataFrame) -> DataFrame:
+    """Per state and weekday, its share of a week's sales. Small states lean on the overall one."""
+    weight = F.col("recency") * F.col("typicality")
+    mean = F.sum(weight * F.col("sales")) / F.sum(weight)
+    own = days.groupBy("state_code", "weekday").agg((mean * F.sum("recency")).alias("sales"))
+    overall = dict(own.groupBy("weekday").agg(F.sum("sales") + 1).collect())
+    shares = [overall.get(weekday, 0) / (sum(overall.values()) or 1) for weekday in range(_WEEK)]
+    prior = F.get(F.lit(shares), F.col("weekday")) * _RHYTHM_PRIOR_SALES
+    state_sales = F.sum("sales").over(Window.partitionBy("state_code"))
+    share = (F.col("sales") + prior) / (state_sales + _RHYTHM_PRIOR_SALES)
+    return own.select("state_code", "weekday", share.alias("share"))
 
 
 def _trends(days: DataFrame) -> DataFrame:
-    """Per state, a line through its weekly totals: its `slope`, and its `level` in the last week.
+    """Per state, a weighted line through its weeks: its `slope`, and its `level` in the last week.
 
     A slope lost in the noise shrinks towards 0. A large buyer who moves shifts a state for good,
     so the line is blended with the last week itself, as far as deviations from it used to last.
+    Weeks with lasting deviations are also less evidence for the slope.
     """
     sales, week, deviation = F.col("sales"), F.col("week"), F.col("deviation")
-    weekly = days.groupBy("state_code", F.ceil(F.col("day") / _WEEK).alias("week")).agg(
-        F.sum(sales).alias("sales")
+    weight, typicality = F.col("recency"), F.col("typicality")
+    weekly = days.groupBy("state_code", week, weight).agg(
+        (F.sum(typicality * sales) / F.sum(typicality * F.col("share"))).alias("sales")
     )
     state = Window.partitionBy("state_code")
-    fit, freedom = F.regr_r2(sales, week).over(state), F.count("*").over(state) - 2
-    trust = F.when(freedom > 0, F.try_divide(fit * freedom, fit * freedom + 1 - fit))
-    slope, level = F.col("slope"), F.col("level")
-    around_line = (
-        weekly.withColumn("slope", F.zeroifnull(F.regr_slope(sales, week).over(state) * trust))
-        .withColumn("level", F.avg(sales - slope * week).over(state))
-        .withColumn("deviation", sales - level - slope * week)
-        .withColumn("before", F.lag(deviation).over(state.orderBy(week)))
-    )
-    lasting = F.try_divide(F.sum(deviation * F.col("before")), F.sum(F.pow("before", 2)))
-    weight = F.least(F.greatest(lasting, F.lit(0)), F.lit(1))
-    return around_line.groupBy("state_code").agg(
-        ((1 - weight) * F.first(slope)).alias("slope"),
-        ((1 - weight) * F.first(level) + weight * F.max_by(sales, week)).alias("level"),
-    )
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(state) / F.sum(weight).over(state)
 
-def _weekday_shares(days: DataFrame) -> DataFrame:
-    """Per state and weekday, its share of a week's sales. Small states lean on the overall one."""
-    own = days.groupBy("state_code", "weekday").agg(F.sum("sales").alias("sales"))
-    overall = dict(own.groupBy("weekday").agg(F.sum("sales") + 1).collect())
-    shares = [overall.get(weekday, 0) / (sum(overall.values()) or 1) for weekday in range(_WEEK)]
-    prior = F.get(F.lit(shares), F.col("weekday")) * _RHYTHM_PRIOR_SALES
-    state_sales = F.sum("sales").over(Window.partitionBy("state_code"))
-    share = (F.col("sales") + prior) / (state_sales + _RHYTHM_PRIOR_SALES)
-    return own.select("state_code", "weekday", share.alias("share"))
+    def trusted_slope(independent_share: Column | float) -> Column:
+        evidence = F.col("fit") * F.greatest(F.col("freedom"), F.lit(0)) * independent_share
+        noise = F.greatest(1 - F.col("fit"), F.lit(0))
+        return F.zeroifnull(F.col("slope") * F.try_divide(evidence, evidence + noise))
+
+    x, y, before = F.col("x"), F.col("y"), F.col("before")
+    line = {
+        "slope": F.try_divide(mean(x * y), mean(x * x)),
+        "fit": F.try_divide(F.pow(mean(x * y), 2), mean(x * x) * mean(y * y)),
+        "freedom": F.sum(weight).over(state) / mean(weight) - 2,
+    }
+    around_line = (
+        weekly.withColumns({"x": week - mean(week), "y": sales - mean(sales)})
+        .withColumns(line)
+        .withColumn("deviation", y - trusted_slope(1) * x)
+        .withColumn("before", F.lag(F.struct(deviation, weight)).over(state.orderBy(week)))
+    )
+    # One minus the deviations' autocorrelation, from absolute values so that rare jumps weigh less.
+    change = F.sum(before["recency"] * F.abs(deviation - before["deviation"]))
+    size = F.sum(before["recency"] * F.abs(before["deviation"]))
+    fading = F.least(F.pow(F.try_divide(change, size), 2) / 2, F.lit(1))
+    level = (F.max_by(sales, week) - fading * F.max_by(deviation, week)).alias("level")
+    states = around_line.groupBy("state_code", *line).agg(fading.alias("fading"), level)
+    independent_share = F.col("fading") / (2 - F.col("fading"))
+    return states.select("state_code", trusted_slope(independent_share).alias("slope"), "level")
 
 
 def forecast_sales(sales: DataFrame, cutoff: str, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -99,7 +140,8 @@ def forecast_sales(sales: DataFrame, cutoff: str, horizon: int = HORIZON_DAYS) -
         .agg(F.sum(weight_of(sales)).alias("sales"))
     )
     history = daily.where(day <= 0)
-    recent = checkpoint(_recent_days(history))
+    days = checkpoint(_weighted_days(history).drop("around"))
+    shares = _weekday_shares(days)
     baseline = total(F.when(day > -BASELINE_DAYS, F.col("sales"))) / BASELINE_DAYS
     weekly = F.col("level") + F.col("slope") * F.ceil(day / _WEEK)
     return (
@@ -107,8 +149,8 @@ def forecast_sales(sales: DataFrame, cutoff: str, horizon: int = HORIZON_DAYS) -
         .agg(baseline.alias("baseline"))
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("weekday", F.pmod(day, _WEEK))
-        .join(_trends(recent), "state_code", "left")
-        .join(_weekday_shares(recent), ["state_code", "weekday"], "left")
+        .join(_trends(days.join(shares, ["state_code", "weekday"])), "state_code", "left")
+        .join(shares, ["state_code", "weekday"], "left")
         .join(daily, ["state_code", "day"], "left")
         .select(
             "state_code",

@@ -5,9 +5,11 @@ They are leads for a person to check, so each comes with its evidence, strongest
 - `listed_now`: the id was right, and the newest snapshot has caught up with it.
 - `similar_id_and_history`: one slip of the finger away, and ordered together with the order's
   other id before.
-- `similar_id`: one slip away; of several, the one most often ordered.
-- `history`: the id most often ordered together with the order's other id.
-- `none`: there is no lead.
+- `similar_id`: the only listed id that is one slip away.
+- `history`: the id that the order's other id is habitually ordered with.
+- `none`: there is no candidate, or no clear leader among those with the strongest evidence.
+
+A clear leader has more than twice the shared orders of all its `rivals` together.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from tierlake.session import checkpoint, run_together, shuffle_partitions
 _KEYS = ("customer_id", "product_id")
 _EVIDENCE = ["none", "history", "similar_id", "similar_id_and_history", "listed_now"]
 
+# Fewer shared orders are no habit.
+_HABIT_ORDERS = 3
+
 
 def typo_variants(ids: DataFrame, key: str) -> DataFrame:
     """Each id with a `variant` for itself and for any one wrong, missing, extra or swapped digit.
@@ -63,6 +68,15 @@ def _listed_variants(orphans: DataFrame, newest: Dimension) -> DataFrame:
     return listed.select("typed", key).distinct().toDF(key, "suggested_id")
 
 
+def _leaders(candidates: DataFrame, case: list[str]) -> DataFrame:
+    """Per case, the candidate with most shared orders, its `rivals` and whether it `is_clear`."""
+    shared, rivals = F.col("shared_orders"), F.col("rivals")
+    totals = (F.count("*") - 1).alias("rivals"), F.sum(shared).alias("all_shared")
+    best = greatest_rows(candidates, case, ["shared_orders", "suggested_id"], *totals)
+    is_clear = (rivals == 0) | (shared > 2 * (F.col("all_shared") - shared))
+    return best.withColumn("is_clear", is_clear).drop("all_shared")
+
+
 def _suggest(
     orphans: DataFrame, history: DataFrame, newest: Dimension, hot_keys: HotKeys
 ) -> DataFrame:
@@ -70,10 +84,8 @@ def _suggest(
     key = newest.key
     (other,) = (name for name in _KEYS if name != key)
     pairs = history.withColumnRenamed(key, "suggested_id")
-    popularity = pairs.groupBy("suggested_id").agg(F.sum("shared_orders").alias("popularity"))
     cases = orphans.select(key, other).distinct()
-
-    near = _listed_variants(orphans, newest).join(popularity, "suggested_id", "left")
+    near = _listed_variants(orphans, newest)
     strength = (
         F.when(F.col("suggested_id") == F.col(key), _EVIDENCE.index("listed_now"))
         .when(F.isnotnull("shared_orders"), _EVIDENCE.index("similar_id_and_history"))
@@ -86,24 +98,28 @@ def _suggest(
     )
 
     still_listed = newest.mark(history, "listed").where("listed")
-    usual = greatest_rows(still_listed, [other], ["shared_orders", key])
-    by_habit = lookup_join(
-        cases, usual.withColumnRenamed(key, "suggested_id"), [other], hot_keys=hot_keys
-    ).withColumn("strength", F.lit(_EVIDENCE.index("history")))
+    usual = _leaders(still_listed.withColumnRenamed(key, "suggested_id"), [other])
+    habits = usual.where(F.col("shared_orders") >= _HABIT_ORDERS)
+    by_habit = lookup_join(cases, habits, [other], hot_keys=hot_keys).withColumn(
+        "strength", F.lit(_EVIDENCE.index("history"))
+    )
 
     best = greatest_rows(
-        by_spelling.unionByName(by_habit, allowMissingColumns=True),
+        _leaders(by_spelling, [key, other, "strength"]).unionByName(by_habit),
         [key, other],
-        ["strength", "shared_orders", "popularity", "suggested_id"],
+        ["strength", "suggested_id", "shared_orders", "rivals", "is_clear"],
     )
+    withheld = ("strength", "suggested_id", "shared_orders")
+    best = best.withColumns({name: F.when(F.col("is_clear"), F.col(name)) for name in withheld})
     return (
         lookup_join(orphans, best, [key, other], "left", hot_keys=hot_keys)
-        .fillna({"strength": 0, "shared_orders": 0})
+        .fillna({"strength": 0, "shared_orders": 0, "rivals": 0})
         .select(
             *orphans.columns,
             "suggested_id",
             F.get(F.lit(_EVIDENCE), F.col("strength")).alias("evidence"),
             "shared_orders",
+            "rivals",
         )
     )
 
@@ -111,7 +127,7 @@ def _suggest(
 def suggest_repairs(
     rejected: DataFrame, valid: DataFrame, customers: Dimension, products: Dimension
 ) -> DataFrame:
-    """One row per rejected order and `dimension` that lacks its id, with the best listed id.
+    """One row per rejected order and `dimension` that lacks its id, with the likely listed id.
 
     `shared_orders` counts the `valid` orders that name the suggestion and the order's other id.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import days_between
 from tierlake.functions.money import from_cents
+from tierlake.functions.search import position_among
 from tierlake.operators.measures import sales_totals
 from tierlake.schemas import INGEST_DATE
 from tierlake.session import checkpoint
@@ -17,7 +18,7 @@ FEATURES = ("sales_rows", "revenue", "idle_days")
 
 # The width of a grid cell, in standard deviations.
 _CELL_WIDTH = 0.02
-_MIN_CELLS_PER_SEGMENT = 20
+_QUANTILES = 128
 
 
 def customer_activity(sales: DataFrame, as_of: str) -> DataFrame:
@@ -44,29 +45,35 @@ def _standardized(activity: DataFrame) -> list[Column]:
     ]
 
 
-def _weighted_points(activity: DataFrame, features: list[Column], cell: list[Column]) -> DataFrame:
+def _cell(activity: DataFrame, features: list[Column]) -> list[Column]:
+    """Each feature cut by a fine grid and at its quantiles, which part even crowded customers."""
+    shares = [step / _QUANTILES for step in range(1, _QUANTILES)]
+    quantiles = activity.agg(*(F.approx_percentile(f, shares) for f in features)).first()
+    steps = [position_among(f, sorted(set(cuts))) for f, cuts in zip(features, quantiles)]
+    return [F.floor(feature / _CELL_WIDTH) + step for feature, step in zip(features, steps)]
+
+
+def _weighted_points(activity: DataFrame, features: list[Column]) -> DataFrame:
     centre = array_to_vector(F.array(*(F.avg(feature) for feature in features)))
-    points = activity.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("weight"))
-    return checkpoint(points.select("features", "weight"))
+    cells = activity.groupBy(F.array(*_cell(activity, features)).alias("cell"))
+    return checkpoint(cells.agg(centre.alias("features"), F.count("*").alias("weight")))
 
 
 def customer_segments(activity: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a k-means `segment`, numbered from 0, to each row of `customer_activity`.
 
-    The iterations run on a fine grid whose cells are weighted by their customers. Everyone
-    counts, but the cost of an iteration stops growing with the number of customers.
+    The iterations run on small cells that are weighted by their customers. Everyone counts, but
+    the cost of an iteration stops growing with the number of customers.
     """
     activity = checkpoint(activity)
-    features = _standardized(activity)
-    points = _weighted_points(activity, features, [F.floor(f / _CELL_WIDTH) for f in features])
-    cells = points.count()
-    if cells <= 1:
+    if activity.isEmpty():
+        return activity.withColumn("segment", F.lit(0))
+    scaled = activity.withColumn("point", F.array(*_standardized(activity)))
+    features = [F.col("point")[number] for number in range(len(FEATURES))]
+    points = _weighted_points(checkpoint(scaled.select("point")), features)
+    if points.count() == 1:
         return activity.withColumn("segment", F.lit(0))
-    tolerance = _CELL_WIDTH / 10
-    if cells < segments * _MIN_CELLS_PER_SEGMENT:
-        # Too few cells to tell segments apart: use the exact values.
-        points, tolerance = _weighted_points(activity, features, features), 0.0
-    learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=tolerance)
+    learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.0)
     model = learner.setPredictionCol("segment").fit(points)
-    placed = activity.withColumn("features", array_to_vector(F.array(*features)))
-    return model.transform(placed).drop("features")
+    placed = scaled.withColumn("features", array_to_vector(F.col("point")))
+    return model.transform(placed).drop("point", "features")

@@ -55,6 +55,6 @@ def forecast_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order rejected over an unknown id, the listed id it most likely meant."""
+    """For every order rejected over an unknown id, the listed id it meant, where that is clear."""
     loads = all_loads(spark, data_dir)
     return repairs.suggest_repairs(loads.rejected(), loads.valid(), *loads.dimensions.values())
