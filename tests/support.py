@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -32,7 +33,10 @@ def local_session(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny jobs never repay the work of the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
@@ -42,6 +46,12 @@ def local_session(folder: Path) -> SparkSession:
     return session
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _arrow(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -49,3 +49,12 @@ def test_a_bad_date_is_refused_before_any_work(lake):
     with pytest.raises(SystemExit):
         main(["backfill", lake.root, "--first", "yesterday"])
     assert not local(lake.root).exists()
+
+
+def test_fault_rates_and_rules_can_be_chosen(lake, database, tmp_path):
+    main(["simulate", lake.root, database, "--quantity-rate", "1", "--key-rate", "0"])
+    assert lake.read(QUARANTINE).count() == 500
+    rules = tmp_path / "rules.json"
+    rules.write_text('[{"name": "first", "label": "the first order", "condition": "order_id = 1"}]')
+    main(["backfill", lake.root, "--rules", str(rules), "--raw", lake.root])
+    assert lake.read(QUARANTINE).select("rejection_reasons").collect() == [(["the first order"],)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,14 +22,17 @@ from tests.support import (
 )
 from tierlake.plans import current, pipeline
 from tierlake.plans.compaction import compact_silver
+from tierlake.plans.erasure import erase_customers
 from tierlake.plans.gold import merge_cumulative_gold
 from tierlake.plans.ingest import ingest_generated, land
 from tierlake.plans.replay import replay_quarantine
 from tierlake.queries.history import CURRENT_CUSTOMERS_SQL, CURRENT_ORDERS_SQL
 from tierlake.schemas import CUSTOMERS, GOLD, INGEST_DATE, ORDERS, QUARANTINE, SILVER
 from tierlake.session import temporary_settings
+from tierlake.sources.catalog import publish, registered
 from tierlake.sources.extract import Extract
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import StagedChange
 from tierlake.sources.versioned import BucketedTable
@@ -69,7 +73,6 @@ def test_a_stopped_replay_neither_loses_nor_doubles_orders(late_customer, owner,
     with stopping(owner, method, after=after):
         replay_quarantine(late_customer)
     replay_quarantine(late_customer)
-    pipeline.resume(late_customer)
     assert_replayed_once(late_customer)
 
 
@@ -78,6 +81,41 @@ def test_replay_leaves_held_loads_alone(late_customer):
     assert [row.ingest_date for row in replay_quarantine(late_customer).collect()] == [DAY_2]
 
 
+def test_replay_releases_archived_rejects_and_published_tables_follow(late_customer, database):
+    lake, archived = late_customer, (20, 99, 10, 1, None, [shop.CUSTOMER], "2024-05-01")
+    land(lake, QUARANTINE, frame(lake.spark, QUARANTINE, [archived]))
+    publish(lake, database)
+
+    def counts():
+        return [registered(lake.spark, database, t).count() for t in (QUARANTINE, SILVER, GOLD)]
+
+    assert counts() == [13, 16, 8]
+    assert replay_quarantine(lake).count() == 3
+    assert counts() == [10, 19, 10]
+    compact_silver(lake)
+    assert counts() == [10, 19, 10]
+
+
+def test_erasure_survives_a_stop_and_leaves_the_name_in_no_file(late_customer, database):
+    lake, spark = late_customer, late_customer.spark
+    replay_quarantine(lake)
+    current.merge_customers(lake, lake.read(CUSTOMERS))
+    publish(lake, database, [SILVER])
+    sales, untouched = bag(registered(spark, database, SILVER)), data_files(lake, CUSTOMERS, DAY_1)
+    ids = frame(spark, "customer_id long", [(99,), (99,), (None,), (12345,)])
+    with stopping(Lake, "replace", when=lambda target, *rest: target is lake, after=True):
+        erase_customers(lake, ids)
+    report = erase_customers(lake, ids)
+
+    assert sum(row.erased_rows for row in report.collect()) == 3
+    blanked = ((*s[:5], None, None, *s[7:]) if s[1] == 99 else s for s in sales.elements())
+    assert bag(registered(spark, database, SILVER)) == bag(blanked)
+    assert data_files(lake, CUSTOMERS, DAY_1) == untouched
+    for path in local(lake.root).rglob("part-*"):
+        content = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else None
+        assert "Rui" not in (path.read_text() if content is None else str(content))
+
+
 @pytest.fixture
 def scattered(lake):
     ingest_generated(lake, orders=60_000, date=DAY_1)
@@ -96,6 +134,11 @@ def test_compaction_aims_at_the_target_size_and_keeps_every_row(scattered):
     sizes = [path.stat().st_size for path in data_files(scattered, SILVER, DAY_1)]
     assert len(sizes) == 3 and max(sizes) < sum(sizes) * 0.6
 
+    settled = data_files(scattered, SILVER, DAY_1)
+    compact_silver(scattered, size // 3 + 1)
+    compact_silver(scattered, sum(sizes) // 2 + 1)
+    assert data_files(scattered, SILVER, DAY_1) == settled
+
     compacted = data_files(scattered, SILVER, DAY_2)
     assert {row.files_after for row in compact_silver(scattered).collect()} == {1}
     assert data_files(scattered, SILVER, DAY_2) == compacted
@@ -137,9 +180,9 @@ def test_merges_do_not_depend_on_order_or_repetition(lake, awkward_dir, table, m
 
 
 @pytest.mark.parametrize("partitions", ["3", "8", "20"])
-def test_a_merge_shuffles_only_the_arriving_rows(lake, awkward_dir, partitions):
-    orders = Extract(lake.spark, awkward_dir).table(ORDERS.name)
-    expected = bag(current.merge_orders(lake, orders))
+def test_a_merge_shuffles_only_the_arriving_rows(lake, partitions):
+    customers = frame(lake.spark, CUSTOMERS, [(n, "Ana", None, "PE", DAY_1) for n in range(100)])
+    expected = bag(current.merge_customers(lake, customers))
     plans, write = [], BucketedTable.write
 
     def noting_the_plan(table, rows):
@@ -148,13 +191,43 @@ def test_a_merge_shuffles_only_the_arriving_rows(lake, awkward_dir, partitions):
 
     with temporary_settings(lake.spark, {"spark.sql.shuffle.partitions": partitions}):
         with patch.object(BucketedTable, "write", noting_the_plan):
-            assert bag(current.merge_orders(lake, orders)) == expected
+            assert bag(current.merge_customers(lake, customers)) == expected
     above_stored_scan, found, _ = plans[0].partition("Bucketed: true")
     assert found and "Exchange" not in above_stored_scan
-    assert len(list(local(lake.root).glob("processed/current_orders/*/*.parquet"))) == 2 * 8
+    assert len(list(local(lake.root).glob("processed/current_customers/*/*.parquet"))) == 2 * 8
     assert not lake.spark.catalog.listTables()
 
 
+def test_buckets_grow_with_their_table(spark, tmp_path):
+    rows = spark.range(1000)
+    table = BucketedTable(spark, str(tmp_path), rows.schema.toNullable(), "id", bucket_bytes=600)
+    table.write(rows.repartition(8, "id"))
+    table.write(table.read())
+    assert table.buckets > 8 and bag(table.read()) == bag(rows)
+
+
+def test_small_loads_leave_the_history_of_orders_untouched(lake):
+    def load(ids, date):
+        return frame(lake.spark, ORDERS, [(n, 1, 1, 1, None, date) for n in ids])
+
+    current.merge_orders(lake, load(range(500), DAY_1))
+    history = set(local(lake.root).glob("processed/current_orders/*/*.parquet"))
+    current.merge_orders(lake, load([7, 500], DAY_3))
+    merged = current.merge_orders(lake, load([7, 501], DAY_2))
+    assert all(path.exists() for path in history)
+    assert current.current_orders(lake).stored_rows == 503
+    assert merged.count() == 502 and merged.where("order_id = 7").first()[-2:] == (DAY_1, DAY_3)
+
+
+def test_a_lookup_of_few_keys_reads_only_their_ranges(spark, tmp_path):
+    rows = spark.range(100_000)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", lambda rows: rows.distinct())
+    table.add(rows)
+    near = table.entries_near(frame(spark, "id long", [(5,), (7,), (99_000,)]))
+    assert sorted(row.id for row in near.collect()) == [5, 6, 7, 99_000]
+    assert "GreaterThanOrEqual(id,99000)" in plan_of(near)
+
+
 def test_cumulative_gold_takes_out_a_replaced_load_and_its_groups(lake):
     sales = shop.validation(lake.spark).sales()
     for _ in range(2):

@@ -5,19 +5,25 @@ import pytest
 
 from tests import shop
 from tests.shop import DAY_1, DAY_2, DAY_3, DAYS
-from tests.support import bag, data_files, frame, stopping
+from tests.support import bag, data_files, frame, local, stopping
 from tierlake.audits.reconciliation import (
     reconcile_loads,
     reconcile_orders,
     reconcile_revenue,
     reconcile_tables,
 )
+from tierlake.operators.quality import ValueRule
 from tierlake.plans import pipeline
 from tierlake.plans.gold import silver_to_gold
 from tierlake.plans.ingest import land
-from tierlake.plans.silver import is_held, raw_to_silver, validate_loads, write_gated
-from tierlake.schemas import GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER
+from tierlake.plans.progress import is_held
+from tierlake.plans.replay import replay_quarantine
+from tierlake.plans.silver import raw_to_silver, validate_loads, write_gated
+from tierlake.queries.catalog import job_file_lineage_audit, limit_preview
+from tierlake.queries.synthetic import job_simulate_lake
+from tierlake.schemas import GOLD, ORDERS, PRODUCTS, QUARANTINE, RAW_TABLES, SILVER
 from tierlake.sources.catalog import publish, registered, results_folder
+from tierlake.sources.extract import Extract
 from tierlake.sources.lake import Lake
 
 DERIVED = (QUARANTINE, SILVER, GOLD)
@@ -123,7 +129,7 @@ def test_redelivery_replaces_and_adds_dates_in_every_registered_layer(lake, data
     untouched = files_of(lake, DAY_3)
 
     corrected = frame(lake.spark, ORDERS, shop.on(shop.VALID_ORDERS[:1], DAY_1, DAY_2))
-    assert pipeline.rerun_redelivered(lake, corrected, database) == [DAY_1, DAY_2]
+    assert pipeline.rerun_redelivered(lake, corrected) == [DAY_1, DAY_2]
     assert files_of(lake, DAY_3) == untouched
     assert [registered(lake.spark, database, table).count() for table in DERIVED] == [6, 10, 6]
 
@@ -184,3 +190,64 @@ def test_the_gate_holds_loads_strictly_above_the_limit_and_withdraws_published_o
 
     pipeline.backfill(lake, DAY_2, DAY_2, max_reject_rate=0.5)
     assert not is_held(lake, DAY_2) and lake.read(SILVER, [DAY_2]).count() == 8
+
+
+def test_a_stopped_daily_run_resumes_with_its_own_snapshots_and_load(lake, database):
+    tables = shop.tables(lake.spark, DAY_1, DAY_2)
+    newer = frame(lake.spark, PRODUCTS, [(10, "Lamp", "Home", 100.0, DAY_3)])
+    tables[PRODUCTS] = tables[PRODUCTS].union(newer)
+    with stopping(Lake, "replace", when=lambda _, table, *rest: table is SILVER):
+        pipeline.full_run(lake, database, tables)
+    assert pipeline.resume(lake) == [DAY_2]
+    resumed = contents(lake)
+    assert pipeline.full_run(lake, database, tables).first().total_sales == 600
+    assert contents(lake) == resumed
+
+
+def test_a_stopped_gated_run_resumes_with_its_own_limit(lake):
+    shop.stock(lake, DAY_1)
+    land_orders(lake, shop.VALID_ORDERS, DAY_2)
+    with stopping(Lake, "replace", when=lambda _, table, *rest: table is SILVER):
+        pipeline.backfill(lake, max_reject_rate=0.1)
+    assert pipeline.resume(lake) == [DAY_1, DAY_2]
+    assert is_held(lake, DAY_1) and lake.dates(GOLD) == [DAY_2]
+
+
+def test_other_rules_replace_both_layers_and_bind_a_replay(lake):
+    shop.stock(lake, DAY_1)
+    pipeline.backfill(lake)
+    rules = [ValueRule("bulk", "more than two", "quantity > 2")]
+    dates = pipeline.backfill(lake, rules=rules)
+    assert replay_quarantine(lake).count() == 0
+    report = pipeline.report_loads(lake, dates, rules=rules).first()
+    assert (report.bulk, report.rejected, report.silver_rows) == (2, 2, 12)
+    assert lake.read(SILVER).where("order_id = 6").first()[5:12] == (None,) * 7
+
+
+def test_prices_finer_than_a_cent_are_rounded_only_in_the_sum(lake):
+    shop.stock(lake)
+    prices = [(10, "Pin", "Office", 0.014, DAY_1), (11, "Clip", "Home", 0.00125, DAY_1)]
+    land(lake, PRODUCTS, frame(lake.spark, PRODUCTS, prices))
+    land_orders(lake, [(1, 1, 10, 1000, None), (2, 1, 11, 50, None), (3, 1, 11, 50, None)], DAY_1)
+    assert raw_to_silver(lake).first().total_sales == 14.12
+    gold = silver_to_gold(lake).select("revenue", "avg_ticket")
+    assert bag(gold) == bag([(14, 14), (0.12, 0.06)])
+
+
+def test_a_simulated_lake_balances_and_has_the_planted_share_of_faults(spark, small_dir):
+    found, extract = job_simulate_lake(spark, small_dir).first(), Extract(spark, small_dir)
+    sizes = [extract.table(table.name).count() for table in RAW_TABLES]
+    assert [found.customer_rows, found.product_rows, found.raw_rows] == sizes
+    assert found.balanced and found.gold_orders == found.silver_rows
+    for count, rate in zip(found[4:8], (0.28, 0.1, 0.1, 0.1)):
+        assert abs(count - rate * sizes[-1]) <= 5 * (sizes[-1] * rate * (1 - rate)) ** 0.5
+
+
+def test_the_lineage_queries_trace_the_orders_to_real_files(spark, small_dir):
+    orders = bag(Extract(spark, small_dir).table(ORDERS.name).select("order_id", "ingest_date"))
+    traced = job_file_lineage_audit(spark, small_dir).collect()
+    preview = limit_preview(spark, small_dir).collect()
+    assert bag(row[:2] for row in traced) == orders
+    assert len(preview) == 20 and bag(row[:2] for row in preview) <= orders
+    for path, size in {row[2:] for row in traced + preview}:
+        assert local(path).stat().st_size == size

@@ -18,6 +18,9 @@ STATEMENTS = {
     pipeline.job_rerun_redelivered: pipeline.LOADS_AFTER_REDELIVERY_SQL,
     pipeline.quality_gate: pipeline.GATED_LOADS_SQL,
     pipeline.quarantine_replay: pipeline.RELEASED_SALES_SQL,
+    pipeline.job_custom_rules: pipeline.STRICT_OUTCOMES_SQL,
+    pipeline.job_erase_customers: pipeline.LAYERS_AFTER_ERASURE_SQL,
+    catalog.sql_export_csv: catalog.EXPORTED_QUARANTINE_SQL,
     catalog.job_publish_catalog: catalog.PUBLISHED_ROWS_SQL,
     catalog.job_reconcile_layers: catalog.LAYER_BALANCE_SQL,
     catalog.sql_to_results: catalog.NET_QUANTITIES_SQL,

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCASTS, plan_of
+from tests.support import NO_BROADCASTS, bag, plan_of
+from tierlake.operators.joins import BROADCAST_LIMIT
+from tierlake.plans.ingest import ingest_generated
 from tierlake.plans.silver import validate_loads
 from tierlake.queries import history, quality, reports, steps
 from tierlake.schemas import ORDERS
@@ -42,7 +44,21 @@ def test_large_dimensions_are_salted_and_only_the_hot_keys_are_broadcast(spark,
     with temporary_settings(spark, NO_BROADCASTS):
         plan = plan_of(reports.gold_rollup(spark, awkward_dir))
     assert len(re.findall(r"SortMergeJoin .*_salt", plan)) == 2
-    assert set(re.findall(r"BroadcastExchange .*\n\W+(\w+)", plan)) == {"LocalTableScan"}
+    broadcasts = re.findall(r"BroadcastExchange .*\n(.*)", plan)
+    assert broadcasts and all("_hot#" in source for source in broadcasts)
+
+
+def test_with_few_missing_keys_only_silver_shuffles_the_orders(lake):
+    ingest_generated(lake, customers=3000, products=3000, orders=2000)
+    dates = lake.dates(ORDERS)
+    expected = bag(validate_loads(lake, dates).rejected())
+    with temporary_settings(lake.spark, {BROADCAST_LIMIT: "20000"}):
+        validation = validate_loads(lake, dates)
+        assert all(each.has_many_keys for each in validation.dimensions.values())
+        validation = validation.surveyed()
+        plans = [plan_of(rows) for rows in (validation.rejected(), validation.sales())]
+        assert [len(re.findall("SortMergeJoin|ShuffledHashJoin", plan)) for plan in plans] == [0, 2]
+        assert bag(validation.rejected()) == expected
 
 
 @pytest.mark.parametrize(

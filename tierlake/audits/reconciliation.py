@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import checked_date
 from tierlake.functions.money import CENTS, from_cents, line_cents, total
 from tierlake.functions.text import is_filled
-from tierlake.operators.measures import label_totals, labelled_sales
-from tierlake.operators.quality import failure_counts
+from tierlake.operators.quality import ORDER_RULES, Rule, failure_counts
 from tierlake.operators.stacking import stacked
-from tierlake.schemas import INGEST_DATE, LAKE_TABLES, ORDERS, QUARANTINE, SILVER, Table
-from tierlake.session import checkpoint
-from tierlake.sources.catalog import identifier, registered, run_statement
+from tierlake.schemas import (
+    CUSTOMERS,
+    INGEST_DATE,
+    LAKE_TABLES,
+    ORDERS,
+    PRODUCTS,
+    QUARANTINE,
+    SILVER,
+    Table,
+)
+from tierlake.sources.catalog import registered, run_statement
+from tierlake.sources.registration import identifier
 
 PREVIEW_ROWS = 20
 
@@ -64,6 +72,7 @@ def load_report(
     quarantine: DataFrame,
     gold: DataFrame | None = None,
     keys: Sequence[str] = (),
+    rules: Sequence[Rule] = ORDER_RULES,
 ) -> DataFrame:
     """What became of the orders: rows read, failures per rule, rows stored and total sales.
 
@@ -82,7 +91,7 @@ def load_report(
         .groupBy(*keys)
         .agg(
             read.alias("orders_read"),
-            *failure_counts(),
+            *failure_counts(rules),
             rejected.alias("rejected"),
             (read - rejected).alias("valid"),
             stored.alias("silver_rows"),
@@ -93,35 +102,36 @@ def load_report(
     )
 
 
-def reconcile_revenue(sales: DataFrame, gold: DataFrame | None = None) -> DataFrame:
-    """Per load, Silver's revenue, Gold's, and the two kinds of sales that Gold leaves out.
+def reconcile_revenue(sales: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per load, Silver's revenue, the stored Gold's, and the two kinds of sales it leaves out.
 
-    `gold` is the stored Gold table to audit. Without it, the Gold aggregate is computed here, in
-    the same pass over the sales as the other amounts.
+    Gold holds rounded doubles. Where one is just what its sales round to, it counts as their exact
+    amount, so that only real differences show.
     """
-    flagged = sales.withColumn("unpriced", F.isnull("quantity") | F.isnull("price"))
-    groups = label_totals(flagged, INGEST_DATE, "unpriced")
-    if gold is None:
-        groups = checkpoint(groups)
-        gold = labelled_sales(groups)
-    else:
-        gold = gold.withColumn("cents", F.rint(F.col("revenue") * 100).cast(CENTS))
-
-    in_silver, cents = F.col("layer") == "silver", F.col("cents")
+    keys = [INGEST_DATE, "state", "category"]
+    stored = gold.withColumnRenamed("state_code", "state").select(*keys, "revenue")
+    is_unpriced = (F.col("layer") == "silver") & (F.isnull("quantity") | F.isnull("price"))
+    groups = (
+        stacked("layer", {"silver": sales, "gold": stored})
+        .groupBy(keys)
+        .agg(
+            total(line_cents()).alias("cents"),
+            F.sum("revenue").alias("revenue"),
+            F.count_if(is_unpriced).alias("unpriced"),
+        )
+    )
+    cents, revenue = F.col("cents"), F.col("revenue")
     has_state, has_category = is_filled(F.col("state")), is_filled(F.col("category"))
+    in_gold = F.when(revenue == from_cents(cents), cents).otherwise(revenue.cast(CENTS) * 100)
     parts = {
-        "silver_revenue": in_silver,
-        "gold_revenue": ~in_silver,
-        "no_state_revenue": in_silver & ~has_state,
-        "no_category_revenue": in_silver & has_state & ~has_category,
+        "silver_revenue": cents,
+        "gold_revenue": in_gold,
+        "no_state_revenue": F.when(~has_state, cents),
+        "no_category_revenue": F.when(has_state & ~has_category, cents),
     }
-    return (
-        stacked("layer", {"silver": groups, "gold": gold.select(INGEST_DATE, cents)})
-        .groupBy(INGEST_DATE)
-        .agg(
-            *(from_cents(total(F.when(part, cents))).alias(name) for name, part in parts.items()),
-            total(F.when(F.col("unpriced"), F.col("sales_rows"))).alias("unpriced_rows"),
-        )
+    return groups.groupBy(INGEST_DATE).agg(
+        *(from_cents(total(part)).alias(name) for name, part in parts.items()),
+        total("unpriced").alias("unpriced_rows"),
     )
 
 
@@ -156,6 +166,22 @@ def registered_rows(
     return rows.groupBy("table_name", INGEST_DATE).agg(F.count("*").alias("row_count"))
 
 
+def lake_census(spark: SparkSession, database: str) -> DataFrame:
+    """One row that counts all six registered tables, the rejects by reason and Gold's orders."""
+    layers = {table.name: registered(spark, database, table) for table in LAKE_TABLES}
+    raw, quarantine, silver = (_rows_in(table.name) for table in (ORDERS, QUARANTINE, SILVER))
+    return stacked("layer", layers).agg(
+        raw.alias("raw_rows"),
+        _rows_in(CUSTOMERS.name).alias("customer_rows"),
+        _rows_in(PRODUCTS.name).alias("product_rows"),
+        quarantine.alias("quarantine_rows"),
+        *failure_counts(),
+        silver.alias("silver_rows"),
+        total("order_count").alias("gold_orders"),
+        (raw == silver + quarantine).alias("balanced"),
+    )
+
+
 def row_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two results of `registered_rows` side by side, with 0 where one lacks the date."""
     earlier = before.withColumnRenamed("row_count", "rows_before")

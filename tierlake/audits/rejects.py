@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import days_between
 from tierlake.functions.money import from_cents, line_cents, ratio, total
 from tierlake.operators.dimensions import Dimension
-from tierlake.operators.joins import HotKeys
+from tierlake.operators.joins import HotKeys, lookup_join, measure_bytes
 from tierlake.operators.quality import (
     BAD_QUANTITY,
     UNKNOWN_CUSTOMER,
@@ -23,8 +23,10 @@ from tierlake.operators.quality import (
     joined_reasons,
 )
 from tierlake.operators.sampling import stratified_sample
+from tierlake.operators.stacking import stacked
 from tierlake.operators.synthetic import last_id, with_anomalies
 from tierlake.schemas import INGEST_DATE, REASONS
+from tierlake.session import checkpoint
 
 SAMPLE_SIZE = 20
 
@@ -66,14 +68,23 @@ def held_value(
     )
 
 
-def resolution(tagged: DataFrame) -> DataFrame:
+def resolution(validation: Validation) -> DataFrame:
     """Per load, how many rejected orders a later load sent again in valid form, and how soon.
 
-    Rows are first reduced to one per order and load, so the window that looks for the next valid
-    load is never longer than the list of loads.
+    Only the orders that were ever rejected are followed up. Their rows are reduced to one per
+    order and load, so the window that looks for the next valid load is never longer than the list
+    of loads.
     """
-    per_load = tagged.groupBy("order_id", INGEST_DATE).agg(
-        F.count_if(is_rejected()).alias("rejected"), F.bool_or(~is_rejected()).alias("passed")
+    validation, load = validation.surveyed(), ["order_id", INGEST_DATE]
+    rejects = checkpoint(validation.rejected().groupBy(load).agg(F.count("*").alias("rejected")))
+    ids = rejects.select("order_id").dropna()
+    size = measure_bytes(ids)
+    same_ids = lookup_join(validation.rows, ids, ["order_id"], "left_semi", size, null_safe=False)
+    resent = validation.of(same_ids).valid().select(load)
+    per_load = (
+        rejects.unionByName(resent, allowMissingColumns=True)
+        .groupBy(load)
+        .agg(total("rejected").alias("rejected"), F.bool_or(F.isnull("rejected")).alias("passed"))
     )
     rejected, has_id = F.col("rejected"), F.isnotnull("order_id")
     later = (
@@ -98,6 +109,17 @@ def resolution(tagged: DataFrame) -> DataFrame:
     )
 
 
+def stored_outcomes(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The stored rows per load and combination of reasons. Silver's is empty, and has its sales."""
+    layers = {
+        "silver": silver.withColumn(REASONS, F.lit("")),
+        "quarantine": quarantine.withColumn(REASONS, joined_reasons()),
+    }
+    sales = F.when(F.col("layer") == "silver", from_cents(total(line_cents())))
+    groups = stacked("layer", layers).groupBy(INGEST_DATE, REASONS, "layer")
+    return groups.agg(F.count("*").alias("row_count"), sales.alias("total_sales")).drop("layer")
+
+
 def inspection_sample(rejected: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """A few rejected orders from every load and combination of reasons, however rare."""
     flat = rejected.withColumn(REASONS, joined_reasons())

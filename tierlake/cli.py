@@ -3,31 +3,49 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tierlake.audits.reconciliation import file_lineage, reconcile_tables
-from tierlake.functions.dates import checked_date
-from tierlake.plans import compaction, deliveries, gold, ingest, pipeline, replay, silver
+from tierlake.functions.dates import checked_date, today
+from tierlake.operators.quality import ORDER_RULES, Rule, rules_from
+from tierlake.operators.synthetic import BAD_QUANTITY_RATE, ORPHAN_KEY_RATE
+from tierlake.plans import compaction, deliveries, erasure, gold, ingest, pipeline, replay, silver
 from tierlake.schemas import ORDERS, RAW_TABLES, Table
 from tierlake.session import build_session
 from tierlake.sources import catalog
+from tierlake.sources.external import ExternalRaw
 from tierlake.sources.extract import Extract
-from tierlake.sources.lake import Lake
-from tierlake.sources.whole_files import read_whole_files
+from tierlake.sources.lake import BATCH_BYTES, Lake
+from tierlake.sources.raw import RawSource
+from tierlake.sources.whole_files import read_delivered_files, read_whole_files
 from tierlake.streaming.silver import SilverStream
 
 _SHOWN_ROWS = 100
 
+
+def _rules_file(path: str) -> tuple[Rule, ...]:
+    return rules_from(json.loads(Path(path).read_text("utf-8")))
+
+
 _ARGUMENTS = {
     "extract": {"help": "folder with raw_customers, raw_products and raw_orders as Parquet"},
     "files": {"help": "folder with LAYER/TABLE/key=DATE/NAME files"},
     "loads": {"help": "Parquet table with the complete loads to land again"},
     "database": {"help": "name of the catalog database"},
     "statement": {"help": "any Spark SQL statement"},
+    "ids": {"help": "Parquet table with a column customer_id"},
+    "--rules": {"type": _rules_file, "default": ORDER_RULES, "help": "JSON list of quality rules"},
+    "--raw": {"help": "read Raw from CSV files that another tool wrote below this folder"},
+    "--replace-dates": {"action": "store_true", "help": "the files are the whole of their dates"},
+    "--quantity-rate": {"type": float, "default": BAD_QUANTITY_RATE},
+    "--key-rate": {"type": float, "default": ORPHAN_KEY_RATE},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES},
     "--customers": {"type": int, "default": 100},
     "--products": {"type": int, "default": 50},
     "--orders": {"type": int, "default": 500},
@@ -55,10 +73,24 @@ def _extracted(lake: Lake, args: Namespace) -> dict[Table, DataFrame]:
     return {table: extract.table(table.name) for table in RAW_TABLES}
 
 
+def _source(lake: Lake, args: Namespace) -> RawSource:
+    return ExternalRaw(lake.spark, args.raw) if args.raw else lake
+
+
+def _recipe(args: Namespace) -> tuple:
+    sizes = (args.customers, args.products, args.orders)
+    return *sizes, args.date or today(), args.quantity_rate, args.key_rate, args.seed
+
+
 def _generate(lake: Lake, args: Namespace) -> None:
     """Land invented customers, products and orders, some of them faulty."""
-    sizes = (args.customers, args.products, args.orders)
-    _show(ingest.ingest_generated(lake, *sizes, date=args.date, seed=args.seed))
+    _show(ingest.ingest_generated(lake, *_recipe(args)))
+
+
+def _simulate(lake: Lake, args: Namespace) -> None:
+    """Take invented data through every layer, and show the planted faults and the balance."""
+    for report in pipeline.simulate_lake(lake, args.database, *_recipe(args)):
+        _show(report)
 
 
 def _ingest(lake: Lake, args: Namespace) -> None:
@@ -68,7 +100,8 @@ def _ingest(lake: Lake, args: Namespace) -> None:
 
 def _deliver(lake: Lake, args: Namespace) -> None:
     """Check delivered CSV files and land their well-formed records in Raw."""
-    print("Faults:", deliveries.ingest_deliveries(lake, read_whole_files(lake.spark, args.files)))
+    files = read_delivered_files(lake.spark, args.files)
+    print("Faults:", deliveries.ingest_deliveries(lake, files, args.replace_dates))
 
 
 def _import_archive(lake: Lake, args: Namespace) -> None:
@@ -78,7 +111,7 @@ def _import_archive(lake: Lake, args: Namespace) -> None:
 
 def _silver(lake: Lake, args: Namespace) -> None:
     """Validate the newest load into the quarantine and Silver."""
-    _show(silver.raw_to_silver(lake))
+    _show(silver.raw_to_silver(lake, _source(lake, args), args.rules))
 
 
 def _gold(lake: Lake, args: Namespace) -> None:
@@ -93,25 +126,25 @@ def _publish(lake: Lake, args: Namespace) -> None:
 
 def _run(lake: Lake, args: Namespace) -> None:
     """Ingest, validate, aggregate, publish and audit, in that order."""
-    _show(pipeline.full_run(lake, args.database, _extracted(lake, args)))
+    _show(pipeline.full_run(lake, args.database, _extracted(lake, args), args.rules))
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Rebuild a range of loads with the snapshots of their day."""
-    _show_dates(
-        pipeline.backfill(lake, args.first, args.last, max_reject_rate=args.max_reject_rate)
-    )
+    source = _source(lake, args)
+    dates = pipeline.backfill(lake, args.first, args.last, source, args.max_reject_rate, args.rules)
+    _show(pipeline.report_loads(lake, dates, source, args.rules))
 
 
 def _rerun(lake: Lake, args: Namespace) -> None:
     """Replace redelivered loads in every layer."""
     loads = lake.spark.read.schema(ORDERS.folder_schema).parquet(args.loads)
-    _show_dates(pipeline.rerun_redelivered(lake, loads, max_reject_rate=args.max_reject_rate))
+    _show_dates(pipeline.rerun_redelivered(lake, loads, args.max_reject_rate, args.rules))
 
 
 def _resume(lake: Lake, args: Namespace) -> None:
     """Complete the loads that a stopped run left unfinished."""
-    _show_dates(pipeline.resume(lake, max_reject_rate=args.max_reject_rate))
+    _show_dates(pipeline.resume(lake, _source(lake, args), args.max_reject_rate, args.rules))
 
 
 def _replay(lake: Lake, args: Namespace) -> None:
@@ -119,6 +152,11 @@ def _replay(lake: Lake, args: Namespace) -> None:
     print("Sales added to Silver:", replay.replay_quarantine(lake).count())
 
 
+def _erase(lake: Lake, args: Namespace) -> None:
+    """Erase the names and cities of the given customers from every layer."""
+    _show(erasure.erase_customers(lake, lake.spark.read.parquet(args.ids)))
+
+
 def _compact(lake: Lake, args: Namespace) -> None:
     """Merge Silver's small files."""
     _show(compaction.compact_silver(lake, args.target_bytes))
@@ -126,7 +164,7 @@ def _compact(lake: Lake, args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Append the Raw order files that the stream has not seen yet to Silver and the quarantine."""
-    SilverStream(lake, lake.stream(ORDERS)).catch_up()
+    SilverStream(lake, lake.stream(ORDERS, args.batch_bytes)).catch_up()
 
 
 def _reconcile(lake: Lake, args: Namespace) -> int:
@@ -153,21 +191,26 @@ def _sql(lake: Lake, args: Namespace) -> None:
     print(execution.status, execution.result_path or "")
 
 
+_SIZES = ("--customers", "--products", "--orders")
+_RECIPE = (*_SIZES, "--date", "--quantity-rate", "--key-rate", "--seed")
+
 _COMMANDS = {
-    "generate": (_generate, "--customers", "--products", "--orders", "--date", "--seed"),
+    "generate": (_generate, *_RECIPE),
+    "simulate": (_simulate, "database", *_RECIPE),
     "ingest": (_ingest, "extract"),
-    "deliver": (_deliver, "files"),
+    "deliver": (_deliver, "files", "--replace-dates"),
     "import-archive": (_import_archive, "files"),
-    "silver": (_silver,),
+    "silver": (_silver, "--rules", "--raw"),
     "gold": (_gold,),
     "publish": (_publish, "database"),
-    "run": (_run, "database", "extract"),
-    "backfill": (_backfill, "--first", "--last", "--max-reject-rate"),
-    "rerun": (_rerun, "loads", "--max-reject-rate"),
-    "resume": (_resume, "--max-reject-rate"),
+    "run": (_run, "database", "extract", "--rules"),
+    "backfill": (_backfill, "--first", "--last", "--max-reject-rate", "--rules", "--raw"),
+    "rerun": (_rerun, "loads", "--max-reject-rate", "--rules"),
+    "resume": (_resume, "--max-reject-rate", "--rules", "--raw"),
     "replay": (_replay,),
+    "erase": (_erase, "ids"),
     "compact": (_compact, "--target-bytes"),
-    "stream": (_stream,),
+    "stream": (_stream, "--batch-bytes"),
     "reconcile": (_reconcile, "database", "--date"),
     "lineage": (_lineage, "database"),
     "sql": (_sql, "database", "statement", "--format", "--warn-only"),

@@ -6,6 +6,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -55,30 +56,39 @@ def _into_files(file_counts: dict[str, int], rows: DataFrame) -> DataFrame:
     )
 
 
+def _worth_merging(sizes: pa.Table, target_bytes: int) -> dict[str, int]:
+    """The number of files that each date needs, where that is at most half of what it has."""
+    counts = {}
+    for date in sizes.to_pylist():
+        needed = -(-date["bytes"] // target_bytes)
+        if 2 * needed <= date["files"]:
+            counts[date[INGEST_DATE]] = needed
+    return counts
+
+
 def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each Silver date that has more files than its size calls for, and report on all.
+    """Rewrite each Silver date that has twice the files its size calls for, and report on all.
 
-    The rows are copied aside before their folder is replaced, so a stop at any point loses none:
-    the next job restores them, and the next compaction finishes the work.
+    Merged files may compress so much better that they qualify again; they are then merged at once,
+    so a second call writes nothing. The rows are copied aside before their folder is replaced, so a
+    stop at any point loses none: the next job restores them, and the next compaction finishes.
     """
     finish_staged_changes(lake)
-    before = _file_sizes(lake).toArrow()
-    file_counts = {}
-    for date in before.to_pylist():
-        needed = -(-date["bytes"] // target_bytes)
-        if needed < date["files"]:
-            file_counts[date[INGEST_DATE]] = needed
-    if file_counts:
+    before = after = _file_sizes(lake).toArrow()
+    while file_counts := _worth_merging(after, target_bytes):
         with staged_change(lake, "compaction", partial(_into_files, file_counts)) as change:
             change.replace(SILVER, lake.read(SILVER, file_counts), file_counts)
+        previous, after = after, _file_sizes(lake).toArrow()
+        if pc.sum(after["files"]) == pc.sum(previous["files"]):
+            break
 
     contents = (
         lake.read(SILVER)
         .groupBy(INGEST_DATE)
         .agg(F.count("*").alias("row_count"), from_cents(total(line_cents())).alias("total_sales"))
     )
-    listings = {"before": lake.spark.createDataFrame(before), "after": _file_sizes(lake)}
-    for moment, listing in listings.items():
+    for moment, sizes in {"before": before, "after": after}.items():
+        listing = lake.spark.createDataFrame(sizes)
         files = listing.select(INGEST_DATE, F.col("files").alias(f"files_{moment}"))
         contents = contents.join(files, INGEST_DATE)
     return contents

@@ -7,23 +7,27 @@ above that rate are held back from Silver and Gold.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.audits.reconciliation import load_report
+from tierlake.audits.reconciliation import load_report, reconcile_tables
 from tierlake.functions.dates import checked_date
+from tierlake.operators.quality import ORDER_RULES, Rule
+from tierlake.operators.synthetic import BAD_QUANTITY_RATE, ORPHAN_KEY_RATE
 from tierlake.plans.gold import silver_to_gold, write_gold
-from tierlake.plans.ingest import ingest, land
-from tierlake.plans.silver import (
-    is_held,
-    raw_to_silver,
+from tierlake.plans.ingest import ingest, ingest_generated, land
+from tierlake.plans.progress import (
+    Terms,
+    is_aggregated,
+    is_validated,
+    recorded_terms,
     started_at,
-    validate_loads,
-    write_gated,
-    write_validated,
+    take_up,
 )
+from tierlake.plans.silver import raw_to_silver, write_gated, write_validated
 from tierlake.schemas import (
     CUSTOMERS,
     GOLD,
@@ -41,19 +45,47 @@ from tierlake.sources.raw import RawSource, latest_date
 from tierlake.sources.staging import finish_staged_changes
 
 
-def full_run(lake: Lake, database: str, tables: Mapping[Table, DataFrame]) -> DataFrame:
+def full_run(
+    lake: Lake,
+    database: str,
+    tables: Mapping[Table, DataFrame],
+    rules: Sequence[Rule] = ORDER_RULES,
+) -> DataFrame:
     """Land `tables`, take the newest load through every layer, publish, and audit the result.
 
     Returns the run's stored report. A stage that fails raises, so the later ones do not run.
     """
     ingest(lake, tables)
-    raw_to_silver(lake)
+    raw_to_silver(lake, rules=rules)
     silver_to_gold(lake)
     publish(lake, database)
-    return audit_newest_load(lake, database)
+    return audit_newest_load(lake, database, rules)
+
+
+def simulate_lake(
+    lake: Lake,
+    database: str,
+    customers: int,
+    products: int,
+    orders: int,
+    date: str,
+    quantity_rate: float = BAD_QUANTITY_RATE,
+    key_rate: float = ORPHAN_KEY_RATE,
+    seed: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """Rehearse a day with invented data: land it, build every layer, publish and reconcile.
+
+    Returns how many faults of each kind were planted, and the balance of the registered tables.
+    """
+    planted = ingest_generated(
+        lake, customers, products, orders, date, quantity_rate, key_rate, seed
+    )
+    process_loads(lake, [date])
+    publish(lake, database)
+    return planted, reconcile_tables(lake.spark, database, results_folder(lake), date)
 
 
-def audit_newest_load(lake: Lake, database: str) -> DataFrame:
+def audit_newest_load(lake: Lake, database: str, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
     """Report on the newest load as the registered tables show it, and keep the report."""
     used = {INGEST_DATE: ORDERS, "customers_date": CUSTOMERS, "products_date": PRODUCTS}
     dates = {name: latest_date(lake, table) for name, table in used.items()}
@@ -62,26 +94,24 @@ def audit_newest_load(lake: Lake, database: str) -> DataFrame:
         for table in (ORDERS, SILVER, QUARANTINE, GOLD)
     )
     heading = (F.lit(date).alias(name) for name, date in dates.items())
-    report = load_report(*layers).select(*heading, "*")
+    report = load_report(*layers, rules=rules).select(*heading, "*")
     path = f"{results_folder(lake)}/{unique_name('run')}"
     report.write.parquet(path)
     return lake.spark.read.schema(report.schema).parquet(path)
 
 
 def process_loads(
-    lake: Lake,
-    dates: Sequence[str],
-    source: RawSource | None = None,
-    max_reject_rate: float | None = None,
+    lake: Lake, dates: Sequence[str], source: RawSource | None = None, terms: Terms = Terms()
 ) -> None:
-    """Replace the quarantine, Silver and Gold of `dates`, using the snapshots in force on each."""
+    """Replace the quarantine, Silver and Gold of `dates`."""
     if not dates:
         return
-    validation = validate_loads(source or lake, dates)
-    if max_reject_rate is None:
+    take_up(lake, dates, terms)
+    validation = terms.validation(source or lake, dates)
+    if terms.max_reject_rate is None:
         write_validated(lake, validation, dates)
     else:
-        write_gated(lake, validation, dates, max_reject_rate)
+        write_gated(lake, validation, dates, terms.max_reject_rate)
     write_gold(lake, sorted(set(dates).intersection(lake.dates(SILVER))))
 
 
@@ -91,60 +121,68 @@ def backfill(
     last: str | None = None,
     source: RawSource | None = None,
     max_reject_rate: float | None = None,
+    rules: Sequence[Rule] = ORDER_RULES,
 ) -> list[str]:
-    """Process every load from `first` to `last`, by default all. Returns their dates."""
+    """Process every load from `first` to `last`, by default all. Returns their dates.
+
+    Each load meets the snapshots in force on its date. A reject carries the labels of all `rules`
+    that it fails, in their order.
+    """
     dates = [
         date
         for date in (source or lake).dates(ORDERS)
         if checked_date(first or date) <= date <= checked_date(last or date)
     ]
-    process_loads(lake, dates, source, max_reject_rate)
+    process_loads(lake, dates, source, Terms(tuple(rules), max_reject_rate))
     return dates
 
 
+def report_loads(
+    lake: Lake,
+    dates: Sequence[str],
+    source: RawSource | None = None,
+    rules: Sequence[Rule] = ORDER_RULES,
+) -> DataFrame:
+    """Per load, the failures of each rule and what the stored layers hold."""
+    stored = (lake.read(table, dates) for table in (SILVER, QUARANTINE, GOLD))
+    raw = (source or lake).read(ORDERS, dates)
+    return load_report(raw, *stored, keys=[INGEST_DATE], rules=rules).orderBy(INGEST_DATE)
+
+
 def rerun_redelivered(
     lake: Lake,
     orders: DataFrame,
-    database: str | None = None,
     max_reject_rate: float | None = None,
+    rules: Sequence[Rule] = ORDER_RULES,
 ) -> list[str]:
     """Let each load in `orders` replace its date, or add it, in every layer. Returns the dates."""
     dates = land(lake, ORDERS, orders)
-    process_loads(lake, dates, max_reject_rate=max_reject_rate)
-    if database:
-        publish(lake, database)
+    process_loads(lake, dates, terms=Terms(tuple(rules), max_reject_rate))
     return dates
 
 
-def _written_since(lake: Lake, table: Table, date: str, *moments: int | None) -> bool:
-    written = lake.completed_at(table, date)
-    return written is not None and all(written >= (moment or 0) for moment in moments)
-
-
-def _is_validated(lake: Lake, date: str) -> bool:
-    inputs = (lake.completed_at(ORDERS, date), started_at(lake, date))
-    return _written_since(lake, QUARANTINE, date, *inputs) and (
-        _written_since(lake, SILVER, date, *inputs) or is_held(lake, date)
-    )
-
-
-def _is_aggregated(lake: Lake, date: str) -> bool:
-    return _written_since(lake, GOLD, date, lake.completed_at(SILVER, date))
-
-
 def resume(
-    lake: Lake, source: RawSource | None = None, max_reject_rate: float | None = None
+    lake: Lake,
+    source: RawSource | None = None,
+    max_reject_rate: float | None = None,
+    rules: Sequence[Rule] = ORDER_RULES,
 ) -> list[str]:
     """Complete what a stopped run left undone, and return the dates that needed it.
 
-    A layer's date is done if its folder was completed after the folder it is made from, and after
-    the load was last taken up. That also catches a redelivery that was landed but not processed,
-    and a rerun that replaced only one of a load's outputs.
+    A load that a run had taken up is finished with that run's rules, limit and snapshots. One that
+    was only landed, or landed again, is processed as by `backfill`, with the arguments given here.
+    Loads that a later daily run has passed over stay as they are.
     """
     finish_staged_changes(lake)
-    unfinished = [date for date in (source or lake).dates(ORDERS) if not _is_validated(lake, date)]
-    process_loads(lake, unfinished, source, max_reject_rate)
-    stale = [date for date in lake.dates(SILVER) if not _is_aggregated(lake, date)]
-    if stale:
-        write_gold(lake, stale)
-    return sorted({*unfinished, *stale})
+    recorded = {date: recorded_terms(lake, date) for date in (source or lake).dates(ORDERS)}
+    last_daily = max((d for d, terms in recorded.items() if terms and terms.snapshots), default="")
+    unfinished: dict[Terms, list[str]] = defaultdict(list)
+    for date, terms in recorded.items():
+        passed_over = date < last_daily and started_at(lake, date) is None
+        if not passed_over and not is_validated(lake, date):
+            unfinished[terms or Terms(tuple(rules), max_reject_rate)].append(date)
+    for terms, dates in unfinished.items():
+        process_loads(lake, dates, source, terms)
+    stale = [date for date in lake.dates(SILVER) if not is_aggregated(lake, date)]
+    write_gold(lake, stale)
+    return sorted(set(stale).union(*unfinished.values()))

@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tierlake.operators.loads import gathered_by_date, load_dates
-from tierlake.operators.quality import Validation
+from tierlake.operators.quality import ORDER_RULES, Rule, Validation
 from tierlake.plans.gold import write_gold
-from tierlake.plans.silver import is_held
+from tierlake.plans.progress import is_aggregated, is_held, is_validated, recorded_terms, started_at
 from tierlake.schemas import GOLD, QUARANTINE, REASONS, SILVER
-from tierlake.session import run_together, unique_name
-from tierlake.sources.catalog import results_folder
+from tierlake.session import run_together, written
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, newest_dimensions
 from tierlake.sources.staging import finish_staged_changes, staged_change
 
 
+def _open_dates(lake: Lake) -> dict[tuple[Rule, ...], list[str]]:
+    """The quarantine's dates by their rules, without those of held and half-written loads."""
+    dates = defaultdict(list, {ORDER_RULES: []})
+    for date in lake.dates(QUARANTINE):
+        is_stopped = started_at(lake, date) is not None and not is_validated(lake, date)
+        if not is_stopped and not is_held(lake, date):
+            terms = recorded_terms(lake, date)
+            dates[terms.rules if terms else ORDER_RULES].append(date)
+    return dates
+
+
 def replay_quarantine(lake: Lake, source: RawSource | None = None) -> DataFrame:
     """Recheck the quarantine against the newest snapshots and move what passes to Silver.
 
-    Released orders keep their load's date, and Gold follows where it exists. The other rejects
-    stay with their original reasons. Held loads are left alone. Silver only gains files, so the
-    work follows the size of the quarantine. Returns the stored record of the released sales.
+    Released orders keep their load's date, also if it came from an archive and has no Silver yet.
+    The other rejects stay with their original reasons. Silver only gains files, so that work
+    follows the size of the quarantine. Every Gold date that is older than its Silver is then
+    rebuilt, which also completes a stopped replay. Returns the released sales.
     """
     finish_staged_changes(lake)
-    published = [date for date in lake.dates(SILVER) if not is_held(lake, date)]
-    rejects = lake.read(QUARANTINE, published).withColumnRenamed(REASONS, "first_reasons")
-    recheck = Validation(rejects, newest_dimensions(source or lake))
-
-    record = f"{results_folder(lake)}/{unique_name('released')}"
-    recheck.sales().to(SILVER.folder_schema).write.parquet(record)
-    released = lake.spark.read.schema(SILVER.folder_schema).parquet(record)
-    dates = load_dates(released)
-    if not dates:
-        return released
-
-    remaining = recheck.rejected().drop(REASONS).withColumnRenamed("first_reasons", REASONS)
-    with staged_change(lake, "replay") as change:
-        run_together(
-            lake.spark,
-            partial(change.add, SILVER, gathered_by_date(released)),
-            partial(change.replace, QUARANTINE, gathered_by_date(remaining), dates),
-        )
-    write_gold(lake, sorted(set(dates).intersection(lake.dates(GOLD))))
+    dimensions, kept = newest_dimensions(source or lake), {REASONS: "first_reasons"}
+    rechecks = [
+        Validation(lake.read(QUARANTINE, dates).withColumnsRenamed(kept), dimensions, rules)
+        for rules, dates in _open_dates(lake).items()
+    ]
+    sales = reduce(DataFrame.union, (recheck.sales() for recheck in rechecks))
+    released = written(sales.to(SILVER.folder_schema), "released")
+    if dates := load_dates(released):
+        rejects = reduce(DataFrame.union, (recheck.rejected() for recheck in rechecks))
+        remaining = rejects.drop(REASONS).withColumnRenamed("first_reasons", REASONS)
+        with staged_change(lake, "replay") as change:
+            run_together(
+                lake.spark,
+                partial(change.add, SILVER, gathered_by_date(released)),
+                partial(change.replace, QUARANTINE, gathered_by_date(remaining), dates),
+            )
+    write_gold(lake, [date for date in lake.dates(GOLD) if not is_aggregated(lake, date)])
     return released

@@ -10,44 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
-from tierlake.functions.dates import checked_date
 from tierlake.operators.loads import fit_for_folders, gathered_by_date
-from tierlake.operators.quality import Validation
+from tierlake.operators.quality import ORDER_RULES, Rule, Validation
+from tierlake.plans.progress import Terms, hold, take_up
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
 from tierlake.session import run_together
 from tierlake.sources.lake import Lake
-from tierlake.sources.raw import RawSource, dimensions_in_force, latest_date, newest_dimensions
-from tierlake.sources.staging import finish_staged_changes
+from tierlake.sources.raw import RawSource, latest_date
 
 MAX_REJECT_RATE = 0.2
 
-_HELD_MARKER = "_HELD"
-
 
 def validate_loads(source: RawSource, dates: Sequence[str]) -> Validation:
     """The loads of `dates`, each against the snapshots in force on its own date."""
-    return Validation(source.read(ORDERS, dates), dimensions_in_force(source, dates))
-
-
-def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
-    """The newest load and its date, against each dimension's newest snapshot, older or newer."""
-    *_, date = (latest_date(source, table) for table in (CUSTOMERS, PRODUCTS, ORDERS))
-    return Validation(source.read(ORDERS, [date]), newest_dimensions(source)), date
-
-
-def _start_marker(lake: Lake, date: str) -> str:
-    return f"{lake.root}/_started/{date}"
+    return Terms().validation(source, dates)
 
 
-def started_at(lake: Lake, date: str) -> int | None:
-    """When the load was last taken up. Outputs older than that belong to an earlier run."""
-    return lake.files.modified_at(_start_marker(lake, date))
+def _daily_terms(source: RawSource, rules: Sequence[Rule] = ORDER_RULES) -> Terms:
+    newest = ((table.columns[0], latest_date(source, table)) for table in (CUSTOMERS, PRODUCTS))
+    return Terms(tuple(rules), snapshots=tuple(newest))
 
 
-def _start(lake: Lake, dates: Sequence[str]) -> None:
-    finish_staged_changes(lake)
-    for date in dates:
-        lake.files.touch(_start_marker(lake, checked_date(date)))
+def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
+    """The newest load and its date, against each dimension's newest snapshot, older or newer."""
+    terms, date = _daily_terms(source), latest_date(source, ORDERS)
+    return terms.validation(source, [date]), date
 
 
 def _quarantine_rows(validation: Validation) -> DataFrame:
@@ -57,8 +44,8 @@ def _quarantine_rows(validation: Validation) -> DataFrame:
 
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
-    _start(lake, dates)
-    lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
+    take_up(lake, dates, Terms.of(validation))
+    lake.replace(QUARANTINE, _quarantine_rows(validation.surveyed()), dates)
 
 
 def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
@@ -66,7 +53,8 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
 
     Each write reads the orders itself. At scale a cache would spill and cost more than the scan.
     """
-    _start(lake, dates)
+    take_up(lake, dates, Terms.of(validation))
+    validation = validation.surveyed()
     run_together(
         lake.spark,
         partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
@@ -74,16 +62,17 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     )
 
 
-def raw_to_silver(lake: Lake, source: RawSource | None = None) -> DataFrame:
+def raw_to_silver(
+    lake: Lake, source: RawSource | None = None, rules: Sequence[Rule] = ORDER_RULES
+) -> DataFrame:
     """Process the newest load of `source`, by default of the lake's Raw layer, and report on it."""
-    validation, date = validate_newest_load(source or lake)
-    write_validated(lake, validation, [date])
-    return load_report(validation.rows, lake.read(SILVER, [date]), lake.read(QUARANTINE, [date]))
-
-
-def is_held(lake: Lake, date: str) -> bool:
-    """Was the load held back? The mark goes when the load is processed again."""
-    return lake.files.exists(f"{lake.folder(QUARANTINE, date)}/{_HELD_MARKER}")
+    source = source or lake
+    terms, dates = _daily_terms(source, rules), [latest_date(source, ORDERS)]
+    take_up(lake, dates, terms)
+    validation = terms.validation(source, dates)
+    write_validated(lake, validation, dates)
+    layers = validation.rows, lake.read(SILVER, dates), lake.read(QUARANTINE, dates)
+    return load_report(*layers, rules=rules)
 
 
 def write_gated(
@@ -97,7 +86,9 @@ def write_gated(
     A flood of rejects usually means a missing snapshot, and the rest of such a load would
     understate its sales. All rejects still go to the quarantine. Returns each load's outcome.
     """
-    write_quarantine(lake, validation, dates)
+    take_up(lake, dates, Terms.of(validation, max_reject_rate))
+    validation = validation.surveyed()
+    lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
     counts = layer_counts([INGEST_DATE], raw=validation.rows, rejected=lake.read(QUARANTINE, dates))
     per_load = counts.toArrow()
     limit = Fraction(str(max_reject_rate))
@@ -112,7 +103,7 @@ def write_gated(
     sales = validation.of(validation.rows.where(~in_held_load)).sales()
     lake.replace(SILVER, fit_for_folders(sales, dates), sorted(set(dates) - never_published))
     for date in held:
-        lake.files.touch(f"{lake.folder(QUARANTINE, date)}/{_HELD_MARKER}")
+        hold(lake, date)
 
     stored = lake.read(SILVER, dates).groupBy(INGEST_DATE).count()
     return (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierlake.audits.reconciliation import (
     file_lineage,
@@ -11,23 +13,20 @@ from tierlake.audits.reconciliation import (
     reconcile_tables,
     registered_rows,
 )
-from tierlake.operators.quality import Validation
-from tierlake.plans.gold import silver_to_gold
-from tierlake.plans.silver import raw_to_silver, validate_loads, write_validated
+from tierlake.operators.loads import fit_for_folders
+from tierlake.operators.quality import Validation, joined_reasons
+from tierlake.plans.gold import silver_to_gold, write_gold
+from tierlake.plans.silver import raw_to_silver, validate_loads, write_quarantine, write_validated
 from tierlake.queries import shared_sql as sql
-from tierlake.queries.inputs import all_sales, landed_lake, new_lake
-from tierlake.schemas import ORDERS, QUARANTINE, SILVER
+from tierlake.queries.inputs import landed_lake, new_lake
+from tierlake.schemas import GOLD, INGEST_DATE, ORDERS, QUARANTINE, REASONS, SILVER, struct_of
 from tierlake.session import unique_name
-from tierlake.sources.catalog import (
-    create_database,
-    identifier,
-    publish,
-    results_folder,
-    run_statement,
-)
+from tierlake.sources.catalog import create_database, publish, results_folder, run_statement
 from tierlake.sources.extract import Extract
 from tierlake.sources.filesystem import FileSystem
+from tierlake.sources.lake import READ_OPTIONS
 from tierlake.sources.raw import dimensions_in_force
+from tierlake.sources.registration import identifier
 
 PUBLISHED_ROWS_SQL = f"""
     WITH {sql.NEWEST_LOAD}
@@ -139,5 +138,36 @@ REVENUE_BALANCE_SQL = f"""
 
 
 def reconcile_gold_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain, load by load, the gap between the revenue in Silver and that in Gold."""
-    return reconcile_revenue(all_sales(spark, data_dir))
+    """Store Silver and Gold, and explain load by load the gap between their revenues."""
+    extract, lake = Extract(spark, data_dir), new_lake(spark)
+    dates = extract.dates(ORDERS)
+    lake.replace(SILVER, fit_for_folders(validate_loads(extract, dates).sales(), dates), dates)
+    write_gold(lake, dates)
+    return reconcile_revenue(lake.read(SILVER), lake.read(GOLD))
+
+
+EXPORTED_QUARANTINE_SQL = f"""
+    WITH {sql.ALL_LOADS}
+    SELECT order_id, customer_id, product_id, quantity, nullif(order_date, '') AS order_date,
+           ingest_date, to_json(string_split(reasons, '|'))::VARCHAR AS reasons_field,
+           reasons AS rejection_reasons
+    FROM checked WHERE rejected"""
+
+
+def sql_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the registered quarantine, lists of reasons included, as CSV and read that back."""
+    extract, lake, database = Extract(spark, data_dir), new_lake(spark), unique_name("sales")
+    dates = extract.dates(ORDERS)
+    write_quarantine(lake, validate_loads(extract, dates), dates)
+    publish(lake, database, [QUARANTINE])
+    statement = f"SELECT * FROM {QUARANTINE.name}"
+    export = run_statement(spark, statement, results_folder(lake), database, result_format="csv")
+
+    fields = struct_of(*ORDERS.schema, rejection_reasons=StringType(), data=StringType())
+    rows = spark.read.schema(fields).options(**READ_OPTIONS["csv"]).csv(export.result_path)
+    return (
+        rows.select(*ORDERS.columns, F.col(QUARANTINE.folder_key).alias(INGEST_DATE), REASONS)
+        .withColumnRenamed(REASONS, "reasons_field")
+        .withColumn(REASONS, F.from_json("reasons_field", "array<string>"))
+        .withColumn(REASONS, joined_reasons())
+    )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import load_report
-from tierlake.operators.quality import joined_reasons
+from tierlake.audits.rejects import stored_outcomes
+from tierlake.operators.quality import ForeignKeyRule, ValueRule, joined_reasons
+from tierlake.plans.erasure import erase_customers
 from tierlake.plans.gold import silver_to_gold
 from tierlake.plans.ingest import ingest, raw_inventory
-from tierlake.plans.pipeline import backfill, full_run, rerun_redelivered
+from tierlake.plans.pipeline import backfill, full_run, report_loads, rerun_redelivered
 from tierlake.plans.replay import replay_quarantine
 from tierlake.plans.silver import (
     raw_to_silver,
@@ -23,7 +25,16 @@ from tierlake.plans.silver import (
 )
 from tierlake.queries import shared_sql as sql
 from tierlake.queries.inputs import landed_lake, new_lake, raw_tables
-from tierlake.schemas import GOLD, INGEST_DATE, ORDERS, QUARANTINE, RAW_TABLES, REASONS, SILVER
+from tierlake.schemas import (
+    CUSTOMERS,
+    GOLD,
+    INGEST_DATE,
+    ORDERS,
+    QUARANTINE,
+    RAW_TABLES,
+    REASONS,
+    SILVER,
+)
 from tierlake.session import unique_name
 from tierlake.sources.catalog import publish, registered
 from tierlake.sources.extract import Extract
@@ -127,7 +138,7 @@ def job_rerun_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, database = landed_lake(spark, data_dir), unique_name("sales")
     backfill(lake)
     publish(lake, database)
-    dates = rerun_redelivered(lake, Extract(spark, data_dir).table("redelivered_orders"), database)
+    dates = rerun_redelivered(lake, Extract(spark, data_dir).table("redelivered_orders"))
     layers = (registered(spark, database, table) for table in (ORDERS, SILVER, QUARANTINE))
     return load_report(*layers, keys=[INGEST_DATE]).select(
         INGEST_DATE,
@@ -167,3 +178,71 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = extract.dates(ORDERS)
     write_validated(lake, validate_loads(extract, dates), dates)
     return replay_quarantine(lake, extract)
+
+
+STRICT_RULES = (
+    ValueRule("no_quantity", "no_quantity", "quantity IS NULL OR quantity <= 0"),
+    ForeignKeyRule("unknown_product", "unknown_product", "product"),
+    ValueRule(
+        "bad_date",
+        "bad_date",
+        """(length(order_date) = 10 AND order_date RLIKE '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}'
+            AND try_cast(order_date AS DATE) <= CAST(ingest_date AS DATE)) IS NOT TRUE""",
+    ),
+)
+
+STRICT_OUTCOMES_SQL = f"""
+    WITH {sql.ALL_LOADS},
+    judged AS (
+        SELECT *, concat_ws('|',
+            CASE WHEN coalesce(quantity, 0) <= 0 THEN 'no_quantity' END,
+            CASE WHEN unknown_product THEN 'unknown_product' END,
+            CASE WHEN coalesce({sql.real_date("order_date")} > ingest_date::DATE, true)
+                 THEN 'bad_date' END) AS rejection_reasons
+        FROM flagged)
+    SELECT ingest_date, rejection_reasons, count(*) AS row_count, NULL::DOUBLE AS total_sales
+    FROM judged WHERE rejection_reasons <> '' GROUP BY ingest_date, rejection_reasons
+    UNION ALL
+    SELECT ingest_date, '', count(*), {sql.REVENUE}
+    FROM (SELECT o.ingest_date, quantity::HUGEINT * round(p.price * 100)::HUGEINT AS cents
+          FROM judged o
+          JOIN raw_products p
+            ON p.ingest_date = products_date AND p.product_id IS NOT DISTINCT FROM o.product_id
+          LEFT JOIN raw_customers c
+            ON c.ingest_date = customers_date AND c.customer_id IS NOT DISTINCT FROM o.customer_id
+          WHERE rejection_reasons = '')
+    GROUP BY ingest_date"""
+
+
+def job_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process all loads under rules that need a quantity and a sound date but no known customer."""
+    extract, lake = Extract(spark, data_dir), new_lake(spark)
+    dates = backfill(lake, source=extract, rules=STRICT_RULES)
+    for load in report_loads(lake, dates, extract, STRICT_RULES).collect():
+        log.info("Processed %s", load.asDict())
+    return stored_outcomes(lake.read(SILVER), lake.read(QUARANTINE))
+
+
+LAYERS_AFTER_ERASURE_SQL = f"""
+    WITH {sql.ALL_LOADS},
+    departed AS (
+        SELECT customer_id, true AS erased FROM raw_customers GROUP BY customer_id
+        HAVING max(ingest_date) < (SELECT max(ingest_date) FROM raw_customers))
+    SELECT table_name, ingest_date, count(*) AS row_count, count(erased) AS erased_rows,
+           count(*) FILTER (erased IS NULL AND name <> '') AS with_name,
+           count(*) FILTER (erased IS NULL AND city <> '') AS with_city,
+           CASE WHEN table_name = 'silver_sales' THEN {sql.REVENUE} END AS total_sales
+    FROM (SELECT 'silver_sales' AS table_name, ingest_date, customer_id, name_customer AS name,
+                 city, cents FROM sales
+          UNION ALL SELECT 'raw_customers', ingest_date, customer_id, name, city, NULL
+                    FROM raw_customers)
+    LEFT JOIN departed USING (customer_id) GROUP BY table_name, ingest_date"""
+
+
+def job_erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake, then erase the customers whom the newest snapshot no longer lists."""
+    lake = landed_lake(spark, data_dir)
+    dates = lake.dates(ORDERS)
+    write_validated(lake, validate_loads(lake, dates), dates)
+    listed = lake.read(CUSTOMERS).groupBy("customer_id").agg(F.max(INGEST_DATE).alias("until"))
+    return erase_customers(lake, listed.where(~F.col("until").isin(lake.dates(CUSTOMERS)[-1:])))

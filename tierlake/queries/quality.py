@@ -223,7 +223,7 @@ RESOLVED_REJECTS_SQL = f"""
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each load's rejects were later resent in valid form, and after how long."""
-    return rejects.resolution(all_loads(spark, data_dir).tagged())
+    return rejects.resolution(all_loads(spark, data_dir))
 
 
 HELD_VALUE_SQL = f"""

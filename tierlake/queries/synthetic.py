@@ -5,13 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierlake.audits.reconciliation import lake_census
 from tierlake.audits.rejects import rule_drill
 from tierlake.functions.dates import today
 from tierlake.operators import synthetic
 from tierlake.plans.ingest import land_generated_orders, land_on
+from tierlake.plans.pipeline import simulate_lake
 from tierlake.queries.inputs import new_lake
-from tierlake.schemas import CUSTOMERS, ORDERS, PRODUCTS, Table
+from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, RAW_TABLES, Table
+from tierlake.session import unique_name
 from tierlake.sources.extract import Extract
 from tierlake.sources.raw import newest_dimensions
 
@@ -64,3 +68,15 @@ def injected_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the rules catch all the faults planted in the clean orders, and nothing else?"""
     extract = Extract(spark, data_dir)
     return rule_drill(extract.table(ORDERS.name), *newest_dimensions(extract, attributes=()))
+
+
+def job_simulate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take invented tables as large as the extract's, with many faults, through every layer."""
+    extract, database = Extract(spark, data_dir), unique_name("sales")
+    sizes = (extract.table(table.name).count() for table in RAW_TABLES)
+    date = max(extract.dates(ORDERS), default=today())
+    planted, balance = simulate_lake(
+        new_lake(spark), database, *sizes, date, quantity_rate=0.1, key_rate=0.2
+    )
+    log.info("Planted %s and found %s", planted.first().asDict(), balance.first().asDict())
+    return lake_census(spark, database).select(F.lit(date).alias(INGEST_DATE), "*")
