@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.groups import COUNTERS, heavy_hitters, is_among
+from tierlake.llm.groups import heavy_hitters, is_among
 from tierlake.llm.tables import doc_id, stored, text_or_empty
 from tierlake.llm.words import lower_ascii
 
 _DIGEST = "text_sha256"
 
 
-def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+def mark_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if they are identical after lower-casing A-Z. Of equal texts, the row with the

@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COUNTERS = 4096
+from tierlake.session import shuffle_partitions
+
+# By default, a summary catches any group that would fill a task, up to 8,192 tasks.
+_COUNTERS_PER_TASK = 8
+_MIN_COUNTERS, _MAX_COUNTERS = 2**12, 2**16
+_MAX_SUMMARIES = 2048
 
 # Smaller groups are no burden for a task, however small the table is.
 _MIN_HEAVY_ROWS = 100
 
 
-def heavy_hitters(rows: DataFrame, key: str, counters: int = COUNTERS) -> list:
+def heavy_hitters(rows: DataFrame, key: str, counters: int | None = None) -> list:
     """At most `counters` frequent values of a number or text column, found in one pass.
 
     `approx_top_k` is a Misra-Gries summary: each task keeps a bounded set of counters and lowers
     them all when it is full, and the tasks' summaries are merged. A value with more than about
     7 / `counters` of the rows cannot be missed. The counts are estimates and are not returned.
     """
+    for_all_tasks = _COUNTERS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counters = counters or min(max(for_all_tasks, _MIN_COUNTERS), _MAX_COUNTERS)
     summary = F.call_function("approx_top_k", F.col(key), F.lit(counters), F.lit(counters))
-    found = rows.where(F.col(key).isNotNull()).agg(summary).first()[0]
+    found = rows.where(F.col(key).isNotNull()).coalesce(_MAX_SUMMARIES).agg(summary).first()[0]
     return [value for value, estimate in found if estimate >= _MIN_HEAVY_ROWS]
 
 
