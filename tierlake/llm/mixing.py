@@ -36,9 +36,10 @@ class Mix:
 
     `weights` has a `source` and a `weight`. The sources share `share` times the corpus's words.
     None is read more than `max_epochs` times; what it cannot supply goes to the others by weight.
-    Every document of a source is taken once per whole epoch. For the fractional epoch, documents
-    are taken in an order drawn from `seed` while they fit, and then the one that comes closest to
-    filling the gap, if any helps. The result does not depend on partitioning or row order.
+    A source is read for the nearest number of whole epochs. To close the gap that is left, some of
+    its documents are taken once more or once less: in an order drawn from `seed` while they fit,
+    and then the one that comes closest to the rest, if any helps. The result does not depend on
+    partitioning or row order.
 
     A null source is a source like any other. A source without a positive weight is left out, and
     weights given twice add up. Null and empty texts have no words and are never taken; long ones
@@ -69,8 +70,9 @@ class Mix:
         return [F.col("source").cast("string").alias("source"), draw.alias("draw")]
 
     def _with_repeats(self, rows: DataFrame, has_words: Column) -> DataFrame:
-        once_more = (F.col("draw") < F.col("cut")) | F.col("draw").eqNullSafe(F.col("filler"))
-        repeats = F.when(has_words, F.col("epochs") + once_more.cast("int")).otherwise(0)
+        is_drawn = (F.col("draw") < F.col("cut")) | F.col("draw").eqNullSafe(F.col("filler"))
+        change = F.when(is_drawn, F.signum("surplus")).otherwise(0)
+        repeats = F.when(has_words, F.col("epochs") - change).otherwise(0)
         return _join_sources(rows, self.plan).withColumn("repeats", repeats.cast("int"))
 
     def counts(self) -> DataFrame:
@@ -116,10 +118,10 @@ def _filled_target(sources: DataFrame, share: float, max_epochs: int) -> Column:
 
 
 def _sampling_plan(sizes: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
-    """Per source: whole `epochs`, the `cut` below which draws get one more, and the `filler`."""
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = targets.withColumn("epochs", epochs)
-    gap = F.col("target") - F.col("epochs") * F.col("source_size")
+    """Per source: whole `epochs` and their `surplus`, made up below `cut` and by the `filler`."""
+    epochs = F.zeroifnull(F.rint(F.try_divide("target", "source_size")))
+    surplus = epochs * F.col("source_size") - F.col("target")
+    targets, gap = targets.withColumns({"epochs": epochs, "surplus": surplus}), F.abs("surplus")
     cuts = targets.where(gap > 0).select(
         "source", F.lit(0).cast("long").alias("cut"), gap.alias("gap")
     )
