@@ -61,7 +61,6 @@ def remove_repeated_passages(
     texts = keyed(docs)
     with workspace(docs.sparkSession, "passages") as work:
         windows = sample_windows(texts, min_bytes, work)
-        windows = work.store(windows.withColumn("suffix", F.monotonically_increasing_id()), "sample")
         ranks = rank_repeated_suffixes(windows, min_bytes, seed_bytes, work)
         repeated = windows.drop("window").join(ranks.hint("merge"), "suffix", "left_semi")
         spans = stored(_merged(repeated, min_bytes), "repeated_spans")

@@ -5,11 +5,10 @@ hash, the leftmost in a tie, so equal windows have equal anchors at equal depths
 windows mostly share their anchor, and the bytes of such a run of windows form a segment.
 
 A repeat between two places is covered by its first window in each segment and by its very last
-window. Those begin or end exactly where the text around the two anchors stops agreeing. Sorting
-the surroundings of each anchor yields all depths at which that happens, because the common prefix
-of any two strings is as long as that of some two neighbours between them. The windows at those
-depths therefore cover the same bytes as all repeated windows do. Hashes only choose windows; a
-collision adds some and loses none.
+window. Those begin or end exactly where the text around the two anchors stops agreeing, and
+sorting the anchors' surroundings yields all such depths. The windows at those depths therefore
+cover the same bytes as all repeated windows do. Whether they do repeat is left to the ranking.
+Hashes only choose windows; a collision adds some and loses none.
 """
 
 from __future__ import annotations
@@ -21,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.common_prefixes import common_prefix_lengths
 from tierlake.llm.groups import with_group_values
 from tierlake.llm.tables import KEY, KEY_SCHEMA, Workspace, workspace
-from tierlake.llm.tasks import Columns, columns_of, map_partitions, map_texts
+from tierlake.llm.tasks import Columns, columns_of, map_texts
 from tierlake.llm.words import packed, scramble
-from tierlake.operators.joins import lookup_join, measure_bytes
+from tierlake.operators.joins import UNBOUNDED, lookup_join
 
-_SURROUNDINGS = ["anchor", "is_left", "context"]
-_BRANCHES = "anchor long, is_left boolean, context binary, shared int"
+# A context begins with its anchor's hash and one byte for the side.
+_HEAD_BYTES = 9
 
 # Windows are hashed so many at a time, which keeps the arrays in the processor's cache.
 _BLOCK_BITS = 15
@@ -120,77 +120,48 @@ def _shared_segments(texts: DataFrame, length: int, work: Workspace) -> DataFram
         shared = with_group_values(runs, "anchor", uses=F.count("*")).where("uses > 1")
         listed = F.sort_array(F.collect_set(F.struct("first", "count", "depth", "anchor")))
         by_doc = work.store(shared.groupBy(KEY).agg(listed.alias("runs")), "shared_runs")
-    joined = lookup_join(texts, by_doc, KEY, lookup_bytes=measure_bytes(by_doc))
+    joined = lookup_join(texts, by_doc, KEY, lookup_bytes=UNBOUNDED)
     segments = map_texts(joined, lambda b: _segments(b, length), f"{run_schema}, text binary")
-    return work.store(segments, "segments")
+    return work.store(segments.withColumn("segment", F.monotonically_increasing_id()), "segments")
 
 
-def _surroundings(batch: pa.RecordBatch, length: int) -> Columns:
-    """What lies on each side of an anchor within its segment, read away from the anchor."""
-    size = _anchor_bytes(length)
-    pairs = list(zip(batch["text"].to_pylist(), batch["depth"].to_numpy().tolist()))
-    left = [segment[:depth][::-1] for segment, depth in pairs]
-    right = [segment[depth + size :] for segment, depth in pairs]
-    twice = np.tile(np.arange(len(pairs)), 2)
-    sides = {"is_left": np.repeat([True, False], len(pairs)), "context": left + right}
-    return columns_of(batch, ["anchor", "place"], twice) | sides
-
-
-def _common_prefix(a: bytes, b: bytes) -> int:
-    size = min(len(a), len(b))
-    difference = int.from_bytes(a[:size], "big") ^ int.from_bytes(b[:size], "big")
-    return size - (difference.bit_length() + 7) // 8
-
-
-def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The bytes `shared` by sorted neighbours. The partition's outer contexts are passed on."""
-    names = [*_SURROUNDINGS, "shared"]
-    previous = None
-    for batch in batches:
-        found = set()
-        for row in zip(*(batch[name].to_pylist() for name in _SURROUNDINGS)):
-            if previous is None:
-                found.add((*row, None))
-            elif previous[:2] == row[:2]:
-                found.add((*row[:2], None, _common_prefix(previous[2], row[2])))
-            previous = row
-        if found:
-            yield dict(zip(names, zip(*found)))
-    if previous is not None:
-        yield dict(zip(names, zip((*previous, None))))
-
-
-def _branching_depths(segments: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """For each anchor, its depths in the windows that begin or end where two contexts part."""
-    placed = segments.select("anchor", "depth", "text", F.hash(*KEY, "first").alias("place"))
-    schema = "anchor long, place int, is_left boolean, context binary"
-    contexts = map_texts(placed, lambda batch: _surroundings(batch, length), schema)
-    ranges = contexts.repartitionByRange(*_SURROUNDINGS, "place")
-    ranges = ranges.sortWithinPartitions(_SURROUNDINGS)
-    within = work.store(map_partitions(ranges, _branches, _BRANCHES), "branches")
-    outer = within.where("shared IS NULL").repartition(1).sortWithinPartitions(_SURROUNDINGS)
-    branches = within.union(map_partitions(outer, _branches, _BRANCHES)).where("shared IS NOT NULL")
-
-    shared = F.col("shared")
-    depth = F.when(F.col("is_left"), shared).otherwise(length - _anchor_bytes(length) - shared)
-    depths = branches.select("anchor", depth.alias("wanted")).distinct()
-    return work.store(depths, "depths")
+def _contexts(batch: pa.RecordBatch, length: int) -> Columns:
+    """For both sides of each anchor: the anchor, the side, and the bytes read away from it."""
+    size, contexts = _anchor_bytes(length), []
+    for anchor, depth, segment in zip(*(batch[n].to_pylist() for n in ("anchor", "depth", "text"))):
+        name = anchor.to_bytes(_HEAD_BYTES - 1, "big", signed=True)
+        contexts += [name + b"<" + segment[:depth][::-1], name + b">" + segment[depth + size :]]
+    rows, sides = np.divmod(np.arange(len(contexts)), 2)
+    return columns_of(batch, ["segment"], rows) | {"is_left": sides == 0, "text": contexts}
 
 
 def sample_windows(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """Windows of keyed `texts`, as their document, `start` and `window` of bytes.
+    """Windows of keyed `texts`: their document, `start`, `window` of bytes and a number `suffix`.
 
     Those among them that equal another one cover exactly the bytes that all repeated windows do.
     """
-    segments = _shared_segments(texts, length, work)
-    depths = _branching_depths(segments, length, work)
-    skipped = F.col("depth") - F.col("wanted")
-    return (
-        lookup_join(segments, depths, ["anchor"], "inner", measure_bytes(depths), null_safe=False)
-        .where(skipped.between(0, F.col("count") - 1))
-        .select(
-            *KEY,
-            (F.col("first") + skipped).alias("start"),
-            F.substring("text", skipped + 1, length).alias("window"),
+    with workspace(texts.sparkSession, "segments") as inner:
+        segments = _shared_segments(texts, length, inner)
+        contexts = map_texts(
+            segments.select("segment", "anchor", "depth", "text"),
+            lambda batch: _contexts(batch, length),
+            "segment long, is_left boolean, text binary",
+        )
+        agreed = F.col("shared") - _HEAD_BYTES
+        depth = F.when(F.col("is_left"), agreed).otherwise(length - _anchor_bytes(length) - agreed)
+        depths = common_prefix_lengths(contexts, _HEAD_BYTES, inner).groupBy("segment")
+        depths = depths.agg(F.collect_set(depth).alias("depths"))
+
+        skipped = F.col("depth") - F.col("wanted")
+        windows = (
+            segments.join(depths.hint("merge"), "segment")
+            .withColumn("wanted", F.explode("depths"))
+            .where(skipped.between(0, F.col("count") - 1))
+            .select(
+                *KEY,
+                (F.col("first") + skipped).alias("start"),
+                F.substring("text", skipped + 1, length).alias("window"),
+                F.monotonically_increasing_id().alias("suffix"),
+            )
         )
-    )
+        return work.store(windows, "windows")
