@@ -55,7 +55,7 @@ def test_with_few_missing_keys_only_silver_shuffles_the_orders(lake):
     with temporary_settings(lake.spark, {BROADCAST_LIMIT: "20000"}):
         validation = validate_loads(lake, dates)
         assert all(each.has_many_keys for each in validation.dimensions.values())
-        validation = validation.surveyed()
+        validation = validation.precounted()
         plans = [plan_of(rows) for rows in (validation.rejected(), validation.sales())]
         assert [len(re.findall("SortMergeJoin|ShuffledHashJoin", plan)) for plan in plans] == [0, 2]
         assert bag(validation.rejected()) == expected

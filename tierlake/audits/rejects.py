@@ -75,7 +75,7 @@ def resolution(validation: Validation) -> DataFrame:
     order and load, so the window that looks for the next valid load is never longer than the list
     of loads.
     """
-    validation, load = validation.surveyed(), ["order_id", INGEST_DATE]
+    validation, load = validation.precounted(), ["order_id", INGEST_DATE]
     rejects = checkpoint(validation.rejected().groupBy(load).agg(F.count("*").alias("rejected")))
     ids = rejects.select("order_id").dropna()
     size = measure_bytes(ids)

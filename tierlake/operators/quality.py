@@ -104,7 +104,7 @@ class Validation:
         derived.rows, derived._missing = rows, {}
         return derived
 
-    def surveyed(self) -> Validation:
+    def precounted(self) -> Validation:
         """The same checks, prepared so that finding the rejects need not shuffle the rows.
 
         Where a dimension is too large to broadcast, one pass counts the rows per key and date.
@@ -119,10 +119,10 @@ class Validation:
         counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
         uses = checkpoint(sets.agg(F.count("*").alias("count"), counted_by.alias("counted_by")))
         counted = {key: uses.where(F.col("counted_by") == key) for key in keys}
-        surveyed = copy.copy(self)
-        surveyed.hot_keys = HotKeys(self.rows, keys, counted)
-        surveyed._missing = {each.name: each.missing(counted[each.key]) for each in large}
-        return surveyed
+        precounted = copy.copy(self)
+        precounted.hot_keys = HotKeys(self.rows, keys, counted)
+        precounted._missing = {each.name: each.missing(counted[each.key]) for each in large}
+        return precounted
 
     def _marked(self) -> DataFrame:
         marked, markers = self.rows, self.dimensions | self._missing

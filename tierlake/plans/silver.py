@@ -45,7 +45,7 @@ def _quarantine_rows(validation: Validation) -> DataFrame:
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
     take_up(lake, dates, Terms.of(validation))
-    lake.replace(QUARANTINE, _quarantine_rows(validation.surveyed()), dates)
+    lake.replace(QUARANTINE, _quarantine_rows(validation.precounted()), dates)
 
 
 def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
@@ -54,7 +54,7 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     Each write reads the orders itself. At scale a cache would spill and cost more than the scan.
     """
     take_up(lake, dates, Terms.of(validation))
-    validation = validation.surveyed()
+    validation = validation.precounted()
     run_together(
         lake.spark,
         partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
@@ -87,7 +87,7 @@ def write_gated(
     understate its sales. All rejects still go to the quarantine. Returns each load's outcome.
     """
     take_up(lake, dates, Terms.of(validation, max_reject_rate))
-    validation = validation.surveyed()
+    validation = validation.precounted()
     lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
     counts = layer_counts([INGEST_DATE], raw=validation.rows, rejected=lake.read(QUARANTINE, dates))
     per_load = counts.toArrow()

@@ -33,7 +33,7 @@ class SilverStream(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         def outputs() -> dict[Table, DataFrame]:
             dimensions = dimensions_in_force(self._snapshots, load_dates(batch))
-            validation = Validation(batch, dimensions).surveyed()
+            validation = Validation(batch, dimensions).precounted()
             layers = {QUARANTINE: validation.rejected(), SILVER: validation.sales()}
             return {table: gathered_by_date(rows) for table, rows in layers.items()}
 
