@@ -68,6 +68,14 @@ def test_signatures_agree_as_often_as_the_bags_overlap(counts):
     assert bags.similarities([0], [1])[0] == bags.similarity_matrix()[0, 1] == expected
 
 
+def test_the_matrix_of_long_texts_matches_counting():
+    text = prose(0, 6000)
+    texts = [text, edited(text, range(0, 6000, 30), "a"), text[:9000] * 2, prose(1, 50)]
+    matrix = Bags(pa.array(texts), 5).similarity_matrix()
+    for a, b in combinations(range(len(texts)), 2):
+        assert matrix[a, b] == similarity(shingles(texts[a]), shingles(texts[b]))
+
+
 def test_a_signature_does_not_depend_on_its_batch():
     texts = [prose(n, words) for n, words in enumerate([1, 4, 5, 60, 20_000])] + ["", "a b " * 50]
     together = Bags(pa.array(texts), 5).signatures(125)

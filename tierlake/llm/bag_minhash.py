@@ -105,13 +105,14 @@ class Bags:
 
     def similarity_matrix(self) -> np.ndarray:
         """The same for every two different texts, as a product over the units that several hold."""
-        _, numbers, uses = np.unique(self.units(), return_inverse=True, return_counts=True)
-        is_shared = uses[numbers] > 1
-        rows, columns = self.owners[is_shared], (np.cumsum(uses > 1) - 1)[numbers[is_shared]]
+        units = self.units()
+        order = np.argsort(units)
+        uses = np.unique(units, return_counts=True)[1]
+        rows, (columns, _) = self.owners[order][np.repeat(uses > 1, uses)], spread(uses[uses > 1])
         shared = np.zeros((len(self.sizes), len(self.sizes)))
         for first in range(0, np.count_nonzero(uses > 1), _MATRIX_COLUMNS):
-            inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-            holds = np.zeros((len(self.sizes), columns[inside].max() - first + 1), np.float32)
+            inside = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
+            holds = np.zeros((len(self.sizes), columns[inside][-1] - first + 1), np.float32)
             holds[rows[inside], columns[inside] - first] = 1
             shared += holds @ holds.T
         return shared / (self.sizes[:, None] + self.sizes - shared)
