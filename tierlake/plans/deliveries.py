@@ -31,7 +31,7 @@ def _faults_folder(lake: Lake, purpose: str) -> str:
 
 def _sort_out(files: DataFrame, wanted: Column, listing: str) -> DataFrame:
     """The `wanted` files. The paths of the others are stored at `listing`."""
-    files.where(~wanted).select("file_path").write.parquet(listing)
+    files.where(~wanted).select("file_path").distinct().write.parquet(listing)
     return files.where(wanted)
 
 
