@@ -32,7 +32,7 @@ from tierlake.llm.tables import (
 )
 from tierlake.llm.tasks import Columns, columns_of, map_texts
 from tierlake.operators.components import connected_components
-from tierlake.operators.joins import HotKeys, lookup_join, measure_bytes
+from tierlake.operators.joins import UNBOUNDED, HotKeys, lookup_join
 from tierlake.session import shuffle_partitions
 
 # In a block, a document takes up its shingles and this many more. That bounds a tile's matrix.
@@ -102,7 +102,7 @@ class _Texts:
 
     def attach_leaders(self, rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
         texts = self._rows.toDF("leader", "leader_text")
-        return lookup_join(rows, texts, ["leader"], "inner", measure_bytes(texts), hot_keys)
+        return lookup_join(rows, texts, ["leader"], "inner", UNBOUNDED, hot_keys)
 
 
 def _links_to_leaders(members: DataFrame, texts: _Texts, rule: Similarity) -> DataFrame:
