@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from tests.llm.support import MANY_TASKS, documents, odd_rows, prose
 from tests.support import bag, plan_of
 from tierlake.llm.queries import tokenizer_file
-from tierlake.llm.token_store import Encoder, Layout, TokenStore
+from tierlake.llm.token_encoder import Encoder
+from tierlake.llm.token_store import Layout, TokenStore
 from tierlake.session import temporary_settings
 
 PARTS = [*"aZs'1. \n\t\x00\x1c\x85\xa0é 　語\U0001f600", "  ", "'ll", "<|endoftext|>"]

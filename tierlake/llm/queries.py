@@ -22,7 +22,7 @@ from tierlake.llm.mixing import Mix, cycled_weights
 from tierlake.llm.near_duplicates import near_duplicate_classes
 from tierlake.llm.repeated_passages import remove_repeated_passages
 from tierlake.llm.secret_scan import BASE_PATTERNS, RandomnessModel, find_secrets, labelled_samples
-from tierlake.llm.tables import read_table
+from tierlake.llm.tables import read_table, stored
 from tierlake.llm.tasks import Columns, columns_of, map_partitions
 from tierlake.llm.token_store import TokenStore
 from tierlake.llm.toxicity import ToxicityModel
@@ -58,7 +58,7 @@ def token_checksums(store: TokenStore) -> DataFrame:
             yield columns_of(batch, place) | {"ids_crc32": sums}
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_partitions(store.read(), summed, schema)
+    return stored(map_partitions(store.read(), summed, schema), "token_checksums")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by references from the documents that are not held out."""
+    """Each document's language, by exemplars from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     found = LanguageModel.fit(docs.where(~held_out())).identify(docs)
     return found.select("doc_id", held_out(), "lang_pred", "score", "bits_per_byte")

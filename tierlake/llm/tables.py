@@ -16,7 +16,11 @@ from tierlake.sources.filesystem import FileSystem
 KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id long, text_hash long"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go as soon as their table is written, and Python workers get small batches.
+FRUGAL_WRITES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,10 +61,10 @@ class Workspace:
         self._folder = folder
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Write `rows` and read them back. Their shuffle files are freed at once."""
+        """Write `rows` and read them back."""
         spark = rows.sparkSession
         path = f"{self._folder}/{unique_name(purpose)}"
-        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+        with temporary_settings(spark, FRUGAL_WRITES):
             rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 

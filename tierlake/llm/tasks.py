@@ -65,6 +65,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        # The worker lives on, and would keep its peak memory through all later jobs.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

@@ -8,8 +8,6 @@ columns are read without touching the tokens.
 
 from __future__ import annotations
 
-import json
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,94 +15,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tierlake.llm.tables import doc_id, text_or_empty
+from tierlake.llm.tables import FRUGAL_WRITES, doc_id, text_or_empty
 from tierlake.llm.tasks import Columns, map_partitions, slices
-from tierlake.llm.words import packed
+from tierlake.llm.token_encoder import Encoder
+from tierlake.session import temporary_settings
 
 _ROWS = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
 
-_SLICE_BYTES = 4 * 1024 * 1024
-_REMEMBERED_PIECES = 2**20
-_MAX_REMEMBERED_CHARS = 64
-
-
-def _byte_set(members: bytes) -> bytes:
-    return bytes(byte in members for byte in range(256))
-
-
-_LETTERS = string.ascii_letters.encode()
-_IS_LETTER = _byte_set(_LETTERS)
-_IS_OTHER_ASCII = _byte_set(bytes(range(0x80)).translate(None, _LETTERS))
-# The first bytes of characters that cannot be white space.
-_IS_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
-
-
-class Encoder:
-    """A tokenizer that encodes each distinct piece of text once.
-
-    A plain byte-level BPE never joins a letter with an ASCII character that is none, nor a word's
-    leading space with what precedes it. Texts are cut there, and the pieces' ids are remembered.
-    Other tokenizers, and texts that spell a special token, are encoded in one piece.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._specials = [token["content"] for token in parts["added_tokens"]]
-        self._may_cut = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-        )
-
-    def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            content = data.tobytes()
-            letter, other, visible = (
-                np.frombuffer(content.translate(members), bool)
-                for members in (_IS_LETTER, _IS_OTHER_ASCII, _IS_VISIBLE)
-            )
-            is_cut[1:-1] = letter[:-1] & other[1:]
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & visible[1:]
-            for special in (token for token in self._specials if token.encode() in content):
-                for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                    is_cut[bounds[text] : bounds[text + 1]] = False
-        is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _ids(self, pieces: list[str]) -> pa.Array:
-        """The ids of each piece, as the bytes of 32-bit numbers."""
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        for at in (at for at, ids in enumerate(found) if ids is None):
-            encoding = self._tokenizer.encode(pieces[at], add_special_tokens=False)
-            found[at] = np.array(encoding.ids, np.int32).tobytes()
-            if len(pieces[at]) <= _MAX_REMEMBERED_CHARS:
-                self._known[pieces[at]] = found[at]
-        return pa.array(found, pa.large_binary())
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        """The ids of each text, followed by `end_id`."""
-        data, bounds = packed(texts)
-        cuts = self._cuts(texts, data, bounds)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        pieces = pieces.dictionary_encode()
-        ids, piece_bounds = packed(self._ids(pieces.dictionary.to_pylist()).take(pieces.indices))
-        firsts = piece_bounds[np.searchsorted(cuts, bounds)] // 4
-        ended = np.insert(ids.view(np.int32), firsts[1:], end_id)
-        return pa.ListArray.from_arrays(pa.array(firsts + np.arange(len(firsts)), "int32"), ended)
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 @lru_cache(maxsize=1)
@@ -181,7 +102,8 @@ class TokenStore:
             .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         )
         rows = map_partitions(shards, encoded, _ROWS)
-        rows.write.options(**layout.options()).parquet(self.tokens_path)
+        with temporary_settings(self._spark, FRUGAL_WRITES):
+            rows.write.options(**layout.options()).parquet(self.tokens_path)
         self._list_shards().write.parquet(self.shards_path)
 
     def _rows(self) -> DataFrame:
