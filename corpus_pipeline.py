@@ -17,7 +17,7 @@ from tierlake.llm.language import LanguageModel
 from tierlake.llm.mixing import Mix, cycled_weights
 from tierlake.llm.near_duplicates import drop_near_duplicates
 from tierlake.llm.queries import SOURCE_WEIGHTS, token_checksums, tokenizer_file
-from tierlake.llm.tables import read_table, stored, workspace
+from tierlake.llm.tables import read_table, workspace
 from tierlake.llm.token_store import TokenStore
 from tierlake.session import build_session, scratch_folder
 
@@ -71,11 +71,11 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     empty table into an empty one. Without `output`, the tokens go to the shared folder.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last) = STAGES
+    *filters, (_, last) = STAGES
     with workspace(spark, "corpus") as work:
         for name, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir), name)
-        return stored(last(spark, docs, sf_dir, output), last_name)
+        return last(spark, docs, sf_dir, output)
 
 
 def main() -> None:
