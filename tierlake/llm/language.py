@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.functions.draws import Draws
 from tierlake.llm.tables import doc_id, text_or_empty
 from tierlake.llm.tasks import ship_package, slices
 from tierlake.llm.words import packed
@@ -159,21 +160,21 @@ class LanguageModel:
     ) -> LanguageModel:
         """Draw the references from rows with a `doc_id`, a `text` and a `lang`.
 
-        Per language, excerpts of `reference_chars` characters in all are drawn from anywhere in
-        `sample_docs` documents; these two bound the sample. Rows without a language or without a
-        letter teach nothing. More than `MAX_LANGUAGES` languages are an error.
+        Per language, excerpts are drawn from anywhere in about `sample_docs` documents. They add up
+        to at most `reference_chars` characters, which bounds the model. Rows without a language or
+        without a letter teach nothing. More than `MAX_LANGUAGES` languages are an error.
         """
-        usable = labelled.select(
-            F.col("lang").cast("string"), F.xxhash64(doc_id()).alias("draw"), text_or_empty()
-        ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        chosen = top_per_group(usable.drop("text"), ["lang"], ["draw"], sample_docs)
-        chosen = chosen.drop("rank").limit(MAX_LANGUAGES * sample_docs + 1).toArrow()
-        if len(chosen["lang"].unique()) > MAX_LANGUAGES:
+        lang, draw = F.col("lang"), Draws(0, ["doc_id", "text"]).unit("reference")
+        usable = labelled.select(lang.cast("string"), doc_id(), text_or_empty())
+        usable = usable.where(lang.isNotNull() & F.col("text").rlike(_LETTER))
+        share = F.greatest(sample_docs / F.count("*"), F.min(draw)).alias("share")
+        shares = usable.groupBy(lang).agg(share).limit(MAX_LANGUAGES + 1).toArrow()
+        if shares.num_rows > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
 
-        chosen = F.broadcast(labelled.sparkSession.createDataFrame(chosen))
+        shares = F.broadcast(labelled.sparkSession.createDataFrame(shares))
+        sample = usable.join(shares, "lang").where(draw <= F.col("share"))
         cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0)
-        sample = usable.join(chosen, ["lang", "draw"], "left_semi")
         excerpts = sample.select("lang", F.explode(cut).alias("text")).distinct()
         count = math.ceil(reference_chars / _EXCERPT_CHARS)
         drawn = top_per_group(excerpts, ["lang"], [F.xxhash64("text"), "text"], count)
