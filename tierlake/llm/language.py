@@ -1,8 +1,8 @@
 """Language identification by cross-parsing.
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. The
 closer the language, the fewer phrases are needed (Ziv and Merhav, "A measure of relative entropy
-between individual sequences", 1993). A suffix automaton of the reference finds the phrases with
+between individual sequences", 1993). A suffix automaton of the exemplar finds the phrases with
 one table lookup per byte.
 """
 
@@ -39,9 +39,12 @@ _PADDING = 0
 _SLICE_BYTES = 2 * 1024 * 1024
 _EXCERPT_CHARS = 128
 
-# A phrase costs a pointer into the reference and one byte, which also sets the scale of scores.
+# A phrase costs a pointer into the exemplar and one byte.
 _BYTE_BITS = 8
 
+# Code lengths overstate the evidence, so it takes a lead of this many bits to double the odds.
+_BITS_PER_DOUBLING = 4
+
 
 def normalised(texts: pa.Array) -> list[bytes]:
     """Lower-cased UTF-8 in which each run of ASCII other than letters is one space."""
@@ -55,14 +58,14 @@ def normalised(texts: pa.Array) -> list[bytes]:
 
 
 class SuffixAutomaton:
-    """Recognises every substring of a reference, and starts over where a text departs from it."""
+    """Recognises every substring of an exemplar, and starts over where a text departs from it."""
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
-        # Column 0 is for padding and column 1 for the bytes that the reference lacks.
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
+        # Column 0 is for padding and column 1 for the bytes that the exemplar lacks.
         columns = {_PADDING: 0} | {byte: column for column, byte in enumerate(alphabet, 2)}
         self._columns = bytes(columns.get(byte, 1) for byte in range(256))
-        moves = self._moves(reference.translate(self._columns))
+        moves = self._moves(exemplar.translate(self._columns))
 
         # An entry holds the next state's row offset, and in its lowest bit whether a phrase starts.
         width = len(alphabet) + 2
@@ -117,31 +120,31 @@ class SuffixAutomaton:
 
 
 @lru_cache(maxsize=MAX_LANGUAGES)
-def _automaton(reference: bytes) -> SuffixAutomaton:
-    return SuffixAutomaton(reference)
+def _automaton(exemplar: bytes) -> SuffixAutomaton:
+    return SuffixAutomaton(exemplar)
 
 
-def phrase_counts(texts: list[bytes], references: list[bytes]) -> np.ndarray:
-    """How many phrases each normalised text needs, with one row per reference."""
+def phrase_counts(texts: list[bytes], exemplars: list[bytes]) -> np.ndarray:
+    """How many phrases each normalised text needs, with one row per exemplar."""
     sizes = [len(text) // PIECE_BYTES + 1 for text in texts]
     padded = (text.ljust(n * PIECE_BYTES, bytes([_PADDING])) for text, n in zip(texts, sizes))
     pieces = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, PIECE_BYTES).T.copy()
-    counts = np.array([_automaton(reference).phrase_counts(pieces) for reference in references])
+    counts = np.array([_automaton(exemplar).phrase_counts(pieces) for exemplar in exemplars])
     return np.add.reduceat(counts, np.cumsum(sizes) - sizes, axis=1, dtype=np.int64)
 
 
-def _verdicts(texts: pa.Array, references: Mapping[str, bytes]) -> pa.StructArray:
+def _verdicts(texts: pa.Array, exemplars: Mapping[str, bytes]) -> pa.StructArray:
     plain = normalised(texts)
     sizes = np.array([len(text) for text in plain])
-    phrase_bits = np.log2([len(reference) for reference in references.values()]) + _BYTE_BITS
-    bits = phrase_counts(plain, list(references.values())) * phrase_bits[:, None]
-    # Spelling a text out is always possible, so references that do not help at all tie.
+    phrase_bits = np.log2([len(exemplar) for exemplar in exemplars.values()]) + _BYTE_BITS
+    bits = phrase_counts(plain, list(exemplars.values())) * phrase_bits[:, None]
+    # Spelling a text out is always possible, so exemplars that do not help at all tie.
     bits = np.minimum(bits, sizes * _BYTE_BITS)
     fewest = bits.min(axis=0)
     return pa.StructArray.from_arrays(
         [
-            pa.array(list(references)).take(bits.argmin(axis=0)),
-            1 / np.exp2((fewest - bits) / _BYTE_BITS).sum(axis=0),
+            pa.array(list(exemplars)).take(bits.argmin(axis=0)),
+            1 / np.exp2((fewest - bits) / _BITS_PER_DOUBLING).sum(axis=0),
             fewest / np.maximum(sizes, 1),
         ],
         ["lang_pred", "score", "bits_per_byte"],
@@ -150,21 +153,21 @@ def _verdicts(texts: pa.Array, references: Mapping[str, bytes]) -> pa.StructArra
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A normalised reference text per language. Workers build and keep the automata."""
+    """A normalised exemplar text per language. Workers build and keep the automata."""
 
-    references: Mapping[str, bytes]
+    exemplars: Mapping[str, bytes]
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_docs: int = 500, reference_chars: int = 32_768
+        cls, labelled: DataFrame, sample_docs: int = 500, exemplar_chars: int = 32_768
     ) -> LanguageModel:
-        """Draw the references from rows with a `doc_id`, a `text` and a `lang`.
+        """Draw the exemplars from rows with a `doc_id`, a `text` and a `lang`.
 
         Per language, excerpts are drawn from anywhere in about `sample_docs` documents. They add up
-        to at most `reference_chars` characters, which bounds the model. Rows without a language or
+        to at most `exemplar_chars` characters, which bounds the model. Rows without a language or
         without a letter teach nothing. More than `MAX_LANGUAGES` languages are an error.
         """
-        lang, draw = F.col("lang"), Draws(0, ["doc_id", "text"]).unit("reference")
+        lang, draw = F.col("lang"), Draws(0, ["doc_id", "text"]).unit("sample")
         usable = labelled.select(lang.cast("string"), doc_id(), text_or_empty())
         usable = usable.where(lang.isNotNull() & F.col("text").rlike(_LETTER))
         share = F.greatest(sample_docs / F.count("*"), F.min(draw)).alias("share")
@@ -174,14 +177,17 @@ class LanguageModel:
 
         shares = F.broadcast(labelled.sparkSession.createDataFrame(shares))
         sample = usable.join(shares, "lang").where(draw <= F.col("share"))
-        cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0)
-        excerpts = sample.select("lang", F.explode(cut).alias("text")).distinct()
-        count = math.ceil(reference_chars / _EXCERPT_CHARS)
-        drawn = top_per_group(excerpts, ["lang"], [F.xxhash64("text"), "text"], count)
+        cut = F.regexp_extract_all("text", F.lit(f"[^\\n]{{1,{_EXCERPT_CHARS}}}"), 0)
+        excerpts = sample.select("lang", F.explode(cut).alias("text")).groupBy("text")
+        excerpts = excerpts.agg(F.count("*").alias("uses"), F.collect_set(lang).alias("lang"))
+        # Repeated lines come last: a licence notice in one exemplar would attract every copy.
+        order = ["uses", F.xxhash64("text"), "text"]
+        count = math.ceil(exemplar_chars / _EXCERPT_CHARS)
+        drawn = top_per_group(excerpts.withColumn("lang", F.explode(lang)), ["lang"], order, count)
         joined = F.array_join(F.array_sort(F.collect_list("text")), " ").alias("text")
         texts = drawn.groupBy("lang").agg(joined).toArrow().sort_by("lang")
-        references = normalised(pa.array(texts["text"].to_pylist(), pa.string()))
-        return cls(dict(zip(texts["lang"].to_pylist(), references, strict=True)))
+        exemplars = normalised(pa.array(texts["text"].to_pylist(), pa.string()))
+        return cls(dict(zip(texts["lang"].to_pylist(), exemplars, strict=True)))
 
     def _verdict(self, spark: SparkSession) -> Column:
         unknown = F.struct(
@@ -189,15 +195,15 @@ class LanguageModel:
             F.lit(0.0).alias("score"),
             F.lit(None).cast("double").alias("bits_per_byte"),
         )
-        if not self.references:
+        if not self.exemplars:
             return unknown
         ship_package(spark)
-        references = dict(self.references)
+        exemplars = dict(self.exemplars)
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def cross_parse(texts: pa.Array) -> pa.Array:
             parts = slices(texts, _SLICE_BYTES)
-            return pa.concat_arrays([_verdicts(texts[part], references) for part in parts])
+            return pa.concat_arrays([_verdicts(texts[part], exemplars) for part in parts])
 
         text = text_or_empty()
         return F.when(text.rlike(_LETTER), cross_parse(text)).otherwise(unknown)
@@ -205,7 +211,7 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `lang_pred`, `score` and `bits_per_byte`.
 
-        Phrase counts are normalised to bits by the size of each reference, and the language with
+        Phrase counts are normalised to bits by the size of each exemplar, and the language with
         the fewest bits wins; in a tie, the first by name. The score runs from 1 / languages, when
         all tie, to 1 for a clear lead. Texts of any length are parsed whole.
 
@@ -216,7 +222,6 @@ class LanguageModel:
         verdict = self._verdict(docs.sparkSession).alias("verdict")
         return docs.select(doc_id(), verdict).select("doc_id", "verdict.*")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
-        """The rows, with all their columns, whose language is identified with `min_score`."""
-        score = self._verdict(docs.sparkSession)["score"]
-        return docs.where(score >= max(min_score, math.ulp(0.0)))
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """The rows, with all their columns, whose language scores above `min_score`."""
+        return docs.where(self._verdict(docs.sparkSession)["score"] > min_score)
