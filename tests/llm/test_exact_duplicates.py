@@ -3,10 +3,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, runs_python, sha256
 from tests.support import bag, plan_of
-from tierlake.llm.exact_duplicates import mark_exact_duplicates
+from tierlake.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 
 
 def by_brute_force(rows):
@@ -19,16 +20,40 @@ def by_brute_force(rows):
             yield doc_id, ids[0], len(ids), place == 0, sha256(text)
 
 
-@pytest.mark.parametrize("counters", [8, 4096])
-def test_marks_match_brute_force_whatever_the_summary_finds(spark, counters):
+@pytest.fixture(scope="module")
+def rows():
     rows = [(n, prose(n % 700, 5)) for n in range(1500)]
     rows += [(2000 + n, "Hot TEXT" if n % 2 else "hot text") for n in range(900)]
     rows += [(2899, "hot text"), (None, "hot text"), (3000, "É"), (3001, "é"), *odd_rows()]
-    rows += [(None, "only rows without an id")] * 400
+    return rows + [(None, "only rows without an id")] * 400
+
+
+@pytest.mark.parametrize("counters", [8, 4096])
+def test_marks_match_brute_force_whatever_the_summary_finds(spark, rows, counters):
     marked = mark_exact_duplicates(documents(spark, rows), counters)
     assert bag(marked) == bag(by_brute_force(rows))
     assert "BroadcastHashJoin" in plan_of(marked) and not runs_python(plan_of(marked))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert mark_exact_duplicates(documents(spark, [])).collect() == []
+def test_copies_that_share_the_winning_id_do_not_meet_in_one_task(spark):
+    copies = spark.range(0, 4000, 1, 8).select(F.lit(7).alias("doc_id"), F.lit("a").alias("text"))
+    marked = mark_exact_duplicates(copies).groupBy(F.spark_partition_id())
+    tasks = marked.agg(F.count("*").alias("size"), F.count_if("kept").alias("kept")).collect()
+    assert max(task.size for task in tasks) <= 2000
+    assert sum(task.kept for task in tasks) == 1
+
+
+def test_dropping_leaves_the_kept_rows_with_all_their_columns(spark, rows):
+    clashing = dict.fromkeys(["row", "number", "champion", "text_sha256"], F.lit("mine"))
+    docs = documents(spark, rows).withColumns(clashing)
+    left = drop_exact_duplicates(docs)
+    found = left.collect()
+    expected = [(doc_id, digest) for doc_id, _, _, kept, digest in by_brute_force(rows) if kept]
+    assert bag((row.doc_id, sha256(lower_ascii(row.text))) for row in found) == bag(expected)
+    assert left.columns == docs.columns
+    assert {row[name] for row in found for name in clashing} == {"mine"}
+
+
+@pytest.mark.parametrize("job", [mark_exact_duplicates, drop_exact_duplicates])
+def test_an_empty_table_gives_no_rows(spark, job):
+    assert job(documents(spark, [])).collect() == []

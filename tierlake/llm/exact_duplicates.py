@@ -1,49 +1,69 @@
 """Exact deduplication in which frequent texts are removed without being shuffled.
 
-Only built-in functions are used, and only digests ever leave the task that read a text.
+A Misra-Gries summary nominates the frequent digests. Their exact sizes and winners are broadcast,
+so all their rows are decided where they are read. The other rows are shuffled as digests. Only
+built-in functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.groups import heavy_hitters, is_among
-from tierlake.llm.tables import doc_id, stored, text_or_empty
+from tierlake.llm.tables import KEY, doc_id, keep_marked, keyed, stored, text_or_empty
 from tierlake.llm.words import lower_ascii
 
 _DIGEST = "text_sha256"
 
 
+def _digest() -> Column:
+    return F.sha2(lower_ascii(text_or_empty()), 256).alias(_DIGEST)
+
+
+def _decide(docs: DataFrame, counters: int | None) -> tuple[DataFrame, DataFrame]:
+    """The winners of at most `counters` frequent digests, and the outcome for every row."""
+    # Once stored, a row's number is fixed. It breaks ties between rows that share an id.
+    number = F.monotonically_increasing_id().alias("number")
+    digests = stored(keyed(docs).select(*KEY, _digest(), number), "digests")
+    is_frequent = is_among(digests, _DIGEST, heavy_hitters(digests, _DIGEST, counters))
+    winner, size = F.max(F.struct("doc_id", "number")), F.count("*")
+
+    frequent = digests.where(is_frequent)
+    winners = frequent.groupBy(_DIGEST).agg(winner.alias("winner"), size.alias("group_size"))
+    group = Window.partitionBy(_DIGEST)
+    others = digests.where(~is_frequent).withColumns(
+        {"winner": winner.over(group), "group_size": size.over(group)}
+    )
+    marks = others.unionByName(frequent.join(F.broadcast(winners), _DIGEST))
+    return winners, marks.withColumn("kept", F.col("number") == F.col("winner.number"))
+
+
 def mark_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if they are identical after lower-casing A-Z. Of equal texts, the row with the
-    largest id is kept. A Misra-Gries summary with `counters` counters nominates the frequent
-    digests. Their exact sizes and winners are broadcast, so their losers are marked where they
-    are read. All other rows are shuffled by digest.
+    largest id is kept. `counters` is the size of the summary and has no bearing on the result.
 
     A null text equals the empty text, and texts of any length are hashed whole. A null id loses to
     every other. Repeated rows count in the group's size, and exactly one row per group is kept
     even if ids tie. Other columns are ignored, and an empty table gives no rows.
     """
-    digest = F.sha2(lower_ascii(text_or_empty()), 256).alias(_DIGEST)
-    digests = stored(docs.select(doc_id(), digest), "digests")
-    nominated = digests.where(is_among(digests, _DIGEST, heavy_hitters(digests, _DIGEST, counters)))
-    winners = nominated.groupBy(_DIGEST).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    marked = digests.join(F.broadcast(winners), _DIGEST, "left")
-    has_lost = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-
-    best_first = Window.partitionBy(_DIGEST).orderBy(F.desc_nulls_last("doc_id"))
-    group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = marked.where(~has_lost).withColumns(
-        {
-            "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
-            "kept": F.row_number().over(best_first) == 1,
-        }
+    _, marks = _decide(docs, counters)
+    keep_id = F.col("winner.doc_id").alias("keep_id")
+    return marks.select("doc_id", keep_id, "group_size", "kept", _DIGEST)
+
+
+def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
+    """The one row of each group that `mark_exact_duplicates` keeps, with all its columns.
+
+    Copies of frequent texts go in the task that reads them. Only the other losers are looked up.
+    """
+    winners, marks = _decide(docs, counters)
+    champions = F.broadcast(winners.select(_DIGEST, "winner.doc_id").toDF("frequent", "champion"))
+    has_lost = (F.col(_DIGEST) == F.col("frequent")) & ~F.equal_null("doc_id", "champion")
+    rows = docs.select(doc_id(), _digest(), F.struct("*").alias("row"))
+    return keep_marked(
+        rows.join(champions, has_lost, "left_anti").select("row.*"),
+        marks.where("group_size > 1").join(champions, has_lost, "left_anti"),
     )
-    removed = marked.where(has_lost).withColumn("kept", F.lit(False))
-    return shuffled.unionByName(removed).select("doc_id", "keep_id", "group_size", "kept", _DIGEST)

@@ -20,16 +20,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.bag_minhash import Bags, band_keys
 from tierlake.llm.groups import with_group_values
-from tierlake.llm.tables import (
-    KEY,
-    KEY_SCHEMA,
-    Workspace,
-    keyed,
-    matching,
-    stored,
-    workspace,
-    wrapped,
-)
+from tierlake.llm.tables import KEY, KEY_SCHEMA, Workspace, keep_marked, keyed, stored, workspace
 from tierlake.llm.tasks import Columns, columns_of, map_texts
 from tierlake.operators.components import connected_components
 from tierlake.operators.joins import UNBOUNDED, HotKeys, lookup_join
@@ -253,13 +244,4 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The one row of each class that `near_duplicate_classes` keeps, with all its columns."""
-    classes = near_duplicate_classes(docs, rule).where("class_size > 1")
-    kept = F.col("kept")
-    verdicts = classes.groupBy(KEY).agg(F.max(kept).alias("stays"), F.max(~kept).alias("goes"))
-    untouched = matching(docs, verdicts.where("goes"), "left_anti")
-    # A kept row that is itself repeated cannot be told from its repeats by a join.
-    repeated = verdicts.where("stays AND goes")
-    if repeated.isEmpty():
-        return untouched
-    twins = wrapped(matching(docs, repeated, "left_semi"))
-    return untouched.union(twins.dropDuplicates(KEY).select("row.*"))
+    return keep_marked(docs, near_duplicate_classes(docs, rule).where("class_size > 1"))

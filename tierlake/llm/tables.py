@@ -54,6 +54,19 @@ def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup_join(wrapped(docs), keys.select(KEY), KEY, how).select("row.*")
 
 
+def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Apply `marks`, which give rows of `docs` by `KEY` the flag `kept`. Unmarked rows stay."""
+    kept = F.col("kept")
+    verdicts = marks.groupBy(KEY).agg(F.max(kept).alias("stays"), F.max(~kept).alias("goes"))
+    untouched = matching(docs, verdicts.where("goes"), "left_anti")
+    # A kept row that is itself repeated cannot be told from its repeats by a join.
+    repeated = verdicts.where("stays AND goes")
+    if repeated.isEmpty():
+        return untouched
+    twins = wrapped(matching(docs, repeated, "left_semi"))
+    return untouched.union(twins.dropDuplicates(KEY).select("row.*"))
+
+
 class Workspace:
     """A shared folder for tables that cut a job's lineage and outlive any executor."""
 
