@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import bag, frame
-from tierlake.llm.toxicity import ToxicityModel
+from tierlake.llm.toxicity import ToxicityModel, training_sample
 
 LABELS = "doc_id long, toxic int"
 
@@ -59,3 +59,10 @@ def test_without_both_kinds_of_label_nothing_offends(spark, labels):
     labels = with_clashing_columns(frame(spark, "doc_id long, given int", labels))
     blank = ToxicityModel.fit(docs, labels.withColumn("toxic", labels.given))
     assert all(row.score < 0.01 and not row.offending for row in blank.score(docs).collect())
+
+
+def test_repeated_ids_and_labels_do_not_enlarge_the_sample(spark):
+    docs = documents(spark, [(1, f"copy {n:03}") for n in range(500)] + [(2, "once"), (2, None)])
+    labels = frame(spark, LABELS, [(1, 1)] * 50 + [(2, 0)])
+    sample = training_sample(docs, labels, docs_per_class=5)
+    assert bag(sample) == bag([(1, 1, 1.0, "copy 499"), (2, 0, 1.0, "once")])

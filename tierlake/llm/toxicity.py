@@ -105,15 +105,15 @@ class ToxicityModel:
         shares. Spark picks the `max_cues` best cues from their whole texts and reduces each
         document to the cues in its sentences; only that is collected for fitting.
 
-        Labels with a null or another value are skipped. A document that is labelled both ways
-        counts for both. Without both kinds of label there are no cues, and nothing is offending.
+        Labels with a null or another value are skipped, and repeated ones count once. A document
+        that is labelled both ways counts for both. Of rows that share an id, the text that sorts
+        last is learned. Without both kinds of label there are no cues, and nothing is offending.
         """
         with workspace(docs.sparkSession, "toxicity") as work:
-            chosen = F.broadcast(_sampled_labels(labels, docs_per_class))
-            sample = docs.select(doc_id(), text_or_empty()).join(chosen, "doc_id")
-            sample = work.store(sample, "sample")
+            sample = work.store(training_sample(docs, labels, docs_per_class), "sample")
             cues = _select_cues(sample, max_cues)
-            bags = _bags(sample, cues).toArrow().sort_by("doc_id")
+            bags = _bags(sample, cues).toArrow()
+        bags = bags.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
         return cls(cues, *_fit_noisy_or(bags, len(cues.hashes)))
 
     def score(self, docs: DataFrame, min_sentence_score: float = 0.5) -> DataFrame:
@@ -152,8 +152,15 @@ class ToxicityModel:
         return map_texts(texts, scored, f"doc_id long, score double, offending {spans}")
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int) -> DataFrame:
+    """At most `docs_per_class` weighted texts per label value, however often ids repeat."""
+    chosen = _sampled_labels(labels, docs_per_class)
+    texts = docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy(chosen.columns).agg(F.max("text").alias("text"))
+
+
 def _sampled_labels(labels: DataFrame, docs_per_class: int) -> DataFrame:
-    usable = labels.select(doc_id(), F.col("toxic").cast("int")).dropna()
+    usable = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().distinct()
     sizes = dict(usable.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect())
     clean, toxic = (
         usable.where(F.col("toxic") == value)
