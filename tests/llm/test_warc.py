@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import odd_rows, prose, sha256, with_clashing_columns
 from tests.support import NO_BROADCASTS, bag, frame, local
-from tierlake.llm.warc import WebArchive, coalesced
+from tierlake.llm.warc import WebArchive, batched, coalesced
 from tierlake.llm.warc_records import parse_page_record
 from tierlake.session import temporary_settings
 
@@ -89,3 +89,10 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     empty = WebArchive(spark, str(tmp_path))
     empty.write(pages(spark, []))
     assert empty.read().collect() == []
+
+
+def test_batches_are_bounded_by_bytes_as_well_as_by_rows():
+    payloads = [bytes(3 * 2**20)] * 7 + [None, b"small"] * 200
+    batches = list(batched({"payload": payload} for payload in payloads))
+    assert [len(batch["payload"]) for batch in batches] == [3, 3, 256, 145]
+    assert [payload for batch in batches for payload in batch["payload"]] == payloads

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
@@ -45,6 +45,7 @@ _INDEX = f"{_DESCRIPTION}, file string, offset long, length long"
 _RECORDS = f"{_DESCRIPTION}, payload binary"
 
 _BATCH_ROWS = 256
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
@@ -53,10 +54,16 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             yield from batch.slice(first, _BATCH_ROWS).to_pylist()
 
 
-def _batches(records: Iterable[Record]) -> Iterator[Columns]:
-    for _, numbered in groupby(enumerate(records), lambda pair: pair[0] // _BATCH_ROWS):
-        rows = [record for _, record in numbered]
-        yield {name: [row[name] for row in rows] for name in rows[0]}
+def batched(records: Iterator[Record]) -> Iterator[Columns]:
+    """Records as columns. A batch ends early once its payloads are large."""
+    for first in records:
+        rows, size = [], 0
+        for record in chain([first], islice(records, _BATCH_ROWS - 1)):
+            rows.append(record)
+            size += len(record["payload"] or b"")
+            if size >= _BATCH_BYTES:
+                break
+        yield {name: [row[name] for row in rows] for name in first}
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -167,7 +174,7 @@ class WebArchive:
         with workspace(self._spark, "archive") as work:
             index = map_partitions(
                 _with_revisits(described, min_revisit_bytes, work),
-                lambda batches: _batches(_write_files(_records(batches), uri, date, file_bytes)),
+                lambda batches: batched(_write_files(_records(batches), uri, date, file_bytes)),
                 _INDEX,
             )
             index.write.parquet(self.index_path)
@@ -198,6 +205,6 @@ class WebArchive:
         uri = self.files_path
 
         def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return _batches(_read_ranges(_records(batches), uri, max_gap_bytes, max_read_bytes))
+            return batched(_read_ranges(_records(batches), uri, max_gap_bytes, max_read_bytes))
 
         return map_partitions(ranges, fetched, _RECORDS)
