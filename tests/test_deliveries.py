@@ -87,6 +87,12 @@ def test_every_order_line_is_either_loaded_or_stored_as_a_fault(spark, data_dir,
         assert (file.file_path in reported) == (file.verdict not in ("ok", "no_rows"))
 
 
+def test_loaded_rows_are_not_parsed_from_the_files_again(spark, small_dir, tmp_path):
+    files = Extract(spark, small_dir).table("landing_files")
+    loaded = Delivery(files, ORDERS, PLAIN).load(str(tmp_path / "faults"))
+    assert files.inputFiles() and set(files.inputFiles()).isdisjoint(loaded.inputFiles())
+
+
 def test_types_are_inferred_over_all_files_and_columns_bound_by_name(spark):
     files = delivered(spark, PRODUCTS, "a,b,c,d\n1,2,3,\n", "c,b,a,e.f\nx,2.5e1,,7\n")
     rows = read_inferred(feed_files(files, PRODUCTS), QUOTED).drop("ingest_date")

@@ -15,8 +15,8 @@ from tierlake.operators.joins import lookup_join, measure_bytes
 from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.plans.ingest import land
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, RECEIPTS, Table
-from tierlake.session import checkpoint, run_together, unique_name, written
-from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, in_feed
+from tierlake.session import checkpoint, run_together, unique_name
+from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, good_rows, in_feed
 from tierlake.sources.json_files import Archive
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import StagedChange, finish_staged_changes, staged_change
@@ -83,10 +83,8 @@ def ingest_deliveries(lake: Lake, files: DataFrame, replace_dates: bool = False)
     files = _sort_out(files, is_claimed, f"{faults}/unclaimed_files")
 
     def take_in(change: StagedChange, table: Table) -> None:
-        outcomes = written(Delivery(files, table, DIALECTS[table]).outcomes(), "delivery")
-        refused = outcomes.where(F.isnotnull("fault")).drop("usable_file", "row")
-        refused.write.parquet(f"{faults}/{table.name}")
-        rows = outcomes.where(F.isnotnull("row")).select("row.*", "file_path", INGEST_DATE)
+        outcomes = Delivery(files, table, DIALECTS[table]).sort_out(f"{faults}/{table.name}")
+        rows = good_rows(outcomes)
         if replace_dates:
             _replace(change, table, rows, rows, load_dates(rows))
         else:

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tierlake.functions.paths import folder_value
 from tierlake.functions.text import empty_as_null
 from tierlake.schemas import INGEST_DATE, Table
+from tierlake.session import written
 
 MAX_COLUMNS = 20480
 BOM = "\N{BYTE ORDER MARK}"
@@ -212,10 +213,20 @@ class Delivery:
         )
         return counted.withColumn("verdict", F.coalesce("file_fault", by_lines)).drop("file_fault")
 
+    def sort_out(self, faults_path: str) -> DataFrame:
+        """Parse each file once, store the faults at `faults_path`, and return all `outcomes`."""
+        outcomes = written(self.outcomes(), "delivery")
+        outcomes.where(F.isnotnull("fault")).drop("usable_file", "row").write.parquet(faults_path)
+        return outcomes
+
     def load(self, faults_path: str) -> DataFrame:
         """Store the faults at `faults_path` for the sender to fix, and return the good rows."""
-        self.faults().write.parquet(faults_path)
-        return self.rows().drop("file_size_bytes")
+        return good_rows(self.sort_out(faults_path))
+
+
+def good_rows(outcomes: DataFrame) -> DataFrame:
+    """The typed records among a delivery's `outcomes`, with their file's date and path."""
+    return outcomes.where(F.isnotnull("row")).select("row.*", INGEST_DATE, "file_path")
 
 
 def _value_kinds(files: DataFrame, dialect: Dialect) -> DataFrame:
