@@ -204,6 +204,18 @@ def test_a_stopped_daily_run_resumes_with_its_own_snapshots_and_load(lake, datab
     assert contents(lake) == resumed
 
 
+@pytest.mark.parametrize("stage", ["silver_to_gold", "publish"])
+def test_a_resumed_daily_run_publishes_and_reports_once(lake, database, stage):
+    with stopping(pipeline, stage):
+        pipeline.full_run(lake, database, shop.tables(lake.spark, DAY_2))
+    land(lake, PRODUCTS, frame(lake.spark, PRODUCTS, [(10, "Lamp", "Home", 100.0, DAY_3)]))
+    pipeline.resume(lake)
+    assert pipeline.resume(lake) == []
+    assert registered(lake.spark, database, GOLD).count() == 4
+    reports = lake.spark.read.parquet(f"{results_folder(lake)}/run_*")
+    assert reports.collect() == [(DAY_2, DAY_1, DAY_1, 14, 3, 3, 2, 6, 8, 8, 60.25, 4, True)]
+
+
 def test_a_stopped_gated_run_resumes_with_its_own_limit(lake):
     shop.stock(lake, DAY_1)
     land_orders(lake, shop.VALID_ORDERS, DAY_2)

@@ -21,23 +21,17 @@ from tierlake.plans.gold import silver_to_gold, write_gold
 from tierlake.plans.ingest import ingest, ingest_generated, land
 from tierlake.plans.progress import (
     Terms,
+    database_awaiting_report,
     is_aggregated,
     is_validated,
+    mark_reported,
+    promise_report,
     recorded_terms,
     started_at,
     take_up,
 )
 from tierlake.plans.silver import raw_to_silver, write_gated, write_validated
-from tierlake.schemas import (
-    CUSTOMERS,
-    GOLD,
-    INGEST_DATE,
-    ORDERS,
-    PRODUCTS,
-    QUARANTINE,
-    SILVER,
-    Table,
-)
+from tierlake.schemas import GOLD, INGEST_DATE, ORDERS, QUARANTINE, SILVER, Table
 from tierlake.session import unique_name
 from tierlake.sources.catalog import publish, registered, results_folder
 from tierlake.sources.lake import Lake
@@ -56,10 +50,11 @@ def full_run(
     Returns the run's stored report. A stage that fails raises, so the later ones do not run.
     """
     ingest(lake, tables)
+    date = latest_date(lake, ORDERS)
+    promise_report(lake, date, database)
     raw_to_silver(lake, rules=rules)
     silver_to_gold(lake)
-    publish(lake, database)
-    return audit_newest_load(lake, database, rules)
+    return _publish_and_audit(lake, database, date, recorded_terms(lake, date))
 
 
 def simulate_lake(
@@ -85,18 +80,23 @@ def simulate_lake(
     return planted, reconcile_tables(lake.spark, database, results_folder(lake), date)
 
 
-def audit_newest_load(lake: Lake, database: str, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
-    """Report on the newest load as the registered tables show it, and keep the report."""
-    used = {INGEST_DATE: ORDERS, "customers_date": CUSTOMERS, "products_date": PRODUCTS}
-    dates = {name: latest_date(lake, table) for name, table in used.items()}
+def _publish_and_audit(lake: Lake, database: str, date: str, terms: Terms) -> DataFrame:
+    """End a daily run: report on its load as the registered tables show it, and keep the report."""
+    publish(lake, database)
+    used = dict(terms.snapshots)
+    heading = [
+        F.lit(date).alias(INGEST_DATE),
+        F.lit(used["customer_id"]).alias("customers_date"),
+        F.lit(used["product_id"]).alias("products_date"),
+    ]
     layers = (
-        registered(lake.spark, database, table).where(F.col(INGEST_DATE) == dates[INGEST_DATE])
+        registered(lake.spark, database, table).where(F.col(INGEST_DATE) == date)
         for table in (ORDERS, SILVER, QUARANTINE, GOLD)
     )
-    heading = (F.lit(date).alias(name) for name, date in dates.items())
-    report = load_report(*layers, rules=rules).select(*heading, "*")
+    report = load_report(*layers, rules=terms.rules).select(*heading, "*")
     path = f"{results_folder(lake)}/{unique_name('run')}"
     report.write.parquet(path)
+    mark_reported(lake, date)
     return lake.spark.read.schema(report.schema).parquet(path)
 
 
@@ -171,11 +171,13 @@ def resume(
 
     A load that a run had taken up is finished with that run's rules, limit and snapshots. One that
     was only landed, or landed again, is processed as by `backfill`, with the arguments given here.
-    Loads that a later daily run has passed over stay as they are.
+    Loads that a later daily run has passed over stay as they are. A stopped `full_run` also gets
+    its tables published and its report stored.
     """
     finish_staged_changes(lake)
     recorded = {date: recorded_terms(lake, date) for date in (source or lake).dates(ORDERS)}
-    last_daily = max((d for d, terms in recorded.items() if terms and terms.snapshots), default="")
+    daily = {date: terms for date, terms in recorded.items() if terms and terms.snapshots}
+    last_daily = max(daily, default="")
     unfinished: dict[Terms, list[str]] = defaultdict(list)
     for date, terms in recorded.items():
         passed_over = date < last_daily and started_at(lake, date) is None
@@ -185,4 +187,7 @@ def resume(
         process_loads(lake, dates, source, terms)
     stale = [date for date in lake.dates(SILVER) if not is_aggregated(lake, date)]
     write_gold(lake, stale)
+    for date, terms in daily.items():
+        if database := database_awaiting_report(lake, date):
+            _publish_and_audit(lake, database, date, terms)
     return sorted(set(stale).union(*unfinished.values()))

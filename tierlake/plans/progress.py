@@ -74,6 +74,26 @@ def recorded_terms(lake: Lake, date: str) -> Terms | None:
     return Terms(rules_from(fields["rules"]), fields["max_reject_rate"], snapshots)
 
 
+def _report_marker(lake: Lake, date: str) -> str:
+    return f"{lake.root}/_reports_due/{checked_date(date)}"
+
+
+def promise_report(lake: Lake, date: str, database: str) -> None:
+    """Record that the load's run is not over until it is published in `database` and audited."""
+    lake.files.write(_report_marker(lake, date), database.encode())
+
+
+def mark_reported(lake: Lake, date: str) -> None:
+    lake.files.touch(_report_marker(lake, date))
+
+
+def database_awaiting_report(lake: Lake, date: str) -> str | None:
+    marker = _report_marker(lake, date)
+    if not lake.files.exists(marker):
+        return None
+    return lake.files.read(marker).decode() or None
+
+
 def hold(lake: Lake, date: str) -> None:
     lake.files.touch(f"{lake.folder(QUARANTINE, date)}/{_HELD_MARKER}")
 
