@@ -182,6 +182,26 @@ def test_one_large_order_file_is_read_by_several_tasks(spark, tmp_path):
             assert bag(rows) == expected and len(bag(rows.select(F.spark_partition_id()))) > 3
 
 
+def test_empty_and_hidden_files_on_disk_are_listed(lake, tmp_path):
+    inbox, folder = tmp_path / "in box", "raw/orders/ingest_date=2025-01-01"
+    names = ["good 100%.csv", "_draft.csv", ".partial.csv", "_old/a.csv", "b.csv._COPYING_"]
+    for name in names:
+        put(inbox, f"{folder}/{name}", f"{HEADER}\n1,2,3,4,\n")
+    for path in (f"{folder}/empty.csv", "_SUCCESS"):
+        put(inbox, path, "")
+    faults = ingest_deliveries(lake, read_delivered_files(lake.spark, str(inbox)))
+
+    def listed(kind, *columns):
+        name = F.substring_index("file_path", f"{folder}/", -1)
+        return bag(lake.spark.read.parquet(f"{faults}/{kind}").select(name, *columns))
+
+    assert lake.read(ORDERS).collect() == [(1, 2, 3, 4, None, "2025-01-01")]
+    refused = [("empty.csv", "empty"), ("_draft.csv", "hidden"), (".partial.csv", "hidden")]
+    assert listed(ORDERS.name, "fault") == bag(refused)
+    assert listed("unclaimed_files") == bag([("_old/a.csv",), ("b.csv._COPYING_",)])
+    assert listed("undated_files") == bag([("_SUCCESS",)])
+
+
 def test_external_raw_keeps_quoted_line_breaks_and_refuses_a_wrong_header(spark, tmp_path):
     put(tmp_path, "raw/orders/ingest_date=2025-01-01/orders.csv", f'{HEADER}\n1,2,3,4,"a\n""b"\n')
     put(tmp_path, "raw/orders/ingest_date=2025-01-02/orders.csv", f"{HEADER},quantity\n")

@@ -157,8 +157,10 @@ class Delivery:
         named_once = (
             F.col("width") - F.size(F.array_remove("header", name)) == 1 for name in table.columns
         )
-        file_fault = F.when(F.isnull("header"), "empty").when(
-            ~reduce(operator.and_, named_once), "bad_header"
+        file_fault = (
+            F.when(F.isnull("file_size_bytes"), "hidden")
+            .when(F.isnull("header"), "empty")
+            .when(~reduce(operator.and_, named_once), "bad_header")
         )
         split = _split_files(feed_files(files, table), dialect).withColumn("file_fault", file_fault)
 

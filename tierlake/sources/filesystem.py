@@ -36,6 +36,16 @@ class FileSystem:
     def data_files(self, folder: str) -> Iterator[str]:
         return (name for name in self.names(folder) if not name.startswith(("_", ".")))
 
+    def walk(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each file below `folder`, one folder at a time."""
+        for entry in self._fs.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                for path, size in self.walk(f"{folder}/{name}"):
+                    yield f"{name}/{path}", size
+            else:
+                yield name, entry.getLen()
+
     def modified_at(self, path: str) -> int | None:
         """Milliseconds since the epoch, or None if there is no such file."""
         if not self.exists(path):

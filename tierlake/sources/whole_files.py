@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ SPLIT_BYTES = 128 * 1024 * 1024
 
 _MAX_HEADER_BYTES = 64 * 1024
 
+# The names of files and folders that Spark may take for markers or unfinished copies.
+_MAY_BE_HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
+
 
 def header_line(files: FileSystem, path: str) -> str:
     """A file's first line that is not empty, without a byte-order mark."""
@@ -32,6 +37,18 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _overlooked(files: FileSystem, root: str, listing: DataFrame) -> DataFrame:
+    """The files that Spark's readers skip: empty ones, and hidden ones, whose `content` is null."""
+    suspects = [
+        {"file_path": path, "content": None if size else ""}
+        for path, size in files.walk(root)
+        if not size or _MAY_BE_HIDDEN.search(path)
+    ]
+    schema = pa.schema({"file_path": pa.string(), "content": pa.string()})
+    rows = listing.sparkSession.createDataFrame(pa.Table.from_pylist(suspects, schema))
+    return rows.join(listing.select("file_path"), "file_path", "left_anti")
+
+
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """Each non-empty file below `root`, as its relative `file_path` and its `content`."""
     return _listing(spark, root).drop("length")
@@ -44,10 +61,14 @@ def read_delivered_files(
 
     Such a file may be of any size. It becomes one row per line, which holds the header and that
     line. Its refused lines are therefore all numbered 1, and repeats of its header are skipped.
+
+    Empty and hidden files get a row too, so that a delivery accounts for them. Hidden ones, whose
+    name or folder begins with a dot or an underscore, may be half written and are not opened.
     """
     listing, files = _listing(spark, root), FileSystem(spark, root)
     # Only a filter on the length alone keeps Spark from opening a file.
-    parts = [listing.where(F.col("length") <= split_bytes).drop("length")]
+    small = listing.where(F.col("length") <= split_bytes).drop("length")
+    parts = [small, _overlooked(files, root, listing)]
     large = listing.where(F.col("length") > split_bytes).select("file_path", in_feed(ORDERS))
     for name, has_orders in large.collect():
         path = f"{root}/{name}"
