@@ -22,6 +22,7 @@ from tests.support import (
 )
 from tierlake.plans import current, pipeline
 from tierlake.plans.compaction import compact_silver
+from tierlake.plans.deliveries import ingest_deliveries
 from tierlake.plans.erasure import erase_customers
 from tierlake.plans.gold import merge_cumulative_gold
 from tierlake.plans.ingest import ingest_generated, land
@@ -116,6 +117,26 @@ def test_erasure_survives_a_stop_and_leaves_the_name_in_no_file(late_customer, d
         assert "Rui" not in (path.read_text() if content is None else str(content))
 
 
+def test_erasure_blanks_the_refused_lines_that_name_an_id(lake):
+    # These customers are made up for the test.
+    header, folder = ",".join(CUSTOMERS.columns), f"{CUSTOMERS.path}/{INGEST_DATE}={DAY_1}"
+    contents = [f"{header}\n99,Rui\n99,Rui\n990,Eva\n", "name;customer_id\nRui;099\n"]
+    files = [(f"{folder}/{number}.csv", content) for number, content in enumerate(contents)]
+    faults = ingest_deliveries(lake, frame(lake.spark, "file_path string, content string", files))
+    refused, ids = f"{faults}/{CUSTOMERS.name}", frame(lake.spark, "customer_id long", [(99,)])
+    before = bag(lake.spark.read.parquet(refused).drop("record"))
+    with stopping(FileSystem, "touch", when=lambda _, path: path.endswith("_READY"), after=True):
+        erase_customers(lake, ids)
+    erase_customers(lake, ids)
+
+    lines = lake.spark.read.parquet(refused)
+    assert bag(lines.drop("record")) == before
+    assert bag(lines.select("record")) == bag([(None,), (None,), (None,), ("990,Eva",)])
+    settled = set(local(refused).iterdir())
+    erase_customers(lake, ids)
+    assert set(local(refused).iterdir()) == settled
+
+
 @pytest.fixture
 def scattered(lake):
     ingest_generated(lake, orders=60_000, date=DAY_1)

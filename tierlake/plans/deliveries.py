@@ -8,14 +8,24 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierlake.functions.dates import strict_date
 from tierlake.functions.paths import folder_value
 from tierlake.operators.joins import lookup_join, measure_bytes
 from tierlake.operators.loads import gathered_by_date, load_dates
 from tierlake.plans.ingest import land
-from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, RECEIPTS, Table
-from tierlake.session import checkpoint, run_together, unique_name
+from tierlake.schemas import (
+    CUSTOMERS,
+    INGEST_DATE,
+    ORDERS,
+    PRODUCTS,
+    QUARANTINE,
+    RECEIPTS,
+    Table,
+    struct_of,
+)
+from tierlake.session import checkpoint, no_rows, run_together, unique_name
 from tierlake.sources.csv_files import PLAIN, QUOTED, Delivery, good_rows, in_feed
 from tierlake.sources.json_files import Archive
 from tierlake.sources.lake import Lake
@@ -24,9 +34,22 @@ from tierlake.sources.staging import StagedChange, finish_staged_changes, staged
 # How each feed's sender writes CSV.
 DIALECTS = {CUSTOMERS: QUOTED, PRODUCTS: QUOTED, ORDERS: PLAIN}
 
+_UNREADABLE = "quarantine/unreadable"
+
 
 def _faults_folder(lake: Lake, purpose: str) -> str:
-    return f"{lake.root}/quarantine/unreadable/{unique_name(purpose)}"
+    return f"{lake.root}/{_UNREADABLE}/{unique_name(purpose)}"
+
+
+def refused_lines(lake: Lake, table: Table) -> DataFrame:
+    """Each `record` that a delivery for `table` had refused, with its `folder` below the root."""
+    parent, schema = f"{lake.root}/{_UNREADABLE}", struct_of(record=StringType())
+    folders = (f"{parent}/{name}/{table.name}" for name in lake.files.names(parent))
+    if not (stored := list(filter(lake.files.exists, folders))):
+        return no_rows(lake.spark, schema.add("folder", StringType()))
+    delivery = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    folder = F.concat_ws("/", F.lit(_UNREADABLE), delivery, F.lit(table.name))
+    return lake.spark.read.schema(schema).parquet(*stored).withColumn("folder", folder)
 
 
 def _sort_out(files: DataFrame, wanted: Column, listing: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tierlake.operators.joins import lookup_join, measure_bytes
 from tierlake.operators.loads import fit_for_folders, load_dates
 from tierlake.operators.stacking import stacked
 from tierlake.plans.current import current_customers, customer_history
+from tierlake.plans.deliveries import refused_lines
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, RECEIPTS, SILVER, Table
 from tierlake.session import checkpoint, run_together
 from tierlake.sources.lake import Lake
@@ -43,13 +44,31 @@ class _Chosen:
         return self.marked(rows).withColumns(kept).drop("erased")
 
 
+def _blank_refused_lines(lake: Lake, change: StagedChange, chosen: _Chosen) -> None:
+    """Any field of a malformed line may be its id, so a line goes if any number in it is chosen."""
+    numbers = F.array_distinct(F.regexp_extract_all("record", F.lit("-?[0-9]+"), 0))
+    # Joining by a hash keeps a long line from being copied for each of its numbers.
+    line = F.xxhash64("record").alias("line")
+    mentions = refused_lines(lake, CUSTOMERS).select("folder", line, F.explode(numbers).alias("id"))
+    mentions = mentions.withColumn("customer_id", F.col("id").try_cast("bigint"))
+    exposed = checkpoint(chosen.marked(mentions, "inner").drop("id", "customer_id").distinct())
+    size = measure_bytes(exposed)
+    for (folder,) in exposed.select("folder").distinct().collect():
+        lines = lake.spark.read.parquet(f"{lake.root}/{folder}")
+        own = exposed.where(F.col("folder") == folder)
+        marked = lookup_join(lines.select("*", line), own, ["line"], "left", size)
+        blanked = marked.withColumn("record", F.when(F.isnull("erased"), F.col("record")))
+        change.replace_undated(folder, blanked.select(lines.columns))
+
+
 def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
     """Null the name and city of every `customer_id` in `ids`, a table of any size.
 
-    This covers Raw, its receipts, Silver, and the current and historical customer tables. Only
-    dates that still hold such a name or city are rewritten, so erasing again changes no date. The
-    new rows are staged first: a stop loses nothing, and a rerun finishes the work. Stored results
-    of ad-hoc statements and refused delivery lines are free text and are not searched.
+    This covers Raw, its receipts, Silver, and the current and historical customer tables. Refused
+    lines of customer files lose their text if they mention such an id, but stay listed. Only
+    folders with something to erase are rewritten, so erasing again changes no date. The new rows
+    are staged first: a stop loses nothing, and a rerun finishes the work. Stored results of ad-hoc
+    statements may have any shape and are not searched.
 
     Returns, per table and date of Raw customers and Silver, what is stored afterwards.
     """
@@ -64,6 +83,7 @@ def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
 
     with staged_change(lake, "erasure") as change:
         run_together(lake.spark, *(partial(stage, change, *e) for e in _NAME_AND_CITY.items()))
+        _blank_refused_lines(lake, change, chosen)
     for table in (current_customers(lake), customer_history(lake)):
         if table.version != NO_VERSION:
             table.write(chosen.blanked(table.read(), _NAME_AND_CITY[CUSTOMERS]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,7 @@ class StagedChange:
         self._lake = lake
         self._additions = Lake(lake.spark, f"{folder}/add")
         self._replacements = Lake(lake.spark, f"{folder}/replace")
+        self._undated = f"{folder}/undated"
         self._ready = f"{folder}/_READY"
         self._applied = f"{folder}/_APPLIED"
 
@@ -45,6 +47,10 @@ class StagedChange:
     def replace(self, table: Table, rows: DataFrame, dates: Iterable[str]) -> None:
         self._replacements.replace(table, rows, dates)
 
+    def replace_undated(self, path: str, rows: DataFrame) -> None:
+        """Replace the whole of a plain Parquet table, at `path` below the lake's root."""
+        rows.write.parquet(f"{self._undated}/{quote(path, safe='')}")
+
     def apply(self, layout: Layout | None = None) -> None:
         """Bring the lake up to date. `layout` arranges the replacing rows into files."""
         files = self._lake.files
@@ -57,6 +63,9 @@ class StagedChange:
             if dates:
                 rows = self._replacements.read(table, dates)
                 self._lake.replace(table, layout(rows) if layout else rows, dates)
+        for name in files.names(self._undated):
+            rows = self._lake.spark.read.parquet(f"{self._undated}/{name}")
+            rows.write.parquet(f"{self._lake.root}/{unquote(name)}", mode="overwrite")
         files.touch(self._applied)
 
     def _move_additions(self, table: Table) -> None:
