@@ -13,7 +13,8 @@ from tests.support import NO_BROADCASTS, bag, frame
 from tierlake.llm.common_prefixes import common_prefix_lengths
 from tierlake.llm.repeated_passages import remove_repeated_passages
 from tierlake.llm.suffix_ranks import rank_repeated_suffixes
-from tierlake.llm.tables import workspace
+from tierlake.llm.suffix_sample import sample_windows
+from tierlake.llm.tables import keyed, workspace
 from tierlake.session import temporary_settings
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
@@ -61,6 +62,18 @@ def test_texts_of_two_letters_match_brute_force(spark, length, seed_bytes, more)
         assert bag(found) == bag(expected)
 
 
+def test_copies_of_a_passage_need_no_windows_for_its_excerpts(spark):
+    def count(rows):
+        with workspace(spark, "test") as work:
+            windows = sample_windows(keyed(documents(spark, rows)), 400, work)
+            return windows.where("doc_id < 30").count()
+
+    passage = prose("passage", 300)[:900]
+    copies = [(n, passage) for n in range(30)]
+    excerpts = [(100 + n, passage[5 * n : 5 * n + 600]) for n in range(1, 41)]
+    assert count(copies + excerpts) <= count(copies) + 2 * len(excerpts)
+
+
 def test_ranks_follow_the_order_of_the_bytes_even_when_a_tie_spans_tasks(spark):
     rng = random.Random(0)
     windows = [bytes(rng.choices(b"\0a\xff", k=5)) for _ in range(400)] + [b"aaaaa"] * 400
