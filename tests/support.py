@@ -100,6 +100,22 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run `job`, and return Spark's metrics for each stage that it started."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for started in jobs for stage in started.stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, bag, frame, plan_of
 from tierlake.operators.dimensions import Dimension
+from tierlake.operators.enrich import enrich
 from tierlake.operators.joins import BROADCAST_LIMIT, HotKeys, lookup_join, measure_bytes
 from tierlake.session import temporary_settings
 
@@ -108,3 +109,38 @@ def test_marking_against_more_snapshots_than_fit_in_one_word(spark, session):
         dimension = Dimension.measure("thing", "id", frame(spark, schema, listed * 2))
         marked = dimension.mark(frame(spark, schema, facts), "listed")
         assert bag(marked) == bag((*fact, fact in listed) for fact in facts)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_long_history_of_small_snapshots_does_not_shuffle_the_facts(spark, how):
+    days = [str(datetime.date(2025, 1, 1) + datetime.timedelta(n)) for n in range(70)]
+    rng = random.Random(3)
+    listed = [
+        (key, rng.choice(["a", "b", None]), day)
+        for day in days[1:]
+        for key in [3, *rng.choices([None, 1, 2], k=4)]
+    ]
+    facts = [(key, day) for key in (None, 1, 2, 4) for day in days]
+    expected = []
+    for fact in facts:
+        found = [(*fact, value) for key, value, day in listed if (key, day) == fact]
+        expected += found or ([(*fact, None)] if how == "left" else [])
+    rows = frame(spark, "id long, value string, ingest_date string", listed)
+    dimension = Dimension.measure("thing", "id", rows)
+    with temporary_settings(spark, {BROADCAST_LIMIT: str(dimension.size // 2)}):
+        joined = dimension.attach(frame(spark, "id long, ingest_date string", facts), how)
+        assert "Exchange hashpartitioning" not in plan_of(joined)
+        assert bag(joined) == bag(expected)
+
+
+def test_broadcast_attributes_are_attached_after_the_shuffle(spark):
+    def dimension(name, rows):
+        columns = [f"id AS {name}_id", f"-id AS {name}", "'2025-01-01' AS ingest_date"]
+        return Dimension.measure(name, f"{name}_id", spark.range(rows).selectExpr(*columns))
+
+    facts = frame(spark, "few_id long, many_id long, ingest_date string", [(1, 2, "2025-01-01")])
+    with temporary_settings(spark, {BROADCAST_LIMIT: "1000"}):
+        joined = enrich(facts, [dimension("few", 3), dimension("many", 500)])
+        plan = plan_of(joined)
+        assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+        assert bag(joined) == bag([(1, 2, "2025-01-01", -1, -2)])

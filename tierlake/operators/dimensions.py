@@ -19,7 +19,7 @@ from tierlake.operators.joins import (
     row_bytes,
 )
 from tierlake.schemas import INGEST_DATE
-from tierlake.session import checkpoint
+from tierlake.session import checkpoint, written
 
 SNAPSHOT = "_snapshot"
 
@@ -125,9 +125,8 @@ class Dimension:
         Most keys recur in every snapshot, so a long history folds to the size of one snapshot.
         """
         word, bit = _word_and_bit(self.snapshot_in_force())
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
         words = [
-            F.bit_or(F.when(word == index, mask)).alias(f"_listed_in_{index}")
+            F.bit_or(F.when(word == index, _mask(bit))).alias(f"_listed_in_{index}")
             for index in range(len(self.snapshots) // _WORD_BITS + 1)
         ]
         listings = self.rows.where(F.isnotnull(self.key)).groupBy(self.key).agg(*words)
@@ -164,19 +163,63 @@ class Dimension:
             .drop(SNAPSHOT, *words)
         )
 
+    @cached_property
+    def _versions(self) -> tuple[DataFrame, int] | None:
+        """The rows with a bit for each snapshot that has them, and their size.
+
+        Most rows recur unchanged, so a history that is too large to broadcast may fit in this
+        form. None if it fits as it is, or in neither form.
+        """
+        limit = broadcast_limit(self.rows.sparkSession)
+        if not max((each.row_bytes for each in self.snapshots), default=0) <= limit < self.size:
+            return None
+        columns = [self.key, *self.attributes]
+        word, bit = _word_and_bit(self.snapshot_in_force())
+        versions = written(
+            self.rows.repartition(*columns)
+            .groupBy(*columns, INGEST_DATE)
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(*columns, "_copies", word.alias("_word"))
+            .agg(F.bit_or(_mask(bit)).alias("_listed_in"))
+            .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+            .drop("_copies"),
+            "versions",
+        )
+        size = measure_bytes(versions)
+        return (versions, size) if size <= limit else None
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Can the attributes be attached without shuffling the facts?"""
+        return self.size <= broadcast_limit(self.rows.sparkSession) or self._versions is not None
+
     def attach(
         self, facts: DataFrame, how: str = "inner", hot_keys: HotKeys | None = None
     ) -> DataFrame:
         """Add the dimension's attributes, giving one row per fact and matching dimension row."""
+        null_safe = any(snapshot.lists_null for snapshot in self.snapshots)
+        if self._versions is not None:
+            return self._attach_versions(facts, how, null_safe)
         keys, lookup = [self.key], self.rows
         if not self.pinned:
             keys.append(SNAPSHOT)
             position = self.snapshot_in_force()
             facts, lookup = (rows.withColumn(SNAPSHOT, position) for rows in (facts, lookup))
-        null_safe = any(snapshot.lists_null for snapshot in self.snapshots)
         lookup = lookup.drop(INGEST_DATE)
         return lookup_join(facts, lookup, keys, how, self.size, hot_keys, null_safe).drop(SNAPSHOT)
 
+    def _attach_versions(self, facts: DataFrame, how: str, null_safe: bool) -> DataFrame:
+        versions, size = self._versions
+        word, bit = _word_and_bit(self.snapshot_in_force())
+        facts = facts.withColumns({"_word": word, "_bit": bit})
+        keys, in_force = [self.key, "_word"], F.bit_get("_listed_in", "_bit") == 1
+        joined = lookup_join(facts, versions, keys, how, size, NO_HOT_KEYS, null_safe, [in_force])
+        return joined.drop("_word", "_bit", "_listed_in")
+
 
 def _word_and_bit(position: Column) -> tuple[Column, Column]:
     return (position / _WORD_BITS).cast("int"), position % _WORD_BITS
+
+
+def _mask(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)

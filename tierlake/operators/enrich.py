@@ -23,16 +23,22 @@ def enrich(
 
     An attribute whose name is used twice gets its dimension's name as a suffix, so the customer's
     and the product's `name` become `name_customer` and `name_product`.
+
+    Attributes widen every later shuffle, so the dimensions that need one are joined before those
+    that are broadcast, and the largest of them last. The columns keep the order of `dimensions`.
     """
     hot_keys = hot_keys or HotKeys(facts, [dimension.key for dimension in dimensions])
     uses = Counter(facts.columns + [name for each in dimensions for name in each.attributes])
+    renamed = []
     for dimension in dimensions:
         suffixed = {
             name: f"{name}_{dimension.name}" for name in dimension.attributes if uses[name] > 1
         }
-        renamed = dimension.reduced_to(dimension.rows.withColumnsRenamed(suffixed))
-        facts = renamed.attach(facts, "left" if dimension.name in optional else how, hot_keys)
-    return facts
+        renamed.append(dimension.reduced_to(dimension.rows.withColumnsRenamed(suffixed)))
+    columns = facts.columns + [name for each in renamed for name in each.attributes]
+    for dimension in sorted(renamed, key=lambda each: (each.is_broadcast, each.size)):
+        facts = dimension.attach(facts, "left" if dimension.name in optional else how, hot_keys)
+    return facts.select(columns)
 
 
 def with_line_total(sales: DataFrame) -> DataFrame:

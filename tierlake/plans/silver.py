@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
-from tierlake.operators.loads import fit_for_folders, gathered_by_date
+from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders, gathered_by_date
 from tierlake.operators.quality import ORDER_RULES, Rule, Validation
 from tierlake.plans.progress import Terms, hold, take_up
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
-from tierlake.session import run_together
+from tierlake.session import run_together, temporary_settings
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, latest_date
 
@@ -48,6 +48,12 @@ def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -
     lake.replace(QUARANTINE, _quarantine_rows(validation.precounted()), dates)
 
 
+def write_silver(lake: Lake, sales: DataFrame, dates: Sequence[str]) -> None:
+    """Replace Silver of `dates` with the sales."""
+    with temporary_settings(lake.spark, UNSORTED_WRITES):
+        lake.replace(SILVER, fit_for_folders(sales, dates), dates)
+
+
 def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine and Silver of `dates`.
 
@@ -55,11 +61,12 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     """
     take_up(lake, dates, Terms.of(validation))
     validation = validation.precounted()
-    run_together(
-        lake.spark,
-        partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
-        partial(lake.replace, SILVER, fit_for_folders(validation.sales(), dates), dates),
-    )
+    with temporary_settings(lake.spark, UNSORTED_WRITES):
+        run_together(
+            lake.spark,
+            partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
+            partial(lake.replace, SILVER, fit_for_folders(validation.sales(), dates), dates),
+        )
 
 
 def raw_to_silver(
@@ -101,7 +108,7 @@ def write_gated(
     # A load that an earlier run published and this one holds is withdrawn: its date is emptied.
     never_published = set(held).difference(lake.dates(SILVER))
     sales = validation.of(validation.rows.where(~in_held_load)).sales()
-    lake.replace(SILVER, fit_for_folders(sales, dates), sorted(set(dates) - never_published))
+    write_silver(lake, sales, sorted(set(dates) - never_published))
     for date in held:
         hold(lake, date)
 
