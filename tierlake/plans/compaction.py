@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,15 +12,14 @@ from pyspark.sql.types import LongType, StringType
 
 from tierlake.functions.money import from_cents, line_cents, total
 from tierlake.functions.paths import folder_value
+from tierlake.operators.loads import UNSORTED_WRITES
 from tierlake.schemas import INGEST_DATE, SILVER, struct_of
-from tierlake.session import no_rows
+from tierlake.session import no_rows, temporary_settings
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import finish_staged_changes, staged_change
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_RUN_LENGTH = 1024
-
 
 def _file_sizes(lake: Lake) -> DataFrame:
     """Silver's data `files` and their `bytes` per date, from the listing alone."""
@@ -37,23 +35,23 @@ def _file_sizes(lake: Lake) -> DataFrame:
 
 
 def _into_files(file_counts: dict[str, int], rows: DataFrame) -> DataFrame:
-    """Deal each date's rows out to its number of files, with one task per file.
+    """Give each date one task per file. A task reads its share itself, so no row is shuffled."""
+    shares = (rows.where(F.col(INGEST_DATE) == date).coalesce(n) for date, n in file_counts.items())
+    return reduce(DataFrame.union, shares)
 
-    Rows travel in runs of neighbours, which compress better than scattered ones. Their place in
-    the input file decides where they go, so even identical rows spread evenly.
-    """
-    *first_files, all_files = accumulate(file_counts.values(), initial=0)
-    shares = pa.table(
-        {INGEST_DATE: [*file_counts], "_first": first_files, "_count": [*file_counts.values()]}
-    )
-    run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_LENGTH))
-    file_number = (F.col("_first") + F.pmod("_run", "_count")).cast("int")
-    return (
-        rows.withColumn("_run", run)
-        .join(F.broadcast(rows.sparkSession.createDataFrame(shares)), INGEST_DATE)
-        .repartitionById(all_files, file_number)
-        .select(rows.columns)
-    )
+
+def _merge(lake: Lake, file_counts: dict[str, int], target_bytes: int) -> None:
+    settings = UNSORTED_WRITES | {
+        # Each file below the target is read whole and by itself, whatever the cluster's size.
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": str(target_bytes),
+        # Dates of one file each would otherwise all be written by the same task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    layout = partial(_into_files, file_counts)
+    with temporary_settings(lake.spark, settings):
+        with staged_change(lake, "compaction", layout) as change:
+            change.replace(SILVER, layout(lake.read(SILVER, file_counts)), file_counts)
 
 
 def _worth_merging(sizes: pa.Table, target_bytes: int) -> dict[str, int]:
@@ -76,8 +74,7 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
     finish_staged_changes(lake)
     before = after = _file_sizes(lake).toArrow()
     while file_counts := _worth_merging(after, target_bytes):
-        with staged_change(lake, "compaction", partial(_into_files, file_counts)) as change:
-            change.replace(SILVER, lake.read(SILVER, file_counts), file_counts)
+        _merge(lake, file_counts, target_bytes)
         previous, after = after, _file_sizes(lake).toArrow()
         if pc.sum(after["files"]) == pc.sum(previous["files"]):
             break
