@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.loads import as_landed, gathered_by_date, load_dates
+from tierlake.operators.loads import (
+    UNSORTED_WRITES,
+    as_landed,
+    fit_for_folders,
+    gathered_by_date,
+    load_dates,
+)
 from tierlake.operators.quality import Validation
 from tierlake.schemas import ORDERS, QUARANTINE, SILVER, Table
 from tierlake.session import cached
@@ -22,6 +28,7 @@ class SilverStream(StreamJob):
     """
 
     name = "silver"
+    settings = UNSORTED_WRITES
 
     def __init__(self, lake: Lake, orders: DataFrame, snapshots: RawSource | None = None):
         super().__init__(lake, orders)
@@ -32,10 +39,12 @@ class SilverStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         def outputs() -> dict[Table, DataFrame]:
-            dimensions = dimensions_in_force(self._snapshots, load_dates(batch))
-            validation = Validation(batch, dimensions).precounted()
-            layers = {QUARANTINE: validation.rejected(), SILVER: validation.sales()}
-            return {table: gathered_by_date(rows) for table, rows in layers.items()}
+            dates = load_dates(batch)
+            validation = Validation(batch, dimensions_in_force(self._snapshots, dates)).precounted()
+            return {
+                QUARANTINE: gathered_by_date(validation.rejected()),
+                SILVER: fit_for_folders(validation.sales(), dates),
+            }
 
         with cached(batch):
             append_once(self.lake, f"{self.folder}/appends/{number}", outputs)
