@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tierlake.functions.money import from_cents, line_cents, total
 from tierlake.functions.text import is_filled
 from tierlake.operators.joins import lookup_join, measure_bytes
-from tierlake.operators.loads import fit_for_folders, load_dates
+from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders, load_dates
 from tierlake.operators.stacking import stacked
 from tierlake.plans.current import current_customers, customer_history
 from tierlake.plans.deliveries import refused_lines
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, RECEIPTS, SILVER, Table
-from tierlake.session import checkpoint, run_together
+from tierlake.session import checkpoint, run_together, temporary_settings
 from tierlake.sources.lake import Lake
 from tierlake.sources.staging import StagedChange, finish_staged_changes, staged_change
 from tierlake.sources.versioned import NO_VERSION
@@ -81,7 +81,7 @@ def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
             rows = chosen.blanked(lake.read(table, dates), columns)
             change.replace(table, fit_for_folders(rows, dates), dates)
 
-    with staged_change(lake, "erasure") as change:
+    with temporary_settings(lake.spark, UNSORTED_WRITES), staged_change(lake, "erasure") as change:
         run_together(lake.spark, *(partial(stage, change, *e) for e in _NAME_AND_CITY.items()))
         _blank_refused_lines(lake, change, chosen)
     for table in (current_customers(lake), customer_history(lake)):

@@ -31,7 +31,8 @@ class StagedChange:
     def __init__(self, lake: Lake, folder: str):
         self._lake = lake
         self._additions = Lake(lake.spark, f"{folder}/add")
-        self._replacements = Lake(lake.spark, f"{folder}/replace")
+        # These files never enter the lake, so they can be packed more tightly than its own.
+        self._replacements = Lake(lake.spark, f"{folder}/replace", parquet_codec="zstd")
         self._undated = f"{folder}/undated"
         self._ready = f"{folder}/_READY"
         self._applied = f"{folder}/_APPLIED"
