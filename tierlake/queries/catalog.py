@@ -13,10 +13,15 @@ from tierlake.audits.reconciliation import (
     reconcile_tables,
     registered_rows,
 )
-from tierlake.operators.loads import fit_for_folders
 from tierlake.operators.quality import Validation, joined_reasons
 from tierlake.plans.gold import silver_to_gold, write_gold
-from tierlake.plans.silver import raw_to_silver, validate_loads, write_quarantine, write_validated
+from tierlake.plans.silver import (
+    raw_to_silver,
+    validate_loads,
+    write_quarantine,
+    write_silver,
+    write_validated,
+)
 from tierlake.queries import shared_sql as sql
 from tierlake.queries.inputs import landed_lake, new_lake
 from tierlake.schemas import GOLD, INGEST_DATE, ORDERS, QUARANTINE, REASONS, SILVER, struct_of
@@ -141,7 +146,7 @@ def reconcile_gold_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, and explain load by load the gap between their revenues."""
     extract, lake = Extract(spark, data_dir), new_lake(spark)
     dates = extract.dates(ORDERS)
-    lake.replace(SILVER, fit_for_folders(validate_loads(extract, dates).sales(), dates), dates)
+    write_silver(lake, validate_loads(extract, dates).sales(), dates)
     write_gold(lake, dates)
     return reconcile_revenue(lake.read(SILVER), lake.read(GOLD))
 
