@@ -7,11 +7,11 @@ the share of labelled products predicted correctly is a true held-out accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import empty_as_null, is_filled
-from tierlake.operators.joins import HotKeys, lookup_join
+from tierlake.operators.joins import UNBOUNDED, HotKeys, lookup_join
 from tierlake.session import checkpoint, shuffle_partitions
 
 # A feature counts as if it had also been seen this often with the overall mix of categories.
@@ -31,17 +31,62 @@ def _features() -> Column:
     return F.array_compact(F.array_union(others, F.coalesce(words, others)))
 
 
+def _with_own_counts(featured: DataFrame, labelled: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Each item's features, with how often its product had each label: with the feature, and ever.
+
+    The labels stay packed in one row, so these joins do not grow with their number.
+    """
+    own = (
+        labelled.groupBy("product_id", "feature", "label")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("product_id", "feature")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("by_self"))
+    )
+    own_labels = own.where(F.col("feature") == _EVERY_PRODUCT).select(
+        "product_id",
+        F.col("by_self").alias("own_labels"),
+        F.aggregate(F.map_values("by_self"), F.lit(0).cast("bigint"), lambda a, b: a + b).alias(
+            "own_rows"
+        ),
+    )
+    asked = featured.select(*_ITEM, "feature").distinct()
+    asked = lookup_join(asked, own, ["product_id", "feature"], "left", UNBOUNDED, hot_keys)
+    return lookup_join(asked, own_labels, ["product_id"], "left", UNBOUNDED, hot_keys)
+
+
+def _evidence(featured: DataFrame) -> DataFrame:
+    """Per item, feature and label: how often other products had both, and the label's `prior`."""
+    labelled = featured.where(is_filled(F.col("label")))
+    model = checkpoint(labelled.groupBy("feature", "label").agg(F.sum("count").alias("by_all")))
+    labels = model.where(F.col("feature") == _EVERY_PRODUCT)
+    all_rows = labels.agg(F.sum("by_all")).first()[0] or 0
+    model = lookup_join(model, labels.selectExpr("label", "by_all AS label_rows"), ["label"])
+
+    hot_keys = HotKeys(featured, ["feature", "product_id"])
+    asked = _with_own_counts(featured, labelled, hot_keys)
+    # Grouping the items now spares the scores a shuffle of one row per item and label.
+    asked = asked.repartition(shuffle_partitions(featured.sparkSession), *_ITEM)
+
+    def by_others(counted: str, own: str) -> Column:
+        return F.col(counted) - F.zeroifnull(F.try_element_at(own, "label"))
+
+    other_rows = all_rows - F.zeroifnull("own_rows")
+    return (
+        lookup_join(asked, model, ["feature"], hot_keys=hot_keys)
+        .withColumn("seen", by_others("by_all", "by_self"))
+        .withColumn("prior", F.try_divide(by_others("label_rows", "own_labels"), other_rows))
+        .where(F.col("seen") > 0)
+    )
+
+
 def _best_labels(evidence: DataFrame) -> DataFrame:
     """Each item's likeliest label, from how often other products had each feature and label."""
-    seen = F.col("seen")
+    seen, prior = F.col("seen"), F.col("prior")
     is_prior = F.col("feature") == _EVERY_PRODUCT
-    label_rows = F.sum(F.when(is_prior, seen))
-    with_totals = evidence.withColumn("all_rows", label_rows.over(Window.partitionBy(*_ITEM)))
-    prior = label_rows.over(Window.partitionBy(*_ITEM, "label")) / F.col("all_rows")
     term = F.when(is_prior, F.log(prior)).otherwise(F.log1p(seen / (SMOOTHING * prior)))
     # Whole numbers add up to the same score in any order, so ties always fall the same way.
     scores = (
-        with_totals.withColumn("term", F.floor(term * _SCORE_SCALE))
+        evidence.withColumn("term", F.floor(term * _SCORE_SCALE))
         .groupBy(*_ITEM, "label")
         .agg(F.sum("term").alias("score"))
     )
@@ -60,21 +105,7 @@ def fill_categories(products: DataFrame) -> DataFrame:
         .groupBy(*_ITEM, "feature", F.col("category").alias("label"))
         .count()
     )
-    labelled = featured.where(is_filled(F.col("label")))
-    model = labelled.groupBy("feature", "label").agg(F.sum("count").alias("by_all"))
-    own = labelled.groupBy("product_id", "feature", "label").agg(F.sum("count").alias("by_self"))
-
-    hot_keys = HotKeys(featured, ["feature", "product_id"])
-    # Grouping the items now spares the windows a shuffle of one row per feature and label.
-    asked = featured.repartition(shuffle_partitions(products.sparkSession), *_ITEM)
-    asked = asked.select(*_ITEM, "feature").distinct()
-    counts = lookup_join(asked, model, ["feature"], hot_keys=hot_keys)
-    evidence = (
-        lookup_join(counts, own, ["product_id", "feature", "label"], "left", hot_keys=hot_keys)
-        .withColumn("seen", F.col("by_all") - F.coalesce("by_self", F.lit(0)))
-        .where(F.col("seen") > 0)
-    )
     filled = F.coalesce(empty_as_null(F.col("category")), F.col("predicted_category"))
-    return lookup_join(described, _best_labels(evidence), _ITEM, "left").select(
+    return lookup_join(described, _best_labels(_evidence(featured)), _ITEM, "left").select(
         *products.columns, "predicted_category", filled.alias("filled_category")
     )
