@@ -20,7 +20,7 @@ from tierlake.operators.versions import (
     snapshot_history,
 )
 from tierlake.schemas import CUSTOMERS, ORDERS, Table, struct_of
-from tierlake.session import run_together
+from tierlake.session import run_together, small_sorts, temporary_settings
 from tierlake.sources.keyed import KeyedTable
 from tierlake.sources.lake import Lake
 from tierlake.sources.versioned import NO_VERSION, BucketedTable, VersionedTable
@@ -69,11 +69,13 @@ def merge_orders(lake: Lake, loads: DataFrame) -> DataFrame:
     table, has_id = current_orders(lake), F.isnotnull("order_id")
     identified, without_id = loads.where(has_id), loads.where(~has_id)
     arriving = newest_rows(identified, "order_id", ORDER_PRECEDENCE, "first_load", "last_load")
-    run_together(
-        lake.spark,
-        lambda: table.add(arriving),
-        lambda: lake.replace(ORDERS_WITHOUT_ID, gathered_by_date(without_id), load_dates(loads)),
-    )
+    dates, settings = load_dates(loads), small_sorts(lake.spark, loads.count() + table.stored_rows)
+    with temporary_settings(lake.spark, settings):
+        run_together(
+            lake.spark,
+            lambda: table.add(arriving),
+            lambda: lake.replace(ORDERS_WITHOUT_ID, gathered_by_date(without_id), dates),
+        )
     return table.read()
 
 
