@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import today
 from tierlake.operators import synthetic
-from tierlake.operators.loads import fit_for_folders, load_dates, stamped
+from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders, load_dates, stamped
 from tierlake.operators.stacking import stacked
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, RAW_TABLES, Table
-from tierlake.session import run_together
+from tierlake.session import run_together, temporary_settings
 from tierlake.sources.lake import Lake
 
 
@@ -31,7 +31,8 @@ def land_on(lake: Lake, table: Table, rows: DataFrame, date: str) -> None:
 
 def ingest(lake: Lake, tables: Mapping[Table, DataFrame]) -> None:
     """Land several tables side by side."""
-    run_together(lake.spark, *(partial(land, lake, *entry) for entry in tables.items()))
+    with temporary_settings(lake.spark, UNSORTED_WRITES):
+        run_together(lake.spark, *(partial(land, lake, *entry) for entry in tables.items()))
 
 
 def ingest_generated(
@@ -73,19 +74,29 @@ def land_generated_orders(
 
 
 def raw_inventory(lake: Lake, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
-    """What each Raw folder holds: its records, and the null and distinct ids among them."""
+    """What each Raw folder holds: its records, and the null and distinct ids among them.
+
+    Ids are counted exactly, as bits of 64-bit words, so neighbouring ids share one entry in memory.
+    """
     ids = {
         table.path.rpartition("/")[2]: lake.read(table).select(
             INGEST_DATE, F.col(table.columns[0]).alias("id")
         )
         for table in tables
     }
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("id", F.lit(64)).cast("int"))
     return (
         stacked("table_name", ids)
+        .groupBy("table_name", INGEST_DATE, F.shiftright("id", 6))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull("id")).alias("nulls"),
+            F.bit_or(bit).alias("word"),
+        )
         .groupBy("table_name", INGEST_DATE)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("id")).alias("null_ids"),
-            F.count_distinct("id").alias("distinct_ids"),
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_ids"),
+            F.sum(F.zeroifnull(F.bit_count("word"))).alias("distinct_ids"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierlake.operators.loads import load_dates
+from tierlake.operators.loads import UNSORTED_WRITES, load_dates
 from tierlake.schemas import Table
 from tierlake.session import no_rows, run_together, temporary_settings
 from tierlake.sources.lake import COMPLETE_MARKER, Lake
@@ -136,6 +136,7 @@ def feed_history(job: StreamJob, feeds: Mapping[Table, DataFrame], runs: int = 2
                 partial(lake.replace, table, rows, dates[table] & instalment)
                 for table, rows in feeds.items()
             ]
-            run_together(lake.spark, *landings)
+            with temporary_settings(lake.spark, UNSORTED_WRITES):
+                run_together(lake.spark, *landings)
             job.catch_up()
     return job.result()
