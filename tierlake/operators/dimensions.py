@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierlake.functions.dates import calendar_position
 from tierlake.operators.joins import (
@@ -24,6 +25,7 @@ from tierlake.session import checkpoint, written
 SNAPSHOT = "_snapshot"
 
 _WORD_BITS = 64
+_BITMAP_BYTES = 40
 _SKETCH_SIZE = 1000
 _FEW_COPIES = 8
 
@@ -141,6 +143,32 @@ class Dimension:
         """Are even the keys alone too large to broadcast?"""
         return self._listings[1] > broadcast_limit(self.rows.sparkSession)
 
+    @cached_property
+    def _bitmaps(self) -> tuple[DataFrame, int] | None:
+        """Per snapshot, a row with a bit for each of 64 neighbouring keys, and their size.
+
+        None if the keys can be broadcast as they are, or are too scattered to fit in this form.
+        """
+        limit = broadcast_limit(self.rows.sparkSession)
+        plain = sum(snapshot.key_bytes for snapshot in self.snapshots)
+        if not plain / _WORD_BITS <= limit < plain:
+            return None
+        block, bit = _block_and_bit(self.key)
+        keys = self.rows.where(F.isnotnull(self.key))
+        keys = keys.withColumns({"_block": block, SNAPSHOT: self.snapshot_in_force()})
+        blocks = keys.agg(F.approx_count_distinct(F.xxhash64("_block", SNAPSHOT))).first()[0]
+        if blocks * _BITMAP_BYTES > limit:
+            return None
+        bitmaps = keys.groupBy("_block", SNAPSHOT).agg(F.bit_or(_mask(bit)).alias("_bitmap"))
+        bitmaps = written(bitmaps, "bitmaps")
+        size = measure_bytes(bitmaps)
+        return (bitmaps, size) if size <= limit else None
+
+    def has_bitmaps_for(self, facts: DataFrame) -> bool:
+        """Are these facts marked by broadcast bitmaps? That takes whole numbers as keys."""
+        kinds = (rows.schema[self.key].dataType for rows in (facts, self.rows))
+        return all(isinstance(kind, IntegralType) for kind in kinds) and self._bitmaps is not None
+
     def missing(self, uses: DataFrame) -> MissingKeys:
         """Those of the distinct pairs of key and `ingest_date` in `uses` that are not listed."""
         marked = self.mark(uses.select(self.key, INGEST_DATE), "_listed", NO_HOT_KEYS)
@@ -149,18 +177,24 @@ class Dimension:
 
     def mark(self, facts: DataFrame, flag: str, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add a boolean `flag`: is the fact's key listed? Repeated keys never multiply facts."""
-        listings, size = self._listings
-        words = listings.columns[1:]
-        word, bit = _word_and_bit(F.col(SNAPSHOT))
+        if self.has_bitmaps_for(facts):
+            lookup, size = self._bitmaps
+            block, bit = _block_and_bit(self.key)
+            facts = facts.withColumns({"_block": block, SNAPSHOT: self.snapshot_in_force()})
+            keys, words, word = ["_block", SNAPSHOT], ["_bitmap"], F.lit(0)
+        else:
+            lookup, size = self._listings
+            keys, words = [self.key], lookup.columns[1:]
+            word, bit = _word_and_bit(F.col(SNAPSHOT))
         with_null = [place for place, each in enumerate(self.snapshots, 1) if each.lists_null]
         listed = F.when(F.isnull(self.key), F.col(SNAPSHOT).isin(with_null)).otherwise(
             F.bit_get(F.get(F.array(*words), word), bit).eqNullSafe(1)
         )
         return (
-            lookup_join(facts, listings, [self.key], "left", size, hot_keys, null_safe=False)
+            lookup_join(facts, lookup, keys, "left", size, hot_keys, null_safe=False)
             .withColumn(SNAPSHOT, self.snapshot_in_force())
             .withColumn(flag, listed)
-            .drop(SNAPSHOT, *words)
+            .drop(SNAPSHOT, "_block", *words)
         )
 
     @cached_property
@@ -221,5 +255,10 @@ def _word_and_bit(position: Column) -> tuple[Column, Column]:
     return (position / _WORD_BITS).cast("int"), position % _WORD_BITS
 
 
+def _block_and_bit(key: str) -> tuple[Column, Column]:
+    number = F.col(key).cast("bigint")
+    return F.shiftright(number, 6), F.pmod(number, F.lit(_WORD_BITS)).cast("int")
+
+
 def _mask(bit: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
