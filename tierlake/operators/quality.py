@@ -155,11 +155,14 @@ class Validation:
         return self._marked().where(~self._fails_any()).select(self.rows.columns)
 
     def _enriched(self, dimensions: Sequence[Dimension]) -> DataFrame:
-        # Inner joins enforce the foreign keys themselves, so the rows need no marking first.
+        # Inner joins enforce the foreign keys themselves. Marking only spares the shuffles of a
+        # large dimension the rows that would be dropped after them.
         rows = self.rows
         for rule in self.rules:
             if isinstance(rule, ValueRule):
                 rows = rows.where(~rule.fails())
+            elif (dimension := self.dimensions[rule.dimension]).has_bitmaps_for(rows):
+                rows = dimension.mark(rows, rule.flag).where(~rule.fails()).drop(rule.flag)
         unchecked = self.dimensions.keys() - {rule.dimension for rule in self._key_rules}
         return enrich(rows, dimensions, "inner", self.hot_keys, optional=unchecked)
 
