@@ -7,12 +7,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.loads import gathered_by_date, load_dates
+from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders, gathered_by_date, load_dates
 from tierlake.operators.quality import ORDER_RULES, Rule, Validation
 from tierlake.plans.gold import write_gold
 from tierlake.plans.progress import is_aggregated, is_held, is_validated, recorded_terms, started_at
 from tierlake.schemas import GOLD, QUARANTINE, REASONS, SILVER
-from tierlake.session import run_together, written
+from tierlake.session import run_together, temporary_settings, written
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, newest_dimensions
 from tierlake.sources.staging import finish_staged_changes, staged_change
@@ -48,11 +48,14 @@ def replay_quarantine(lake: Lake, source: RawSource | None = None) -> DataFrame:
     if dates := load_dates(released):
         rejects = reduce(DataFrame.union, (recheck.rejected() for recheck in rechecks))
         remaining = rejects.drop(REASONS).withColumnRenamed("first_reasons", REASONS)
-        with staged_change(lake, "replay") as change:
+        with (
+            temporary_settings(lake.spark, UNSORTED_WRITES),
+            staged_change(lake, "replay") as change,
+        ):
             run_together(
                 lake.spark,
                 partial(change.add, SILVER, gathered_by_date(released)),
-                partial(change.replace, QUARANTINE, gathered_by_date(remaining), dates),
+                partial(change.replace, QUARANTINE, fit_for_folders(remaining, dates), dates),
             )
     write_gold(lake, [date for date in lake.dates(GOLD) if not is_aggregated(lake, date)])
     return released

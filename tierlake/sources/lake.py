@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,9 @@ WRITE_OPTIONS = {
 class Lake:
     """Reads and replaces dated folders. Rows carry their folder's date as `ingest_date`."""
 
-    def __init__(self, spark: SparkSession, root: str, parquet_codec: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, codecs: Mapping[str, str] | None = None):
         self.spark = spark
-        self._parquet_codec = parquet_codec
+        self._codecs = codecs or {}
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root).rstrip("/")
 
@@ -119,8 +119,8 @@ class Lake:
         if not before:
             return
         writer = self.dated_writer(table, rows.where(F.col(INGEST_DATE).isin(*before)))
-        if self._parquet_codec and table.format == "parquet":
-            writer = writer.option("compression", self._parquet_codec)
+        if table.format in self._codecs:
+            writer = writer.option("compression", self._codecs[table.format])
         writer.option("partitionOverwriteMode", "dynamic").save(self.location(table))
         for date, old_file in before.items():
             # Spark names files after their job, so an old name shows that nothing replaced it.

@@ -20,6 +20,7 @@ from tierlake.sources.lake import Lake
 Layout = Callable[[DataFrame], DataFrame]
 
 _STAGING = "_staging"
+_TIGHT_CODECS = {"parquet": "zstd", "json": "gzip"}
 
 # On an object store a move is a copy, which takes long enough to be worth overlapping.
 _PARALLEL_MOVES = 32
@@ -32,7 +33,7 @@ class StagedChange:
         self._lake = lake
         self._additions = Lake(lake.spark, f"{folder}/add")
         # These files never enter the lake, so they can be packed more tightly than its own.
-        self._replacements = Lake(lake.spark, f"{folder}/replace", parquet_codec="zstd")
+        self._replacements = Lake(lake.spark, f"{folder}/replace", _TIGHT_CODECS)
         self._undated = f"{folder}/undated"
         self._ready = f"{folder}/_READY"
         self._applied = f"{folder}/_APPLIED"
