@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import load_report, reconcile_tables
 from tierlake.functions.dates import checked_date
+from tierlake.operators.loads import UNSORTED_WRITES
 from tierlake.operators.quality import ORDER_RULES, Rule
 from tierlake.operators.synthetic import BAD_QUANTITY_RATE, ORPHAN_KEY_RATE
 from tierlake.plans.gold import silver_to_gold, write_gold
@@ -32,7 +33,7 @@ from tierlake.plans.progress import (
 )
 from tierlake.plans.silver import raw_to_silver, write_gated, write_validated
 from tierlake.schemas import GOLD, INGEST_DATE, ORDERS, QUARANTINE, SILVER, Table
-from tierlake.session import unique_name
+from tierlake.session import temporary_settings, unique_name
 from tierlake.sources.catalog import publish, registered, results_folder
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, latest_date
@@ -156,7 +157,8 @@ def rerun_redelivered(
     rules: Sequence[Rule] = ORDER_RULES,
 ) -> list[str]:
     """Let each load in `orders` replace its date, or add it, in every layer. Returns the dates."""
-    dates = land(lake, ORDERS, orders)
+    with temporary_settings(lake.spark, UNSORTED_WRITES):
+        dates = land(lake, ORDERS, orders)
     process_loads(lake, dates, terms=Terms(tuple(rules), max_reject_rate))
     return dates
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
-from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders, gathered_by_date
+from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders
 from tierlake.operators.quality import ORDER_RULES, Rule, Validation
 from tierlake.plans.progress import Terms, hold, take_up
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
@@ -37,15 +37,15 @@ def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
     return terms.validation(source, [date]), date
 
 
-def _quarantine_rows(validation: Validation) -> DataFrame:
-    # Rejects are a thin slice of every task; regrouping them is cheap and avoids tiny files.
-    return gathered_by_date(validation.rejected())
+def _write_rejects(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
+    with temporary_settings(lake.spark, UNSORTED_WRITES):
+        lake.replace(QUARANTINE, fit_for_folders(validation.rejected(), dates), dates)
 
 
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
     take_up(lake, dates, Terms.of(validation))
-    lake.replace(QUARANTINE, _quarantine_rows(validation.precounted()), dates)
+    _write_rejects(lake, validation.precounted(), dates)
 
 
 def write_silver(lake: Lake, sales: DataFrame, dates: Sequence[str]) -> None:
@@ -64,7 +64,7 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     with temporary_settings(lake.spark, UNSORTED_WRITES):
         run_together(
             lake.spark,
-            partial(lake.replace, QUARANTINE, _quarantine_rows(validation), dates),
+            partial(lake.replace, QUARANTINE, fit_for_folders(validation.rejected(), dates), dates),
             partial(lake.replace, SILVER, fit_for_folders(validation.sales(), dates), dates),
         )
 
@@ -95,7 +95,7 @@ def write_gated(
     """
     take_up(lake, dates, Terms.of(validation, max_reject_rate))
     validation = validation.precounted()
-    lake.replace(QUARANTINE, _quarantine_rows(validation), dates)
+    _write_rejects(lake, validation, dates)
     counts = layer_counts([INGEST_DATE], raw=validation.rows, rejected=lake.read(QUARANTINE, dates))
     per_load = counts.toArrow()
     limit = Fraction(str(max_reject_rate))
