@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.audits.reconciliation import layer_counts, load_report
+from tierlake.operators.joins import broadcast_limit
 from tierlake.operators.loads import UNSORTED_WRITES, fit_for_folders
 from tierlake.operators.quality import ORDER_RULES, Rule, Validation
 from tierlake.plans.progress import Terms, hold, take_up
 from tierlake.schemas import CUSTOMERS, INGEST_DATE, ORDERS, PRODUCTS, QUARANTINE, SILVER
-from tierlake.session import run_together, temporary_settings
+from tierlake.session import enough_tasks, run_together, temporary_settings
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import RawSource, latest_date
 
@@ -37,6 +38,14 @@ def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
     return terms.validation(source, [date]), date
 
 
+def _join_settings(validation: Validation) -> dict[str, str]:
+    """Joining a large dimension sorts the orders, which would spill in a fixed number of tasks."""
+    spark = validation.rows.sparkSession
+    if all(each.size <= broadcast_limit(spark) for each in validation.dimensions.values()):
+        return {}
+    return enough_tasks(spark, validation.rows.count())
+
+
 def _write_rejects(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     with temporary_settings(lake.spark, UNSORTED_WRITES):
         lake.replace(QUARANTINE, fit_for_folders(validation.rejected(), dates), dates)
@@ -61,7 +70,7 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     """
     take_up(lake, dates, Terms.of(validation))
     validation = validation.precounted()
-    with temporary_settings(lake.spark, UNSORTED_WRITES):
+    with temporary_settings(lake.spark, UNSORTED_WRITES | _join_settings(validation)):
         run_together(
             lake.spark,
             partial(lake.replace, QUARANTINE, fit_for_folders(validation.rejected(), dates), dates),
@@ -107,8 +116,10 @@ def write_gated(
     in_held_load = F.col(INGEST_DATE).isin(held)
     # A load that an earlier run published and this one holds is withdrawn: its date is emptied.
     never_published = set(held).difference(lake.dates(SILVER))
-    sales = validation.of(validation.rows.where(~in_held_load)).sales()
-    write_silver(lake, sales, sorted(set(dates) - never_published))
+    orders = sum(per_load["raw_rows"].to_pylist())
+    with temporary_settings(lake.spark, enough_tasks(lake.spark, orders)):
+        sales = validation.of(validation.rows.where(~in_held_load)).sales()
+        write_silver(lake, sales, sorted(set(dates) - never_published))
     for date in held:
         hold(lake, date)
 
