@@ -63,7 +63,8 @@ class Dimension:
 
     A fact meets the newest snapshot not after its own `ingest_date`; without one, nothing
     matches. After `newest()`, every fact meets the last snapshot instead. Keys need not be
-    unique, and a null key matches a null key.
+    unique, and a null key matches a null key. In `gathered` rows, those that differ only in
+    their date already share a task.
     """
 
     name: str
@@ -71,6 +72,7 @@ class Dimension:
     rows: DataFrame
     snapshots: Sequence[Snapshot]
     pinned: bool = False
+    gathered: bool = False
 
     @classmethod
     def measure(cls, name: str, key: str, rows: DataFrame) -> Dimension:
@@ -109,10 +111,23 @@ class Dimension:
 
         Merging them takes a shuffle, which a small dimension without a much repeated key is spared.
         """
-        is_small = self.size <= broadcast_limit(self.rows.sparkSession)
-        if is_small and all(snapshot.most_copies <= _FEW_COPIES for snapshot in self.snapshots):
+        has_few_copies = all(snapshot.most_copies <= _FEW_COPIES for snapshot in self.snapshots)
+        if has_few_copies and self.size <= broadcast_limit(self.rows.sparkSession):
             return self.reduced_to(self.rows.withColumn(column, F.lit(1)))
-        return self.reduced_to(self.rows.groupBy(self.rows.columns).agg(F.count("*").alias(column)))
+        # The shuffle that folds the history serves both, unless many copies must be merged first.
+        gathered = has_few_copies and self._may_fold
+        rows = self._gathered_rows() if gathered else self.rows
+        counts = rows.groupBy(rows.columns).agg(F.count("*").alias(column))
+        return replace(self, rows=counts, gathered=gathered)
+
+    @property
+    def _may_fold(self) -> bool:
+        """Is the history too large to broadcast, although each of its snapshots would fit?"""
+        largest = max((each.row_bytes for each in self.snapshots), default=0)
+        return largest <= broadcast_limit(self.rows.sparkSession) < self.size
+
+    def _gathered_rows(self) -> DataFrame:
+        return self.rows if self.gathered else self.rows.repartition(self.key, *self.attributes)
 
     def snapshot_in_force(self) -> Column:
         """The position in `dates`, from 1, of the snapshot that a row meets; 0 without one."""
@@ -204,13 +219,12 @@ class Dimension:
         Most rows recur unchanged, so a history that is too large to broadcast may fit in this
         form. None if it fits as it is, or in neither form.
         """
-        limit = broadcast_limit(self.rows.sparkSession)
-        if not max((each.row_bytes for each in self.snapshots), default=0) <= limit < self.size:
+        if not self._may_fold:
             return None
         columns = [self.key, *self.attributes]
         word, bit = _word_and_bit(self.snapshot_in_force())
         versions = written(
-            self.rows.repartition(*columns)
+            self._gathered_rows()
             .groupBy(*columns, INGEST_DATE)
             .agg(F.count("*").alias("_copies"))
             .groupBy(*columns, "_copies", word.alias("_word"))
@@ -220,7 +234,7 @@ class Dimension:
             "versions",
         )
         size = measure_bytes(versions)
-        return (versions, size) if size <= limit else None
+        return (versions, size) if size <= broadcast_limit(versions.sparkSession) else None
 
     @property
     def is_broadcast(self) -> bool:

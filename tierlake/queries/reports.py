@@ -37,11 +37,11 @@ CUMULATIVE_GOLD_SQL = f"""
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cumulative Gold from all loads, then merge the redelivered loads into it."""
     extract, lake = Extract(spark, data_dir), new_lake(spark)
-    dimensions = dimensions_in_force(extract, attributes=GOLD_ATTRIBUTES)
 
     def merge(orders: DataFrame) -> DataFrame:
-        sales = Validation(orders, dimensions).weighted_sales()
-        return merge_cumulative_gold(lake, sales, load_dates(orders))
+        dates = load_dates(orders)
+        dimensions = dimensions_in_force(extract, dates, GOLD_ATTRIBUTES)
+        return merge_cumulative_gold(lake, Validation(orders, dimensions).weighted_sales(), dates)
 
     merge(extract.table(ORDERS.name))
     return merge(extract.table("redelivered_orders"))
