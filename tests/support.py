@@ -109,7 +109,9 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     stages = {stage for started in jobs for stage in started.stageIds}
-    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    # A long session soon forgets its skipped stages, which did no work.
+    known = filter(tracker.getStageInfo, stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
