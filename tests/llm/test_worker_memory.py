@@ -1,11 +1,19 @@
 from __future__ import annotations
 
 import gc
+import tracemalloc
+
+import pyarrow as pa
+import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from tests.llm.support import documents, prose
 from tests.support import bag, plan_of
-from tierlake.llm.language import LanguageModel
+from tierlake.llm.bag_minhash import Bags
+from tierlake.llm.language import LanguageModel, SuffixAutomaton
 from tierlake.llm.queries import tokenizer_file
+from tierlake.llm.tables import stored
 from tierlake.llm.tasks import map_partitions
 from tierlake.llm.token_encoder import Encoder
 from tierlake.llm.token_store import TokenStore
@@ -30,3 +38,53 @@ def test_identified_documents_are_read_without_python_workers(spark):
     kept = model.keep_identified(documents(spark, rows))
     assert "Python" not in plan_of(kept)
     assert bag(kept.select("doc_id", "text")) == {(1, "the cat"): 2, (None, "a cat"): 1}
+
+
+def test_workers_drop_the_language_automata_when_they_serve_another_job(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(20)])
+    LanguageModel({"en": b"the cat sat on a mat"}).identify(docs).collect()
+
+    def automata(batches):
+        for _ in batches:
+            yield {"held": [sum(type(each) is SuffixAutomaton for each in gc.get_objects())]}
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    held = map_partitions(spark.range(tasks, numPartitions=tasks), automata, "held long")
+    assert bag(held) == {(0,): tasks}
+
+
+def test_texts_reach_the_workers_in_batches_of_about_a_megabyte(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield {"texts": [batch.num_rows]}
+
+    texts = spark.range(400, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    batches = stored(map_partitions(texts, sizes, "texts long"), "batches")
+    counts = [row.texts for row in batches.collect()]
+    assert sum(counts) == 400 and max(counts) <= 110
+
+
+def test_an_encoder_of_the_standard_vocabulary_holds_under_45_mebibytes():
+    definition = Tokenizer.from_file(tokenizer_file()).to_str()
+    tracemalloc.start()
+    encoder = Encoder(definition)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 45 * 2**20
+    assert encoder.encode(pa.array([""]), 0).to_pylist() == [[0]]
+
+
+@pytest.mark.parametrize("largest", [254, 255, 65_534, 65_535, 65_536])
+def test_the_largest_id_of_a_vocabulary_is_recalled_unchanged(largest):
+    encoder = Encoder(Tokenizer(WordLevel({"a": 1, "b": largest}, "a")).to_str())
+    for _ in range(2):
+        assert encoder.encode(pa.array(["b", "a"]), 0).to_pylist() == [[largest, 0], [1, 0]]
+
+
+def test_comparing_a_tile_takes_less_than_two_matrices():
+    bags = Bags(pa.array([f"one two three {n}" for n in range(1000)]), 1)
+    tracemalloc.start()
+    matrix = bags.similarity_matrix()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * matrix.nbytes and matrix[0, 1] == 3 / 5
