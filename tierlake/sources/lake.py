@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import checked_date, is_iso_date, strict_date
-from tierlake.schemas import INGEST_DATE, Table
+from tierlake.schemas import INGEST_DATE, SILVER, Table
 from tierlake.session import no_rows
 from tierlake.sources.filesystem import FileSystem
 from tierlake.sources.registration import add_folders, describes, identifier
@@ -45,6 +45,15 @@ WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
 }
 
+# The larger the shop, the fewer ids repeat within a file, and the less a dictionary saves. Without
+# one, version 2 pages store the differences between neighbours in as few bits as they need.
+_SILVER_ENCODINGS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#order_id": "false",
+    "parquet.enable.dictionary#customer_id": "false",
+    "parquet.enable.dictionary#product_id": "false",
+}
+
 
 class Lake:
     """Reads and replaces dated folders. Rows carry their folder's date as `ingest_date`."""
@@ -141,4 +150,5 @@ class Lake:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format(table.format).mode("overwrite").options(**WRITE_OPTIONS[table.format])
+    options = WRITE_OPTIONS[table.format] | (_SILVER_ENCODINGS if table == SILVER else {})
+    return rows.write.format(table.format).mode("overwrite").options(**options)
