@@ -21,6 +21,9 @@ from tierlake.sources.raw import RawSource, latest_date
 
 MAX_REJECT_RATE = 0.2
 
+# Up to this many orders, a run's rejects are few enough to be read in an editor.
+_PLAIN_TEXT_ORDERS = 1_000_000
+
 
 def validate_loads(source: RawSource, dates: Sequence[str]) -> Validation:
     """The loads of `dates`, each against the snapshots in force on its own date."""
@@ -38,12 +41,17 @@ def validate_newest_load(source: RawSource) -> tuple[Validation, str]:
     return terms.validation(source, [date]), date
 
 
-def _join_settings(validation: Validation) -> dict[str, str]:
+def _join_settings(validation: Validation, orders: int) -> dict[str, str]:
     """Joining a large dimension sorts the orders, which would spill in a fixed number of tasks."""
     spark = validation.rows.sparkSession
     if all(each.size <= broadcast_limit(spark) for each in validation.dimensions.values()):
         return {}
-    return enough_tasks(spark, validation.rows.count())
+    return enough_tasks(spark, orders)
+
+
+def _for_rejects(lake: Lake, orders: int) -> Lake:
+    """JSON repeats every field name and label in each record, so a large run compresses it."""
+    return lake.gzipping(QUARANTINE.format) if orders > _PLAIN_TEXT_ORDERS else lake
 
 
 def _write_rejects(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
@@ -69,11 +77,12 @@ def write_validated(lake: Lake, validation: Validation, dates: Sequence[str]) ->
     Each write reads the orders itself. At scale a cache would spill and cost more than the scan.
     """
     take_up(lake, dates, Terms.of(validation))
-    validation = validation.precounted()
-    with temporary_settings(lake.spark, UNSORTED_WRITES | _join_settings(validation)):
+    validation, orders = validation.precounted(), validation.rows.count()
+    with temporary_settings(lake.spark, UNSORTED_WRITES | _join_settings(validation, orders)):
+        rejects = fit_for_folders(validation.rejected(), dates)
         run_together(
             lake.spark,
-            partial(lake.replace, QUARANTINE, fit_for_folders(validation.rejected(), dates), dates),
+            partial(_for_rejects(lake, orders).replace, QUARANTINE, rejects, dates),
             partial(lake.replace, SILVER, fit_for_folders(validation.sales(), dates), dates),
         )
 

@@ -64,6 +64,10 @@ class Lake:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root).rstrip("/")
 
+    def gzipping(self, file_format: str) -> Lake:
+        """The same lake, writing files of this format with gzip. Readers go by the file name."""
+        return Lake(self.spark, self.root, {**self._codecs, file_format: "gzip"})
+
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.path}"
 
