@@ -42,3 +42,12 @@ def test_many_rejects_of_custom_rules_are_packed_and_can_be_queried(large, datab
     assert_packed(large, expected)
     publish(large, database, [QUARANTINE])
     assert bag(registered(large.spark, database, QUARANTINE)) == expected
+
+
+def test_backfills_replace_packed_rejects_by_plain_ones_and_back(large):
+    for orders in (20_000, 2000, 30_000):
+        ingest_generated(large, orders=orders, date=DAY_1)
+        pipeline.backfill(large)
+        suffixes = {path.suffix for path in data_files(large, QUARANTINE, DAY_1)}
+        assert suffixes == {".json" if orders == 2000 else ".gz"}
+        assert bag(large.read(QUARANTINE)) == rejects_of(silver.validate_loads(large, [DAY_1]))
