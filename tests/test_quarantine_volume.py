@@ -51,3 +51,13 @@ def test_backfills_replace_packed_rejects_by_plain_ones_and_back(large):
         suffixes = {path.suffix for path in data_files(large, QUARANTINE, DAY_1)}
         assert suffixes == {".json" if orders == 2000 else ".gz"}
         assert bag(large.read(QUARANTINE)) == rejects_of(silver.validate_loads(large, [DAY_1]))
+
+
+@pytest.mark.parametrize(("limit", "status"), [(0.01, "held"), (0.5, "published")])
+def test_the_gate_packs_many_rejects_and_counts_them_all(large, limit, status):
+    validation = silver.validate_loads(large, [DAY_1])
+    expected = rejects_of(validation)
+    outcome = silver.write_gated(large, validation, [DAY_1], limit)
+    sales = 0 if status == "held" else 20_000 - expected.total()
+    assert bag(outcome) == bag([(DAY_1, 20_000, expected.total(), status, sales)])
+    assert_packed(large, expected)

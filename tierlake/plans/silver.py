@@ -113,8 +113,11 @@ def write_gated(
     """
     take_up(lake, dates, Terms.of(validation, max_reject_rate))
     validation = validation.precounted()
-    _write_rejects(lake, validation, dates)
-    counts = layer_counts([INGEST_DATE], raw=validation.rows, rejected=lake.read(QUARANTINE, dates))
+    loads = layer_counts([INGEST_DATE], raw=validation.rows).toArrow()
+    orders = sum(loads["raw_rows"].to_pylist())
+    _write_rejects(_for_rejects(lake, orders), validation, dates)
+    rejects = layer_counts([INGEST_DATE], rejected=lake.read(QUARANTINE, dates))
+    counts = lake.spark.createDataFrame(loads).join(rejects, INGEST_DATE, "left").fillna(0)
     per_load = counts.toArrow()
     limit = Fraction(str(max_reject_rate))
     held = [
@@ -125,7 +128,6 @@ def write_gated(
     in_held_load = F.col(INGEST_DATE).isin(held)
     # A load that an earlier run published and this one holds is withdrawn: its date is emptied.
     never_published = set(held).difference(lake.dates(SILVER))
-    orders = sum(per_load["raw_rows"].to_pylist())
     with temporary_settings(lake.spark, enough_tasks(lake.spark, orders)):
         sales = validation.of(validation.rows.where(~in_held_load)).sales()
         write_silver(lake, sales, sorted(set(dates) - never_published))
