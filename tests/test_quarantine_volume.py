@@ -61,3 +61,12 @@ def test_the_gate_packs_many_rejects_and_counts_them_all(large, limit, status):
     sales = 0 if status == "held" else 20_000 - expected.total()
     assert bag(outcome) == bag([(DAY_1, 20_000, expected.total(), status, sales)])
     assert_packed(large, expected)
+
+
+def test_many_rejects_are_packed_before_and_after_a_restart(large):
+    validation = silver.validate_loads(large, [DAY_1])
+    expected = rejects_of(validation)
+    silver.write_quarantine(large, validation, [DAY_1])
+    assert_packed(large, expected)
+    assert pipeline.resume(large) == [DAY_1]
+    assert_packed(large, expected)

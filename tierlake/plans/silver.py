@@ -62,7 +62,7 @@ def _write_rejects(lake: Lake, validation: Validation, dates: Sequence[str]) ->
 def write_quarantine(lake: Lake, validation: Validation, dates: Sequence[str]) -> None:
     """Replace the quarantine of `dates` with the rejected orders and all their reasons."""
     take_up(lake, dates, Terms.of(validation))
-    _write_rejects(lake, validation.precounted(), dates)
+    _write_rejects(_for_rejects(lake, validation.rows.count()), validation.precounted(), dates)
 
 
 def write_silver(lake: Lake, sales: DataFrame, dates: Sequence[str]) -> None:
